@@ -1,0 +1,76 @@
+"""Size checks, and joins that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MIN_SAMPLE_ROWS = 64
+MAX_SAMPLE_ROWS = 1024
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _sql_settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
+    return _estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
+
+
+def fill_cores(rows: DataFrame, *by: str) -> DataFrame:
+    """Spread a small input over all cores ahead of costly per-row work. Large ones already are."""
+    if _estimated_bytes(rows) > _sql_settings(rows).filesMaxPartitionBytes():
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+
+
+def sample_rows(rows: DataFrame) -> DataFrame:
+    """A uniform sample of at most `MAX_SAMPLE_ROWS` distinct rows, to find where the weight lies.
+
+    It keeps the row with the least hash in each of a fixed number of buckets. Unlike a random
+    sample it is the same on every evaluation, so a retried task agrees with the others.
+    """
+    partitions = _sql_settings(rows).numShufflePartitions()
+    buckets = min(max(4 * partitions, MIN_SAMPLE_ROWS), MAX_SAMPLE_ROWS)
+    hashed = rows.select(F.xxhash64(*rows.columns).alias("_hash"), *rows.columns)
+    least = hashed.groupBy(F.pmod("_hash", F.lit(buckets))).agg(F.min(F.struct("*")).alias("_row"))
+    return least.select("_row.*").drop("_hash")
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    spread_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """Join rows to a table with one row per key; null matches null.
+
+    A lookup that passes the size check is broadcast by Spark. Beyond that size, a key met n times
+    in the sample is dealt over n salts and only those keys' lookup rows are repeated. `spread_by`
+    names columns that tell a key's rows apart, by default all. `how` is `inner`, `left`,
+    `left_semi` or `left_anti`.
+    """
+    key = F.struct(*on).alias("_key")
+    left = rows.select("*", key)
+    right = lookup.select(key, *[name for name in lookup.columns if name not in on])
+    if fits_broadcast(right):
+        return left.join(right, "_key", how).drop("_key")
+
+    row_hash = F.xxhash64(*(spread_by or rows.columns))
+    sample = sample_rows(left.select("_key", row_hash.alias("_row_hash")))
+    hot = F.broadcast(sample.groupBy("_key").agg(F.count("*").alias("_salts")))
+    salts = F.coalesce("_salts", F.lit(1))
+    left = left.join(hot, "_key", "left").withColumn("_salt", F.pmod(row_hash, salts))
+    right = right.join(hot, "_key", "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    left, right = (
+        side.withColumn("_hash", F.xxhash64("_key", "_salt")).drop("_salts") for side in (left, right)
+    )
+    return left.join(right, ["_hash", "_key", "_salt"], how).drop("_hash", "_key", "_salt")
