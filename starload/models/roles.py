@@ -17,7 +17,8 @@ FEATURES = 1 << 12
 
 def _assign_clusters(sets: DataFrame, clusters: int) -> DataFrame:
     points = HashingTF(inputCol="tags", outputCol="features", numFeatures=FEATURES, binary=True).transform(sets)
-    kmeans = KMeans(k=clusters, weightCol="count", predictionCol="cluster", maxIter=10, seed=1)
+    # The block solver fails when there are fewer distinct points than clusters.
+    kmeans = KMeans(k=clusters, weightCol="count", predictionCol="cluster", solver="row", maxIter=10, seed=1)
     return kmeans.fit(points).transform(points).drop("features")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.dedup import aggregate_by
-from starload.operators.skew import lookup_join
+from starload.operators.skew import lookup_join, lookup_joins
 from starload.scratch import materialize, materialize_measured
 
 
@@ -25,10 +25,11 @@ def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return aggregate_by(ends, ["node"], F.min("first")["end"].alias("component"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their components; a node without one stays."""
-    lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    return lookup_join(rows, lookup, [column]).withColumn(column, F.coalesce("_label", column)).drop("_label")
+def _relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in some columns by their components; a node without one stays."""
+    lookups = {(column,): labels.select("node", "component").toDF(column, f"_{column}") for column in columns}
+    relabelled = {column: F.coalesce(f"_{column}", column) for column in columns}
+    return lookup_joins(rows, lookups).withColumns(relabelled).select(*rows.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -43,10 +44,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining:
         leaders = materialize(_pick_leaders(edges, seed=len(passes)))
         passes.append(leaders)
-        edges, remaining = _distinct_edges(_relabel(_relabel(edges, "a", leaders), "b", leaders))
+        edges, remaining = _distinct_edges(_relabel(edges, leaders, "a", "b"))
     labels = passes.pop()
     for leaders in reversed(passes):
-        labels = materialize(_relabel(leaders, "component", labels))
+        labels = materialize(_relabel(leaders, labels, "component"))
     return labels
 
 
@@ -63,4 +64,4 @@ def link_nodes(links: DataFrame) -> DataFrame:
 
 def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
     """Add the `component` of a node column. A node that has no links is its own."""
-    return _relabel(rows.withColumn("component", F.col(node)), "component", components)
+    return _relabel(rows.withColumn("component", F.col(node)), components, "component")

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 
 class LayoutError(ValueError):
@@ -44,14 +44,14 @@ def conform(rows: DataFrame, schema: StructType, fill_absent: bool = False) -> D
     if not fill_absent:
         _require_columns(rows, schema.names)
     found = dict(rows.dtypes)
-    columns = []
-    for field in schema:
+
+    def column(field: StructField) -> Column | str:
         if found.get(field.name) == field.dataType.simpleString():
-            columns.append(field.name)
-        else:
-            value = F.col(field.name) if field.name in found else F.lit(None)
-            columns.append(value.cast(field.dataType).alias(field.name))
-    return rows if columns == rows.columns else rows.select(*columns)
+            return field.name
+        value = F.col(field.name) if field.name in found else F.lit(None)
+        return value.cast(field.dataType).alias(field.name)
+
+    return rows.select(*map(column, schema))
 
 
 def map_columns(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starload.functions.ids import mint_id
 from starload.operators.conform import union_by_name
 from starload.operators.dedup import aggregate_by
-from starload.operators.skew import lookup_join
+from starload.operators.skew import lookup_joins
 
 
 @dataclass(frozen=True)
@@ -93,17 +93,14 @@ def attach_keys(
     rows: DataFrame, key_map: DataFrame, dimensions: Iterable[Dimension], spread_by: Sequence[str]
 ) -> DataFrame:
     """Add each dimension's key column from the result of `resolve_names`."""
-    for dimension in dimensions:
-        keys = members_of(key_map, dimension).withColumnRenamed("id", dimension.key)
-        rows = lookup_join(rows, keys, [dimension.attribute], spread_by=spread_by)
-    return rows
+    keys = {(d.attribute,): members_of(key_map, d).withColumnRenamed("id", d.key) for d in dimensions}
+    return lookup_joins(rows, keys, spread_by=spread_by)
 
 
 def attach_names(rows: DataFrame, members: Members, spread_by: Sequence[str] | None = None) -> DataFrame:
     """Add each dimension's name column. No row is lost or multiplied; unknown keys give null."""
-    for dimension, stored in members.items():
-        names = stored.groupBy(F.col("id").alias(dimension.key)).agg(
-            F.min(dimension.attribute).alias(dimension.attribute)
-        )
-        rows = lookup_join(rows, names, [dimension.key], spread_by=spread_by)
-    return rows
+    names = {
+        (d.key,): stored.groupBy(F.col("id").alias(d.key)).agg(F.min(d.attribute).alias(d.attribute))
+        for d, stored in members.items()
+    }
+    return lookup_joins(rows, names, spread_by=spread_by)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.conform import union_by_name
-from starload.operators.skew import lookup_join
+from starload.operators.skew import lookup_joins
 from starload.scratch import materialize, materialize_measured
 
 MAX_STEPS = 1_000
@@ -29,10 +29,11 @@ def _add_up(levels: DataFrame) -> DataFrame:
 
 def _with_product(cells: DataFrame, state: DataFrame, factors: Sequence[str], penalty: float) -> DataFrame:
     """Add `product`, the matrix of the normal equations times the `scaled` residual."""
-    for factor in factors:
-        own = state.where(F.col("factor") == factor)
-        scaled = own.select(F.col("level").alias(factor), F.col("scaled").alias(f"_{factor}"))
-        cells = lookup_join(cells, scaled, [factor], spread_by=factors)
+    scaled = {
+        (factor,): state.where(F.col("factor") == factor).select("level", "scaled").toDF(factor, f"_{factor}")
+        for factor in factors
+    }
+    cells = lookup_joins(cells, scaled, spread_by=factors)
     cells = cells.withColumn("product", F.col("rows") * sum(F.col(f"_{factor}") for factor in factors))
     penalised = state.withColumn("product", F.col("scaled") * penalty)
     return _add_up(union_by_name(penalised, _per_level(cells, factors, "product")))

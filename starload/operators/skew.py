@@ -1,10 +1,12 @@
 """Size checks, and joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starload.scratch import materialize
+
 MIN_SAMPLE_ROWS = 64
 MAX_SAMPLE_ROWS = 1024
 
@@ -51,26 +53,62 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows to a table with one row per key; null matches null.
 
-    A lookup that passes the size check is broadcast by Spark. Beyond that size, a key met n times
-    in the sample is dealt over n salts and only those keys' lookup rows are repeated. `spread_by`
-    names columns that tell a key's rows apart, by default all. `how` is `inner`, `left`,
-    `left_semi` or `left_anti`.
+    `how` is `inner`, `left`, `left_semi` or `left_anti`. See `lookup_joins` for the strategy.
+    """
+    return lookup_joins(rows, {tuple(on): lookup}, how, spread_by)
+
+
+def lookup_joins(
+    rows: DataFrame,
+    lookups: Mapping[tuple[str, ...], DataFrame],
+    how: str = "left",
+    spread_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """Join rows to several lookup tables, each under the tuple of its key columns.
+
+    A lookup that passes the size check is broadcast. Estimates ignore filters and
+    aggregation, so one that fails it is first materialized and checked by its true size. If it is
+    still too large, the join is salted on the frequent keys, which one shared sample of the rows
+    reveals. `spread_by` names columns that tell a key's rows apart, by default all.
     """
-    key = F.struct(*on).alias("_key")
-    left = rows.select("*", key)
-    right = lookup.select(key, *[name for name in lookup.columns if name not in on])
-    if fits_broadcast(right):
-        return left.join(right, "_key", how).drop("_key")
-
-    row_hash = F.xxhash64(*(spread_by or rows.columns))
-    sample = sample_rows(left.select("_key", row_hash.alias("_row_hash")))
-    hot = F.broadcast(sample.groupBy("_key").agg(F.count("*").alias("_salts")))
+    sized = {on: table if fits_broadcast(table) else materialize(table) for on, table in lookups.items()}
+    large = [on for on, table in sized.items() if not fits_broadcast(table)]
+    if large:
+        row_hash = F.xxhash64(*(spread_by or rows.columns))
+        keys = dict.fromkeys(name for on in large for name in on)
+        sample = sample_rows(rows.select(row_hash.alias("_row_hash"), *keys))
+        for on in large:
+            rows = _salted_join(rows, sized.pop(on), on, how, sample, row_hash)
+    for on, table in sized.items():
+        rows = _null_safe_join(rows, F.broadcast(table), on, how)
+    return rows
+
+
+def select_rows(rows: DataFrame, wanted: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The rows that `wanted` lists by columns that identify a row, so that no key can be hot."""
+    row_hash = F.xxhash64(*identity).alias("_row_hash")
+    left, right = rows.select("*", row_hash), wanted.select(row_hash, *identity)
+    return _null_safe_join(left, right, ["_row_hash", *identity], "left_semi").drop("_row_hash")
+
+
+def _null_safe_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    aliases = {name: f"_lookup_{name}" for name in on}
+    matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+    return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, sample: DataFrame, row_hash: Column
+) -> DataFrame:
+    """Deal a key that the sample met n times over n salts, and repeat only its lookup row."""
+    key_hash = F.xxhash64(*on).alias("_key_hash")
+    frequent = F.broadcast(sample.groupBy(key_hash).agg(F.count("*").alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
-    left = left.join(hot, "_key", "left").withColumn("_salt", F.pmod(row_hash, salts))
-    right = right.join(hot, "_key", "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    left, right = (
-        side.withColumn("_hash", F.xxhash64("_key", "_salt")).drop("_salts") for side in (left, right)
-    )
-    return left.join(right, ["_hash", "_key", "_salt"], how).drop("_hash", "_key", "_salt")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        side = side.select("*", key_hash).join(frequent, "_key_hash", "left")
+        return side.withColumn("_salt", salt).drop("_salts")
+
+    left = salted(rows, F.pmod(row_hash, salts))
+    right = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _null_safe_join(left, right, ["_key_hash", "_salt", *on], how).drop("_key_hash", "_salt")

@@ -26,7 +26,7 @@ from starload.postings.feed import (
 from starload.postings.sandbox import Sandbox
 from starload.postings.schema import FIELDS, STAGED_ORDER, STORED_TABLES
 from starload.postings.staging import as_text, stage_export, stage_feed
-from starload.postings.star import load_star, with_winning_source
+from starload.postings.star import load_star
 from starload.postings.warehouse import Warehouse
 from starload.scratch import cached, materialize
 from starload.session import in_parallel
@@ -81,7 +81,7 @@ def run_backfill(backlog: Backlog, warehouse: Warehouse, run_id: str) -> DataFra
             lambda: warehouse.staged.replace(last_staged),
         )
         warehouse.documents.upsert(merge_postings(documents, postings, _MONTHLY_ORDER), run_id)
-    return with_winning_source(loaded.facts, due, "load_month", "source")
+    return loaded.facts_with("load_month", "source")
 
 
 def _monthly_documents(documents: DataFrame, postings: DataFrame, months: list[date]) -> DataFrame:

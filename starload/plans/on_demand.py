@@ -13,10 +13,10 @@ from starload.postings.dataset import read_table
 from starload.postings.export import land_export, read_export
 from starload.postings.sandbox import Sandbox
 from starload.postings.schema import RESPONSES, STORED_TABLES
-from starload.postings.star import StarLoad, with_winning_source
+from starload.postings.star import StarLoad
 from starload.postings.warehouse import Warehouse
 from starload.session import in_parallel
-from starload.sources.files import as_utc, list_files, qualified
+from starload.sources.files import as_utc, list_files, literal, qualified
 from starload.sources.json_files import read_json
 
 WATCHED_PREFIX = "exports/postings"
@@ -60,7 +60,7 @@ def load_changed_files(
     """
     recent = list_files(spark, landing_root, since=last_check)
     watched = recent.where(is_watched(f"{qualified(spark, landing_root)}/{WATCHED_PREFIX}"))
-    paths = [row.path for row in watched.select("path").collect()]
+    paths = [literal(row.path) for row in watched.select("path").collect()]
     return run_daily_load(spark, paths, responses_path, warehouse_root) if paths else None
 
 
@@ -113,5 +113,4 @@ def file_update_load(spark: SparkSession, data_dir: str, last_check: datetime =
         lambda: sandbox.warehouse(*STORED_TABLES),
     )
     loaded = load_changed_versions(versions, responses_path, warehouse.root, last_check)
-    facts = loaded.facts if loaded else warehouse.facts.read().limit(0)
-    return with_winning_source(facts, warehouse.staged.read(), "source", "file_id")
+    return (loaded or StarLoad.nothing(warehouse, warehouse.staged.read())).facts_with("source", "file_id")

@@ -10,7 +10,7 @@ from starload.functions.times import utc_month
 from starload.operators.dimensions import Members, attach_names
 from starload.postings.dataset import read_members
 from starload.postings.sandbox import Sandbox
-from starload.postings.schema import DETAILS
+from starload.postings.schema import DETAILS, STAGED
 from starload.sources.csv_files import read_csv, replace_csv
 from starload.sources.files import list_files
 from starload.sources.tables import replace_output
@@ -34,12 +34,10 @@ def publish_wide(
     return facts.sparkSession.read.schema(wide.schema).parquet(folder)
 
 
-def hand_off_csv(rows: DataFrame, folder: str, manifest_path: str) -> DataFrame:
-    """Replace a CSV output and the manifest of its files; return the rows as the files hold them."""
-    spark = rows.sparkSession
+def hand_off_csv(rows: DataFrame, folder: str) -> DataFrame:
+    """Replace a CSV output; return the manifest of its files for the receiving system."""
     replace_csv(rows, folder)
-    replace_output(list_files(spark, folder, "*.csv"), manifest_path)
-    return read_csv(spark, folder, rows.schema)
+    return list_files(rows.sparkSession, folder, "*.csv")
 
 
 def publish_wide_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,4 +49,6 @@ def publish_wide_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_csv_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand off a dataset's staged rows as CSV files; return them as read back."""
     sandbox = Sandbox(spark, data_dir)
-    return hand_off_csv(sandbox.read("staged_postings"), sandbox.path("csv"), sandbox.path("manifest"))
+    manifest = hand_off_csv(sandbox.read("staged_postings"), sandbox.path("csv"))
+    replace_output(manifest, sandbox.path("manifest"))
+    return read_csv(spark, sandbox.path("csv"), STAGED)

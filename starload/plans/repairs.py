@@ -7,7 +7,7 @@ from starload.functions.ids import mint_id
 from starload.functions.text import names_where, recode
 from starload.operators.dedup import aggregate_by, count_copies
 from starload.operators.dimensions import Members, distinct_names, members_of, stack_members
-from starload.operators.skew import lookup_join
+from starload.operators.skew import lookup_join, lookup_joins
 from starload.postings.cleaning import PAY_PERIODS, normalise, without_tokens
 from starload.postings.export import typed_fields
 from starload.postings.sandbox import Sandbox
@@ -46,16 +46,17 @@ def merge_members(warehouse: Warehouse) -> DataFrame:
     The facts are rewritten first. Survivors are stored all along, so no stop leaves a key dangling.
     """
     members = materialize(_surviving_ids(warehouse.members()))
-    facts = warehouse.facts.read().withColumn("keys_changed", F.lit(0))
-    for dimension in DIMENSIONS:
-        retired = members.where((F.col("dimension") == dimension.name) & F.expr("id != survivor"))
-        moves = retired.select(F.col("id").alias(dimension.key), "survivor")
-        repointed = {
-            dimension.key: F.coalesce("survivor", dimension.key),
-            "keys_changed": F.col("keys_changed") + F.isnotnull("survivor").cast("int"),
+    retired = members.where("id != survivor")
+    moves = {
+        (d.key,): retired.where(F.col("dimension") == d.name).select("id", "survivor").toDF(d.key, f"new_{d.key}")
+        for d in DIMENSIONS
+    }
+    facts = lookup_joins(warehouse.facts.read(), moves, spread_by=["job_id"]).withColumns(
+        {
+            **{key: F.coalesce(f"new_{key}", key) for key in FACT_KEYS},
+            "keys_changed": sum(F.isnotnull(f"new_{key}").cast("int") for key in FACT_KEYS),
         }
-        facts = lookup_join(facts, moves, [dimension.key], spread_by=["job_id"])
-        facts = facts.withColumns(repointed).drop("survivor")
+    )
     warehouse.facts.replace(facts)
     for dimension, table in warehouse.dimensions.items():
         table.replace(members_of(members.where("id = survivor"), dimension))

@@ -1,14 +1,14 @@
 """Append unseen postings to the star."""
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.dedup import first_per_key
-from starload.operators.dimensions import attach_keys, members_of, resolve_names
-from starload.operators.skew import lookup_join
+from starload.operators.dimensions import attach_keys, members_of, resolve_names, stack_members
+from starload.operators.skew import lookup_join, select_rows
 from starload.postings.cleaning import normalise
 from starload.postings.schema import DIMENSIONS, FIELDS, STAGED_ORDER
 from starload.postings.warehouse import Warehouse
@@ -17,16 +17,23 @@ from starload.sources.tables import Table
 
 
 class StarLoad(NamedTuple):
-    """What a load appended: members as `(dimension, id, name)`, and facts."""
+    """What a load appended: members as `(dimension, id, name)`, and facts.
+
+    `origins` has, for each of those facts, the columns of its staged row that are no posting fields.
+    """
 
     members: DataFrame
     facts: DataFrame
+    origins: DataFrame
 
+    @classmethod
+    def nothing(cls, warehouse: Warehouse, origins: DataFrame) -> Self:
+        """The outcome of a load that had nothing to append."""
+        return cls(*(rows.limit(0) for rows in (stack_members(warehouse.members()), warehouse.facts.read(), origins)))
 
-def unseen_rows(staged: DataFrame, facts: DataFrame, order: Sequence[str] = STAGED_ORDER) -> DataFrame:
-    """All staged rows whose id is not loaded yet."""
-    identified = staged.where(F.isnotnull("job_id"))
-    return lookup_join(identified, facts.select("job_id"), ["job_id"], "left_anti", spread_by=order)
+    def facts_with(self, *origin_columns: str) -> DataFrame:
+        """The appended facts with some columns of their origins."""
+        return self.facts.join(self.origins.select("job_id", *origin_columns), "job_id")
 
 
 def load_star(
@@ -40,34 +47,29 @@ def load_star(
     Members go first, so a stop between writes leaves no dangling key, and every write adds only
     what is missing, so running again finishes the job. `on_table_done` follows the progress.
 
-    The staged rows are scanned twice, for their names and in full, so they should be stored or
-    cached. Exact copies need not be dropped beforehand: they affect neither names nor first rows.
+    The staged rows should be stored or cached, as they are scanned three times: for their ids, for
+    their names, and in full only to pick out the winners. `order` must tell an id's rows apart.
+    Exact copies need not be dropped beforehand, since they affect neither names nor first rows.
     """
-    facts = warehouse.facts.read()
-    key_map, counts = materialize_measured(
-        resolve_names(normalise(unseen_rows(staged, facts, order)), warehouse.members()),
-        names=F.count("*"),
+    facts, members = warehouse.facts.read(), warehouse.members()
+    first_rows = first_per_key(staged.drop(*FIELDS[1:]).where(F.isnotnull("job_id")), ["job_id"], order)
+    origins, unseen = materialize_measured(first_rows.join(facts, "job_id", "left_anti"), ids=F.count("*"))
+    if not unseen["ids"]:
+        return StarLoad.nothing(warehouse, origins)
+
+    cleaned = normalise(staged)
+    unseen_rows = lookup_join(cleaned, origins.select("job_id"), ["job_id"], "left_semi", spread_by=order)
+    key_map, new_names = materialize_measured(
+        resolve_names(unseen_rows, members),
         **{d.name: F.count_if(F.col("is_new") & (F.col("dimension") == d.name)) for d in DIMENSIONS},
     )
     new_members = key_map.where("is_new").drop("is_new")
-    if not counts["names"]:
-        return StarLoad(new_members, facts.limit(0))
-
     for dimension, table in warehouse.dimensions.items():
-        if counts[dimension.name]:
+        if new_names[dimension.name]:
             table.append(members_of(new_members, dimension))
         on_table_done(table)
 
-    identified = staged.where(F.isnotnull("job_id")).select(*FIELDS, *order)
-    winners = first_per_key(identified, ["job_id"], order).join(facts, "job_id", "left_anti")
-    new_facts = warehouse.facts.append(attach_keys(normalise(winners), key_map, DIMENSIONS, ["job_id"]))
+    winners = select_rows(cleaned, origins, ["job_id", *order])
+    new_facts = warehouse.facts.append(attach_keys(winners, key_map, DIMENSIONS, ["job_id"]))
     on_table_done(warehouse.facts)
-    return StarLoad(new_members, new_facts)
-
-
-def with_winning_source(
-    facts: DataFrame, staged: DataFrame, *columns: str, order: Sequence[str] = STAGED_ORDER
-) -> DataFrame:
-    """Add columns of the staged row that each newly loaded fact was made from."""
-    narrow = staged.select(*dict.fromkeys(("job_id", *order, *columns)))
-    return facts.join(first_per_key(narrow, ["job_id"], order).select("job_id", *columns), "job_id")
+    return StarLoad(new_members, new_facts, origins)

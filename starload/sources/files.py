@@ -1,5 +1,6 @@
 """File listings and marker files on any Hadoop-compatible file system."""
 
+import re
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
 
 
+def literal(location: str) -> str:
+    """A pattern for just this location. Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 def write_marker(spark: SparkSession, location: str, text: str = "") -> None:
     """Create a small file, failing if it exists."""
     filesystem, path = locate(spark, location)
