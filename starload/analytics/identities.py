@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starload.functions.ids import mint_id
 from starload.operators.components import link_nodes, with_component
 from starload.operators.dedup import aggregate_by
-from starload.operators.skew import lookup_join
+from starload.operators.joins import lookup_join
 from starload.operators.validate import any_of
 from starload.postings.cleaning import member_name, without_via, without_via_prefix
 from starload.postings.dataset import read_table

@@ -7,6 +7,7 @@ from starload.analytics.measures import average_pay, is_remote, named_facts
 from starload.functions.list_text import from_list_text
 from starload.functions.numbers import is_finite
 from starload.functions.times import utc_month, utc_week
+from starload.operators.calendar import fill_calendar
 from starload.operators.cooccurrence import count_cooccurrences
 from starload.operators.dedup import aggregate_by
 from starload.operators.shares import count_items
@@ -45,17 +46,11 @@ def weekly_volumes(postings: DataFrame) -> DataFrame:
     """Each board's postings per week, quiet weeks included, with their change and moving mean."""
     counts = (
         postings.dropna(subset=["via", "timestamp"])
-        .groupBy("via", utc_week(F.col("timestamp")).alias("busy_week"))
-        .count()
-    )
-    next_busy_week = F.lead("busy_week").over(Window.partitionBy("via").orderBy("busy_week"))
-    weeks = (
-        counts.withColumn("last_week", F.coalesce(F.date_sub(next_busy_week, 7), "busy_week"))
-        .withColumn("week", F.explode(F.sequence("busy_week", "last_week", F.expr("INTERVAL 7 DAYS"))))
-        .selectExpr("via", "week", "if(week = busy_week, count, 0) AS postings")
+        .groupBy("via", utc_week(F.col("timestamp")).alias("week"))
+        .agg(F.count("*").alias("postings"))
     )
     by_week = Window.partitionBy("via").orderBy("week")
-    return weeks.withColumns(
+    return fill_calendar(counts, "via", "week", step_days=7).withColumns(
         {
             "change": F.col("postings") - F.lag("postings").over(by_week),
             "avg_4_weeks": F.avg("postings").over(by_week.rowsBetween(-3, 0)),

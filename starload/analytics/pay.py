@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from starload.analytics.measures import has_pay, is_remote
 from starload.functions.numbers import is_finite
+from starload.operators.joins import lookup_join
 from starload.operators.percentiles import exact_percentiles
 from starload.operators.ridge import fit_effects
-from starload.operators.skew import lookup_join
 from starload.postings.dataset import read_table
 from starload.scratch import materialize
 

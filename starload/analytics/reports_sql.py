@@ -124,6 +124,22 @@ SELECT job_id, min(seen) AS first_seen, max(seen) AS last_seen,
 FROM {sql.SIGHTINGS} GROUP BY job_id
 """
 
+_SPANS = f"""(
+    SELECT source, min(seen)::DATE AS first_day, max(seen)::DATE AS last_day
+    FROM {sql.SIGHTINGS} GROUP BY source, job_id)"""
+DAILY_STOCK = f"""
+SELECT source, day, count(*) FILTER (day = first_day) AS opened,
+       count(*) FILTER (day = last_day) AS closed, count(*) AS open_postings
+FROM (SELECT *, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS day
+      FROM {_SPANS}) GROUP BY ALL
+UNION ALL
+SELECT source, day, 0, 0, 0
+FROM (SELECT source, unnest(generate_series(min(first_day), max(last_day), INTERVAL 1 DAY))::DATE AS day
+      FROM {_SPANS} GROUP BY source) d
+WHERE NOT EXISTS (SELECT * FROM {_SPANS} s
+                  WHERE s.source = d.source AND day BETWEEN first_day AND last_day)
+"""
+
 _AGE = r"'^(\d{1,4}) (minute|hour|day|week|month)s? ago$'"
 POSTING_TIMES = f"""
 SELECT job_id, min(estimate) AS posted_time, max(estimate) AS latest_estimate,

@@ -1,10 +1,11 @@
 """When postings appeared and how long they stayed visible."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions.text import null_if_token, strip_whitespace
 from starload.functions.times import subtract_age, utc_date
+from starload.operators.calendar import fill_calendar
 from starload.operators.conform import with_column_once
 from starload.postings.dataset import read_table, read_tables
 from starload.postings.export import typed_fields
@@ -39,6 +40,23 @@ def lifetimes(export: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def daily_stock(export: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per source and day: the postings first seen, last seen, and open between those two days.
+
+    Each posting yields two events, so a long-lived one costs no more than a short-lived one.
+    """
+    day = utc_date(F.col("timestamp"))
+    spans = all_sightings(export, responses).groupBy("source", "job_id")
+    events = spans.agg(F.min(day).alias("opened"), F.max(day).alias("closed")).unpivot(
+        "source", ["opened", "closed"], "event", "day"
+    )
+    counts = events.groupBy("source", "day").agg(
+        *[F.count_if(F.col("event") == event).alias(event) for event in ("opened", "closed")]
+    )
+    balance = F.sum(F.col("opened") - F.col("closed")).over(Window.partitionBy("source").orderBy("day"))
+    return fill_calendar(counts, "source", "day", step_days=1).withColumn("open_postings", balance + F.col("closed"))
+
+
 def posting_times(export: DataFrame) -> DataFrame:
     """Per posting: the earliest and latest time implied by ages such as `3 days ago`."""
     return (
@@ -60,6 +78,11 @@ def posting_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifetimes(*read_tables(spark, data_dir, "posting_export", "search_responses"))
 
 
+def open_postings_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many postings were open each day in a dataset's export and in its feed."""
+    return daily_stock(*read_tables(spark, data_dir, "posting_export", "search_responses"))
+
+
 def estimated_posting_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each job in a dataset's export was first posted."""
     return posting_times(read_table(spark, data_dir, "posting_export"))

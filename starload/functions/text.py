@@ -26,14 +26,21 @@ def strip_whitespace(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITESPACE))
 
 
+def strip_long_text(text: Column) -> Column:
+    """`strip_whitespace` for long values, which it walks through only if an end is not plain ASCII."""
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    plain_ends = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(plain_ends, text).otherwise(strip_whitespace(text))
+
+
 @cache
-def _token_array(tokens: tuple[str, ...]) -> Column:
-    return F.lit(list(tokens))
+def _literals(values: tuple[str, ...]) -> list[Column]:
+    return [F.lit(value) for value in values]
 
 
 def is_null_token(text: Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     """Whether the whole value, case and padding included, spells "no value"."""
-    return F.array_contains(_token_array(tokens), text)
+    return text.isin(_literals(tokens))
 
 
 def null_if_token(text: Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.analytics.measures import skill_set
-from starload.operators.skew import lookup_join
+from starload.operators.joins import lookup_join
 from starload.postings.dataset import read_table
 from starload.scratch import materialize, materialize_measured
 

@@ -14,8 +14,9 @@ from starload.functions.list_text import to_tag_text
 from starload.models.features import TRAIN_BEFORE, with_split, wording
 from starload.operators.conform import union_by_name
 from starload.operators.dedup import aggregate_by
+from starload.operators.joins import lookup_join
 from starload.operators.shares import count_items
-from starload.operators.skew import fill_cores, lookup_join
+from starload.operators.sizing import fill_cores
 from starload.postings.dataset import read_table
 from starload.scratch import materialize
 

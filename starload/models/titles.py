@@ -14,7 +14,7 @@ from starload.functions.text import recode, strip_whitespace
 from starload.models.features import words
 from starload.operators.conform import union_by_name
 from starload.operators.dedup import first_per_key
-from starload.operators.skew import lookup_join
+from starload.operators.joins import lookup_join
 from starload.postings.dataset import read_table
 from starload.scratch import materialize_measured
 

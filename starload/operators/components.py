@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.dedup import aggregate_by
-from starload.operators.skew import lookup_join, lookup_joins
+from starload.operators.joins import lookup_join, lookup_joins
 from starload.scratch import materialize, materialize_measured
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.skew import lookup_join
+from starload.operators.joins import lookup_join
 from starload.scratch import materialize_measured
 
 

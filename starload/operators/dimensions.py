@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from starload.functions.ids import mint_id
 from starload.operators.conform import union_by_name
 from starload.operators.dedup import aggregate_by
-from starload.operators.skew import lookup_joins
+from starload.operators.joins import lookup_joins
+from starload.operators.sizing import fits_broadcast, with_known_size
 
 
 @dataclass(frozen=True)
@@ -92,9 +93,21 @@ def members_of(stacked: DataFrame, dimension: Dimension) -> DataFrame:
 def attach_keys(
     rows: DataFrame, key_map: DataFrame, dimensions: Iterable[Dimension], spread_by: Sequence[str]
 ) -> DataFrame:
-    """Add each dimension's key column from the result of `resolve_names`."""
-    keys = {(d.attribute,): members_of(key_map, d).withColumnRenamed("id", d.key) for d in dimensions}
-    return lookup_joins(rows, keys, spread_by=spread_by)
+    """Add each dimension's key column from the result of `resolve_names`.
+
+    Where a dimension's map is too large to broadcast, ids are minted in place and only those stored
+    under another id are looked up. Loads never add any of those, so they stay few.
+    """
+    keys, minted = {}, {}
+    for dimension in dimensions:
+        members = with_known_size(members_of(key_map, dimension))
+        if not fits_broadcast(members):
+            minted[dimension.key] = mint_id(F.col(dimension.attribute))
+            members = members.where(F.col("id") != minted[dimension.key])
+        keys[(dimension.attribute,)] = members.withColumnRenamed("id", dimension.key)
+    fallbacks = {f"_minted_{key}": value for key, value in minted.items()}
+    joined = lookup_joins(rows.withColumns(fallbacks), keys, spread_by=spread_by)
+    return joined.withColumns({key: F.coalesce(key, f"_minted_{key}") for key in minted}).drop(*fallbacks)
 
 
 def attach_names(rows: DataFrame, members: Members, spread_by: Sequence[str] | None = None) -> DataFrame:

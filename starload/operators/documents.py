@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.json_values import allow_repeated_names, as_fields, parse_whole
-from starload.operators.conform import with_column_once
+from starload.operators.conform import union_by_name, with_column_once
 from starload.operators.dedup import aggregate_by
+from starload.operators.joins import touched_by
 
 OUTCOMES = ("inserted", "updated", "unchanged", "untouched")
 
@@ -27,28 +28,12 @@ def body_fields(doc: Column, key: str) -> Column:
     return F.map_filter(as_fields(doc), lambda name, _: name != key)
 
 
-def touched_documents(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """The stored documents that have an update. A small delivery leaves the rest unshuffled."""
-    return stored.join(updates.select(key).distinct(), key, "left_semi")
-
-
-def _patches(updates: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Each key's last value of every delivered field, and the time of its last update.
-
-    Reducing per field first means that one document's worth of fields is all that is ever
-    collected, however often a key is delivered.
-    """
+def _latest_fields(updates: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Per key and field `name`: the last delivered `value`, and that `delivery`'s order and time."""
     delivery = F.struct(*order, "seen_at").alias("delivery")
     fields = updates.select(key, delivery, F.explode_outer(as_fields(F.col("doc"))).alias("name", "value"))
-    latest = aggregate_by(
-        fields, [key, "name"], F.max_by("value", "delivery").alias("value"), F.max("delivery").alias("delivery")
-    )
-    entry = F.when(F.col("name") != key, F.struct("name", "value"))
     return aggregate_by(
-        latest,
-        [key],
-        F.max("delivery")["seen_at"].alias("seen_at"),
-        F.map_from_entries(F.collect_list(entry)).alias("patch"),
+        fields, [key, "name"], F.max_by("value", "delivery").alias("value"), F.max("delivery").alias("delivery")
     )
 
 
@@ -57,19 +42,25 @@ def merge_updates(stored: DataFrame, updates: DataFrame, key: str, order: Sequen
 
     A delivered field overwrites the stored one, even with an explicit null. An absent field
     survives, and nested values are replaced whole. Applying the same updates again changes nothing.
+
+    Updates are reduced per field first, so one document's worth of fields is all that is ever
+    collected, however often a key is delivered.
     """
     allow_repeated_names(stored.sparkSession)
-    before = touched_documents(stored, updates, key).select(key, F.col("doc").alias("previous_doc"))
+    before = touched_by(stored, updates, key).select(key, F.col("doc").alias("previous_doc"))
+    entry = F.when(F.col("name") != key, F.struct("name", "value"))
+    patched = aggregate_by(
+        union_by_name(_latest_fields(updates, key, order), before),
+        [key],
+        F.max("delivery")["seen_at"].alias("seen_at"),
+        F.map_from_entries(F.collect_list(entry)).alias("patch"),
+        F.max("previous_doc").alias("previous_doc"),
+    )
     surviving = F.map_filter(
         body_fields(parse_whole(F.col("previous_doc")), key),
         lambda name, _: ~F.map_contains_key("patch", name),
     )
-    merged = F.to_json(F.map_concat(surviving, "patch"))
-    return (
-        _patches(updates, key, order)
-        .join(before, key, "left")
-        .select(key, "seen_at", merged.alias("doc"), "previous_doc")
-    )
+    return patched.select(key, "seen_at", F.to_json(F.map_concat(surviving, "patch")).alias("doc"), "previous_doc")
 
 
 def _canonical(doc: Column) -> Column:

@@ -1,47 +1,11 @@
-"""Size checks, and joins that stay balanced when one key holds a large share of the rows."""
+"""Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.scratch import materialize
-
-MIN_SAMPLE_ROWS = 64
-MAX_SAMPLE_ROWS = 1024
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _sql_settings(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    return _estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
-
-
-def fill_cores(rows: DataFrame, *by: str) -> DataFrame:
-    """Spread a small input over all cores ahead of costly per-row work. Large ones already are."""
-    if _estimated_bytes(rows) > _sql_settings(rows).filesMaxPartitionBytes():
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
-
-
-def sample_rows(rows: DataFrame) -> DataFrame:
-    """A uniform sample of at most `MAX_SAMPLE_ROWS` distinct rows, to find where the weight lies.
-
-    It keeps the row with the least hash in each of a fixed number of buckets. Unlike a random
-    sample it is the same on every evaluation, so a retried task agrees with the others.
-    """
-    partitions = _sql_settings(rows).numShufflePartitions()
-    buckets = min(max(4 * partitions, MIN_SAMPLE_ROWS), MAX_SAMPLE_ROWS)
-    hashed = rows.select(F.xxhash64(*rows.columns).alias("_hash"), *rows.columns)
-    least = hashed.groupBy(F.pmod("_hash", F.lit(buckets))).agg(F.min(F.struct("*")).alias("_row"))
-    return least.select("_row.*").drop("_hash")
+from starload.operators.sizing import fits_broadcast, sample_rows, with_known_size
 
 
 def lookup_join(
@@ -66,12 +30,11 @@ def lookup_joins(
 ) -> DataFrame:
     """Join rows to several lookup tables, each under the tuple of its key columns.
 
-    A lookup that passes the size check is broadcast. Estimates ignore filters and
-    aggregation, so one that fails it is first materialized and checked by its true size. If it is
-    still too large, the join is salted on the frequent keys, which one shared sample of the rows
-    reveals. `spread_by` names columns that tell a key's rows apart, by default all.
+    A lookup that passes the size check is broadcast. Beyond that size the join is salted on the
+    frequent keys, which one shared sample of the rows reveals. `spread_by` names columns that tell
+    a key's rows apart, by default all.
     """
-    sized = {on: table if fits_broadcast(table) else materialize(table) for on, table in lookups.items()}
+    sized = {on: with_known_size(table) for on, table in lookups.items()}
     large = [on for on, table in sized.items() if not fits_broadcast(table)]
     if large:
         row_hash = F.xxhash64(*(spread_by or rows.columns))
@@ -84,6 +47,25 @@ def lookup_joins(
     return rows
 
 
+def touched_by(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key a delivery mentions. A small delivery leaves the table unshuffled."""
+    return stored.join(with_known_size(delivery.select(key).distinct()), key, "left_semi")
+
+
+def drop_known(delivery: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The delivered rows whose key is not stored. Both tables have one row per key.
+
+    An anti join can only broadcast its stored side. Where that is too large but the delivery is
+    small, the stored keys are first cut down to the delivery's, whose size then bounds them.
+    """
+    known = stored.select(key)
+    if not fits_broadcast(known):
+        delivery = with_known_size(delivery)
+        if fits_broadcast(delivery):
+            known = F.broadcast(known.join(F.broadcast(delivery.select(key)), key, "left_semi"))
+    return delivery.join(known, key, "left_anti")
+
+
 def select_rows(rows: DataFrame, wanted: DataFrame, identity: Sequence[str]) -> DataFrame:
     """The rows that `wanted` lists by columns that identify a row, so that no key can be hot."""
     row_hash = F.xxhash64(*identity).alias("_row_hash")

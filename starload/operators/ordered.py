@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starload.operators.skew import MAX_SAMPLE_ROWS, sample_rows
+from starload.operators.sizing import MAX_SAMPLE_ROWS, sample_rows
 
 
 @dataclass(frozen=True)

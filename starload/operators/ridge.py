@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.conform import union_by_name
-from starload.operators.skew import lookup_joins
+from starload.operators.joins import lookup_joins
 from starload.scratch import materialize, materialize_measured
 
 MAX_STEPS = 1_000

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.skew import lookup_join
+from starload.operators.joins import lookup_join
 from starload.scratch import materialize
 
 

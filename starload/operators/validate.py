@@ -1,22 +1,12 @@
-"""Split rows into those that can be loaded and those to set aside."""
+"""Conditions that tell rows which can be loaded from rows to set aside."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Parsers = Mapping[str, Callable[[Column], Column]]
-
-
-class Split(NamedTuple):
-    """Two tables that together hold every input row once."""
-
-    kept: DataFrame
-    set_aside: DataFrame
-
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether at least one condition holds."""
@@ -28,23 +18,12 @@ def lacks_any(required: Sequence[str]) -> Column:
     return any_of(F.isnull(name) for name in required)
 
 
-def split_complete(rows: DataFrame, required: Sequence[str]) -> Split:
-    """Set aside the rows that lack a required value."""
-    incomplete = lacks_any(required)
-    return Split(rows.where(~incomplete), rows.where(incomplete))
-
-
-def type_faults(parsers: Parsers, required: Sequence[str]) -> dict[str, Column]:
-    """For each checked column, whether it is required but null, or present but unparsable."""
-    faults = {name: F.isnull(name) for name in required}
-    for name, parse in parsers.items():
-        unparsed = parse(F.col(name)).isNull()
-        faults[name] = unparsed if name in required else F.isnotnull(name) & unparsed
-    return faults
+def convert_types(rows: DataFrame, parsers: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+    """Parse text columns in place, keeping their original values in the struct `texts`."""
+    parsed = {name: parse(F.col(name)) for name, parse in parsers.items()}
+    return rows.withColumns({"texts": F.struct(*parsers), **parsed})
 
 
-def split_typable(rows: DataFrame, parsers: Parsers, required: Sequence[str] = ()) -> Split:
-    """Convert text columns. Rows with a fault are set aside with their text unchanged."""
-    faulty = any_of(type_faults(parsers, required).values())
-    parsed = {name: parse(F.col(name)) for name, parse in parsers.items()}
-    return Split(rows.where(~faulty).withColumns(parsed), rows.where(faulty))
+def failed_to_parse(name: str) -> Column:
+    """Whether `convert_types` found a text in a column but could not parse it."""
+    return F.col("texts")[name].isNotNull() & F.isnull(name)

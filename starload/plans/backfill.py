@@ -14,22 +14,17 @@ from pyspark.sql import functions as F
 from starload.functions.times import utc_month
 from starload.operators.conform import union_by_name
 from starload.operators.dedup import count_copies, missing_copies
-from starload.operators.skew import lookup_join
+from starload.operators.joins import lookup_join
 from starload.postings.export import check_export
-from starload.postings.feed import (
-    DELIVERY_ORDER,
-    document_states,
-    explode_postings,
-    flatten_keyless,
-    merge_postings,
-)
+from starload.postings.feed import DELIVERY_ORDER, document_states, explode_postings, flatten_keyless, merge_postings
 from starload.postings.sandbox import Sandbox
-from starload.postings.schema import FIELDS, STAGED_ORDER, STORED_TABLES
-from starload.postings.staging import as_text, stage_export, stage_feed
+from starload.postings.schema import FIELDS, STORED_TABLES
+from starload.postings.staging import as_rejects, is_loadable, screen_export, screen_feed
 from starload.postings.star import load_star
 from starload.postings.warehouse import Warehouse
-from starload.scratch import cached, materialize
+from starload.scratch import cached, new_folder
 from starload.session import in_parallel
+from starload.sources.splits import write_split
 from starload.sources.tables import Table
 
 _MONTHLY_ORDER = ("load_month", *DELIVERY_ORDER)
@@ -59,26 +54,19 @@ def run_backfill(backlog: Backlog, warehouse: Warehouse, run_id: str) -> DataFra
         return warehouse.facts.read().limit(0).withColumns(untagged)
 
     checked = lookup_join(check_export(backlog.export), file_months, ["file_id"], "inner", ["row_id"])
-    postings = explode_postings(responses)
-    documents = warehouse.documents.read()
-    with cached(checked, postings):
-        feed = stage_feed(materialize(_monthly_documents(documents, postings, months)))
-        export = stage_export(checked)
-        due = _due_rows(union_by_name(feed.kept, export.kept), warehouse.facts.read())
-        last_staged = union_by_name(
-            feed.kept.where(F.array_contains("staged_months", months[-1])),
-            export.kept.where(F.col("load_month") == months[-1]),
-        )
-        set_aside = (
-            export.set_aside,
-            feed.set_aside.withColumn("load_month", F.explode("staged_months")),
-            as_text(flatten_keyless(postings, "load_month")),
+    postings, documents = explode_postings(responses), warehouse.documents.read()
+    with cached(postings):
+        staged_once = union_by_name(screen_export(checked), screen_feed(flatten_keyless(postings, "load_month")))
+        screened = union_by_name(
+            staged_once.withColumn("staged_months", F.array("load_month")),
+            screen_feed(_monthly_documents(documents, postings, months)),
         )
+        staged, set_aside = write_split(screened, is_loadable(), f"{new_folder(warehouse.spark, 'backfill')}/rows")
         loaded, *_ = in_parallel(
             warehouse.spark,
-            lambda: load_star(due, warehouse),
-            lambda: _store_monthly_rejects(warehouse.rejects, *set_aside),
-            lambda: warehouse.staged.replace(last_staged),
+            lambda: load_star(staged, warehouse, run_column="load_month"),
+            lambda: _store_monthly_rejects(warehouse.rejects, set_aside),
+            lambda: warehouse.staged.replace(staged.where(F.array_contains("staged_months", months[-1]))),
         )
         warehouse.documents.upsert(merge_postings(documents, postings, _MONTHLY_ORDER), run_id)
     return loaded.facts_with("load_month", "source")
@@ -100,17 +88,9 @@ def _monthly_documents(documents: DataFrame, postings: DataFrame, months: list[d
     )
 
 
-def _due_rows(staged: DataFrame, facts: DataFrame) -> DataFrame:
-    """The rows of each unseen id from the first month that stages it."""
-    first_months = staged.groupBy("job_id").agg(F.min("load_month").alias("load_month"))
-    unseen = first_months.join(facts, "job_id", "left_anti")
-    due = lookup_join(staged, unseen, ["job_id", "load_month"], "left_semi", spread_by=STAGED_ORDER)
-    return materialize(due.drop("staged_months"))
-
-
-def _store_monthly_rejects(rejects: Table, *set_aside: DataFrame) -> None:
+def _store_monthly_rejects(rejects: Table, set_aside: DataFrame) -> None:
     """Each run tops a row up to its own number of copies, so the month with the most decides."""
-    monthly = count_copies(union_by_name(*[rows.select(*FIELDS, "load_month") for rows in set_aside]))
+    monthly = count_copies(as_rejects(set_aside.withColumn("month", F.explode("staged_months")), "month"))
     wanted = monthly.groupBy(*FIELDS).agg(F.max("copies").alias("copies"))
     rejects.append(missing_copies(wanted, rejects.read()))
 

@@ -1,5 +1,7 @@
 """The daily load: from the CSV export and the search feed to every table of the warehouse."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,13 @@ from starload.postings.export import check_export, read_export
 from starload.postings.feed import explode_postings, flatten, flatten_keyless, merge_postings
 from starload.postings.sandbox import Sandbox
 from starload.postings.schema import DIMENSIONS, FIELDS, RESPONSES, STAR_TABLES, STORED_TABLES
-from starload.postings.staging import as_text, stage, store_rejects
+from starload.postings.staging import as_rejects, is_loadable, screen_export, screen_feed, store_rejects
 from starload.postings.star import StarLoad, load_star
 from starload.postings.warehouse import Warehouse
 from starload.scratch import cached
 from starload.session import in_parallel
 from starload.sources.json_files import read_json
+from starload.sources.splits import Split
 
 AUDIT_STAGES = (
     "export_read", "export_valid", "export_rejected", "feed_postings", "documents", "staged",
@@ -22,21 +25,38 @@ AUDIT_STAGES = (
 )
 
 
+class LoadOptions(NamedTuple):
+    """Departures from the default load."""
+
+    # Append the number of rows that passed each stage to the audit table.
+    audit: bool = False
+    # Reject rows in which a required cell holds only white space.
+    blank_is_missing: bool = False
+    # Remove only a leading `via` from board names. This changes their ids.
+    prefix_only_boards: bool = False
+    # Fail before the star is touched if any row cannot be typed.
+    strict: bool = False
+
+
+class UntypableRowsError(ValueError):
+    """A strict load met rows whose id, time or salary is unusable."""
+
+
 def run_daily_load(
     spark: SparkSession,
     export_path: str | list[str],
     responses_path: str | None,
     warehouse_root: str,
-    audit: bool = False,
+    options: LoadOptions = LoadOptions(),
 ) -> StarLoad:
     """Load the CSV files and, if given, the landed responses into the warehouse at a root."""
     responses = read_json(spark, responses_path, RESPONSES) if responses_path else None
     export = read_export(spark, export_path)
-    return load_deliveries(export, responses, Warehouse(spark, warehouse_root), audit)
+    return load_deliveries(export, responses, Warehouse(spark, warehouse_root), options)
 
 
 def load_deliveries(
-    export: DataFrame, responses: DataFrame | None, warehouse: Warehouse, audit: bool = False
+    export: DataFrame, responses: DataFrame | None, warehouse: Warehouse, options: LoadOptions = LoadOptions()
 ) -> StarLoad:
     """Upsert the feed, restage both sources, set bad rows aside and append what the star lacks.
 
@@ -44,55 +64,54 @@ def load_deliveries(
     the same call finishes the load, and after a finished load it adds nothing.
     """
     warehouse.require()
-    checked = check_export(export)
+    screened = [screen_export(check_export(export, options.blank_is_missing))]
     postings = explode_postings(responses) if responses is not None else None
-    with cached(checked, postings):
-        keyless = []
+    with cached(postings):
         if postings is not None:
             warehouse.documents.upsert(merge_postings(warehouse.documents.read(), postings))
-            keyless.append(as_text(flatten_keyless(postings)))
-        flat = flatten(warehouse.documents.read())
-        with cached(flat):
-            rows, set_aside = stage(flat, checked)
-            staged = warehouse.staged.replace(rows)
-            loaded, _ = in_parallel(
-                warehouse.spark,
-                lambda: load_star(staged, warehouse),
-                lambda: store_rejects(warehouse.rejects, set_aside, *keyless),
-            )
-            if audit:
-                counts = _count_stages(checked, postings, flat, staged, loaded)
-                warehouse.audit.append(counts.withColumn("run_at", F.current_timestamp()))
+            screened.append(screen_feed(flatten_keyless(postings)))
+        screened.append(screen_feed(flatten(warehouse.documents.read())))
+        staged = warehouse.staged.replace_where(union_by_name(*screened), is_loadable())
+        if options.strict and (untypable := staged.set_aside.where("problem = 'untypable'").count()):
+            raise UntypableRowsError(f"{untypable} export rows cannot be typed.")
+        loaded, _ = in_parallel(
+            warehouse.spark,
+            lambda: load_star(staged.kept, warehouse, prefix_only_boards=options.prefix_only_boards),
+            lambda: store_rejects(warehouse.rejects, as_rejects(staged.set_aside)),
+        )
+        if options.audit:
+            counts = _count_stages(postings, staged, loaded)
+            warehouse.audit.append(counts.withColumn("run_at", F.current_timestamp()))
     return loaded
 
 
-def _count_stages(
-    checked: DataFrame, postings: DataFrame | None, flat: DataFrame, staged: DataFrame, loaded: StarLoad
-) -> DataFrame:
-    """One `(stage, row_count)` row for each of the audit's stages."""
+def _tally(rows: DataFrame, stages: dict[str, str], row_count: str = "1") -> DataFrame:
+    """Count each row under the stages whose SQL condition it meets."""
+    return rows.selectExpr(*[f"if({condition}, {row_count}, 0) AS {stage}" for stage, condition in stages.items()])
 
-    def tally(rows: DataFrame, stage_name, row_count=F.lit(1)) -> DataFrame:
-        return rows.select(F.lit(stage_name).alias("stage"), row_count.alias("row_count"))
 
+def _count_stages(postings: DataFrame | None, staged: Split, loaded: StarLoad) -> DataFrame:
+    """One `(stage, row_count)` row for each of the audit's stages."""
+    screening = {
+        "export_read": "source = 'export'",
+        "export_valid": "source = 'export' AND problem IS DISTINCT FROM 'incomplete'",
+        "export_rejected": "source = 'export' AND problem = 'incomplete'",
+        "documents": "source = 'feed' AND problem IS DISTINCT FROM 'keyless'",
+        "staged": "problem IS NULL",
+    }
     # An id was unseen exactly if it has just been loaded.
-    per_id = staged.select(*FIELDS).distinct().groupBy("job_id").count()
-    per_id = per_id.join(loaded.facts.select("job_id", F.lit("unseen").alias("unseen")), "job_id", "left")
+    just_loaded = loaded.origins.select("job_id", F.lit(True).alias("just_loaded"))
+    per_id = staged.kept.select(*FIELDS).distinct().groupBy("job_id").count().join(just_loaded, "job_id", "left")
     tallies = [
-        tally(checked, "export_read"),
-        tally(checked, F.concat(F.lit("export_"), "status")),
-        tally(flat, "documents"),
-        tally(staged, "staged"),
-        tally(per_id, F.explode(F.array(F.lit("cleaned"), "unseen")), F.col("count")),
-        tally(loaded.members, F.concat(F.lit("new_"), "dimension")),
-        tally(loaded.facts, "new_facts"),
+        _tally(union_by_name(*staged), screening),
+        _tally(per_id, {"cleaned": "true", "unseen": "just_loaded"}, "count"),
+        _tally(loaded.members, {f"new_{d.name}": f"dimension = '{d.name}'" for d in DIMENSIONS}),
+        _tally(loaded.facts, {"new_facts": "true", "feed_postings": "false"}),
     ]
     if postings is not None:
-        tallies.append(tally(postings, "feed_postings"))
-    totals = [
-        F.zeroifnull(F.sum(F.when(F.col("stage") == name, F.col("row_count")))).alias(name)
-        for name in AUDIT_STAGES
-    ]
-    return union_by_name(*tallies).agg(*totals).unpivot([], list(AUDIT_STAGES), "stage", "row_count")
+        tallies.append(_tally(postings, {"feed_postings": "true"}))
+    totals = union_by_name(*tallies).agg(*[F.zeroifnull(F.sum(stage)).alias(stage) for stage in AUDIT_STAGES])
+    return totals.unpivot([], list(AUDIT_STAGES), "stage", "row_count")
 
 
 def daily_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,5 +137,5 @@ def load_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily load on a dataset; return how many rows passed each stage."""
     sandbox = Sandbox(spark, data_dir)
     warehouse = sandbox.warehouse("posting_documents", *STAR_TABLES)
-    load_deliveries(sandbox.export(), sandbox.responses(), warehouse, audit=True)
+    load_deliveries(sandbox.export(), sandbox.responses(), warehouse, LoadOptions(audit=True))
     return warehouse.audit.read().select("stage", "row_count")

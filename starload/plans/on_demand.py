@@ -1,14 +1,13 @@
 """Load as soon as export files have changed, instead of waiting for the daily run."""
 
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.times import utc_month
-from starload.operators.skew import lookup_join
-from starload.plans.daily import load_deliveries, run_daily_load
+from starload.operators.joins import lookup_join
+from starload.plans.daily import LoadOptions, load_deliveries, run_daily_load
 from starload.postings.dataset import read_table
 from starload.postings.export import land_export, read_export
 from starload.postings.sandbox import Sandbox
@@ -16,7 +15,7 @@ from starload.postings.schema import RESPONSES, STORED_TABLES
 from starload.postings.star import StarLoad
 from starload.postings.warehouse import Warehouse
 from starload.session import in_parallel
-from starload.sources.files import as_utc, list_files, literal, qualified
+from starload.sources.files import as_utc, list_files, literal, make_folder, qualified
 from starload.sources.json_files import read_json
 
 WATCHED_PREFIX = "exports/postings"
@@ -53,15 +52,24 @@ def load_changed_files(
     responses_path: str | None,
     warehouse_root: str,
     last_check: datetime,
+    options: LoadOptions = LoadOptions(),
 ) -> StarLoad | None:
     """Run the daily load on the watched files of a landing folder that changed since the last check.
 
     Nothing is written, and None is returned, if there are none.
     """
     recent = list_files(spark, landing_root, since=last_check)
-    watched = recent.where(is_watched(f"{qualified(spark, landing_root)}/{WATCHED_PREFIX}"))
+    return load_listed_files(recent, landing_root, responses_path, warehouse_root, options)
+
+
+def load_listed_files(
+    listing: DataFrame, landing_root: str, responses_path: str | None, warehouse_root: str, options: LoadOptions
+) -> StarLoad | None:
+    """Run the daily load on the watched files in a listing of the landing folder, if there are any."""
+    spark = listing.sparkSession
+    watched = listing.where(is_watched(f"{qualified(spark, landing_root)}/{WATCHED_PREFIX}"))
     paths = [literal(row.path) for row in watched.select("path").collect()]
-    return run_daily_load(spark, paths, responses_path, warehouse_root) if paths else None
+    return run_daily_load(spark, paths, responses_path, warehouse_root, options) if paths else None
 
 
 def load_changed_versions(
@@ -85,15 +93,12 @@ def load_changed_versions(
 
 def archive_by_month(export: DataFrame, versions: DataFrame, root: str) -> DataFrame:
     """Land all listed versions in one folder per month; return them with their `location`."""
-    month = utc_month(F.col("updated_at")).cast("string")
-    located = versions.withColumn("location", F.concat(F.lit(f"{root}/"), month))
-
-    def land(location: str) -> None:
-        ids = located.where(F.col("location") == location).select("file_id")
-        land_export(lookup_join(export, ids, ["file_id"], "left_semi", spread_by=["row_id"]), location)
-
-    months = located.select("location").distinct().collect()
-    in_parallel(export.sparkSession, *[partial(land, row.location) for row in months])
+    dated = versions.withColumn("month", utc_month(F.col("updated_at")).cast("string"))
+    land_export(lookup_join(export, dated.select("file_id", "month"), ["file_id"], "inner", ["row_id"]), root, "month")
+    located = dated.withColumn("location", F.concat(F.lit(f"{root}/month="), "month"))
+    # Versions without rows have a location too.
+    for row in located.select("location").distinct().collect():
+        make_folder(export.sparkSession, row.location)
     return located
 
 
@@ -105,7 +110,7 @@ def changed_export_files(spark: SparkSession, data_dir: str, last_check: datetim
 def file_update_load(spark: SparkSession, data_dir: str, last_check: datetime = LAST_CHECK) -> DataFrame:
     """Load a dataset's changed export files; return the appended facts and where each came from."""
     sandbox = Sandbox(spark, data_dir)
-    export, listed = sandbox.read("posting_export"), sandbox.read("landing_files")
+    export, listed = sandbox.export(), sandbox.read("landing_files")
     versions, responses_path, warehouse = in_parallel(
         spark,
         lambda: archive_by_month(export, listed, sandbox.path("exports")),

@@ -7,7 +7,7 @@ from starload.functions.ids import mint_id
 from starload.functions.text import names_where, recode
 from starload.operators.dedup import aggregate_by, count_copies
 from starload.operators.dimensions import Members, distinct_names, members_of, stack_members
-from starload.operators.skew import lookup_join, lookup_joins
+from starload.operators.joins import lookup_join, lookup_joins
 from starload.postings.cleaning import PAY_PERIODS, normalise, without_tokens
 from starload.postings.export import typed_fields
 from starload.postings.sandbox import Sandbox

@@ -3,22 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.operators.conform import union_by_name
 from starload.operators.dimensions import members_of, resolve_names
 from starload.operators.documents import count_outcomes
-from starload.operators.skew import lookup_join
+from starload.operators.joins import lookup_join
+from starload.operators.validate import lacks_any
 from starload.postings import feed, staging
 from starload.postings.cleaning import clean, member_name, without_tokens
 from starload.postings.dataset import read_table, read_tables
-from starload.postings.export import check_export, read_export, split_by_status, tidy_fields
+from starload.postings.export import check_export, is_valid, read_export, tidy_fields
 from starload.postings.sandbox import Sandbox
-from starload.postings.schema import COMPANY, FIELDS, RESPONSES, STAR_TABLES
+from starload.postings.schema import COMPANY, FIELDS, REQUIRED, RESPONSES, STAR_TABLES
 from starload.postings.star import StarLoad, load_star
 from starload.postings.warehouse import Warehouse
 from starload.scratch import cached, materialize
 from starload.session import in_parallel
 from starload.sources import files
 from starload.sources.json_files import append_json, read_json
-from starload.sources.tables import replace_output
+from starload.sources.tables import Table, replace_output
 
 
 def run_validation(
@@ -26,9 +28,8 @@ def run_validation(
 ) -> DataFrame:
     """Replace the valid and the rejected output from CSV files; return both, read back."""
     checked = check_export(read_export(spark, export_path))
-    with cached(checked):
-        valid, rejected = split_by_status(checked)
-        return replace_output(valid, valid_path).union(replace_output(rejected, rejected_path))
+    valid, rejected = Table(spark, valid_path, checked.schema).create().replace_where(checked, is_valid())
+    return valid.union(replace_output(rejected, rejected_path))
 
 
 def land_responses(responses: DataFrame, folder: str) -> DataFrame:
@@ -50,20 +51,26 @@ def run_feed_upsert(responses_path: str, warehouse: Warehouse) -> None:
         in_parallel(
             warehouse.spark,
             lambda: warehouse.documents.upsert(feed.merge_postings(warehouse.documents.read(), postings)),
-            lambda: staging.store_rejects(warehouse.rejects, staging.as_text(feed.flatten_keyless(postings))),
+            lambda: staging.store_rejects(warehouse.rejects, staging.feed_text(feed.flatten_keyless(postings))),
         )
 
 
 def run_staging(export: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the staged table from the stored documents and the export; return it."""
-    flat, checked = feed.flatten(warehouse.documents.read()), check_export(export)
-    with cached(flat, checked):
-        rows, set_aside = staging.stage(flat, checked)
-        staged, _ = in_parallel(
-            warehouse.spark,
-            lambda: warehouse.staged.replace(rows),
-            lambda: staging.store_rejects(warehouse.rejects, set_aside),
-        )
+    from_feed = staging.screen_feed(feed.flatten(warehouse.documents.read()))
+    screened = union_by_name(from_feed, staging.screen_export(check_export(export)))
+    staged, set_aside = warehouse.staged.replace_where(screened, staging.is_loadable())
+    staging.store_rejects(warehouse.rejects, staging.as_rejects(set_aside))
+    return staged
+
+
+def run_text_staging(export: DataFrame, warehouse: Warehouse, output_path: str) -> DataFrame:
+    """Replace a table of the complete documents and valid export rows, as yet untyped; return it."""
+    from_feed = staging.feed_text(feed.flatten(warehouse.documents.read()))
+    rows = union_by_name(from_feed, staging.export_text(check_export(export).where(is_valid())).drop("status"))
+    output = Table(warehouse.spark, output_path, rows.schema).create()
+    staged, incomplete = output.replace_where(rows, (F.col("source") == "export") | ~lacks_any(REQUIRED))
+    staging.store_rejects(warehouse.rejects, incomplete)
     return staged
 
 
@@ -114,15 +121,7 @@ def flatten_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a dataset's complete documents and valid export rows to one text table; return it."""
     sandbox = Sandbox(spark, data_dir)
-    warehouse = sandbox.warehouse("posting_documents")
-    flat = feed.flatten(warehouse.documents.read())
-    with cached(flat):
-        rows, incomplete = staging.stage_as_text(flat, split_by_status(check_export(sandbox.export())).kept)
-        staged, _ = in_parallel(
-            spark,
-            lambda: replace_output(rows, sandbox.path("staged_text")),
-            lambda: staging.store_rejects(warehouse.rejects, incomplete),
-        )
+    staged = run_text_staging(sandbox.export(), sandbox.warehouse("posting_documents"), sandbox.path("text"))
     return staged.select("source", "source_ref", *FIELDS)
 
 
@@ -137,7 +136,7 @@ def append_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add a dataset's incomplete export rows to its reject table; return the table."""
     sandbox = Sandbox(spark, data_dir)
     rejects = sandbox.warehouse("posting_rejects").rejects
-    staging.store_rejects(rejects, split_by_status(check_export(sandbox.read("posting_export"))).set_aside)
+    staging.store_rejects(rejects, check_export(sandbox.read("posting_export")).where(~is_valid()))
     return rejects.read()
 
 

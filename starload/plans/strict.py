@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.operators.skew import lookup_join
-from starload.operators.validate import any_of, type_faults
-from starload.postings.export import PARSERS, check_export
+from starload.operators.joins import lookup_join
+from starload.operators.validate import any_of, convert_types
+from starload.postings.export import PARSERS, check_export, is_valid
 from starload.postings.sandbox import Sandbox
 from starload.postings.schema import STAGED_WITH_SOURCE
-from starload.postings.staging import export_text, stage_export
+from starload.postings.staging import export_text, type_faults
 from starload.scratch import materialize
 from starload.sources.tables import Table
 
@@ -17,10 +17,9 @@ _FAULT_COUNTS = {"job_id": "bad_ids", "timestamp": "bad_timestamps", "salary": "
 
 def file_verdicts(checked: DataFrame) -> DataFrame:
     """Per file, its rows, its faults and whether it is `accepted`. Rejected rows are no fault."""
-    valid = F.col("status") == "valid"
-    faults = type_faults(PARSERS, required=["job_id"])
-    flagged = export_text(checked).withColumns(
-        {count: valid & faults[name] for name, count in _FAULT_COUNTS.items()}
+    valid = is_valid()
+    flagged = convert_types(export_text(checked), PARSERS).withColumns(
+        {_FAULT_COUNTS[name]: valid & fault for name, fault in type_faults().items()}
     )
     faulty = any_of(map(F.col, _FAULT_COUNTS.values()))
     return (
@@ -41,7 +40,7 @@ def stage_strictly(export: DataFrame, staged: Table) -> DataFrame:
     verdicts = materialize(file_verdicts(checked))
     accepted = verdicts.where("accepted").select("file_id")
     admitted = lookup_join(checked, accepted, ["file_id"], "left_semi", spread_by=["row_id"])
-    staged.replace(stage_export(admitted).kept)
+    staged.replace(convert_types(export_text(admitted.where(is_valid())), PARSERS))
     return verdicts
 
 

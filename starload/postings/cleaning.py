@@ -33,7 +33,7 @@ def member_name(name: Column) -> Column:
     return null_if_token(F.lower(name))
 
 
-def normalise(staged: DataFrame) -> DataFrame:
+def normalise(staged: DataFrame, prefix_only_boards: bool = False) -> DataFrame:
     """Clean each row on its own; `city` and `state` replace `location`.
 
     The rows must be free of null tokens, as those of `staging` are.
@@ -41,7 +41,7 @@ def normalise(staged: DataFrame) -> DataFrame:
     city, state = (split_piece(F.col("location"), ", ", index) for index in (0, 1))
     rows = staged.withColumns(
         {
-            "via": without_via(F.col("via")),
+            "via": (without_via_prefix if prefix_only_boards else without_via)(F.col("via")),
             "salary_type": recode(F.col("salary_type"), PAY_PERIODS),
             "city": F.coalesce(truncate_after(city, "United States"), F.lit(NO_PLACE)),
             "state": F.coalesce(state, F.lit(NO_PLACE)),

@@ -1,13 +1,16 @@
 """The CSV export: reading it, naming its fields and telling complete rows from incomplete ones."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.numbers import parse_number
-from starload.functions.text import null_if_token, strip_whitespace
+from starload.functions.text import null_if_token, strip_long_text, strip_whitespace
 from starload.functions.times import parse_timestamp
 from starload.operators.conform import drop_columns, drop_matching, map_columns, rename_positional
-from starload.operators.validate import Split, lacks_any
+from starload.operators.joins import lookup_join
+from starload.operators.validate import lacks_any
 from starload.postings.schema import DELIVERY_IDS, EXPORT, EXPORT_COLUMNS, FIELDS, REQUIRED
 from starload.sources.csv_files import append_csv, read_csv, watch_csv
 
@@ -20,9 +23,9 @@ _HEADER = [*DELIVERY_IDS, "", *EXPORT_COLUMNS[1:]]
 _ROW_BITS = 33
 
 
-def land_export(export: DataFrame, folder: str) -> None:
+def land_export(export: DataFrame, folder: str, *subfolders_by: str) -> None:
     """Write export rows as they are delivered, with their delivery ids in front."""
-    append_csv(export.select(*EXPORT.names).toDF(*_HEADER), folder)
+    append_csv(export.select(*EXPORT.names, *subfolders_by).toDF(*_HEADER, *subfolders_by), folder, *subfolders_by)
 
 
 def read_export(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -38,9 +41,9 @@ def read_export(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
     # One task reads a whole file, so the counter within the partition follows the file's order.
     position = F.monotonically_increasing_id() % (1 << _ROW_BITS)
+    placed = rows.withColumns({"_file": F.input_file_name(), "_position": position})
     return (
-        rows.withColumns({"_file": F.input_file_name(), "_position": position})
-        .join(numbered_files, "_file", "left")
+        lookup_join(placed, numbered_files, ["_file"], spread_by=["_position"])
         .withColumn("row_id", F.shiftleft("file_id", _ROW_BITS) + F.col("_position"))
         .drop("_file", "_position")
     )
@@ -60,6 +63,12 @@ def name_fields(export: DataFrame) -> DataFrame:
     return rename_positional(kept, _KEPT, keep=DELIVERY_IDS).select(*DELIVERY_IDS, *FIELDS)
 
 
+def _stripped(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    return rows.withColumns(
+        {name: (strip_long_text if name == "description" else strip_whitespace)(F.col(name)) for name in names}
+    )
+
+
 def check_export(export: DataFrame, blank_is_missing: bool = False) -> DataFrame:
     """The stripped fields of every row, with `status` `rejected` if a required one is missing.
 
@@ -68,21 +77,21 @@ def check_export(export: DataFrame, blank_is_missing: bool = False) -> DataFrame
     """
     rows = name_fields(export)
     if blank_is_missing:
-        rows = map_columns(rows, strip_whitespace, FIELDS)
+        rows = _stripped(rows, FIELDS)
     rows = map_columns(rows, null_if_token, FIELDS)
     status = F.when(lacks_any(REQUIRED), "rejected").otherwise("valid").alias("status")
-    return map_columns(rows.select(*DELIVERY_IDS, status, *FIELDS), strip_whitespace, FIELDS)
+    return _stripped(rows.select(*DELIVERY_IDS, status, *FIELDS), FIELDS)
 
 
-def split_by_status(checked: DataFrame) -> Split:
-    """The valid and the rejected rows of `check_export`."""
-    return Split(checked.where("status = 'valid'"), checked.where("status = 'rejected'"))
+def is_valid() -> Column:
+    """Whether a row of `check_export` has all required fields."""
+    return F.col("status") == "valid"
 
 
 def tidy_fields(export: DataFrame, *names: str) -> DataFrame:
     """The delivery ids and some fields of every row, stripped, and null where missing."""
     rows = name_fields(export).select(*DELIVERY_IDS, *names)
-    return map_columns(map_columns(rows, strip_whitespace, names), null_if_token, names)
+    return map_columns(_stripped(rows, names), null_if_token, names)
 
 
 def typed_fields(export: DataFrame, *names: str) -> DataFrame:

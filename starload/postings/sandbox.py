@@ -6,7 +6,7 @@ warehouse. Everything is written to a new folder in the cluster's shared one.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.operators.skew import fill_cores
+from starload.operators.sizing import fill_cores
 from starload.postings.dataset import read_table, table_path
 from starload.postings.export import land_export
 from starload.postings.warehouse import Warehouse

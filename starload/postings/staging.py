@@ -1,62 +1,74 @@
-"""Bring feed and export rows into one typed table, and collect what has to be set aside."""
+"""Bring feed and export rows into one typed layout, and screen out what cannot be loaded.
 
-from pyspark.sql import DataFrame
+Screened rows have the staged columns and a `problem`: null, `keyless`, `incomplete` or `untypable`.
+Those with a problem keep the text of their time and salary in `texts`, for the reject table.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.text import null_if_token
+from starload.functions.text import is_null_token
 from starload.functions.times import format_timestamp
-from starload.operators.conform import map_columns, union_by_name
+from starload.operators.conform import map_columns
 from starload.operators.dedup import missing_copies
-from starload.operators.validate import Split, split_complete, split_typable
-from starload.postings.export import PARSERS, split_by_status
+from starload.operators.validate import any_of, convert_types, failed_to_parse, lacks_any
+from starload.postings.export import PARSERS, is_valid
 from starload.postings.schema import FIELDS, REQUIRED
 from starload.sources.tables import Table
 
 
-def as_text(flat: DataFrame) -> DataFrame:
-    """Flattened feed rows with every field as text, like export rows and rejects."""
-    return flat.withColumns(
-        {"timestamp": format_timestamp(F.col("timestamp")), "salary": F.col("salary").cast("string")}
-    )
+def _feed_source() -> dict[str, Column]:
+    return {"source": F.lit("feed"), "source_ref": F.col("doc_key")}
+
 
+def _feed_texts() -> dict[str, Column]:
+    return {"timestamp": format_timestamp(F.col("timestamp")), "salary": F.col("salary").cast("string")}
 
-def _from_feed(flat: DataFrame) -> DataFrame:
-    return flat.withColumn("source", F.lit("feed")).withColumnRenamed("doc_key", "source_ref")
 
+def feed_text(flat: DataFrame) -> DataFrame:
+    """Flattened documents as staged text."""
+    return flat.withColumns(_feed_source() | _feed_texts()).drop("doc_key")
 
-def export_text(valid: DataFrame) -> DataFrame:
-    """Valid export rows as staged text. Cells that stripping left blank only now become null."""
+
+def export_text(checked: DataFrame) -> DataFrame:
+    """Checked export rows as staged text. In valid rows, cells that stripping left blank become null."""
     source = {"source": F.lit("export"), "source_ref": F.col("row_id").cast("string")}
-    rows = valid.withColumns(source).withColumnRenamed("row_id", "stage_id")
-    return map_columns(rows, null_if_token, FIELDS)
+    rows, valid = checked.withColumns(source).withColumnRenamed("row_id", "stage_id"), is_valid()
+    return map_columns(rows, lambda cell: F.when(~(valid & is_null_token(cell)), cell), FIELDS)
+
+
+def type_faults() -> dict[str, Column]:
+    """For each field that can make a converted row untypable, whether it does."""
+    return {"job_id": F.isnull("job_id")} | {name: failed_to_parse(name) for name in PARSERS}
+
+
+def is_loadable() -> Column:
+    """Whether a screened row belongs in the staged table."""
+    return F.isnull("problem")
 
 
-def stage_as_text(flat: DataFrame, valid: DataFrame) -> Split:
-    """Complete documents and valid export rows, aligned by name; incomplete documents go aside."""
-    complete, incomplete = split_complete(as_text(flat), REQUIRED)
-    return Split(union_by_name(_from_feed(complete), export_text(valid)), incomplete)
+def _with_problem(rows: DataFrame, problem: Column, texts: Column) -> DataFrame:
+    return rows.withColumn("problem", problem).withColumn("texts", F.when(~is_loadable(), texts))
 
 
-def stage_feed(flat: DataFrame) -> Split:
-    """Complete documents as staged rows, and incomplete ones as text."""
-    complete, incomplete = split_complete(flat, REQUIRED)
-    return Split(_from_feed(complete), as_text(incomplete))
+def screen_feed(flat: DataFrame) -> DataFrame:
+    """Screen flattened documents and postings."""
+    problem = F.when(F.isnull("doc_key"), "keyless").when(lacks_any(REQUIRED), "incomplete")
+    texts = F.struct(*[text.alias(name) for name, text in _feed_texts().items()])
+    return _with_problem(flat.withColumns(_feed_source()), problem, texts).drop("doc_key")
 
 
-def stage_export(checked: DataFrame) -> Split:
-    """Checked export rows as staged rows, and incomplete or untypable ones as text."""
-    valid, rejected = split_by_status(checked)
-    typed, untypable = split_typable(export_text(valid), PARSERS, required=["job_id"])
-    return Split(typed, union_by_name(rejected, untypable))
+def screen_export(checked: DataFrame) -> DataFrame:
+    """Screen checked export rows."""
+    problem = F.when(~is_valid(), "incomplete").when(any_of(type_faults().values()), "untypable")
+    return _with_problem(convert_types(export_text(checked), PARSERS), problem, F.col("texts")).drop("status")
 
 
-def stage(flat: DataFrame, checked: DataFrame) -> Split:
-    """The staged rows of both sources, repeats included, and all rows to set aside."""
-    feed, export = stage_feed(flat), stage_export(checked)
-    return Split(union_by_name(feed.kept, export.kept), union_by_name(feed.set_aside, export.set_aside))
+def as_rejects(set_aside: DataFrame, *carried: str) -> DataFrame:
+    """Screened rows in the layout of the reject table, where every field is text."""
+    return set_aside.select(*[f"texts.{name}" if name in PARSERS else name for name in FIELDS], *carried)
 
 
-def store_rejects(rejects: Table, *set_aside: DataFrame) -> DataFrame:
-    """Append the rows that earlier runs over the same deliveries have not stored already."""
-    wanted = union_by_name(*[rows.select(*FIELDS) for rows in set_aside])
-    return rejects.append(missing_copies(wanted, rejects.read()))
+def store_rejects(rejects: Table, rows: DataFrame) -> DataFrame:
+    """Append the text rows that earlier runs over the same deliveries have not stored already."""
+    return rejects.append(missing_copies(rows.select(*FIELDS), rejects.read()))

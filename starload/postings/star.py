@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from starload.operators.dedup import first_per_key
 from starload.operators.dimensions import attach_keys, members_of, resolve_names, stack_members
-from starload.operators.skew import lookup_join, select_rows
+from starload.operators.joins import drop_known, lookup_join, select_rows
 from starload.postings.cleaning import normalise
-from starload.postings.schema import DIMENSIONS, FIELDS, STAGED_ORDER
+from starload.postings.schema import DIMENSIONS, STAGED_ORDER
 from starload.postings.warehouse import Warehouse
 from starload.scratch import materialize_measured
 from starload.sources.tables import Table
@@ -19,7 +19,7 @@ from starload.sources.tables import Table
 class StarLoad(NamedTuple):
     """What a load appended: members as `(dimension, id, name)`, and facts.
 
-    `origins` has, for each of those facts, the columns of its staged row that are no posting fields.
+    `origins` has, for each of those facts, the source and the order columns of its staged row.
     """
 
     members: DataFrame
@@ -40,6 +40,8 @@ def load_star(
     staged: DataFrame,
     warehouse: Warehouse,
     order: Sequence[str] = STAGED_ORDER,
+    run_column: str | None = None,
+    prefix_only_boards: bool = False,
     on_table_done: Callable[[Table], None] = lambda table: None,
 ) -> StarLoad:
     """Append the new names of all unseen rows, then the first row of each unseen id as its fact.
@@ -47,18 +49,23 @@ def load_star(
     Members go first, so a stop between writes leaves no dangling key, and every write adds only
     what is missing, so running again finishes the job. `on_table_done` follows the progress.
 
-    The staged rows should be stored or cached, as they are scanned three times: for their ids, for
+    The staged rows should be stored, as they are scanned three times: for their ids, for
     their names, and in full only to pick out the winners. `order` must tell an id's rows apart.
     Exact copies need not be dropped beforehand, since they affect neither names nor first rows.
+
+    With a `run_column`, the outcome is that of one load per value of that column, in ascending order.
     """
+    order = [run_column, *order] if run_column else order
     facts, members = warehouse.facts.read(), warehouse.members()
-    first_rows = first_per_key(staged.drop(*FIELDS[1:]).where(F.isnotnull("job_id")), ["job_id"], order)
-    origins, unseen = materialize_measured(first_rows.join(facts, "job_id", "left_anti"), ids=F.count("*"))
+    lineage = [name for name in staged.columns if name in ("source", "file_id", *order)]
+    first_rows = first_per_key(staged.select("job_id", *lineage).where(F.isnotnull("job_id")), ["job_id"], order)
+    origins, unseen = materialize_measured(drop_known(first_rows, facts, "job_id"), ids=F.count("*"))
     if not unseen["ids"]:
         return StarLoad.nothing(warehouse, origins)
 
-    cleaned = normalise(staged)
-    unseen_rows = lookup_join(cleaned, origins.select("job_id"), ["job_id"], "left_semi", spread_by=order)
+    cleaned = normalise(staged, prefix_only_boards)
+    same_load = ["job_id", run_column] if run_column else ["job_id"]
+    unseen_rows = lookup_join(cleaned, origins.select(*same_load), same_load, "left_semi", spread_by=order)
     key_map, new_names = materialize_measured(
         resolve_names(unseen_rows, members),
         **{d.name: F.count_if(F.col("is_new") & (F.col("dimension") == d.name)) for d in DIMENSIONS},

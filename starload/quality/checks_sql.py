@@ -1,5 +1,6 @@
 """What the quality checks return, as DuckDB SQL for the tests."""
 
+from starload.plans.stages_sql import FLAT_DOCUMENTS
 from starload.postings import rules_sql as sql
 from starload.postings.schema import EXPORT_COLUMNS, FIELDS, REQUIRED
 
@@ -45,6 +46,36 @@ FROM (SELECT updated_at, (epoch_us(updated_at) - epoch_us("timestamp")) / 3600e6
 WHERE lag IS NOT NULL GROUP BY 1
 """
 
+MISCONVERTED_SALARIES = f"""
+SELECT * FROM (
+    SELECT row_id, e.job_id, salary_type, {sql.as_number(sql.stripped("salary_avg"))} AS quoted, e.salary,
+           quoted * CASE salary_type WHEN 'an hour' THEN 2080 WHEN 'a day' THEN 260 WHEN 'a week' THEN 52
+                                     WHEN 'a month' THEN 12 WHEN 'a year' THEN 1 END AS expected_salary
+    FROM {sql.TYPED_EXPORT} e JOIN posting_export USING (row_id))
+WHERE expected_salary > 0 AND (salary > 1.5 * expected_salary OR 1.5 * salary < expected_salary)
+"""
+
+SET_ASIDE_CAUSES = f"""
+WITH staged AS {sql.STAGED_EXPORT}, flat AS ({FLAT_DOCUMENTS}),
+reached AS (SELECT job_id FROM fact_job UNION SELECT job_id FROM staged
+            UNION SELECT job_id FROM flat WHERE {sql.COMPLETE})
+SELECT source, problem, count(*) AS row_count, count(DISTINCT job_id) AS postings,
+       count(DISTINCT job_id) FILTER (job_id NOT IN (SELECT * FROM reached)) AS lost_postings
+FROM (SELECT 'feed' AS source, 'incomplete' AS problem, job_id FROM flat WHERE NOT ({sql.COMPLETE})
+      UNION ALL SELECT 'export', 'incomplete', job_id FROM {sql.CHECKED_EXPORT} WHERE status = 'rejected'
+      UNION ALL SELECT 'export', 'untypable', job_id FROM {sql.EXPORT_TEXT} ANTI JOIN staged USING (stage_id))
+GROUP BY source, problem
+"""
+
+FILE_YIELDS = f"""
+SELECT file_id, count(*) AS row_count, count(job_id) FILTER (is_new) AS new_postings,
+       new_postings / row_count AS new_share
+FROM (SELECT *, row_id = min(row_id) OVER (PARTITION BY job_id)
+                AND job_id NOT IN (SELECT job_id FROM fact_job) AS is_new
+      FROM {sql.TIDY_EXPORT})
+GROUP BY file_id
+"""
+
 FIELD_CENSUS = f"""
 SELECT month, field,
        CASE json_type(doc, '/' || field) WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'

@@ -1,17 +1,23 @@
 """How clean, how complete and how punctual the CSV export is."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.text import is_null_token, strip_whitespace
+from starload.functions.numbers import is_positive, parse_number
+from starload.functions.text import is_null_token, null_if_token, strip_whitespace
 from starload.functions.times import hours_between, utc_week
+from starload.operators.conform import map_columns
+from starload.operators.joins import lookup_join
 from starload.operators.percentiles import percentile_of, ranked_values
-from starload.operators.skew import fill_cores, lookup_join
+from starload.operators.sizing import fill_cores
 from starload.postings.dataset import read_table, read_tables
 from starload.postings.export import name_fields, tidy_fields, typed_fields
 from starload.postings.schema import DELIVERY_IDS, REQUIRED
 
 LATE_AFTER_HOURS = 168
+# Paid periods in a year of full-time work.
+PERIODS_PER_YEAR = {"an hour": 2080, "a day": 260, "a week": 52, "a month": 12, "a year": 1}
+MAX_CONVERSION_ERROR = 1.5
 _CELL_KINDS = ("null", "token", "blank", "padded", "plain")
 
 
@@ -19,7 +25,7 @@ def _cells(rows: DataFrame, carried: list[str], columns: list[str], name: str) -
     return rows.unpivot(carried, columns, name, "cell")
 
 
-def _cell_kind():
+def _cell_kind() -> Column:
     """The first of `_CELL_KINDS` that fits the `cell` column."""
     cell = F.col("cell")
     return (
@@ -108,6 +114,20 @@ def arrival_lags(export: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
+def misconverted_salaries(export: DataFrame) -> DataFrame:
+    """The rows whose yearly salary is far from their pay as quoted, which the load drops unread."""
+    sources = {"job_id": "raw_job_id", "salary_type": "raw_salary_type", "quoted": "salary_avg", "salary": "raw_salary"}
+    rows = export.select("row_id", *[strip_whitespace(F.col(raw)).alias(name) for name, raw in sources.items()])
+    periods = F.coalesce(*[F.when(F.col("salary_type") == period, n) for period, n in PERIODS_PER_YEAR.items()])
+    salary, expected = F.col("salary"), F.col("expected_salary")
+    return (
+        map_columns(rows, parse_number, ["quoted", "salary"])
+        .withColumns({"job_id": null_if_token(F.col("job_id")), "expected_salary": F.col("quoted") * periods})
+        .where(is_positive(expected) & F.isnotnull("salary"))
+        .where((salary > expected * MAX_CONVERSION_ERROR) | (salary * MAX_CONVERSION_ERROR < expected))
+    )
+
+
 def export_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of every raw column of a dataset's export."""
     return profile_columns(fill_cores(read_table(spark, data_dir, "posting_export"), "row_id"))
@@ -126,3 +146,8 @@ def location_shape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_lag_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long a dataset's postings took to land in an export file."""
     return arrival_lags(*read_tables(spark, data_dir, "posting_export", "landing_files"))
+
+
+def pay_conversion_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of a dataset's export whose salary contradicts their quoted pay."""
+    return misconverted_salaries(read_table(spark, data_dir, "posting_export"))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.json_values import as_fields, json_type
-from starload.operators.documents import touched_documents
+from starload.functions.times import utc_month
+from starload.operators.joins import touched_by
 from starload.operators.ordered import last_before, previous, scan_in_order
 from starload.operators.shares import count_items
-from starload.functions.times import utc_month
 from starload.postings.dataset import read_table, read_tables
 from starload.postings.feed import DELIVERY_ORDER, MAIN_FIELDS, explode_postings, field_deliveries
 
@@ -26,7 +26,7 @@ def count_fields(responses: DataFrame) -> DataFrame:
 def log_changes(documents: DataFrame, responses: DataFrame) -> DataFrame:
     """Each change that a posting makes to a main text field of an existing document."""
     postings = explode_postings(responses)
-    touched = touched_documents(documents, postings, "job_id")
+    touched = touched_by(documents, postings, "job_id")
     history = scan_in_order(
         field_deliveries(touched, postings, MAIN_FIELDS, DELIVERY_ORDER),
         ["job_id"],

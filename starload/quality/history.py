@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators.dedup import aggregate_by
+from starload.operators.joins import lookup_join
 from starload.operators.ordered import following, previous, scan_in_order, sum_before, total
-from starload.operators.skew import lookup_join
 from starload.postings.dataset import read_table, read_tables
 from starload.postings.export import tidy_fields, typed_fields
 from starload.postings.schema import FIELDS

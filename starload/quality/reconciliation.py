@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from starload.functions.text import is_null_token, names_where, strip_whitespace
 from starload.operators.conform import union_by_name
 from starload.operators.dedup import aggregate_by
-from starload.operators.validate import split_complete
 from starload.postings.dataset import read_table, read_tables
 from starload.postings.export import name_fields, tidy_fields
 from starload.postings.feed import explode_postings
@@ -39,7 +38,7 @@ def overlap_of_ids(
 def resolve_rejects(rejects: DataFrame, export: DataFrame, facts: DataFrame) -> DataFrame:
     """Per rejected id: whether it has been `loaded`, `redelivered` complete, or is still `open`."""
     rejected = rejects.where(~is_null_token(F.col("job_id")))
-    complete = split_complete(tidy_fields(export, *REQUIRED), REQUIRED).kept
+    complete = tidy_fields(export, *REQUIRED).dropna(subset=REQUIRED)
     redelivered = complete.groupBy("job_id").agg(F.min("row_id").alias("complete_row_id"))
     status = (
         F.when(F.col("loaded"), "loaded")

@@ -4,11 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starload.sources import files
 
+_made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`."""
@@ -27,10 +30,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     folder = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
     filesystem, path = files.locate(spark, folder)
     filesystem.mkdirs(path)
-    filesystem.deleteOnExit(path)
+    made = _made_in_scope.get()
+    if made is None:
+        filesystem.deleteOnExit(path)
+    else:
+        made.append((filesystem, path))
     return folder
 
 
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Remove the folders that `new_folder` makes inside the block as soon as it ends.
+
+    A stream that runs for months would otherwise keep the intermediate results of every batch.
+    """
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for filesystem, path in made:
+            filesystem.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back.
 

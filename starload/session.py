@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -14,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -32,5 +35,5 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent Spark actions together and return their results in order."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
-        running = [pool.submit(inherit(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
         return [step.result() for step in running]

@@ -71,9 +71,9 @@ def watch_csv(
     return _scan(reader, folder, header, declared, None)
 
 
-def append_csv(rows: DataFrame, folder: str) -> None:
+def append_csv(rows: DataFrame, folder: str, *subfolders_by: str) -> None:
     """Add files to a folder. Every value reads back unchanged, except empty text as null."""
-    rows.write.mode("append").options(**_WRITE_OPTIONS).csv(folder)
+    rows.write.mode("append").options(**_WRITE_OPTIONS).partitionBy(*subfolders_by).csv(folder)
 
 
 def replace_csv(rows: DataFrame, folder: str) -> None:

@@ -18,6 +18,13 @@ def list_files(
     return listing.where(F.col("updated_at") > as_utc(since)) if since else listing
 
 
+def watch_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the `path` of each file that lands under a folder; none is opened."""
+    layout = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(layout).option("recursiveFileLookup", True)
+    return reader.load(folder).select("path")
+
+
 def as_utc(moment: datetime) -> datetime:
     """Read a time without a zone as UTC."""
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
@@ -46,6 +53,12 @@ def literal(location: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder, unless it exists."""
+    filesystem, path = locate(spark, location)
+    filesystem.mkdirs(path)
+
+
 def write_marker(spark: SparkSession, location: str, text: str = "") -> None:
     """Create a small file, failing if it exists."""
     filesystem, path = locate(spark, location)

@@ -9,15 +9,18 @@ replays harmless. Each table expects one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starload.operators.conform import conform, union_by_name
+from starload.operators.sizing import with_known_size
 from starload.sources import files
+from starload.sources.splits import KEPT_FOLDER, Split, read_split, write_split
 
 _DONE = "_DONE"
 _LINK = "_LINK"
@@ -45,9 +48,13 @@ class Table:
     def name(self) -> str:
         return self.path.rsplit("/", 1)[-1]
 
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return bool(files.glob(self.spark, f"{self.path}/*/{_DONE}"))
+
     def create(self) -> Self:
         """Create the table without rows, unless it exists."""
-        if not files.glob(self.spark, f"{self.path}/*/{_DONE}"):
+        if not self.exists():
             files.write_marker(self.spark, f"{self._next_folder('full', '')}/{_DONE}")
         return self
 
@@ -76,26 +83,44 @@ class Table:
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add rows and return them as stored."""
-        return self._write(rows, "added", label)
+        return self._scan([self._write("added", label, conform(rows, self.schema).write.parquet)])
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Swap in new rows, which may derive from the old ones, and return them as stored."""
-        return self._write(rows, "full", label)
+        return self._scan([self._write("full", label, conform(rows, self.schema).write.parquet)])
+
+    def append_where(self, rows: DataFrame, keep: Column, label: str = "") -> Split:
+        """Add the rows that meet a condition; return them and the others, with all their columns."""
+        return self._write_split(rows, keep, "added.split", label)
+
+    def replace_where(self, rows: DataFrame, keep: Column) -> Split:
+        """Swap in the rows that meet a condition; return them and the others, with all their columns."""
+        return self._write_split(rows, keep, "full.split", "")
 
     def compact(self) -> None:
         """Fold many small writes into one set of well-sized files."""
         self.replace(self.read().hint("rebalance"))
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
+    def superseded_folders(self) -> list[str]:
+        """The folders that reads no longer use, which a retention job may delete while no job runs."""
+        return [write.folder for write in self._finished_writes()[: -len(self._live_writes())]]
+
+    def _write_split(self, rows: DataFrame, keep: Column, kind: str, label: str) -> Split:
+        extra = [field for field in rows.schema if field.name not in self.schema.names]
+        rows = conform(rows, StructType([*self.schema, *extra]))
+        write = self._write(kind, label, partial(write_split, rows, keep))
+        return read_split(self.spark, write.folder, rows.schema)
+
+    def _write(self, kind: str, label: str, write_to: Callable[[str], object]) -> _Write:
         if not re.fullmatch(r"[\w.-]*", label):
             raise ValueError(f"The label {label!r} cannot be part of a folder name.")
         for write in self._finished_writes():
             if label and write.label == label:
-                return self._scan([write])
+                return write
         write = _Write(self._next_folder(kind, label), kind, label)
-        conform(rows, self.schema).write.parquet(write.folder)
+        write_to(write.folder)
         files.write_marker(self.spark, f"{write.folder}/{_DONE}")
-        return self._scan([write])
+        return write
 
     def _next_folder(self, kind: str, label: str) -> str:
         started = files.glob(self.spark, f"{self.path}/[0-9]*")
@@ -115,15 +140,16 @@ class Table:
     def _live_writes(self) -> list[_Write]:
         """The last write that set all rows, and those after it."""
         writes = self._finished_writes()
-        start = max(place for place, write in enumerate(writes) if write.kind in ("full", "link"))
+        start = max(place for place, write in enumerate(writes) if not write.kind.startswith("added"))
         return writes[start:]
 
+    def _rows_path(self, write: _Write) -> str:
+        if write.kind == "link":
+            return files.read_marker(self.spark, f"{write.folder}/{_LINK}")
+        return f"{write.folder}/{KEPT_FOLDER}" if write.kind.endswith(".split") else write.folder
+
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        paths = [
-            files.read_marker(self.spark, f"{folder}/{_LINK}") if kind == "link" else folder
-            for folder, kind, _ in writes
-        ]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*map(self._rows_path, writes))
 
 
 class KeyedTable(Table):
@@ -148,7 +174,7 @@ class KeyedTable(Table):
         base, *upserts = self._live_writes()
         if not upserts:
             return self._scan([base])
-        changed_keys = self._scan(upserts).select(*self.keys)
+        changed_keys = with_known_size(self._scan(upserts).select(*self.keys))
         kept = self._scan([base]).join(changed_keys, self.keys, "left_anti")
         return union_by_name(kept, self._newest_rows(upserts)).select(*self.schema.names)
 

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starload.scratch import materialize
+from starload.scratch import materialize, short_lived
 from starload.sources.tables import KeyedTable
 
 
@@ -32,7 +32,8 @@ def for_each_batch(
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if not stream_id:
             raise RuntimeError("The stream's id is not known, so replays could not be recognised.")
-        handle(batch, f"{stream_id}.{batch_id}")
+        with short_lived():
+            handle(batch, f"{stream_id}.{batch_id}")
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", schedule.checkpoint)

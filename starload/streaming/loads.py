@@ -8,17 +8,19 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starload.operators.dedup import first_per_key
-from starload.operators.documents import touched_documents
-from starload.operators.validate import split_complete
+from starload.operators.joins import drop_known, touched_by
+from starload.plans.daily import LoadOptions
+from starload.plans.on_demand import load_listed_files
 from starload.postings import feed
-from starload.postings.export import check_export, split_by_status
+from starload.postings.export import check_export, is_valid
 from starload.postings.sandbox import Sandbox
 from starload.postings.schema import FIELDS, REQUIRED, RESPONSES, STAGED, STAR_TABLES
-from starload.postings.staging import as_text, stage_export
+from starload.postings.staging import as_rejects, feed_text, is_loadable, screen_export
 from starload.postings.star import load_star
 from starload.postings.warehouse import Warehouse
 from starload.scratch import cached
 from starload.session import in_parallel
+from starload.sources.files import watch_files
 from starload.sources.tables import Table
 from starload.streaming.batches import Schedule, for_each_batch
 from starload.streaming.replay import EXPORT, FEED, replay
@@ -31,30 +33,46 @@ def start_validation(export: DataFrame, valid: Table, rejected: Table, schedule:
     """Append each arriving export row to the valid or the rejected table."""
 
     def store(checked: DataFrame, label: str) -> None:
-        with cached(checked):
-            for table, rows in zip((valid, rejected), split_by_status(checked), strict=True):
-                table.append(rows, label)
+        rejected.append(valid.append_where(checked, is_valid(), label).set_aside, label)
 
     return for_each_batch(check_export(export), store, schedule)
 
 
 def start_export_load(export: DataFrame, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:
-    """Add the unseen postings of arriving export rows to the star, and set bad rows aside."""
+    """Stage each batch of export rows, add its unseen postings to the star and set bad rows aside."""
     warehouse.require()
 
-    def load(checked: DataFrame, label: str) -> None:
-        with cached(checked):
-            staged, set_aside = stage_export(checked)
-            warehouse.rejects.append(set_aside, label)
-            load_star(staged, warehouse)
+    def load(screened: DataFrame, label: str) -> None:
+        staged, set_aside = warehouse.staged.replace_where(screened, is_loadable())
+        in_parallel(
+            warehouse.spark,
+            lambda: load_star(staged, warehouse),
+            lambda: warehouse.rejects.append(as_rejects(set_aside), label),
+        )
 
-    return for_each_batch(check_export(export), load, schedule)
+    return for_each_batch(screen_export(check_export(export)), load, schedule)
+
+
+def start_load_on_arrival(
+    spark: SparkSession,
+    landing_root: str,
+    responses_path: str | None,
+    warehouse_root: str,
+    schedule: Schedule,
+    options: LoadOptions = LoadOptions(),
+) -> StreamingQuery:
+    """Run the whole daily load on watched export files as they land, each under a new name."""
+
+    def load(listing: DataFrame, label: str) -> None:
+        load_listed_files(listing, landing_root, responses_path, warehouse_root, options)
+
+    return for_each_batch(watch_files(spark, landing_root), load, schedule)
 
 
 def _store_postings(postings: DataFrame, warehouse: Warehouse, label: str) -> None:
     in_parallel(
         warehouse.spark,
-        lambda: warehouse.rejects.append(as_text(feed.flatten_keyless(postings)), label),
+        lambda: warehouse.rejects.append(feed_text(feed.flatten_keyless(postings)), label),
         lambda: warehouse.documents.upsert(feed.merge_postings(warehouse.documents.read(), postings), label),
     )
 
@@ -72,10 +90,10 @@ def start_document_upsert(responses: DataFrame, warehouse: Warehouse, schedule:
 
 def first_complete_states(documents: DataFrame, postings: DataFrame, facts: DataFrame) -> DataFrame:
     """Each unseen posting as it stood after the first response that left its document complete."""
-    touched = touched_documents(documents, postings, "job_id")
+    touched = touched_by(documents, postings, "job_id")
     states = feed.document_states(touched, postings, feed.DELIVERY_ORDER).where(F.isnotnull("response_id"))
-    first = first_per_key(split_complete(states, REQUIRED).kept, ["job_id"], ["response_id", "doc_key"])
-    return first.join(facts, "job_id", "left_anti")
+    first = first_per_key(states.dropna(subset=REQUIRED), ["job_id"], ["response_id", "doc_key"])
+    return drop_known(first, facts, "job_id")
 
 
 def start_feed_load(

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from starload.analytics.sightings import all_sightings
 from starload.functions.times import hours_between, utc_date
+from starload.operators.joins import touched_by
 from starload.operators.ordered import max_before, scan_in_order
 from starload.plans.on_demand import is_watched
 from starload.postings.cleaning import without_via
@@ -103,7 +104,7 @@ def extend_spells(sightings: DataFrame, stored: DataFrame) -> DataFrame:
         F.max("timestamp").alias("spell_end"),
         F.count("*").alias("sightings"),
     )
-    touched = stored.join(sightings.select("job_id").distinct(), "job_id", "left_semi")
+    touched = touched_by(stored, sightings, "job_id")
     in_time = Window.partitionBy("id_hash", "job_id").orderBy("spell_start")
     reached = F.max("spell_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (

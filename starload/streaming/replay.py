@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starload.operators.skew import fill_cores
+from starload.operators.sizing import fill_cores
 from starload.postings.export import land_export, watch_export
 from starload.postings.sandbox import Sandbox
 from starload.postings.schema import FILE_VERSIONS, RESPONSES

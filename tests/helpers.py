@@ -1,6 +1,8 @@
 """Building small inputs, and comparing results as multisets of rows."""
 
+import csv
 import math
+import os
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from unittest import mock
@@ -15,8 +17,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starload.postings.dataset import TABLES, table_path
+from starload.postings.schema import EXPORT_COLUMNS
 from starload.sources.tables import Table
 
+POSTING = {"raw_title": "Analyst", "raw_company_name": "Acme", "raw_location": "Oslo, NO", "raw_via": "via Jobs"}
+
 
 def on_datasets(*names):
     """Run a test once per named dataset, passed as `data_dir`."""
@@ -72,6 +77,17 @@ def write_dataset(folder, tables):
     return str(folder)
 
 
+def deliver(path, rows, day=1, columns=EXPORT_COLUMNS):
+    """Write an export file as its producer does, without delivery ids."""
+    path.parent.mkdir(exist_ok=True)
+    with path.open("w", newline="") as file:
+        writer = csv.writer(file)
+        writer.writerow(["" if name == "unnamed_0" else name.replace("raw_", "any_") for name in columns])
+        writer.writerows([(POSTING | row).get(name) for name in columns] for row in rows)
+    os.utime(path, (0, datetime(2024, 1, day, tzinfo=UTC).timestamp()))
+    return str(path)
+
+
 def table_rows(data_dir, name):
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 

@@ -15,7 +15,7 @@ from starload.plans import (
     stages_sql,
     strict,
 )
-from starload.quality import checks_sql, export, feed, history, reconciliation, star
+from starload.quality import checks_sql, export, feed, history, losses, reconciliation, star
 from starload.streaming import loads, monitors, outcomes_sql
 from tests.helpers import assert_same_rows, on_datasets, sql_rows
 
@@ -48,9 +48,12 @@ STATEMENTS = {
     export.reject_reasons_by_week: checks_sql.MISSING_FIELDS_BY_WEEK,
     export.location_shape_audit: checks_sql.ODD_LOCATIONS,
     export.arrival_lag_by_week: checks_sql.ARRIVAL_LAGS,
+    export.pay_conversion_errors: checks_sql.MISCONVERTED_SALARIES,
     feed.feed_field_census: checks_sql.FIELD_CENSUS,
     history.posting_version_history: checks_sql.POSTING_VERSIONS,
     history.export_version_diff: checks_sql.FILE_VERSION_DIFFS,
+    losses.set_aside_by_cause: checks_sql.SET_ASIDE_CAUSES,
+    losses.new_postings_by_file: checks_sql.FILE_YIELDS,
     reconciliation.source_reconciliation: checks_sql.ID_OVERLAP,
     reconciliation.reject_resolution: checks_sql.REJECT_OUTCOMES,
     reconciliation.changed_since_load: checks_sql.STALE_FIELDS,
@@ -69,6 +72,7 @@ STATEMENTS = {
     skills.skill_demand_by_month: reports_sql.SKILL_DEMAND,
     skills.skill_pairs: reports_sql.SKILL_LIFTS,
     sightings.posting_lifetimes: reports_sql.LIFETIMES,
+    sightings.open_postings_by_day: reports_sql.DAILY_STOCK,
     sightings.estimated_posting_times: reports_sql.POSTING_TIMES,
     identities.rekey_boards_prefix_only: reports_sql.BOARD_KEY_CHANGES,
     loads.stream_export_validation: stages_sql.VALIDATED_EXPORT,

@@ -1,8 +1,6 @@
 """What the batch loads leave in every table, also after stops and repeated runs."""
 
-import csv
-import os
-from datetime import UTC, datetime
+from datetime import datetime
 
 import pytest
 
@@ -18,20 +16,7 @@ from starload.postings.warehouse import Warehouse
 from starload.sources import files
 from starload.sources.tables import MissingTableError
 from tests import by_hand
-from tests.helpers import assert_same_rows, crash_at, on_datasets, rows_of, table_rows
-
-POSTING = {"raw_title": "Analyst", "raw_company_name": "Acme", "raw_location": "Oslo, NO", "raw_via": "via Jobs"}
-
-
-def deliver(path, rows, day=1, columns=EXPORT_COLUMNS):
-    """Write an export file as its producer does, without delivery ids."""
-    path.parent.mkdir(exist_ok=True)
-    with path.open("w", newline="") as file:
-        writer = csv.writer(file)
-        writer.writerow(["" if name == "unnamed_0" else name.replace("raw_", "any_") for name in columns])
-        writer.writerows([(POSTING | row).get(name) for name in columns] for row in rows)
-    os.utime(path, (0, datetime(2024, 1, day, tzinfo=UTC).timestamp()))
-    return str(path)
+from tests.helpers import assert_same_rows, crash_at, deliver, on_datasets, rows_of, table_rows
 
 
 def all_writes(warehouse):

@@ -131,7 +131,9 @@ def test_the_forecast_beats_repeating_the_last_week(spark, data_dir):
         assert predicted.sum() == pytest.approx(actual.sum(), rel=0.3)
 
 
-@pytest.mark.parametrize("seen", [[datetime(2023, 12, 3)], [datetime(1, 1, 2)], [datetime(1, 1, 2), datetime(2023, 12, 1)]])
+@pytest.mark.parametrize(
+    "seen", [[datetime(2023, 12, 3)], [datetime(1, 1, 2)], [datetime(1, 1, 2), datetime(2023, 12, 1)]]
+)
 def test_the_forecast_stays_finite_on_scant_or_ancient_history(spark, seen):
     facts = frame(spark, [{"via_id": "a", "timestamp": time} for time in seen], FACTS)
     forecast = [row.forecast for row in volume.forecast_volumes(facts).collect()]

@@ -10,11 +10,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starload.operators import bloom, conform, dedup, ordered, skew
+from starload.operators import bloom, conform, dedup, ordered
 from starload.operators.components import connected_components
 from starload.operators.cooccurrence import count_cooccurrences
 from starload.operators.heavy_hitters import heavy_values
+from starload.operators.joins import lookup_join
 from starload.operators.percentiles import exact_percentiles
+from starload.operators.sizing import sample_rows
 from tests.helpers import assert_same_rows, frame, rows_of, session_settings
 
 
@@ -84,18 +86,18 @@ def test_lookup_join_equals_a_null_safe_join(spark, request, skewed, how, salted
         request.getfixturevalue("without_broadcasts")
     lookup = frame(spark, [("hot", 1), (None, 2), ("k7", 3), ("unused", 4)], "key string, found int")
     expected = skewed.join(lookup.toDF("other", "found"), F.expr("key <=> other"), how).drop("other")
-    assert_same_rows(skew.lookup_join(skewed, lookup, ["key"], how), expected)
+    assert_same_rows(lookup_join(skewed, lookup, ["key"], how), expected)
 
 
 @pytest.mark.usefixtures("without_broadcasts")
 def test_salting_spreads_a_hot_key(spark, skewed):
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = skew.lookup_join(skewed, skewed.groupBy("key").agg(F.max("id").alias("last")), ["key"], "inner")
+        joined = lookup_join(skewed, skewed.groupBy("key").agg(F.max("id").alias("last")), ["key"], "inner")
         assert largest_partition_share(joined.where("id <= last")) < 0.3
 
 
 def test_the_sample_ignores_partitioning(skewed):
-    assert_same_rows(skew.sample_rows(skewed.repartition(5)), skew.sample_rows(skewed.coalesce(1)))
+    assert_same_rows(sample_rows(skewed.repartition(5)), sample_rows(skewed.coalesce(1)))
 
 
 def test_first_per_key_takes_whole_rows(spark):
