@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starload.functions.text import null_if_token, strip_whitespace
 from starload.functions.times import subtract_age, utc_date
 from starload.operators.calendar import fill_calendar
-from starload.operators.conform import with_column_once
+from starload.operators.conform import evaluated_once
 from starload.postings.dataset import read_table, read_tables
 from starload.postings.export import typed_fields
 from starload.postings.feed import explode_postings
@@ -18,9 +18,9 @@ def all_sightings(export: DataFrame, responses: DataFrame) -> DataFrame:
         "job_id", "timestamp", F.lit("export").alias("source")
     )
     delivered = explode_postings(responses).select(
-        null_if_token(strip_whitespace(F.col("job_id"))), "fetched_at", F.lit("feed")
+        null_if_token(strip_whitespace(F.col("job_id"))).alias("job_id"), "fetched_at", F.lit("feed")
     )
-    return with_column_once(exported.union(delivered), "seen", F.struct("*")).select("seen.*").dropna()
+    return exported.union(evaluated_once(delivered, "job_id")).dropna()
 
 
 def lifetimes(export: DataFrame, responses: DataFrame) -> DataFrame:

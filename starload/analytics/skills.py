@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from starload.analytics.measures import average_pay, skill_set
 from starload.functions.list_text import to_tag_text
 from starload.functions.times import utc_month
-from starload.operators.conform import with_column_once
+from starload.operators.conform import evaluated_once
 from starload.operators.cooccurrence import count_cooccurrences
 from starload.operators.shares import count_items
 from starload.postings.dataset import read_table
@@ -38,7 +38,7 @@ def skill_lifts(facts: DataFrame) -> DataFrame:
 def frequent_sets(facts: DataFrame, min_percent: float = MIN_SUPPORT_PERCENT) -> DataFrame:
     """Every set of skills that at least a percentage of the postings with skills ask for in full."""
     baskets, measured = materialize_measured(
-        with_column_once(facts, "items", skill_set()).where("size(items) > 0").select("items"),
+        evaluated_once(facts.select(skill_set().alias("items")), "items").where("size(items) > 0"),
         baskets=F.count("*"),
     )
     # A share times the count can land just above a whole number, so mine lower and then cut exactly.

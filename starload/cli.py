@@ -40,13 +40,8 @@ def _summary(loaded: StarLoad | None) -> str:
 
 def init(warehouse: Warehouse, args: argparse.Namespace) -> str:
     """Create the tables that are missing, empty or from a dataset."""
-    missing = [table for table in warehouse.tables if not table.exists()]
-    for table in missing:
-        if args.dataset and table.name in STORED_TABLES:
-            table.adopt(table_path(args.dataset, table.name))
-        else:
-            table.create()
-    return f"Created {len(missing)} tables."
+    warehouse.create({name: table_path(args.dataset, name) for name in STORED_TABLES} if args.dataset else None)
+    return f"The warehouse at {warehouse.root} is ready."
 
 
 def daily(warehouse: Warehouse, args: argparse.Namespace) -> str:

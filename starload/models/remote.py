@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from starload.analytics.measures import is_remote
 from starload.models.features import TRAIN_BEFORE, stored, with_split, wording
+from starload.operators.sizing import fill_cores
 from starload.postings.sandbox import Sandbox
+from starload.scratch import cached
 
 # Hashing keeps the model at this size however large the vocabulary is.
 FEATURES = 1 << 16
@@ -26,7 +28,9 @@ def fit_remote_model(training: DataFrame) -> PipelineModel:
         family="binomial", regParam=PENALTY, standardization=False, maxIter=25, tol=1e-4
     )
     rows = training.select(wording().alias("words"), is_remote().cast("double").alias("label"))
-    return Pipeline(stages=[hashing, regression]).fit(rows)
+    hashed = hashing.transform(rows).drop("words")
+    with cached(hashed):
+        return PipelineModel([hashing, regression.fit(hashed)])
 
 
 def classify_remote(facts: DataFrame, model_path: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
@@ -42,4 +46,4 @@ def classify_remote(facts: DataFrame, model_path: str, train_before: datetime =
 def remote_work_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of remote work for every fact in a dataset."""
     sandbox = Sandbox(spark, data_dir)
-    return classify_remote(sandbox.read("fact_job"), sandbox.path("model"))
+    return classify_remote(fill_cores(sandbox.read("fact_job"), "job_id"), sandbox.path("model"))

@@ -66,10 +66,11 @@ def union_by_name(*tables: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
-def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column that is evaluated once per row.
+def evaluated_once(rows: DataFrame, *names: str) -> DataFrame:
+    """Keep costly columns from being computed again by later filters.
 
-    After `withColumn`, Spark copies the expression into every filter that mentions the column.
-    It cannot do so across a generator.
+    Spark pushes a filter down by copying into it the expression of every column that it mentions.
+    It cannot do so across a generator, so the columns pass through one that yields just their row.
     """
-    return rows.withColumn(name, F.explode(F.array(costly)))
+    others = [name for name in rows.columns if name not in names]
+    return rows.select(*others, F.inline_outer(F.array(F.struct(*names)))).select(*rows.columns)

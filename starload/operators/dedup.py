@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.conform import union_by_name
+from starload.operators.joins import touched_by
+from starload.operators.sizing import fits_broadcast
 
 _COPIES_PER_CHUNK = 10_000
 
@@ -44,6 +46,10 @@ def missing_copies(wanted: DataFrame, stored: DataFrame) -> DataFrame:
     """
     if "copies" not in wanted.columns:
         wanted = wanted.withColumn("copies", F.lit(1))
+    if not fits_broadcast(stored):
+        # Stored rows that equal no wanted one need not be shuffled.
+        row_hash = F.xxhash64(*stored.columns).alias("_hash")
+        stored = touched_by(stored.select("*", row_hash), wanted.select(row_hash), "_hash").drop("_hash")
     balance = union_by_name(wanted, stored.withColumn("copies", F.lit(-1)))
     owed = balance.groupBy(*stored.columns).agg(F.sum("copies").alias("copies")).where("copies > 0")
     # Two levels, because a single sequence for a very frequent row would not fit in memory.

@@ -10,17 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.json_values import allow_repeated_names, as_fields, parse_whole
-from starload.operators.conform import union_by_name, with_column_once
+from starload.operators.conform import evaluated_once, union_by_name
 from starload.operators.dedup import aggregate_by
-from starload.operators.joins import touched_by
+from starload.operators.joins import lookup_join
+from starload.operators.sizing import with_known_size
+from starload.scratch import materialize
 
 OUTCOMES = ("inserted", "updated", "unchanged", "untouched")
+MAX_WHOLE_UPDATES = 32
 
 
 def parse_documents(collection: DataFrame) -> DataFrame:
     """Turn `doc` from text into a variant; null if it is unreadable."""
     allow_repeated_names(collection.sparkSession)
-    return with_column_once(collection, "doc", parse_whole(F.col("doc")))
+    return evaluated_once(collection.withColumn("doc", parse_whole(F.col("doc"))), "doc")
 
 
 def body_fields(doc: Column, key: str) -> Column:
@@ -28,13 +31,22 @@ def body_fields(doc: Column, key: str) -> Column:
     return F.map_filter(as_fields(doc), lambda name, _: name != key)
 
 
-def _latest_fields(updates: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Per key and field `name`: the last delivered `value`, and that `delivery`'s order and time."""
-    delivery = F.struct(*order, "seen_at").alias("delivery")
-    fields = updates.select(key, delivery, F.explode_outer(as_fields(F.col("doc"))).alias("name", "value"))
-    return aggregate_by(
-        fields, [key, "name"], F.max_by("value", "delivery").alias("value"), F.max("delivery").alias("delivery")
-    )
+def _bounded_patches(updates: DataFrame, frequent: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The updates as `delivery` and `doc`; those of frequent keys are cut to each field's last value."""
+    patches = updates.select(key, F.struct(*order, "seen_at").alias("delivery"), "doc")
+    few, many = (lookup_join(patches, frequent, [key], how, ["delivery"]) for how in ("left_anti", "left_semi"))
+    fields = many.select(key, "delivery", F.explode_outer(as_fields(F.col("doc"))).alias("name", "value"))
+    last_value = F.to_variant_object(F.create_map("name", F.max_by("value", "delivery")))
+    last = F.max("delivery").alias("delivery"), F.when(F.isnotnull("name"), last_value).alias("doc")
+    return few.unionByName(aggregate_by(fields, [key, "name"], *last).drop("name"))
+
+
+def _compare_deliveries(a: Column, b: Column) -> Column:
+    return F.when(a["delivery"] < b["delivery"], -1).when(a["delivery"] > b["delivery"], 1).otherwise(0)
+
+
+def _overwrite(fields: Column, patch: Column) -> Column:
+    return F.map_concat(F.map_filter(fields, lambda name, _: ~F.map_contains_key(patch, name)), patch)
 
 
 def merge_updates(stored: DataFrame, updates: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -43,24 +55,26 @@ def merge_updates(stored: DataFrame, updates: DataFrame, key: str, order: Sequen
     A delivered field overwrites the stored one, even with an explicit null. An absent field
     survives, and nested values are replaced whole. Applying the same updates again changes nothing.
 
-    Updates are reduced per field first, so one document's worth of fields is all that is ever
-    collected, however often a key is delivered.
+    However often a key is delivered, its task collects at most `MAX_WHOLE_UPDATES` documents or one
+    document's worth of fields. The updates are scanned three times, so they should be cached.
     """
     allow_repeated_names(stored.sparkSession)
-    before = touched_by(stored, updates, key).select(key, F.col("doc").alias("previous_doc"))
-    entry = F.when(F.col("name") != key, F.struct("name", "value"))
-    patched = aggregate_by(
-        union_by_name(_latest_fields(updates, key, order), before),
+    delivered = materialize(updates.groupBy(key).count())
+    frequent = with_known_size(delivered.where(F.col("count") > MAX_WHOLE_UPDATES).select(key))
+    before = stored.join(delivered, key, "left_semi").select(key, F.col("doc").alias("previous_doc"))
+    collected = aggregate_by(
+        union_by_name(_bounded_patches(updates, frequent, key, order), before),
         [key],
         F.max("delivery")["seen_at"].alias("seen_at"),
-        F.map_from_entries(F.collect_list(entry)).alias("patch"),
+        F.collect_list(F.when(F.isnotnull("delivery"), F.struct("delivery", "doc"))).alias("patches"),
         F.max("previous_doc").alias("previous_doc"),
     )
-    surviving = F.map_filter(
+    merged = F.aggregate(
+        F.transform(F.array_sort("patches", _compare_deliveries), lambda patch: body_fields(patch["doc"], key)),
         body_fields(parse_whole(F.col("previous_doc")), key),
-        lambda name, _: ~F.map_contains_key("patch", name),
+        _overwrite,
     )
-    return patched.select(key, "seen_at", F.to_json(F.map_concat(surviving, "patch")).alias("doc"), "previous_doc")
+    return collected.select(key, "seen_at", F.to_json(merged).alias("doc"), "previous_doc")
 
 
 def _canonical(doc: Column) -> Column:

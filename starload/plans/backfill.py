@@ -15,6 +15,7 @@ from starload.functions.times import utc_month
 from starload.operators.conform import union_by_name
 from starload.operators.dedup import count_copies, missing_copies
 from starload.operators.joins import lookup_join
+from starload.postings.cleaning import normalise
 from starload.postings.export import check_export
 from starload.postings.feed import DELIVERY_ORDER, document_states, explode_postings, flatten_keyless, merge_postings
 from starload.postings.sandbox import Sandbox
@@ -64,7 +65,7 @@ def run_backfill(backlog: Backlog, warehouse: Warehouse, run_id: str) -> DataFra
         staged, set_aside = write_split(screened, is_loadable(), f"{new_folder(warehouse.spark, 'backfill')}/rows")
         loaded, *_ = in_parallel(
             warehouse.spark,
-            lambda: load_star(staged, warehouse, run_column="load_month"),
+            lambda: load_star(normalise(staged), warehouse, runs=["load_month"]),
             lambda: _store_monthly_rejects(warehouse.rejects, set_aside),
             lambda: warehouse.staged.replace(staged.where(F.array_contains("staged_months", months[-1]))),
         )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.conform import union_by_name
 from starload.operators.dimensions import attach_names
+from starload.postings.cleaning import normalise
 from starload.postings.export import check_export, read_export
 from starload.postings.feed import explode_postings, flatten, flatten_keyless, merge_postings
 from starload.postings.sandbox import Sandbox
@@ -76,7 +77,7 @@ def load_deliveries(
             raise UntypableRowsError(f"{untypable} export rows cannot be typed.")
         loaded, _ = in_parallel(
             warehouse.spark,
-            lambda: load_star(staged.kept, warehouse, prefix_only_boards=options.prefix_only_boards),
+            lambda: load_star(normalise(staged.kept, options.prefix_only_boards), warehouse),
             lambda: store_rejects(warehouse.rejects, as_rejects(staged.set_aside)),
         )
         if options.audit:

@@ -1,14 +1,16 @@
 """A drill that shows, on real tables, that a stopped star load can simply be started again."""
 
+from collections.abc import Collection
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators.conform import union_by_name
+from starload.operators.dimensions import Dimension
 from starload.plans.stages import run_star_load
 from starload.postings.sandbox import Sandbox
-from starload.postings.schema import STAR_TABLES
+from starload.postings.schema import BOARD, COMPANY, STAR_TABLES
 from starload.postings.warehouse import Warehouse
 from starload.sources.tables import Table
 
@@ -17,18 +19,27 @@ class _PlannedStop(Exception):
     """Ends a load between two table writes."""
 
 
-def load_until(warehouse: Warehouse, last_table: str) -> None:
-    """Start a star load and abort it once it has got past the named table."""
+class _UnreachedTable(Table):
+    """A table at which the load stops instead of writing."""
 
-    def stop(table: Table) -> None:
-        if table.name == last_table:
-            raise _PlannedStop
+    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
+        raise _PlannedStop
 
+
+def load_partly(warehouse: Warehouse, reached: Collection[Dimension]) -> None:
+    """Run a star load that writes some dimensions and then fails, as if the others were offline."""
+
+    def unreached(table: Table) -> Table:
+        return _UnreachedTable(table.spark, table.path, table.schema)
+
+    failing = Warehouse(warehouse.spark, warehouse.root)
+    failing.dimensions |= {d: unreached(table) for d, table in warehouse.dimensions.items() if d not in reached}
+    failing.facts = unreached(warehouse.facts)
     with suppress(_PlannedStop):
-        run_star_load(warehouse, on_table_done=stop)
+        run_star_load(failing)
 
 
-def run_restart_drill(spark: SparkSession, warehouse_root: str, stop_after: str) -> DataFrame:
+def run_restart_drill(spark: SparkSession, warehouse_root: str, reached: Collection[Dimension]) -> DataFrame:
     """Stop a load, restart it and run it once more; count each table's rows at every point.
 
     Each run opens the warehouse anew, so it knows nothing but what is stored.
@@ -41,7 +52,7 @@ def run_restart_drill(spark: SparkSession, warehouse_root: str, stop_after: str)
         return {table.name: table.read() for table in opened().tables if table.name in STAR_TABLES}
 
     points = {"rows_before": stored()}
-    load_until(opened(), stop_after)
+    load_partly(opened(), reached)
     points["rows_at_stop"] = stored()
     for point in ("rows_after", "rows_after_rerun"):
         run_star_load(opened())
@@ -60,4 +71,4 @@ def run_restart_drill(spark: SparkSession, warehouse_root: str, stop_after: str)
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the drill on a dataset, stopping once employers and boards are written."""
     warehouse = Sandbox(spark, data_dir).warehouse("staged_postings", *STAR_TABLES)
-    return run_restart_drill(spark, warehouse.root, stop_after="dim_via")
+    return run_restart_drill(spark, warehouse.root, reached=(COMPANY, BOARD))

@@ -12,9 +12,10 @@ from starload.postings.cleaning import PAY_PERIODS, normalise, without_tokens
 from starload.postings.export import typed_fields
 from starload.postings.sandbox import Sandbox
 from starload.postings.schema import DIMENSIONS, FACT_KEYS, FIELDS, REQUIRED, STAR_TABLES
+from starload.postings.star import append_members
 from starload.postings.warehouse import Warehouse
 from starload.quality.star import find_dangling_keys
-from starload.scratch import materialize, materialize_measured
+from starload.scratch import materialize
 from starload.sources.tables import Table, replace_output
 
 
@@ -23,14 +24,8 @@ def restore_members(warehouse: Warehouse) -> DataFrame:
     lost = find_dangling_keys(warehouse.facts.read(), warehouse.members())
     names = distinct_names(normalise(without_tokens(warehouse.staged.read())), DIMENSIONS)
     candidates = names.withColumn("id", mint_id(F.col("name")))
-    recovered, counts = materialize_measured(
-        candidates.join(lost, ["dimension", "id"]).select("dimension", "id", "name", "facts"),
-        **{d.name: F.count_if(F.col("dimension") == d.name) for d in DIMENSIONS},
-    )
-    for dimension, table in warehouse.dimensions.items():
-        if counts[dimension.name]:
-            table.append(members_of(recovered, dimension))
-    return recovered
+    recovered = candidates.join(lost, ["dimension", "id"]).select("dimension", "id", "name", "facts")
+    return append_members(recovered.withColumn("is_new", F.lit(True)), warehouse).drop("is_new")
 
 
 def _surviving_ids(members: Members) -> DataFrame:

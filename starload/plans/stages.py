@@ -9,12 +9,12 @@ from starload.operators.documents import count_outcomes
 from starload.operators.joins import lookup_join
 from starload.operators.validate import lacks_any
 from starload.postings import feed, staging
-from starload.postings.cleaning import clean, member_name, without_tokens
+from starload.postings.cleaning import clean, member_name, normalise, without_tokens
 from starload.postings.dataset import read_table, read_tables
 from starload.postings.export import check_export, is_valid, read_export, tidy_fields
 from starload.postings.sandbox import Sandbox
 from starload.postings.schema import COMPANY, FIELDS, REQUIRED, RESPONSES, STAR_TABLES
-from starload.postings.star import StarLoad, load_star
+from starload.postings.star import StarLoad, find_unseen, load_members, load_star
 from starload.postings.warehouse import Warehouse
 from starload.scratch import cached, materialize
 from starload.session import in_parallel
@@ -74,9 +74,16 @@ def run_text_staging(export: DataFrame, warehouse: Warehouse, output_path: str)
     return staged
 
 
-def run_star_load(warehouse: Warehouse, **options) -> StarLoad:
-    """Load whatever the staged table holds into the star. Options go to `load_star`."""
-    return load_star(without_tokens(warehouse.staged.read()), warehouse, **options)
+def run_member_load(warehouse: Warehouse) -> DataFrame:
+    """Append the members that the staged table's unseen postings need, but no facts; return them."""
+    cleaned = normalise(without_tokens(warehouse.staged.read()))
+    origins, _ = find_unseen(cleaned, warehouse)
+    return load_members(cleaned, origins.select("job_id"), warehouse).where("is_new").drop("is_new")
+
+
+def run_star_load(warehouse: Warehouse) -> StarLoad:
+    """Load whatever the staged table holds into the star."""
+    return load_star(normalise(without_tokens(warehouse.staged.read())), warehouse)
 
 
 def validate_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +117,9 @@ def upsert_feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the documents that a dataset's responses insert, update or leave as they are."""
     documents, responses = read_tables(spark, data_dir, "posting_documents", "search_responses")
-    return count_outcomes(documents, feed.merge_postings(documents, feed.explode_postings(responses)))
+    postings = feed.explode_postings(responses)
+    with cached(postings):
+        return materialize(count_outcomes(documents, feed.merge_postings(documents, postings)))
 
 
 def flatten_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,8 +156,8 @@ def clean_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a dataset's staged rows into its star; return the appended members."""
-    return run_star_load(Sandbox(spark, data_dir).warehouse("staged_postings", *STAR_TABLES)).members
+    """Append the new names in a dataset's staged rows to its dimensions; return those members."""
+    return run_member_load(Sandbox(spark, data_dir).warehouse("staged_postings", *STAR_TABLES))
 
 
 def load_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:

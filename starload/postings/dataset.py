@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.operators.dimensions import Dimension, Members
+from starload.operators.sizing import fill_cores
 from starload.postings import schema
 
 TABLES = {
@@ -24,7 +25,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema. Times without a zone are taken as UTC."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    rows = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    # Parsing a response costs far more than moving it to an idle core.
+    return fill_cores(rows, "response_id") if name == "search_responses" else rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starload.functions.numbers import parse_number
 from starload.functions.text import null_if_token, strip_long_text, strip_whitespace
 from starload.functions.times import parse_timestamp
-from starload.operators.conform import drop_columns, drop_matching, map_columns, rename_positional
+from starload.operators.conform import drop_columns, drop_matching, evaluated_once, map_columns, rename_positional
 from starload.operators.joins import lookup_join
 from starload.operators.validate import lacks_any
 from starload.postings.schema import DELIVERY_IDS, EXPORT, EXPORT_COLUMNS, FIELDS, REQUIRED
@@ -88,13 +88,16 @@ def is_valid() -> Column:
     return F.col("status") == "valid"
 
 
+def _tidy(export: DataFrame, names: Sequence[str]) -> DataFrame:
+    return map_columns(_stripped(name_fields(export).select(*DELIVERY_IDS, *names), names), null_if_token, names)
+
+
 def tidy_fields(export: DataFrame, *names: str) -> DataFrame:
     """The delivery ids and some fields of every row, stripped, and null where missing."""
-    rows = name_fields(export).select(*DELIVERY_IDS, *names)
-    return map_columns(_stripped(rows, names), null_if_token, names)
+    return evaluated_once(_tidy(export, names), *names)
 
 
 def typed_fields(export: DataFrame, *names: str) -> DataFrame:
     """`tidy_fields` with the time and the salary parsed, or null where they do not parse."""
     parsed = {name: parse(F.col(name)) for name, parse in PARSERS.items() if name in names}
-    return tidy_fields(export, *names).withColumns(parsed)
+    return evaluated_once(_tidy(export, names).withColumns(parsed), *names)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starload.functions import json_values as json
 from starload.functions.list_text import to_list_text
 from starload.functions.text import null_if_token, strip_whitespace
-from starload.operators.conform import map_columns, union_by_name, with_column_once
+from starload.operators.conform import map_columns, union_by_name
 from starload.operators.documents import body_fields, merge_updates, parse_documents
 from starload.operators.ordered import following, last_before, scan_in_order
 from starload.postings.schema import FIELDS
@@ -40,7 +40,7 @@ def _results(body: Column) -> Column:
 def describe_responses(responses: DataFrame) -> DataFrame:
     """Each response with its `status` (`ok`, `no_results` or `malformed`) and `result_count`."""
     json.allow_repeated_names(responses.sparkSession)
-    parsed = with_column_once(responses, "parsed", json.parse_whole(F.col("body")))
+    parsed = responses.withColumn("parsed", json.parse_whole(F.col("body")))
     status = (
         F.when(F.isnotnull("results"), "ok")
         .when(json.is_object(F.col("parsed")), "no_results")

@@ -35,18 +35,13 @@ class Sandbox:
         return fill_cores(self.read("posting_export"), "row_id")
 
     def responses(self) -> DataFrame:
-        """The dataset's search responses, spread over all cores."""
-        return fill_cores(self.read("search_responses"), "response_id")
+        """The dataset's search responses."""
+        return self.read("search_responses")
 
     def warehouse(self, *adopted: str) -> Warehouse:
         """A warehouse whose named tables start with the dataset's rows, and the others empty."""
         warehouse = Warehouse(self.spark, self.path("warehouse"))
-        for table in warehouse.tables:
-            if table.name in adopted:
-                table.adopt(table_path(self.data_dir, table.name))
-            else:
-                table.create()
-        return warehouse
+        return warehouse.create({name: table_path(self.data_dir, name) for name in adopted})
 
     def land_export(self) -> str:
         """Replay the export as CSV files and return their folder."""

@@ -1,6 +1,14 @@
-"""Append unseen postings to the star."""
+"""Append unseen postings to the star.
 
-from collections.abc import Callable, Sequence
+Members go first, so a stop between writes leaves no dangling key. Every write adds only what is
+missing, so running again finishes the job.
+
+The staged rows are scanned three times: for their ids, for their names, and in full only to pick out
+the winners. Exact copies need not be dropped first, since they affect neither names nor first rows.
+"""
+
+from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
@@ -9,11 +17,10 @@ from pyspark.sql import functions as F
 from starload.operators.dedup import first_per_key
 from starload.operators.dimensions import attach_keys, members_of, resolve_names, stack_members
 from starload.operators.joins import drop_known, lookup_join, select_rows
-from starload.postings.cleaning import normalise
 from starload.postings.schema import DIMENSIONS, STAGED_ORDER
 from starload.postings.warehouse import Warehouse
 from starload.scratch import materialize_measured
-from starload.sources.tables import Table
+from starload.session import in_parallel
 
 
 class StarLoad(NamedTuple):
@@ -29,54 +36,55 @@ class StarLoad(NamedTuple):
     @classmethod
     def nothing(cls, warehouse: Warehouse, origins: DataFrame) -> Self:
         """The outcome of a load that had nothing to append."""
-        return cls(*(rows.limit(0) for rows in (stack_members(warehouse.members()), warehouse.facts.read(), origins)))
+        return cls(stack_members(warehouse.members()).limit(0), warehouse.facts.read().limit(0), origins.limit(0))
 
     def facts_with(self, *origin_columns: str) -> DataFrame:
         """The appended facts with some columns of their origins."""
         return self.facts.join(self.origins.select("job_id", *origin_columns), "job_id")
 
 
+def find_unseen(cleaned: DataFrame, warehouse: Warehouse, order: Sequence[str] = STAGED_ORDER) -> tuple[DataFrame, int]:
+    """The source and order of the first row of each id that is not loaded, and how many there are."""
+    lineage = [name for name in cleaned.columns if name in ("source", "file_id", *order)]
+    first_rows = first_per_key(cleaned.select("job_id", *lineage).where(F.isnotnull("job_id")), ["job_id"], order)
+    origins, measured = materialize_measured(drop_known(first_rows, warehouse.facts.read(), "job_id"), ids=F.count("*"))
+    return origins, measured["ids"]
+
+
+def append_members(key_map: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Append the members marked `is_new`, skipping dimensions without any; return the map as it was."""
+    counts = {d.name: F.count_if(F.col("is_new") & (F.col("dimension") == d.name)) for d in DIMENSIONS}
+    key_map, new = materialize_measured(key_map, **counts)
+    appends = [
+        partial(table.append, members_of(key_map.where("is_new"), dimension))
+        for dimension, table in warehouse.dimensions.items()
+        if new[dimension.name]
+    ]
+    in_parallel(warehouse.spark, *appends)
+    return key_map
+
+
+def load_members(
+    cleaned: DataFrame, unseen: DataFrame, warehouse: Warehouse, order: Sequence[str] = STAGED_ORDER
+) -> DataFrame:
+    """Append the new names of all rows that match an unseen id; return the key map of those rows."""
+    rows = lookup_join(cleaned, unseen, unseen.columns, "left_semi", spread_by=order)
+    return append_members(resolve_names(rows, warehouse.members()), warehouse)
+
+
 def load_star(
-    staged: DataFrame,
-    warehouse: Warehouse,
-    order: Sequence[str] = STAGED_ORDER,
-    run_column: str | None = None,
-    prefix_only_boards: bool = False,
-    on_table_done: Callable[[Table], None] = lambda table: None,
+    cleaned: DataFrame, warehouse: Warehouse, order: Sequence[str] = STAGED_ORDER, runs: Sequence[str] = ()
 ) -> StarLoad:
     """Append the new names of all unseen rows, then the first row of each unseen id as its fact.
 
-    Members go first, so a stop between writes leaves no dangling key, and every write adds only
-    what is missing, so running again finishes the job. `on_table_done` follows the progress.
-
-    The staged rows should be stored, as they are scanned three times: for their ids, for
-    their names, and in full only to pick out the winners. `order` must tell an id's rows apart.
-    Exact copies need not be dropped beforehand, since they affect neither names nor first rows.
-
-    With a `run_column`, the outcome is that of one load per value of that column, in ascending order.
+    `order` must tell an id's rows apart. If `runs` names columns, the outcome is that of one load per
+    value of those columns, in ascending order.
     """
-    order = [run_column, *order] if run_column else order
-    facts, members = warehouse.facts.read(), warehouse.members()
-    lineage = [name for name in staged.columns if name in ("source", "file_id", *order)]
-    first_rows = first_per_key(staged.select("job_id", *lineage).where(F.isnotnull("job_id")), ["job_id"], order)
-    origins, unseen = materialize_measured(drop_known(first_rows, facts, "job_id"), ids=F.count("*"))
-    if not unseen["ids"]:
+    order = [*runs, *order]
+    origins, unseen_ids = find_unseen(cleaned, warehouse, order)
+    if not unseen_ids:
         return StarLoad.nothing(warehouse, origins)
-
-    cleaned = normalise(staged, prefix_only_boards)
-    same_load = ["job_id", run_column] if run_column else ["job_id"]
-    unseen_rows = lookup_join(cleaned, origins.select(*same_load), same_load, "left_semi", spread_by=order)
-    key_map, new_names = materialize_measured(
-        resolve_names(unseen_rows, members),
-        **{d.name: F.count_if(F.col("is_new") & (F.col("dimension") == d.name)) for d in DIMENSIONS},
-    )
-    new_members = key_map.where("is_new").drop("is_new")
-    for dimension, table in warehouse.dimensions.items():
-        if new_names[dimension.name]:
-            table.append(members_of(new_members, dimension))
-        on_table_done(table)
-
+    key_map = load_members(cleaned, origins.select("job_id", *runs), warehouse, order)
     winners = select_rows(cleaned, origins, ["job_id", *order])
-    new_facts = warehouse.facts.append(attach_keys(winners, key_map, DIMENSIONS, ["job_id"]))
-    on_table_done(warehouse.facts)
-    return StarLoad(new_members, new_facts, origins)
+    facts = warehouse.facts.append(attach_keys(winners, key_map, DIMENSIONS, ["job_id"]))
+    return StarLoad(key_map.where("is_new").drop("is_new"), facts, origins)

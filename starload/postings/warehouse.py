@@ -1,11 +1,14 @@
 """The tables that the loads keep between runs."""
 
+from collections.abc import Mapping
+from functools import partial
 from typing import Self
 
 from pyspark.sql import SparkSession
 
 from starload.operators.dimensions import Members
 from starload.postings import schema
+from starload.session import in_parallel
 from starload.sources.tables import KeyedTable, Table
 
 
@@ -30,10 +33,18 @@ class Warehouse:
         star = [*self.dimensions.values(), self.facts]
         return [self.documents, self.staged, self.rejects, *star, self.audit]
 
-    def create(self) -> Self:
-        """Create the tables that are missing. Loads never do, so a wrong root fails loudly."""
-        for table in self.tables:
+    def create(self, adopted: Mapping[str, str] | None = None) -> Self:
+        """Create the tables that are missing. Loads never do, so a wrong root fails loudly.
+
+        A table starts empty unless `adopted` maps its name to existing Parquet data.
+        """
+
+        def start(table: Table) -> None:
+            if adopted and table.name in adopted and not table.exists():
+                table.adopt(adopted[table.name])
             table.create()
+
+        in_parallel(self.spark, *[partial(start, table) for table in self.tables])
         return self
 
     def require(self) -> None:

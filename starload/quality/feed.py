@@ -10,6 +10,7 @@ from starload.operators.ordered import last_before, previous, scan_in_order
 from starload.operators.shares import count_items
 from starload.postings.dataset import read_table, read_tables
 from starload.postings.feed import DELIVERY_ORDER, MAIN_FIELDS, explode_postings, field_deliveries
+from starload.scratch import cached
 
 
 def count_fields(responses: DataFrame) -> DataFrame:
@@ -26,9 +27,10 @@ def count_fields(responses: DataFrame) -> DataFrame:
 def log_changes(documents: DataFrame, responses: DataFrame) -> DataFrame:
     """Each change that a posting makes to a main text field of an existing document."""
     postings = explode_postings(responses)
-    touched = touched_by(documents, postings, "job_id")
+    with cached(postings):
+        deliveries = field_deliveries(touched_by(documents, postings, "job_id"), postings, MAIN_FIELDS, DELIVERY_ORDER)
     history = scan_in_order(
-        field_deliveries(touched, postings, MAIN_FIELDS, DELIVERY_ORDER),
+        deliveries,
         ["job_id"],
         DELIVERY_ORDER,
         before=previous("seen_at"),

@@ -12,6 +12,7 @@ from starload.operators.joins import drop_known, touched_by
 from starload.plans.daily import LoadOptions
 from starload.plans.on_demand import load_listed_files
 from starload.postings import feed
+from starload.postings.cleaning import normalise
 from starload.postings.export import check_export, is_valid
 from starload.postings.sandbox import Sandbox
 from starload.postings.schema import FIELDS, REQUIRED, RESPONSES, STAGED, STAR_TABLES
@@ -46,7 +47,7 @@ def start_export_load(export: DataFrame, warehouse: Warehouse, schedule: Schedul
         staged, set_aside = warehouse.staged.replace_where(screened, is_loadable())
         in_parallel(
             warehouse.spark,
-            lambda: load_star(staged, warehouse),
+            lambda: load_star(normalise(staged), warehouse),
             lambda: warehouse.rejects.append(as_rejects(set_aside), label),
         )
 
@@ -112,7 +113,7 @@ def start_feed_load(
             recorded = completed.append(due, label)
             in_parallel(
                 warehouse.spark,
-                lambda: load_star(recorded, warehouse, order=["response_id"]),
+                lambda: load_star(normalise(recorded), warehouse, order=["response_id"]),
                 lambda: _store_postings(postings, warehouse, label),
             )
 
