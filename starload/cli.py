@@ -24,6 +24,7 @@ _OPTION_HELP = {
     "audit": "record how many rows pass each stage",
     "blank_is_missing": "reject rows in which a required cell holds only white space",
     "prefix_only_boards": "remove only a leading 'via' from board names; changes their ids",
+    "raw_responses": "the responses are .json files as received, one response each",
     "strict": "fail before the star is touched if a row cannot be typed",
 }
 

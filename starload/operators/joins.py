@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.sizing import fits_broadcast, sample_rows, with_known_size
+from starload.scratch import materialize
 
 
 def lookup_join(
@@ -39,7 +40,7 @@ def lookup_joins(
     if large:
         row_hash = F.xxhash64(*(spread_by or rows.columns))
         keys = dict.fromkeys(name for on in large for name in on)
-        sample = sample_rows(rows.select(row_hash.alias("_row_hash"), *keys))
+        sample = materialize(sample_rows(rows.select(row_hash.alias("_row_hash"), *keys)))
         for on in large:
             rows = _salted_join(rows, sized.pop(on), on, how, sample, row_hash)
     for on, table in sized.items():

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starload.operators.sizing import MAX_SAMPLE_ROWS, sample_rows
+from starload.operators.sizing import sample_rows, sample_size
 
 
 @dataclass(frozen=True)
@@ -79,15 +79,17 @@ def total(column: Column) -> Running:
     )
 
 
-def _block_number(cuts: Column, place: Column) -> Column:
-    """How many of the sorted cuts lie at or before the place, by binary search."""
-    steps = [1 << bit for bit in reversed(range(MAX_SAMPLE_ROWS.bit_length()))]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda passed, step: F.when(F.get(cuts, passed + step - 1) <= place, passed + step)
-        .otherwise(passed),
-    )
+def _with_blocks(rows: DataFrame, key: Column, place: Column) -> DataFrame:
+    """Add `_block`, the number of the key's cuts at or before the row, and `_is_cut`."""
+    sample = sample_rows(rows.select(key.alias("_cut_key"), place.alias("_place")))
+    cuts = sample.groupBy("_cut_key").agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+    large_keys = F.broadcast(cuts.where(F.size("_cuts") > 1))
+    placed = rows.join(large_keys, key == F.col("_cut_key"), "left").withColumns({"_place": place, "_block": F.lit(0)})
+    # A binary search, unrolled so that it stays in generated code, which does not copy the cuts.
+    for bit in reversed(range(sample_size(rows).bit_length())):
+        further = f"_block + {1 << bit}"
+        placed = placed.withColumn("_block", F.expr(f"if(get(_cuts, {further} - 1) <= _place, {further}, _block)"))
+    return placed.select(*rows.columns, "_block", F.isnotnull("_cut_key").alias("_is_cut"))
 
 
 def scan_in_order(
@@ -98,14 +100,11 @@ def scan_in_order(
     The input is scanned three times, so materialize it first if it is costly.
     """
     key, place = F.struct(*keys), F.struct(*order)
-    sample = sample_rows(rows.select(key.alias("_cut_key"), place.alias("_place")))
-    cuts = sample.groupBy("_cut_key").agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
-    block = F.when(F.isnotnull("_cuts"), _block_number(F.col("_cuts"), place))
-    placed = rows.join(F.broadcast(cuts), key == F.col("_cut_key"), "left").withColumn("_block", block)
+    placed = _with_blocks(rows, key, place)
 
     # At most two blocks per sampled row, which bounds this broadcast as well.
     summaries = (
-        placed.where(F.isnotnull("_cut_key"))
+        placed.where("_is_cut")
         .withColumn("_place", place)
         .groupBy(F.col("_block").alias("_carry_block"), key.alias("_carry_key"))
         .agg(*[result.block_summary.alias(name) for name, result in results.items()])

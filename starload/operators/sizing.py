@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starload.scratch import materialize
 
 MIN_SAMPLE_ROWS = 64
-MAX_SAMPLE_ROWS = 1024
+MAX_SAMPLE_ROWS = 16_384
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -34,14 +34,17 @@ def fill_cores(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
 
 
+def sample_size(rows: DataFrame) -> int:
+    """Four rows per shuffle partition, so that the sample meets any key that would overfill one."""
+    return min(max(4 * _sql_settings(rows).numShufflePartitions(), MIN_SAMPLE_ROWS), MAX_SAMPLE_ROWS)
+
+
 def sample_rows(rows: DataFrame) -> DataFrame:
-    """A uniform sample of at most `MAX_SAMPLE_ROWS` distinct rows, to find where the weight lies.
+    """A uniform sample of at most `sample_size` distinct rows, to find where the weight lies.
 
     It keeps the row with the least hash in each of a fixed number of buckets. Unlike a random
     sample it is the same on every evaluation, so a retried task agrees with the others.
     """
-    partitions = _sql_settings(rows).numShufflePartitions()
-    buckets = min(max(4 * partitions, MIN_SAMPLE_ROWS), MAX_SAMPLE_ROWS)
     hashed = rows.select(F.xxhash64(*rows.columns).alias("_hash"), *rows.columns)
-    least = hashed.groupBy(F.pmod("_hash", F.lit(buckets))).agg(F.min(F.struct("*")).alias("_row"))
+    least = hashed.groupBy(F.pmod("_hash", F.lit(sample_size(rows)))).agg(F.min(F.struct("*")).alias("_row"))
     return least.select("_row.*").drop("_hash")

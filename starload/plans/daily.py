@@ -9,15 +9,14 @@ from starload.operators.conform import union_by_name
 from starload.operators.dimensions import attach_names
 from starload.postings.cleaning import normalise
 from starload.postings.export import check_export, read_export
-from starload.postings.feed import explode_postings, flatten, flatten_keyless, merge_postings
+from starload.postings.feed import explode_postings, flatten, flatten_keyless, merge_postings, read_responses
 from starload.postings.sandbox import Sandbox
-from starload.postings.schema import DIMENSIONS, FIELDS, RESPONSES, STAR_TABLES, STORED_TABLES
+from starload.postings.schema import DIMENSIONS, FIELDS, STAR_TABLES, STORED_TABLES
 from starload.postings.staging import as_rejects, is_loadable, screen_export, screen_feed, store_rejects
 from starload.postings.star import StarLoad, load_star
 from starload.postings.warehouse import Warehouse
 from starload.scratch import cached
 from starload.session import in_parallel
-from starload.sources.json_files import read_json
 from starload.sources.splits import Split
 
 AUDIT_STAGES = (
@@ -35,6 +34,8 @@ class LoadOptions(NamedTuple):
     blank_is_missing: bool = False
     # Remove only a leading `via` from board names. This changes their ids.
     prefix_only_boards: bool = False
+    # The responses are files as the search service sent them, one response each.
+    raw_responses: bool = False
     # Fail before the star is touched if any row cannot be typed.
     strict: bool = False
 
@@ -51,7 +52,7 @@ def run_daily_load(
     options: LoadOptions = LoadOptions(),
 ) -> StarLoad:
     """Load the CSV files and, if given, the landed responses into the warehouse at a root."""
-    responses = read_json(spark, responses_path, RESPONSES) if responses_path else None
+    responses = read_responses(spark, responses_path, options.raw_responses) if responses_path else None
     export = read_export(spark, export_path)
     return load_deliveries(export, responses, Warehouse(spark, warehouse_root), options)
 

@@ -10,13 +10,13 @@ from starload.operators.joins import lookup_join
 from starload.plans.daily import LoadOptions, load_deliveries, run_daily_load
 from starload.postings.dataset import read_table
 from starload.postings.export import land_export, read_export
+from starload.postings.feed import read_responses
 from starload.postings.sandbox import Sandbox
-from starload.postings.schema import RESPONSES, STORED_TABLES
+from starload.postings.schema import STORED_TABLES
 from starload.postings.star import StarLoad
 from starload.postings.warehouse import Warehouse
 from starload.session import in_parallel
 from starload.sources.files import as_utc, list_files, literal, make_folder, qualified
-from starload.sources.json_files import read_json
 
 WATCHED_PREFIX = "exports/postings"
 WATCHED_SUFFIX = ".csv"
@@ -87,7 +87,7 @@ def load_changed_versions(
         return None
     landed = read_export(spark, [row.location for row in locations])
     export = lookup_join(landed, changed, ["file_id"], "left_semi", spread_by=["row_id"])
-    responses = read_json(spark, responses_path, RESPONSES)
+    responses = read_responses(spark, responses_path)
     return load_deliveries(export, responses, Warehouse(spark, warehouse_root))
 
 

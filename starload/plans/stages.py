@@ -13,13 +13,13 @@ from starload.postings.cleaning import clean, member_name, normalise, without_to
 from starload.postings.dataset import read_table, read_tables
 from starload.postings.export import check_export, is_valid, read_export, tidy_fields
 from starload.postings.sandbox import Sandbox
-from starload.postings.schema import COMPANY, FIELDS, REQUIRED, RESPONSES, STAR_TABLES
+from starload.postings.schema import COMPANY, FIELDS, REQUIRED, STAR_TABLES
 from starload.postings.star import StarLoad, find_unseen, load_members, load_star
 from starload.postings.warehouse import Warehouse
 from starload.scratch import cached, materialize
 from starload.session import in_parallel
 from starload.sources import files
-from starload.sources.json_files import append_json, read_json
+from starload.sources.json_files import append_json
 from starload.sources.tables import Table, replace_output
 
 
@@ -39,14 +39,14 @@ def land_responses(responses: DataFrame, folder: str) -> DataFrame:
     """
     spark = responses.sparkSession
     if files.glob(spark, folder):
-        responses = responses.join(read_json(spark, folder, RESPONSES), "response_id", "left_anti")
+        responses = responses.join(feed.read_responses(spark, folder), "response_id", "left_anti")
     append_json(responses, folder)
-    return read_json(spark, folder, RESPONSES)
+    return feed.read_responses(spark, folder)
 
 
 def run_feed_upsert(responses_path: str, warehouse: Warehouse) -> None:
     """Merge landed responses into the stored documents and set keyless postings aside."""
-    postings = feed.explode_postings(read_json(warehouse.spark, responses_path, RESPONSES))
+    postings = feed.explode_postings(feed.read_responses(warehouse.spark, responses_path))
     with cached(postings):
         in_parallel(
             warehouse.spark,

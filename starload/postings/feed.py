@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions import json_values as json
@@ -10,9 +10,11 @@ from starload.functions.list_text import to_list_text
 from starload.functions.text import null_if_token, strip_whitespace
 from starload.operators.conform import map_columns, union_by_name
 from starload.operators.documents import body_fields, merge_updates, parse_documents
-from starload.operators.ordered import following, last_before, scan_in_order
-from starload.postings.schema import FIELDS
+from starload.operators.ordered import following, last_before, scan_in_order, sum_before
+from starload.postings.schema import FIELDS, RESPONSES
 from starload.scratch import materialize
+from starload.sources.files import read_whole_files
+from starload.sources.json_files import read_json
 
 MAIN_FIELDS = ("title", "company_name", "location", "via", "description")
 _DETECTED_FIELDS = ("posted_at", "schedule_type")
@@ -33,6 +35,21 @@ def declared_field(name: str) -> Column:
     return (json.as_strings(value) if name == "extensions" else json.as_string(value)).alias(name)
 
 
+def read_responses(spark: SparkSession, folder: str, raw: bool = False) -> DataFrame:
+    """Read landed responses: JSON Lines of id, time and body, or if `raw`, one `.json` file per body.
+
+    A raw response was fetched when its file was written, and files are ordered by time, then path.
+    """
+    if not raw:
+        return read_json(spark, folder, RESPONSES)
+    bodies = read_whole_files(spark, folder, "*.json")
+    listing = bodies.select(F.lit(folder).alias("folder"), "updated_at", "path")
+    numbered = scan_in_order(listing, ["folder"], ["updated_at", "path"], response_id=sum_before(F.lit(1)))
+    return bodies.join(numbered.select("path", "response_id"), "path").selectExpr(
+        "response_id", "updated_at AS fetched_at", "string(content) AS body"
+    )
+
+
 def _results(body: Column) -> Column:
     return json.as_array(json.field(body, "jobs_results"))
 

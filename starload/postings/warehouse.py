@@ -55,3 +55,8 @@ class Warehouse:
     def members(self) -> Members:
         """The four dimensions as of now."""
         return {dimension: table.read() for dimension, table in self.dimensions.items()}
+
+    def register_views(self) -> None:
+        """Make every table, as of now, available to `spark.sql` under its name."""
+        for table in self.tables:
+            table.read().createOrReplaceTempView(table.name)

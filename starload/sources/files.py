@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def list_files(
-    spark: SparkSession, folder: str, pattern: str = "*", since: datetime | None = None
-) -> DataFrame:
-    """`path`, `size_bytes` and `updated_at` of the non-empty files under a folder; none is opened."""
+def read_whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """`path`, `size_bytes`, `updated_at` and `content` of the non-empty files under a folder."""
     reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    listing = reader.load(folder).select(
-        "path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("updated_at")
-    )
+    return reader.load(folder).selectExpr("path", "length AS size_bytes", "modificationTime AS updated_at", "content")
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str = "*", since: datetime | None = None) -> DataFrame:
+    """`read_whole_files` without the content, so that no file is opened."""
+    listing = read_whole_files(spark, folder, pattern).drop("content")
     return listing.where(F.col("updated_at") > as_utc(since)) if since else listing
 
 

@@ -6,13 +6,7 @@ import pytest
 
 from starload.session import build_session
 from tests.awkward import awkward_tables
-from tests.helpers import session_settings, write_dataset
-
-# Without broadcasts every lookup takes its salted path, and no result may depend on the zone.
-LARGE_CLUSTER_SETTINGS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.session.timeZone": "America/Los_Angeles",
-}
+from tests.helpers import LARGE_CLUSTER_SETTINGS, session_settings, write_dataset
 
 
 @pytest.fixture(scope="session")

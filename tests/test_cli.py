@@ -1,6 +1,9 @@
 """The command line, from an empty folder to a published table."""
 
+import json
+import os
 import shutil
+from datetime import datetime
 from urllib.parse import urlparse
 
 import pytest
@@ -40,6 +43,20 @@ def test_load_with_options_then_repair_compact_and_publish(spark, warehouse, tmp
     assert rows_of(published) == [{"job_id": "a", "via": "aviation jobs", "salary": 50_000.0}]
 
 
+def test_raw_responses_are_applied_in_the_order_of_their_files(spark, warehouse, tmp_path):
+    posting = {"job_id": "a", "title": "Old", "company_name": "Acme", "location": "Oslo", "via": "via Jobs"}
+    (tmp_path / "feed").mkdir()
+    for name, delivered, second in [("z.json", posting, 100), ("b.json", {"job_id": "a", "title": "Né"}, 200)]:
+        (tmp_path / "feed" / name).write_text(json.dumps({"jobs_results": [delivered]}, indent=2, ensure_ascii=False))
+        os.utime(tmp_path / "feed" / name, (0, second))
+    export = deliver(tmp_path / "a.csv", [{"raw_job_id": "a", "raw_salary": "1"}])
+    main(["daily", warehouse.root, "--export", export, "--responses", str(tmp_path / "feed"), "--raw-responses"])
+    warehouse.register_views()
+    loaded = spark.sql("SELECT title, timestamp, salary, state FROM fact_job JOIN dim_state ON state_id = id")
+    expected = {"title": "Né", "timestamp": datetime(1970, 1, 1, 0, 3, 20), "salary": None, "state": "anywhere"}
+    assert rows_of(loaded) == [expected]
+
+
 def test_a_strict_load_stops_before_the_star(warehouse, tmp_path):
     export = deliver(tmp_path / "a.csv", [{"raw_job_id": "a"}, {"raw_job_id": "b", "raw_salary": "60K"}])
     with pytest.raises(UntypableRowsError):
