@@ -1,11 +1,12 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node joins whichever of itself and its neighbours has the least hash. A new hash
-per pass shrinks the graph by a constant factor whatever its shape, so even a chain of n nodes takes
-about log n passes, each over fewer edges than the last.
+In each pass every node joins whichever of itself and its neighbours has the least hash. Each new hash
+shrinks the graph by a constant factor whatever its shape, so even a chain of n nodes takes about
+log n passes, each over fewer edges than the last. A hash serves for two passes, which is enough to
+collapse a star of any size.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.dedup import aggregate_by
@@ -19,10 +20,14 @@ def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["edges"]
 
 
+def _ranked(node: str, seed: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
+
+
 def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    first = F.least(*[F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("end")) for end in "ab"])
+    first = F.least(_ranked("a", seed), _ranked("b", seed))
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
-    return aggregate_by(ends, ["node"], F.min("first")["end"].alias("component"))
+    return aggregate_by(ends, ["node"], F.min("first")["node"].alias("component"))
 
 
 def _relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
@@ -42,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return edges.toDF("node", "component")
     passes = []
     while remaining:
-        leaders = materialize(_pick_leaders(edges, seed=len(passes)))
+        leaders = materialize(_pick_leaders(edges, seed=len(passes) // 2))
         passes.append(leaders)
         edges, remaining = _distinct_edges(_relabel(edges, leaders, "a", "b"))
     labels = passes.pop()
@@ -54,10 +59,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def link_nodes(links: DataFrame) -> DataFrame:
     """Components of `(node, link)` rows, where nodes that share a non-null link are connected.
 
-    Each node gets one edge to its link's least node, so a link that n nodes share costs n edges.
+    Each node gets one edge to its link's hub, so a link that n nodes share costs n edges.
     """
     distinct = materialize(links.select("node", "link").dropna().distinct())
-    hubs = aggregate_by(distinct, ["link"], F.min("node").alias("hub"), F.count("*").alias("nodes"))
+    hub = F.min(_ranked("node", seed=0))["node"]
+    hubs = aggregate_by(distinct, ["link"], hub.alias("hub"), F.count("*").alias("nodes"))
     spokes = lookup_join(distinct, hubs.where("nodes > 1"), ["link"], "inner")
     return connected_components(spokes.selectExpr("node AS a", "hub AS b"))
 

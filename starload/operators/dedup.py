@@ -51,12 +51,18 @@ def missing_copies(wanted: DataFrame, stored: DataFrame) -> DataFrame:
         row_hash = F.xxhash64(*stored.columns).alias("_hash")
         stored = touched_by(stored.select("*", row_hash), wanted.select(row_hash), "_hash").drop("_hash")
     balance = union_by_name(wanted, stored.withColumn("copies", F.lit(-1)))
-    owed = balance.groupBy(*stored.columns).agg(F.sum("copies").alias("copies")).where("copies > 0")
-    # Two levels, because a single sequence for a very frequent row would not fit in memory.
-    chunk_starts = F.sequence(F.lit(1), F.col("copies"), F.lit(_COPIES_PER_CHUNK))
-    chunk_end = F.least(F.col("_start") + (_COPIES_PER_CHUNK - 1), F.col("copies"))
-    return (
-        owed.withColumn("_start", F.explode(chunk_starts))
-        .withColumn("_copy", F.explode(F.sequence(F.col("_start"), chunk_end)))
-        .select(*stored.columns)
+    owed = balance.groupBy(*stored.columns).agg(F.sum("copies").alias("copies"))
+    return expand_copies(owed.where("copies > 0"))
+
+
+def expand_copies(counted: DataFrame) -> DataFrame:
+    """Repeat each row as often as its `copies` column says. Many tasks share a very frequent row."""
+    copies, chunk = F.col("copies"), F.lit(_COPIES_PER_CHUNK)
+    further_chunks = (
+        counted.where(copies > chunk)
+        .withColumn("_left", F.explode(F.sequence(copies - chunk, F.lit(1), -chunk)))
+        .repartition(counted.sparkSession.sparkContext.defaultParallelism, "_left")
     )
+    chunks = counted.withColumn("_left", copies).unionByName(further_chunks)
+    repeats = F.explode(F.sequence(F.lit(1), F.least("_left", chunk)))
+    return chunks.withColumn("_copy", repeats).drop("copies", "_left", "_copy")

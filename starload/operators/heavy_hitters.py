@@ -12,8 +12,9 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> D
     A frequent-items summary (Karp, Shenker and Papadimitriou, 2003) keeps at most `2 / min_share`
     candidates per column, among them every heavy value. A second pass counts just those.
     """
-    # `freqItems` fails if null is among its candidates.
-    summary = rows.fillna("", list(columns)).freqItems(list(columns), min_share / 2).toDF(*columns)
+    # One task merges the summaries, so there is only one per core. A null candidate would fail it.
+    per_core = rows.fillna("", list(columns)).coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    summary = per_core.freqItems(list(columns), min_share / 2).toDF(*columns)
     candidates = summary.unpivot([], list(columns), "field", "values").select(
         "field", F.explode("values").alias("cell")
     )

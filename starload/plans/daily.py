@@ -7,22 +7,17 @@ from pyspark.sql import functions as F
 
 from starload.operators.conform import union_by_name
 from starload.operators.dimensions import attach_names
+from starload.postings.audit import count_stages
 from starload.postings.cleaning import normalise
 from starload.postings.export import check_export, read_export
 from starload.postings.feed import explode_postings, flatten, flatten_keyless, merge_postings, read_responses
 from starload.postings.sandbox import Sandbox
-from starload.postings.schema import DIMENSIONS, FIELDS, STAR_TABLES, STORED_TABLES
+from starload.postings.schema import STAR_TABLES, STORED_TABLES
 from starload.postings.staging import as_rejects, is_loadable, screen_export, screen_feed, store_rejects
 from starload.postings.star import StarLoad, load_star
 from starload.postings.warehouse import Warehouse
-from starload.scratch import cached
+from starload.scratch import cached, temporary_folder
 from starload.session import in_parallel
-from starload.sources.splits import Split
-
-AUDIT_STAGES = (
-    "export_read", "export_valid", "export_rejected", "feed_postings", "documents", "staged",
-    "cleaned", "unseen", *(f"new_{dimension.name}" for dimension in DIMENSIONS), "new_facts",
-)
 
 
 class LoadOptions(NamedTuple):
@@ -82,56 +77,27 @@ def load_deliveries(
             lambda: store_rejects(warehouse.rejects, as_rejects(staged.set_aside)),
         )
         if options.audit:
-            counts = _count_stages(postings, staged, loaded)
-            warehouse.audit.append(counts.withColumn("run_at", F.current_timestamp()))
+            warehouse.audit.append(count_stages(postings, staged, loaded).withColumn("run_at", F.current_timestamp()))
     return loaded
 
 
-def _tally(rows: DataFrame, stages: dict[str, str], row_count: str = "1") -> DataFrame:
-    """Count each row under the stages whose SQL condition it meets."""
-    return rows.selectExpr(*[f"if({condition}, {row_count}, 0) AS {stage}" for stage, condition in stages.items()])
-
-
-def _count_stages(postings: DataFrame | None, staged: Split, loaded: StarLoad) -> DataFrame:
-    """One `(stage, row_count)` row for each of the audit's stages."""
-    screening = {
-        "export_read": "source = 'export'",
-        "export_valid": "source = 'export' AND problem IS DISTINCT FROM 'incomplete'",
-        "export_rejected": "source = 'export' AND problem = 'incomplete'",
-        "documents": "source = 'feed' AND problem IS DISTINCT FROM 'keyless'",
-        "staged": "problem IS NULL",
-    }
-    # An id was unseen exactly if it has just been loaded.
-    just_loaded = loaded.origins.select("job_id", F.lit(True).alias("just_loaded"))
-    per_id = staged.kept.select(*FIELDS).distinct().groupBy("job_id").count().join(just_loaded, "job_id", "left")
-    tallies = [
-        _tally(union_by_name(*staged), screening),
-        _tally(per_id, {"cleaned": "true", "unseen": "just_loaded"}, "count"),
-        _tally(loaded.members, {f"new_{d.name}": f"dimension = '{d.name}'" for d in DIMENSIONS}),
-        _tally(loaded.facts, {"new_facts": "true", "feed_postings": "false"}),
-    ]
-    if postings is not None:
-        tallies.append(_tally(postings, {"feed_postings": "true"}))
-    totals = union_by_name(*tallies).agg(*[F.zeroifnull(F.sum(stage)).alias(stage) for stage in AUDIT_STAGES])
-    return totals.unpivot([], list(AUDIT_STAGES), "stage", "row_count")
-
-
 def daily_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily load on a dataset; return the fact table with the appended rows marked."""
     sandbox = Sandbox(spark, data_dir)
-    export_path, responses_path, warehouse = in_parallel(
-        spark, sandbox.land_export, sandbox.land_responses, lambda: sandbox.warehouse(*STORED_TABLES)
-    )
+    warehouse = sandbox.warehouse(*STORED_TABLES)
     stored = warehouse.facts.read().withColumn("is_new", F.lit(False))
-    loaded = run_daily_load(spark, export_path, responses_path, warehouse.root)
+    with temporary_folder(spark, "landing") as landing:
+        paths = in_parallel(spark, lambda: sandbox.land_export(landing), lambda: sandbox.land_responses(landing))
+        loaded = run_daily_load(spark, *paths, warehouse.root)
     return stored.unionByName(loaded.facts.withColumn("is_new", F.lit(True)))
 
 
 def initial_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a dataset's export into an empty warehouse; return the facts with their names."""
     sandbox = Sandbox(spark, data_dir)
-    export_path, warehouse = in_parallel(spark, sandbox.land_export, sandbox.warehouse)
-    run_daily_load(spark, export_path, None, warehouse.root)
+    warehouse = sandbox.warehouse()
+    with temporary_folder(spark, "landing") as landing:
+        run_daily_load(spark, sandbox.land_export(landing), None, warehouse.root)
     return attach_names(warehouse.facts.read(), warehouse.members(), ["job_id"])
 
 

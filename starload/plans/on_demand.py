@@ -5,18 +5,18 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.times import utc_month
 from starload.operators.joins import lookup_join
 from starload.plans.daily import LoadOptions, load_deliveries, run_daily_load
 from starload.postings.dataset import read_table
-from starload.postings.export import land_export, read_export
+from starload.postings.export import read_export
 from starload.postings.feed import read_responses
 from starload.postings.sandbox import Sandbox
 from starload.postings.schema import STORED_TABLES
 from starload.postings.star import StarLoad
 from starload.postings.warehouse import Warehouse
+from starload.scratch import temporary_folder
 from starload.session import in_parallel
-from starload.sources.files import as_utc, list_files, literal, make_folder, qualified
+from starload.sources.files import as_utc, list_files, literal, qualified
 
 WATCHED_PREFIX = "exports/postings"
 WATCHED_SUFFIX = ".csv"
@@ -91,17 +91,6 @@ def load_changed_versions(
     return load_deliveries(export, responses, Warehouse(spark, warehouse_root))
 
 
-def archive_by_month(export: DataFrame, versions: DataFrame, root: str) -> DataFrame:
-    """Land all listed versions in one folder per month; return them with their `location`."""
-    dated = versions.withColumn("month", utc_month(F.col("updated_at")).cast("string"))
-    land_export(lookup_join(export, dated.select("file_id", "month"), ["file_id"], "inner", ["row_id"]), root, "month")
-    located = dated.withColumn("location", F.concat(F.lit(f"{root}/month="), "month"))
-    # Versions without rows have a location too.
-    for row in located.select("location").distinct().collect():
-        make_folder(export.sparkSession, row.location)
-    return located
-
-
 def changed_export_files(spark: SparkSession, data_dir: str, last_check: datetime = LAST_CHECK) -> DataFrame:
     """List a dataset's watched export files that changed since the last check."""
     return changed_files(read_table(spark, data_dir, "landing_files"), last_check)
@@ -110,12 +99,8 @@ def changed_export_files(spark: SparkSession, data_dir: str, last_check: datetim
 def file_update_load(spark: SparkSession, data_dir: str, last_check: datetime = LAST_CHECK) -> DataFrame:
     """Load a dataset's changed export files; return the appended facts and where each came from."""
     sandbox = Sandbox(spark, data_dir)
-    export, listed = sandbox.export(), sandbox.read("landing_files")
-    versions, responses_path, warehouse = in_parallel(
-        spark,
-        lambda: archive_by_month(export, listed, sandbox.path("exports")),
-        sandbox.land_responses,
-        lambda: sandbox.warehouse(*STORED_TABLES),
-    )
-    loaded = load_changed_versions(versions, responses_path, warehouse.root, last_check)
+    warehouse = sandbox.warehouse(*STORED_TABLES)
+    with temporary_folder(spark, "landing") as landing:
+        landed = in_parallel(spark, lambda: sandbox.land_versions(landing), lambda: sandbox.land_responses(landing))
+        loaded = load_changed_versions(*landed, warehouse.root, last_check)
     return (loaded or StarLoad.nothing(warehouse, warehouse.staged.read())).facts_with("source", "file_id")

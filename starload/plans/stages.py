@@ -16,7 +16,7 @@ from starload.postings.sandbox import Sandbox
 from starload.postings.schema import COMPANY, FIELDS, REQUIRED, STAR_TABLES
 from starload.postings.star import StarLoad, find_unseen, load_members, load_star
 from starload.postings.warehouse import Warehouse
-from starload.scratch import cached, materialize
+from starload.scratch import cached, materialize, temporary_folder
 from starload.session import in_parallel
 from starload.sources import files
 from starload.sources.json_files import append_json
@@ -90,7 +90,8 @@ def validate_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate a dataset's export from CSV files; return every row with its status."""
     sandbox = Sandbox(spark, data_dir)
     outputs = sandbox.path("valid"), sandbox.path("rejected")
-    return run_validation(spark, sandbox.land_export(), *outputs).drop("file_id")
+    with temporary_folder(spark, "landing") as landing:
+        return run_validation(spark, sandbox.land_export(landing), *outputs).drop("file_id")
 
 
 def land_search_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +111,8 @@ def upsert_feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a dataset's responses into its documents; return the stored collection."""
     sandbox = Sandbox(spark, data_dir)
     warehouse = sandbox.warehouse("posting_documents")
-    run_feed_upsert(sandbox.land_responses(), warehouse)
+    with temporary_folder(spark, "landing") as landing:
+        run_feed_upsert(sandbox.land_responses(landing), warehouse)
     return feed.describe_documents(warehouse.documents.read())
 
 

@@ -1,16 +1,20 @@
 """Run the loads on a dataset without changing it.
 
 A sandbox replays the dataset's deliveries as landed files and opens its tables as a private
-warehouse. Everything is written to a new folder in the cluster's shared one.
+warehouse. Everything is written to new folders in the cluster's shared one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starload.functions.times import utc_month
+from starload.operators.joins import lookup_join
 from starload.operators.sizing import fill_cores
 from starload.postings.dataset import read_table, table_path
 from starload.postings.export import land_export
 from starload.postings.warehouse import Warehouse
 from starload.scratch import new_folder
+from starload.sources.files import make_folder
 from starload.sources.json_files import append_json
 
 
@@ -43,12 +47,23 @@ class Sandbox:
         warehouse = Warehouse(self.spark, self.path("warehouse"))
         return warehouse.create({name: table_path(self.data_dir, name) for name in adopted})
 
-    def land_export(self) -> str:
-        """Replay the export as CSV files and return their folder."""
-        land_export(self.export(), self.path("exports"))
-        return self.path("exports")
+    def land_export(self, landing: str) -> str:
+        """Replay the export as CSV files under a landing folder; return where they are."""
+        land_export(self.export(), f"{landing}/exports")
+        return f"{landing}/exports"
 
-    def land_responses(self) -> str:
-        """Replay the search responses as JSON files and return their folder."""
-        append_json(self.responses(), self.path("feed"))
-        return self.path("feed")
+    def land_responses(self, landing: str) -> str:
+        """Replay the search responses as JSON files under a landing folder; return where they are."""
+        append_json(self.responses(), f"{landing}/feed")
+        return f"{landing}/feed"
+
+    def land_versions(self, landing: str) -> DataFrame:
+        """Replay the listed file versions as CSV, a folder per month; return them with their `location`."""
+        versions = self.read("landing_files").withColumn("month", utc_month(F.col("updated_at")).cast("string"))
+        dated = lookup_join(self.export(), versions.select("file_id", "month"), ["file_id"], "inner", ["row_id"])
+        land_export(dated, f"{landing}/exports", "month")
+        located = versions.withColumn("location", F.concat(F.lit(f"{landing}/exports/month="), "month"))
+        # Versions without rows have a location too.
+        for row in located.select("location").distinct().collect():
+            make_folder(self.spark, row.location)
+        return located

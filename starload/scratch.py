@@ -3,14 +3,14 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starload.sources import files
 
-_made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,33 +25,42 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a uniquely named folder in the shared one. It lasts until the application ends."""
+def _unique_folder(spark: SparkSession, purpose: str) -> str:
     folder = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    files.make_folder(spark, folder)
+    return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a uniquely named folder in the shared one, and remove it when the block ends."""
+    folder = _unique_folder(spark, purpose)
     filesystem, path = files.locate(spark, folder)
-    filesystem.mkdirs(path)
-    made = _made_in_scope.get()
-    if made is None:
-        filesystem.deleteOnExit(path)
-    else:
-        made.append((filesystem, path))
+    try:
+        yield folder
+    finally:
+        filesystem.delete(path, True)
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a uniquely named folder that lasts as long as the application, or a `short_lived` block."""
+    if scope := _scope.get():
+        return scope.enter_context(temporary_folder(spark, purpose))
+    folder = _unique_folder(spark, purpose)
+    filesystem, path = files.locate(spark, folder)
+    filesystem.deleteOnExit(path)
     return folder
 
 
 @contextmanager
 def short_lived() -> Iterator[None]:
-    """Remove the folders that `new_folder` makes inside the block as soon as it ends.
+    """Remove the intermediate results that are made inside the block as soon as it ends.
 
-    A stream that runs for months would otherwise keep the intermediate results of every batch.
+    A stream that runs for months would otherwise keep those of every batch.
     """
-    made = []
-    token = _made_in_scope.set(made)
-    try:
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        _made_in_scope.reset(token)
-        for filesystem, path in made:
-            filesystem.delete(path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from starload.operators.sizing import fill_cores
 from starload.postings.export import land_export, watch_export
 from starload.postings.sandbox import Sandbox
 from starload.postings.schema import FILE_VERSIONS, RESPONSES
+from starload.scratch import temporary_folder
 from starload.session import in_parallel
 from starload.sources.json_files import append_json, watch_json
 from starload.streaming.batches import Schedule
@@ -48,10 +49,10 @@ def replay(
     """Land each wave, then call `start(*streams, schedule=...)` and let it catch up."""
     spark = sandbox.spark
     split = {d: split_in_order(sandbox.read(d.table), d.order, waves) for d in deliveries}
-    for wave in range(waves):
-        landings = [
-            partial(d.land, fill_cores(split[d][wave], d.order), sandbox.path(d.table)) for d in deliveries
-        ]
-        in_parallel(spark, *landings)
-        streams = [d.watch(spark, sandbox.path(d.table)) for d in deliveries]
-        start(*streams, schedule=Schedule(sandbox.path("checkpoint"))).awaitTermination()
+    with temporary_folder(spark, "landing") as landing:
+        folders = {d: f"{landing}/{d.table}" for d in deliveries}
+        for wave in range(waves):
+            landings = [partial(d.land, fill_cores(split[d][wave], d.order), folders[d]) for d in deliveries]
+            in_parallel(spark, *landings)
+            streams = [d.watch(spark, folders[d]) for d in deliveries]
+            start(*streams, schedule=Schedule(sandbox.path("checkpoint"))).awaitTermination()

@@ -56,9 +56,9 @@ def test_documents_are_merged_field_by_field(spark, data_dir, job):
     assert_same_rows(actual, expected)
 
 
-def test_upserting_twice_changes_nothing(spark, data_dir):
+def test_upserting_twice_changes_nothing(spark, data_dir, tmp_path):
     sandbox = Sandbox(spark, data_dir)
-    warehouse, landed = sandbox.warehouse("posting_documents"), sandbox.land_responses()
+    warehouse, landed = sandbox.warehouse("posting_documents"), sandbox.land_responses(str(tmp_path))
     collections = []
     for _ in range(2):
         stages.run_feed_upsert(landed, warehouse)

@@ -40,11 +40,11 @@ def monthly_by_hand(data_dir):
 
 
 @on_datasets("tricky_json")
-def test_daily_load_converges_after_stops_and_then_adds_nothing(spark, data_dir):
+def test_daily_load_converges_after_stops_and_then_adds_nothing(spark, data_dir, tmp_path):
     sandbox, hand = Sandbox(spark, data_dir), by_hand.HandWarehouse(data_dir)
     hand.run_daily(table_rows(data_dir, "posting_export"), table_rows(data_dir, "search_responses"))
     warehouse = sandbox.warehouse(*STORED_TABLES)
-    locations = sandbox.land_export(), sandbox.land_responses(), warehouse.root
+    locations = sandbox.land_export(str(tmp_path)), sandbox.land_responses(str(tmp_path)), warehouse.root
     for table in ("staged_postings", "dim_city", "fact_job", "posting_rejects"):
         with crash_at(table):
             run_daily_load(spark, *locations)

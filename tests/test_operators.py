@@ -112,6 +112,12 @@ def test_missing_copies_tops_up_to_the_wanted_number(spark):
     assert added == {"many": 25_000, None: 1, "": 1}
 
 
+def test_copies_of_one_row_are_made_by_many_tasks(spark):
+    copies = dedup.expand_copies(frame(spark, [("many", 1_000_000)], "v string, copies bigint"))
+    assert copies.count() == 1_000_000
+    assert largest_partition_share(copies) < 0.25
+
+
 def test_layout_changes_fail_loudly(spark):
     rows = frame(spark, [("1", "2")], "a string, b string")
     target = StructType.fromDDL("c date, a int")

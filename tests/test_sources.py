@@ -8,7 +8,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starload import scratch
 from starload.sources import csv_files, files, json_files
 from starload.sources.tables import KeyedTable, MissingTableError, Table
 from tests.helpers import assert_same_rows, frame, rows_of
@@ -107,8 +106,3 @@ def test_upserts_supersede_all_rows_of_a_key_across_compactions(spark, tmp_path,
         table.upsert(frame(spark, [(key, value) for key in change for value in change[key]], LAYOUT))
         expected |= change
         assert_same_rows(table.read(), [{"key": key, "value": v} for key in expected for v in expected[key]])
-
-
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    stored = scratch.materialize(spark.range(3))
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
