@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.ids import mint_id
+from starload.functions.ids import fingerprint, mint_id
 from starload.operators.components import link_nodes, with_component
 from starload.operators.dedup import aggregate_by
 from starload.operators.joins import lookup_join
@@ -16,11 +16,9 @@ from starload.scratch import materialize
 _LEGAL_FORM = r",? (?:inc|llc)\.?\z"
 
 
-def _fingerprint(*columns: str) -> Column:
-    """A SHA-256 that stands in for whole values in shuffles; null if any is null or empty."""
-    framed = [part for name in columns for part in (F.octet_length(name).cast("string"), name)]
-    blank = any_of(F.col(name) == "" for name in columns)
-    return F.when(~blank, F.unhex(F.sha2(F.concat_ws(":", *framed), 256)))
+def _link(*columns: str) -> Column:
+    """Equal for rows that agree in all the columns; null if any of them is null or empty."""
+    return F.when(~any_of(F.col(name) == "" for name in columns), fingerprint(*columns))
 
 
 def group_reposts(facts: DataFrame) -> DataFrame:
@@ -31,10 +29,10 @@ def group_reposts(facts: DataFrame) -> DataFrame:
     """
     prints = facts.select(
         "job_id",
-        _fingerprint("company_id", "title", "city_id", "state_id").alias("vacancy"),
-        _fingerprint("company_id", "description").alias("link"),
+        _link("company_id", "title", "city_id", "state_id").alias("vacancy"),
+        _link("company_id", "description").alias("link"),
     )
-    node = F.coalesce("vacancy", "link", F.unhex(F.sha2(F.concat(F.lit("id:"), "job_id"), 256)))
+    node = F.coalesce("vacancy", "link", fingerprint("job_id"))
     nodes = materialize(prints.select("job_id", node.alias("node"), "link"))
     members = with_component(nodes.drop("link"), "node", link_nodes(nodes))
     families = aggregate_by(

@@ -16,7 +16,9 @@ from starload.postings.export import read_export
 from starload.postings.schema import STORED_TABLES
 from starload.postings.star import StarLoad
 from starload.postings.warehouse import Warehouse
+from starload.scratch import temporary_folder
 from starload.session import build_session
+from starload.sources.large_csv import split_csv
 from starload.streaming.batches import Schedule
 from starload.streaming.loads import start_load_on_arrival
 
@@ -47,7 +49,10 @@ def init(warehouse: Warehouse, args: argparse.Namespace) -> str:
 
 def daily(warehouse: Warehouse, args: argparse.Namespace) -> str:
     """Load CSV exports and search responses."""
-    return _summary(run_daily_load(warehouse.spark, args.export, args.responses, warehouse.root, _options(args)))
+    spark = warehouse.spark
+    with temporary_folder(spark, "export") as folder:
+        export = split_csv(spark, args.export, f"{folder}/parts") if args.split else args.export
+        return _summary(run_daily_load(spark, export, args.responses, warehouse.root, _options(args)))
 
 
 def changed(warehouse: Warehouse, args: argparse.Namespace) -> str:
@@ -109,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
         commands[load].add_argument("--landing", required=True, help="folder that holds exports/postings*.csv")
     commands[init].add_argument("--dataset", help="folder of Parquet tables to start from; they are never changed")
     commands[daily].add_argument("--export", required=True, help="CSV file, folder or pattern")
+    commands[daily].add_argument("--split", action="store_true", help="cut one very large export file up first")
     commands[changed].add_argument("--since", required=True, type=datetime.fromisoformat, help="last check, in UTC")
     commands[watch].add_argument("--checkpoint", required=True, help="folder that remembers the loaded files")
     commands[watch].add_argument("--interval", help="such as '5 minutes'; without it, stop once caught up")

@@ -1,4 +1,4 @@
-"""Surrogate keys that depend only on a name, so no sequence or coordination is needed."""
+"""Keys that depend only on values, so no sequence or coordination is needed."""
 
 import uuid
 
@@ -26,3 +26,12 @@ def uuid5(name: Column, namespace: uuid.UUID = uuid.NAMESPACE_URL) -> Column:
 def mint_id(name: Column) -> Column:
     """The id of a new dimension member. A missing name is a member too."""
     return uuid5(F.coalesce(name, F.lit(NULL_NAME)))
+
+
+def fingerprint(*texts: str) -> Column:
+    """A SHA-256 over the whole of some text columns, to stand in for them in a shuffle.
+
+    Their lengths are hashed too, so null differs from empty text and values cannot run together.
+    """
+    lengths = [F.coalesce(F.octet_length(name), F.lit(-1)).cast("string") for name in texts]
+    return F.unhex(F.sha2(F.concat_ws(":", *lengths, F.lit("="), *texts), 256))

@@ -13,7 +13,7 @@ from starload.functions.json_values import allow_repeated_names, as_fields, pars
 from starload.operators.conform import evaluated_once, union_by_name
 from starload.operators.dedup import aggregate_by
 from starload.operators.joins import lookup_join
-from starload.operators.sizing import with_known_size
+from starload.operators.sizing import as_build_side, with_known_size
 from starload.scratch import materialize
 
 OUTCOMES = ("inserted", "updated", "unchanged", "untouched")
@@ -61,7 +61,7 @@ def merge_updates(stored: DataFrame, updates: DataFrame, key: str, order: Sequen
     allow_repeated_names(stored.sparkSession)
     delivered = materialize(updates.groupBy(key).count())
     frequent = with_known_size(delivered.where(F.col("count") > MAX_WHOLE_UPDATES).select(key))
-    before = stored.join(delivered, key, "left_semi").select(key, F.col("doc").alias("previous_doc"))
+    before = stored.join(as_build_side(delivered), key, "left_semi").select(key, F.col("doc").alias("previous_doc"))
     collected = aggregate_by(
         union_by_name(_bounded_patches(updates, frequent, key, order), before),
         [key],

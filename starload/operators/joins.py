@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.sizing import fits_broadcast, sample_rows, with_known_size
+from starload.operators.sizing import as_build_side, fits_broadcast, sample_rows, with_known_size
 from starload.scratch import materialize
 
 
@@ -44,13 +44,13 @@ def lookup_joins(
         for on in large:
             rows = _salted_join(rows, sized.pop(on), on, how, sample, row_hash)
     for on, table in sized.items():
-        rows = _null_safe_join(rows, F.broadcast(table), on, how)
+        rows = _null_safe_join(rows, as_build_side(table), on, how)
     return rows
 
 
 def touched_by(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
     """The stored rows whose key a delivery mentions. A small delivery leaves the table unshuffled."""
-    return stored.join(with_known_size(delivery.select(key).distinct()), key, "left_semi")
+    return stored.join(as_build_side(with_known_size(delivery.select(key).distinct())), key, "left_semi")
 
 
 def drop_known(delivery: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -70,7 +70,7 @@ def drop_known(delivery: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 def select_rows(rows: DataFrame, wanted: DataFrame, identity: Sequence[str]) -> DataFrame:
     """The rows that `wanted` lists by columns that identify a row, so that no key can be hot."""
     row_hash = F.xxhash64(*identity).alias("_row_hash")
-    left, right = rows.select("*", row_hash), wanted.select(row_hash, *identity)
+    left, right = rows.select("*", row_hash), as_build_side(wanted).select(row_hash, *identity)
     return _null_safe_join(left, right, ["_row_hash", *identity], "left_semi").drop("_row_hash")
 
 
@@ -93,5 +93,5 @@ def _salted_join(
         return side.withColumn("_salt", salt).drop("_salts")
 
     left = salted(rows, F.pmod(row_hash, salts))
-    right = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    right = as_build_side(salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1))), sized_like=lookup)
     return _null_safe_join(left, right, ["_key_hash", "_salt", *on], how).drop("_key_hash", "_salt")

@@ -27,6 +27,21 @@ def with_known_size(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
+def as_build_side(lookup: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Ask for the cheapest join that the size of a table with distinct keys allows.
+
+    That is a broadcast; else a shuffle without sorting, if each partition's part could have been
+    broadcast; else Spark's default, a sort that can spill. `sized_like` stands in for a table whose
+    own estimate is poor.
+    """
+    settings, size = _sql_settings(lookup), _estimated_bytes(sized_like or lookup)
+    if size <= settings.autoBroadcastJoinThreshold():
+        return F.broadcast(lookup)
+    if size <= settings.autoBroadcastJoinThreshold() * settings.numShufflePartitions():
+        return lookup.hint("shuffle_hash")
+    return lookup
+
+
 def fill_cores(rows: DataFrame, *by: str) -> DataFrame:
     """Spread a small input over all cores ahead of costly per-row work. Large ones already are."""
     if _estimated_bytes(rows) > _sql_settings(rows).filesMaxPartitionBytes():

@@ -8,6 +8,7 @@ from starload.functions.text import names_where, recode
 from starload.operators.dedup import aggregate_by, count_copies
 from starload.operators.dimensions import Members, distinct_names, members_of, stack_members
 from starload.operators.joins import lookup_join, lookup_joins
+from starload.operators.sizing import as_build_side
 from starload.postings.cleaning import PAY_PERIODS, normalise, without_tokens
 from starload.postings.export import typed_fields
 from starload.postings.sandbox import Sandbox
@@ -89,7 +90,7 @@ def fill_missing_pay(facts: Table, export: DataFrame) -> DataFrame:
     stored = facts.read()
     gains = materialize(find_missing_pay(stored, export))
     names = ("salary_type", "salary", "skills")
-    joined = stored.join(gains.select("job_id", F.struct(*names).alias("gain")), "job_id", "left")
+    joined = stored.join(as_build_side(gains).select("job_id", F.struct(*names).alias("gain")), "job_id", "left")
     merged = F.coalesce("gain", F.struct(*names))
     facts.replace(joined.withColumns({name: merged[name] for name in names}))
     return gains

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.functions.ids import fingerprint
 from starload.operators.conform import union_by_name
-from starload.postings.schema import DIMENSIONS, FIELDS
+from starload.operators.sizing import as_build_side
+from starload.postings.schema import DIMENSIONS, TEXT_FIELDS
 from starload.postings.star import StarLoad
 from starload.sources.splits import Split
 
@@ -29,8 +31,9 @@ def count_stages(postings: DataFrame | None, staged: Split, loaded: StarLoad) ->
         "staged": "problem IS NULL",
     }
     # An id was unseen exactly if it has just been loaded.
-    just_loaded = loaded.origins.select("job_id", F.lit(True).alias("just_loaded"))
-    per_id = staged.kept.select(*FIELDS).distinct().groupBy("job_id").count().join(just_loaded, "job_id", "left")
+    just_loaded = as_build_side(loaded.origins).select("job_id", F.lit(True).alias("just_loaded"))
+    distinct_rows = staged.kept.select("job_id", "timestamp", "salary", fingerprint(*TEXT_FIELDS)).distinct()
+    per_id = distinct_rows.groupBy("job_id").count().join(just_loaded, "job_id", "left")
     tallies = [
         _tally(union_by_name(*staged), screening),
         _tally(per_id, {"cleaned": "true", "unseen": "just_loaded"}, "count"),

@@ -54,13 +54,13 @@ def watch_export(spark: SparkSession, folder: str, files_per_batch: int | None =
     return watch_csv(spark, folder, _HEADER, EXPORT, files_per_batch)
 
 
-def name_fields(export: DataFrame) -> DataFrame:
-    """Drop the unnamed and unused columns and name the other 14 by position.
+def name_fields(export: DataFrame, *also: str) -> DataFrame:
+    """Drop the unnamed columns and the unused ones not listed in `also`; name the other 14 by position.
 
     Raises `LayoutError` if an unused column is missing or another number of columns remains.
     """
-    kept = drop_columns(drop_matching(export, _UNNAMED), _UNUSED)
-    return rename_positional(kept, _KEPT, keep=DELIVERY_IDS).select(*DELIVERY_IDS, *FIELDS)
+    kept = drop_columns(drop_matching(export, _UNNAMED), [name for name in _UNUSED if name not in also])
+    return rename_positional(kept, _KEPT, keep=[*DELIVERY_IDS, *also]).select(*DELIVERY_IDS, *FIELDS, *also)
 
 
 def _stripped(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -89,7 +89,8 @@ def is_valid() -> Column:
 
 
 def _tidy(export: DataFrame, names: Sequence[str]) -> DataFrame:
-    return map_columns(_stripped(name_fields(export).select(*DELIVERY_IDS, *names), names), null_if_token, names)
+    rows = name_fields(export, *[name for name in names if name not in FIELDS])
+    return map_columns(_stripped(rows.select(*DELIVERY_IDS, *names), names), null_if_token, names)
 
 
 def tidy_fields(export: DataFrame, *names: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starload.operators.dedup import first_per_key
 from starload.operators.dimensions import attach_keys, members_of, resolve_names, stack_members
 from starload.operators.joins import drop_known, lookup_join, select_rows
+from starload.operators.sizing import as_build_side
 from starload.postings.schema import DIMENSIONS, STAGED_ORDER
 from starload.postings.warehouse import Warehouse
 from starload.scratch import materialize_measured
@@ -40,7 +41,7 @@ class StarLoad(NamedTuple):
 
     def facts_with(self, *origin_columns: str) -> DataFrame:
         """The appended facts with some columns of their origins."""
-        return self.facts.join(self.origins.select("job_id", *origin_columns), "job_id")
+        return self.facts.join(as_build_side(self.origins).select("job_id", *origin_columns), "job_id")
 
 
 def find_unseen(cleaned: DataFrame, warehouse: Warehouse, order: Sequence[str] = STAGED_ORDER) -> tuple[DataFrame, int]:

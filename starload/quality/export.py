@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.numbers import is_positive, parse_number
-from starload.functions.text import is_null_token, null_if_token, strip_whitespace
+from starload.functions.text import is_null_token, strip_whitespace
 from starload.functions.times import hours_between, utc_week
-from starload.operators.conform import map_columns
 from starload.operators.joins import lookup_join
 from starload.operators.percentiles import percentile_of, ranked_values
 from starload.operators.sizing import fill_cores
@@ -116,14 +115,13 @@ def arrival_lags(export: DataFrame, versions: DataFrame) -> DataFrame:
 
 def misconverted_salaries(export: DataFrame) -> DataFrame:
     """The rows whose yearly salary is far from their pay as quoted, which the load drops unread."""
-    sources = {"job_id": "raw_job_id", "salary_type": "raw_salary_type", "quoted": "salary_avg", "salary": "raw_salary"}
-    rows = export.select("row_id", *[strip_whitespace(F.col(raw)).alias(name) for name, raw in sources.items()])
     periods = F.coalesce(*[F.when(F.col("salary_type") == period, n) for period, n in PERIODS_PER_YEAR.items()])
     salary, expected = F.col("salary"), F.col("expected_salary")
     return (
-        map_columns(rows, parse_number, ["quoted", "salary"])
-        .withColumns({"job_id": null_if_token(F.col("job_id")), "expected_salary": F.col("quoted") * periods})
-        .where(is_positive(expected) & F.isnotnull("salary"))
+        typed_fields(export, "job_id", "salary_type", "salary_avg", "salary")
+        .select("row_id", "job_id", "salary_type", parse_number(F.col("salary_avg")).alias("quoted"), "salary")
+        .withColumn("expected_salary", F.col("quoted") * periods)
+        .where(is_positive(expected))
         .where((salary > expected * MAX_CONVERSION_ERROR) | (salary * MAX_CONVERSION_ERROR < expected))
     )
 

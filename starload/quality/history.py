@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.functions.ids import fingerprint
 from starload.operators.dedup import aggregate_by
 from starload.operators.joins import lookup_join
 from starload.operators.ordered import following, previous, scan_in_order, sum_before, total
@@ -57,16 +58,17 @@ def diff_file_versions(export: DataFrame, versions: DataFrame) -> DataFrame:
     )
     compared = neighbours.where("previous_file_id IS NOT NULL OR next_file_id IS NOT NULL").drop("path")
     rows = lookup_join(tidy_fields(export, *FIELDS), compared, ["file_id"], "inner", ["row_id"])
+    rows = rows.withColumn("content", fingerprint(*FIELDS[1:])).drop(*FIELDS[1:])
 
     # A row is on the new side of its own version's overwrite and on the old side of the next one.
     overwrites = F.array(F.when(F.isnotnull("previous_file_id"), F.col("file_id")), "next_file_id")
     sides = rows.withColumn("overwrite", F.explode(overwrites)).dropna(subset=["overwrite", "job_id"])
-    is_new, content = F.col("overwrite") == F.col("file_id"), F.struct(*FIELDS[1:])
+    is_new = F.col("overwrite") == F.col("file_id")
     postings = aggregate_by(
         sides,
         ["overwrite", "job_id"],
-        F.min_by(content, F.when(is_new, F.col("row_id"))).alias("new"),
-        F.min_by(content, F.when(~is_new, F.col("row_id"))).alias("old"),
+        F.min_by("content", F.when(is_new, F.col("row_id"))).alias("new"),
+        F.min_by("content", F.when(~is_new, F.col("row_id"))).alias("old"),
     )
     outcomes = {"added": "old IS NULL", "removed": "new IS NULL", "changed": "old != new", "unchanged": "old = new"}
     counts = postings.groupBy(F.col("overwrite").alias("file_id")).agg(

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.functions.ids import fingerprint
 from starload.functions.text import is_null_token, names_where, strip_whitespace
 from starload.operators.conform import union_by_name
 from starload.operators.dedup import aggregate_by
+from starload.operators.joins import select_rows
+from starload.operators.sizing import with_known_size
 from starload.postings.dataset import read_table, read_tables
 from starload.postings.export import name_fields, tidy_fields
 from starload.postings.feed import explode_postings
@@ -56,8 +59,9 @@ def resolve_rejects(rejects: DataFrame, export: DataFrame, facts: DataFrame) ->
 
 def stale_fields(facts: DataFrame, export: DataFrame) -> DataFrame:
     """Each field in which a posting's newest export row has a value other than its fact's."""
-    rows = tidy_fields(export, "job_id", *EDITABLE_FIELDS)
-    latest = F.max_by(F.struct("row_id", *EDITABLE_FIELDS), "row_id").alias("latest")
+    newest = tidy_fields(export, "job_id").groupBy("job_id").agg(F.max("row_id").alias("row_id"))
+    of_loaded = with_known_size(newest.join(facts, "job_id", "left_semi").select("row_id"))
+    rows = tidy_fields(select_rows(export, of_loaded, ["row_id"]), "job_id", *EDITABLE_FIELDS)
     per_field = [
         F.struct(
             F.lit(name).alias("field"),
@@ -67,16 +71,17 @@ def stale_fields(facts: DataFrame, export: DataFrame) -> DataFrame:
         for name in EDITABLE_FIELDS
     ]
     return (
-        aggregate_by(rows, ["job_id"], latest)
+        rows.select("job_id", "row_id", F.struct(*EDITABLE_FIELDS).alias("latest"))
         .join(facts, "job_id")
-        .select("job_id", F.inline(F.array(*per_field)), "latest.row_id")
+        .select("job_id", F.inline(F.array(*per_field)), "row_id")
         .where("latest_value IS NOT NULL AND latest_value IS DISTINCT FROM loaded_value")
     )
 
 
 def conflicting_ids(staged: DataFrame) -> DataFrame:
     """The staged ids whose rows disagree: in which fields, and whether a salary would be lost."""
-    versions = staged.groupBy(*FIELDS).agg(F.count("*").alias("copies"), F.min("stage_id").alias("first"))
+    narrow = staged.withColumn("description", fingerprint("description"))
+    versions = narrow.groupBy(*FIELDS).agg(F.count("*").alias("copies"), F.min("stage_id").alias("first"))
     differs = {
         name: (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
         for name in FIELDS[1:]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starload.operators.conform import conform, union_by_name
-from starload.operators.sizing import with_known_size
+from starload.operators.sizing import as_build_side, with_known_size
 from starload.sources import files
 from starload.sources.splits import KEPT_FOLDER, Split, read_split, write_split
 
@@ -174,7 +174,7 @@ class KeyedTable(Table):
         base, *upserts = self._live_writes()
         if not upserts:
             return self._scan([base])
-        changed_keys = with_known_size(self._scan(upserts).select(*self.keys))
+        changed_keys = as_build_side(with_known_size(self._scan(upserts).select(*self.keys)))
         kept = self._scan([base]).join(changed_keys, self.keys, "left_anti")
         return union_by_name(kept, self._newest_rows(upserts)).select(*self.schema.names)
 

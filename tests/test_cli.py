@@ -26,7 +26,7 @@ def loaded_ids(warehouse):
 
 def test_load_with_options_then_repair_compact_and_publish(spark, warehouse, tmp_path, capsys):
     rows = [{"raw_job_id": "a", "raw_via": "via Aviation Jobs"}, {"raw_job_id": "b", "raw_title": " "}]
-    options = ["--audit", "--blank-is-missing", "--prefix-only-boards"]
+    options = ["--audit", "--blank-is-missing", "--prefix-only-boards", "--split"]
     main(["daily", warehouse.root, "--export", deliver(tmp_path / "first.csv", rows), *options])
     assert "Appended 1 facts and 4 members." in capsys.readouterr().out
     assert warehouse.audit.read().where("stage = 'export_rejected'").first().row_count == 1

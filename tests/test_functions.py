@@ -60,6 +60,12 @@ def test_uuid5_matches_python(spark, values):
     assert apply(spark, ids.uuid5, values) == [str(uuid.uuid5(uuid.NAMESPACE_URL, value)) for value in values]
 
 
+def test_fingerprints_tell_nulls_blanks_and_boundaries_apart(spark):
+    values = [None, "", ":", "a", "a:", ":a", "1", "="]
+    rows = frame(spark, [(a, b) for a in values for b in values], "a string, b string")
+    assert rows.select(ids.fingerprint("a", "b")).distinct().count() == len(values) ** 2
+
+
 def test_a_missing_name_is_minted_as_nan(spark):
     minted = ["7efecc64-b5ed-5dbf-b379-90a0ffcfe6df", "0076277e-ac5c-5c22-81b6-83b1c9ab2f6d"]
     assert apply(spark, ids.mint_id, ["acme", None]) == minted

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starload.analytics.market import salary_by_state_and_board
-from starload.operators.joins import drop_known, touched_by
-from starload.postings.dataset import read_table
+from starload.operators.joins import drop_known, lookup_join, touched_by
+from starload.postings.dataset import read_table, read_tables
 from starload.postings.export import check_export
 from starload.postings.feed import flatten
 from starload.postings.schema import REQUIRED
@@ -57,3 +57,15 @@ def test_a_small_delivery_does_not_shuffle_a_large_table(spark, data_dir, explai
         assert "hashpartitioning" not in explain(unseen)
         assert "BroadcastHashJoin LeftSemi" in explain(touched)
         assert (rows_of(unseen), touched.count()) == ([{"job_id": "new"}], 5)
+
+
+@pytest.mark.parametrize(
+    ("threshold", "join"), [("10mb", "BroadcastHashJoin"), ("50kb", "ShuffledHashJoin"), ("1kb", "SortMergeJoin")]
+)
+def test_the_size_of_a_lookup_decides_its_join(spark, data_dir, explain, threshold, join):
+    facts, companies = read_tables(spark, data_dir, "fact_job", "dim_company")
+    companies = companies.distinct().withColumnRenamed("id", "company_id")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        named = lookup_join(facts, companies, ["company_id"], "inner", spread_by=["job_id"])
+        assert f"{join} Inner" in explain(named)
+        assert named.count() == facts.join(companies, "company_id").count()

@@ -1,6 +1,8 @@
 """Files read back without loss, and tables that no failed write can damage."""
 
+import csv
 import os
+import random
 from datetime import UTC, datetime
 
 import pytest
@@ -9,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starload.sources import csv_files, files, json_files
+from starload.sources.large_csv import split_csv
 from starload.sources.tables import KeyedTable, MissingTableError, Table
-from tests.helpers import assert_same_rows, frame, rows_of
+from tests.helpers import assert_same_rows, frame, rows_of, session_settings
 
 LAYOUT = StructType().add("key", "string").add("value", "integer")
 HARD_TEXTS = [
@@ -64,6 +67,27 @@ def test_csv_files_with_different_headers_fail_together_but_align_as_batches(spa
     assert_same_rows(batches, frame(spark, [("a", 1), ("b", None)], LAYOUT))
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_csv_is_cut_only_between_records(spark, tmp_path, line_end):
+    rng = random.Random(5)
+    texts = ["plain", 'say "hi"', 'a\n\n"b"\r\nc,\n', "\n", "spans blocks\n" * 700, "one line " * 900]
+    rows = [{"key": rng.choices(texts, [9, 9, 30, 3, 1, 1])[0], "value": number} for number in range(400)]
+    with (tmp_path / "large.csv").open("w", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([LAYOUT.names, *(row.values() for row in rows)])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        paths = split_csv(spark, str(tmp_path / "large.csv"), str(tmp_path / "parts"))
+    parts = csv_files.read_csv(spark, paths, LAYOUT)
+    placed = parts.selectExpr("*", "input_file_name() AS file", "monotonically_increasing_id() AS position")
+    assert len(parts.inputFiles()) > 10
+    assert rows_of(placed.orderBy("file", "position").select(*LAYOUT.names)) == rows
+
+
+def test_a_csv_with_unbalanced_quotes_is_not_cut(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('key,value\n5" disk,1\n')
+    with pytest.raises(ValueError, match="balanced quotes"):
+        split_csv(spark, str(tmp_path / "a.csv"), str(tmp_path / "parts"))
+
+
 def test_listing_filters_by_name_and_time(spark, tmp_path):
     for name, day in [("old.csv", 1), ("new.csv", 3), ("new.txt", 3)]:
         (tmp_path / name).write_text("abc")
