@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from starload.analytics.measures import is_remote
 from starload.models.features import TRAIN_BEFORE, stored, with_split, wording
-from starload.operators.sizing import fill_cores
 from starload.postings.sandbox import Sandbox
 from starload.scratch import cached
+from starload.sources.parquet_files import fill_cores
 
 # Hashing keeps the model at this size however large the vocabulary is.
 FEATURES = 1 << 16

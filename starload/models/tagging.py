@@ -16,9 +16,9 @@ from starload.operators.conform import union_by_name
 from starload.operators.dedup import aggregate_by
 from starload.operators.joins import lookup_join
 from starload.operators.shares import count_items
-from starload.operators.sizing import fill_cores
 from starload.postings.dataset import read_table
 from starload.scratch import materialize
+from starload.sources.parquet_files import fill_cores
 
 MIN_CUE_PRECISION = 0.6
 CONFIDENCE_DEVIATIONS = 2.0

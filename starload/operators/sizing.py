@@ -42,13 +42,6 @@ def as_build_side(lookup: DataFrame, sized_like: DataFrame | None = None) -> Dat
     return lookup
 
 
-def fill_cores(rows: DataFrame, *by: str) -> DataFrame:
-    """Spread a small input over all cores ahead of costly per-row work. Large ones already are."""
-    if _estimated_bytes(rows) > _sql_settings(rows).filesMaxPartitionBytes():
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
-
-
 def sample_size(rows: DataFrame) -> int:
     """Four rows per shuffle partition, so that the sample meets any key that would overfill one."""
     return min(max(4 * _sql_settings(rows).numShufflePartitions(), MIN_SAMPLE_ROWS), MAX_SAMPLE_ROWS)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.operators.dimensions import Dimension, Members
-from starload.operators.sizing import fill_cores
 from starload.postings import schema
+from starload.sources.parquet_files import WORTH_SPREADING_BYTES, fill_cores
 
 TABLES = {
     "posting_export": schema.EXPORT,
@@ -17,6 +17,12 @@ TABLES = {
     **{dimension.table: schema.member_schema(dimension) for dimension in schema.DIMENSIONS},
 }
 
+# The tables whose rows cost more to parse than to move to an idle core, and from what size on.
+_SPREAD_FROM = {
+    "search_responses": 0,
+    **dict.fromkeys(("posting_export", "posting_documents", "staged_postings"), WORTH_SPREADING_BYTES),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a dataset keeps a table."""
@@ -26,8 +32,7 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema. Times without a zone are taken as UTC."""
     rows = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
-    # Parsing a response costs far more than moving it to an idle core.
-    return fill_cores(rows, "response_id") if name == "search_responses" else rows
+    return fill_cores(rows, rows.columns[0], min_bytes=_SPREAD_FROM[name]) if name in _SPREAD_FROM else rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from starload.functions.times import utc_month
 from starload.operators.joins import lookup_join
-from starload.operators.sizing import fill_cores
 from starload.postings.dataset import read_table, table_path
 from starload.postings.export import land_export
 from starload.postings.warehouse import Warehouse
 from starload.scratch import new_folder
 from starload.sources.files import make_folder
 from starload.sources.json_files import append_json
+from starload.sources.parquet_files import fill_cores
 
 
 class Sandbox:

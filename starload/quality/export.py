@@ -8,10 +8,10 @@ from starload.functions.text import is_null_token, strip_whitespace
 from starload.functions.times import hours_between, utc_week
 from starload.operators.joins import lookup_join
 from starload.operators.percentiles import percentile_of, ranked_values
-from starload.operators.sizing import fill_cores
 from starload.postings.dataset import read_table, read_tables
 from starload.postings.export import name_fields, tidy_fields, typed_fields
 from starload.postings.schema import DELIVERY_IDS, REQUIRED
+from starload.sources.parquet_files import fill_cores
 
 LATE_AFTER_HOURS = 168
 # Paid periods in a year of full-time work.

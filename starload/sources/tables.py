@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from starload.operators.conform import conform, union_by_name
 from starload.operators.sizing import as_build_side, with_known_size
 from starload.sources import files
+from starload.sources.parquet_files import WORTH_SPREADING_BYTES, fill_cores
 from starload.sources.splits import KEPT_FOLDER, Split, read_split, write_split
 
 _DONE = "_DONE"
@@ -172,10 +173,11 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         base, *upserts = self._live_writes()
+        stored = fill_cores(self._scan([base]), *self.keys, min_bytes=WORTH_SPREADING_BYTES)
         if not upserts:
-            return self._scan([base])
+            return stored
         changed_keys = as_build_side(with_known_size(self._scan(upserts).select(*self.keys)))
-        kept = self._scan([base]).join(changed_keys, self.keys, "left_anti")
+        kept = stored.join(changed_keys, self.keys, "left_anti")
         return union_by_name(kept, self._newest_rows(upserts)).select(*self.schema.names)
 
     def _newest_rows(self, upserts: Sequence[_Write]) -> DataFrame:

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starload.operators.sizing import fill_cores
 from starload.postings.export import land_export, watch_export
 from starload.postings.sandbox import Sandbox
 from starload.postings.schema import FILE_VERSIONS, RESPONSES
 from starload.scratch import temporary_folder
 from starload.session import in_parallel
 from starload.sources.json_files import append_json, watch_json
+from starload.sources.parquet_files import fill_cores
 from starload.streaming.batches import Schedule
 
 WAVES = 3
