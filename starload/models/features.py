@@ -32,7 +32,7 @@ def with_split(facts: DataFrame, labelled: Column, train_before: datetime) -> Da
     return facts.withColumn("split", split)
 
 
-def stored(model: PipelineModel, path: str) -> PipelineModel:
+def saved_and_reloaded(model: PipelineModel, path: str) -> PipelineModel:
     """Save a model at a new path and return the reloaded copy, which is what later runs will use."""
     model.save(path)
     return PipelineModel.load(path)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.analytics.measures import is_remote
-from starload.models.features import TRAIN_BEFORE, stored, with_split, wording
+from starload.models.features import TRAIN_BEFORE, saved_and_reloaded, with_split, wording
 from starload.postings.sandbox import Sandbox
 from starload.scratch import cached
 from starload.sources.parquet_files import fill_cores
@@ -33,14 +33,20 @@ def fit_remote_model(training: DataFrame) -> PipelineModel:
         return PipelineModel([hashing, regression.fit(hashed)])
 
 
+def score_remote(model: PipelineModel, facts: DataFrame) -> DataFrame:
+    """Add a fitted or reloaded model's `remote_probability`."""
+    scored = model.transform(facts.withColumn("words", wording()))
+    return scored.select(*facts.columns, vector_to_array("probability")[1].alias("remote_probability"))
+
+
 def classify_remote(facts: DataFrame, model_path: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
     """Train on the earlier export facts, store the model and give every fact its probability."""
     facts = with_split(facts, F.isnotnull("skills"), train_before)
     training = facts.where("split = 'train'")
     if training.isEmpty():
         return facts.select("job_id", "split", F.lit(UNINFORMED_PROBABILITY).alias("remote_probability"))
-    scored = stored(fit_remote_model(training), model_path).transform(facts.withColumn("words", wording()))
-    return scored.select("job_id", "split", vector_to_array("probability")[1].alias("remote_probability"))
+    model = saved_and_reloaded(fit_remote_model(training), model_path)
+    return score_remote(model, facts).select("job_id", "split", "remote_probability")
 
 
 def remote_work_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

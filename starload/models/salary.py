@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.analytics.measures import has_pay
-from starload.models.features import TRAIN_BEFORE, stored, with_split, words
+from starload.models.features import TRAIN_BEFORE, saved_and_reloaded, with_split, words
 from starload.postings.sandbox import Sandbox
 from starload.scratch import materialize_measured
 
@@ -47,15 +47,20 @@ def fit_salary_model(training: DataFrame) -> PipelineModel | None:
     return Pipeline(stages=[hashing, regression]).fit(rows.where(plausible))
 
 
+def score_salaries(model: PipelineModel, facts: DataFrame) -> DataFrame:
+    """Add a fitted or reloaded model's `estimated_salary`, always finite and above zero."""
+    scored = model.transform(facts.withColumn("terms", _terms()))
+    log_salary = F.greatest(F.lit(-_MAX_LOG_SALARY), F.least("prediction", F.lit(_MAX_LOG_SALARY)))
+    return scored.select(*facts.columns, F.exp(log_salary).alias("estimated_salary"))
+
+
 def estimate_salaries(facts: DataFrame, model_path: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
     """Train on the earlier stated salaries, store the model and estimate the pay of every fact."""
     facts = with_split(facts, has_pay(), train_before)
     model = fit_salary_model(facts.where("split = 'train'"))
     if model is None:
         return facts.select("job_id", "split", F.lit(None).cast("double").alias("estimated_salary"))
-    scored = stored(model, model_path).transform(facts.withColumn("terms", _terms()))
-    log_salary = F.greatest(F.lit(-_MAX_LOG_SALARY), F.least("prediction", F.lit(_MAX_LOG_SALARY)))
-    return scored.select("job_id", "split", F.exp(log_salary).alias("estimated_salary"))
+    return score_salaries(saved_and_reloaded(model, model_path), facts).select("job_id", "split", "estimated_salary")
 
 
 def salary_estimator(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.conform import union_by_name
-from starload.operators.joins import touched_by
-from starload.operators.sizing import fits_broadcast
+from starload.operators.sizing import fits_broadcast, with_known_size
 
 _COPIES_PER_CHUNK = 10_000
 
@@ -39,6 +38,15 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
+def _possible_copies(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Leave out stored rows that equal no wanted one, if that can be done without a shuffle."""
+    row_hash = F.xxhash64(*stored.columns)
+    hashes = with_known_size(wanted.select(row_hash.alias("_hash")).distinct())
+    if not fits_broadcast(hashes):
+        return stored
+    return stored.join(F.broadcast(hashes), row_hash == F.col("_hash"), "left_semi")
+
+
 def missing_copies(wanted: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows to append so that each is stored at least as often as it is wanted.
 
@@ -47,9 +55,7 @@ def missing_copies(wanted: DataFrame, stored: DataFrame) -> DataFrame:
     if "copies" not in wanted.columns:
         wanted = wanted.withColumn("copies", F.lit(1))
     if not fits_broadcast(stored):
-        # Stored rows that equal no wanted one need not be shuffled.
-        row_hash = F.xxhash64(*stored.columns).alias("_hash")
-        stored = touched_by(stored.select("*", row_hash), wanted.select(row_hash), "_hash").drop("_hash")
+        stored = _possible_copies(stored, wanted)
     balance = union_by_name(wanted, stored.withColumn("copies", F.lit(-1)))
     owed = balance.groupBy(*stored.columns).agg(F.sum("copies").alias("copies"))
     return expand_copies(owed.where("copies > 0"))

@@ -114,6 +114,11 @@ def test_role_clusters_are_tight_and_their_distances_exact(spark, data_dir):
         assert distances.sum() <= 0.8 * ((points - points.mean(0)) ** 2).sum()
 
 
+def test_facts_that_all_ask_for_the_same_form_one_cluster(spark):
+    facts = frame(spark, [{"job_id": job_id, "skills": "['sql']"} for job_id in "abc"], FACTS)
+    assert [(row.cluster, row.distance) for row in roles.cluster_roles(facts).collect()] == [(0, 0.0)] * 3
+
+
 @everywhere
 def test_the_forecast_beats_repeating_the_last_week(spark, data_dir):
     facts = [f for f in table_rows(data_dir, "fact_job") if f["via_id"] is not None and f["timestamp"]]

@@ -16,6 +16,7 @@ from starload.operators.cooccurrence import count_cooccurrences
 from starload.operators.heavy_hitters import heavy_values
 from starload.operators.joins import lookup_join
 from starload.operators.percentiles import exact_percentiles
+from starload.operators.ridge import fit_effects
 from starload.operators.sizing import sample_rows
 from tests.helpers import assert_same_rows, frame, rows_of, session_settings
 
@@ -139,6 +140,18 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
     assert sorted(groups.values(), key=min) == [{-2, -3}, set(range(2001)), set(range(5000, 7000))]
 
 
+def test_effects_are_exact_for_factors_that_nearly_coincide(spark):
+    rng = np.random.default_rng(2)
+    first = rng.integers(0, 3, 5000)
+    second = np.where(rng.random(5000) < 0.99, first, rng.integers(0, 3, 5000))
+    target = first - 0.5 * second + rng.normal(size=5000)
+    rows = frame(spark, zip(map(str, first), map(str, second), target, strict=True), "a string, b string, y double")
+    fitted = fit_effects(rows, ["a", "b"], F.col("y"), penalty=1.0, tolerance=1e-6).orderBy("factor", "level")
+    design = np.hstack([np.eye(3)[first], np.eye(3)[second]])
+    exact = np.linalg.solve(design.T @ design + np.eye(6), design.T @ (target - target.mean()))
+    assert [row.effect for row in fitted.collect()] == pytest.approx(exact, abs=1e-6)
+
+
 def test_cooccurrences_equal_counting_by_hand(spark):
     sets = [["a", "b", "c"]] * 3 + [["a"], ["b", "c"], [], None]
     alone = Counter(item for items in sets for item in items or [])

@@ -5,6 +5,8 @@ import os
 import random
 from datetime import UTC, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from starload.sources import csv_files, files, json_files
 from starload.sources.large_csv import split_csv
+from starload.sources.parquet_files import fill_cores
 from starload.sources.tables import KeyedTable, MissingTableError, Table
 from tests.helpers import assert_same_rows, frame, rows_of, session_settings
 
@@ -37,6 +40,13 @@ def test_csv_reads_back_unchanged(spark, tmp_path, hard_rows):
     assert_same_rows(csv_files.read_csv(spark, str(tmp_path), hard_rows.schema), hard_rows)
 
 
+def test_csv_reads_back_in_another_parser(tmp_path, hard_rows):
+    csv_files.replace_csv(hard_rows.coalesce(1), str(tmp_path))
+    (written,) = tmp_path.glob("*.csv")
+    with written.open(newline="", encoding="utf-8") as file:
+        assert [row["first"] or None for row in csv.DictReader(file)] == HARD_TEXTS
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_json_reads_back_unchanged(spark, tmp_path, hard_rows):
     json_files.append_json(hard_rows, str(tmp_path))
@@ -96,6 +106,16 @@ def test_listing_filters_by_name_and_time(spark, tmp_path):
     assert listed == [{"path": f"file:{tmp_path}/new.csv", "size_bytes": 3, "updated_at": datetime(2024, 1, 3)}]
 
 
+def test_only_parquet_with_too_few_row_groups_is_spread(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for name, rows_per_group in [("one group", 1000), ("many groups", 1)]:
+        pq.write_table(pa.table({"id": range(1000)}), tmp_path / name, row_group_size=rows_per_group)
+    single, many = (spark.read.parquet(str(tmp_path / name)) for name in ("one group", "many groups"))
+    assert fill_cores(single, "id").rdd.getNumPartitions() == cores
+    assert fill_cores(single, "id", min_bytes=1 << 20) is single
+    assert fill_cores(many, "id") is many
+
+
 def test_a_missing_table_is_never_created_by_a_write(spark, tmp_path):
     table, rows = Table(spark, str(tmp_path / "absent"), LAYOUT), frame(spark, [("a", 1)], LAYOUT)
     for use in (table.read, lambda: table.append(rows), lambda: table.replace(rows)):
