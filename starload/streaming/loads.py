@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from starload.functions.text import strip_whitespace
 from starload.operators.dedup import first_per_key
-from starload.operators.joins import drop_known, touched_by
+from starload.operators.joins import drop_known, lookup_join, touched_by
 from starload.plans.daily import LoadOptions
 from starload.plans.on_demand import load_listed_files
 from starload.postings import feed
@@ -19,7 +20,7 @@ from starload.postings.schema import FIELDS, REQUIRED, RESPONSES, STAGED, STAR_T
 from starload.postings.staging import as_rejects, feed_text, is_loadable, screen_export
 from starload.postings.star import load_star
 from starload.postings.warehouse import Warehouse
-from starload.scratch import cached
+from starload.scratch import cached, materialize
 from starload.session import in_parallel
 from starload.sources.files import watch_files
 from starload.sources.tables import Table
@@ -89,12 +90,19 @@ def start_document_upsert(responses: DataFrame, warehouse: Warehouse, schedule:
     return for_each_batch(feed.explode_postings(responses), upsert, schedule)
 
 
+def _not_loaded(postings: DataFrame, facts: DataFrame) -> DataFrame:
+    """The postings whose stripped id has no fact yet. In a running feed they are few."""
+    identified = postings.withColumn("posting_id", strip_whitespace(F.col("job_id")))
+    ids = identified.select(F.col("posting_id").alias("job_id")).distinct()
+    unseen = materialize(drop_known(ids, facts, "job_id").toDF("posting_id"))
+    return lookup_join(identified, unseen, ["posting_id"], "left_semi", spread_by=feed.DELIVERY_ORDER)
+
+
 def first_complete_states(documents: DataFrame, postings: DataFrame, facts: DataFrame) -> DataFrame:
     """Each unseen posting as it stood after the first response that left its document complete."""
-    touched = touched_by(documents, postings, "job_id")
-    states = feed.document_states(touched, postings, feed.DELIVERY_ORDER).where(F.isnotnull("response_id"))
-    first = first_per_key(states.dropna(subset=REQUIRED), ["job_id"], ["response_id", "doc_key"])
-    return drop_known(first, facts, "job_id")
+    pending = _not_loaded(postings, facts)
+    states = feed.document_states(touched_by(documents, pending, "job_id"), pending, feed.DELIVERY_ORDER)
+    return first_per_key(states.dropna(subset=["response_id", *REQUIRED]), ["job_id"], ["response_id", "doc_key"])
 
 
 def start_feed_load(
