@@ -19,6 +19,10 @@ from starload.scratch import short_lived
 
 BLOCK_BYTES = 1024
 LEVEL = 3
+# Junk is monotonous. A larger dictionary of it would fill up with ordinary words and flatter good texts.
+BAD_DICTIONARY_SHARE = 0.25
+# A text counts as if this many bytes of typical good text were added, as a few words prove little.
+PRIOR_BYTES = 200
 
 
 def _blocks(raw: bytes) -> Iterator[bytes]:
@@ -45,7 +49,8 @@ class Dictionaries:
 
     @classmethod
     def build(cls, rows: Sequence[Row], size: int) -> "Dictionaries":
-        return cls(*(_dictionary([row.text for row in rows if row.label == label], size) for label in (0, 1)))
+        bad, good = ([row.text for row in rows if row.label == label] for label in (0, 1))
+        return cls(_dictionary(bad, int(size * BAD_DICTIONARY_SHARE)), _dictionary(good, size))
 
     def __reduce__(self):
         return Dictionaries, (self.bad, self.good)
@@ -55,22 +60,28 @@ class Dictionaries:
         tables = map(zstandard.ZstdCompressionDict, (self.bad, self.good))
         return [zstandard.ZstdCompressor(LEVEL, table, write_dict_id=False) for table in tables]
 
-    def advantage(self, text: str) -> float:
-        """The bytes that the good dictionary saves over the bad one, per byte of a text."""
+    def saving(self, text: str) -> tuple[int, int]:
+        """The bytes that the good dictionary saves over the bad one, and the bytes of the text."""
         raw = text.encode()
         bad, good = (sum(len(compressor.compress(block)) for block in _blocks(raw)) for compressor in self._compressors)
-        return (bad - good) / len(raw)
+        return bad - good, len(raw)
+
+
+def _normalised(saved, size, typical: float):
+    """The saving per byte as a multiple of the typical one, squashed so that extreme junk cannot bend the curve."""
+    return np.tanh((saved / typical + PRIOR_BYTES) / (size + PRIOR_BYTES))
 
 
 @dataclass(frozen=True)
 class CompressionModel:
-    """Dictionaries, and the curve that turns their size difference into a probability."""
+    """Dictionaries, the saving per byte that is typical of good text, and the curve that gives a probability."""
 
     dictionaries: Dictionaries
+    typical: float
     calibration: Calibration
 
     def score(self, text: str) -> tuple[float]:
-        return (self.calibration(self.dictionaries.advantage(text)) if text.strip() else 0.0,)
+        return (self.calibration(_normalised(*self.dictionaries.saving(text), self.typical)) if text.strip() else 0.0,)
 
 
 def train_compression_model(
@@ -78,7 +89,7 @@ def train_compression_model(
     labels: DataFrame,
     label: str = "quality",
     bound: SampleBound = SampleBound(rows=3000, text_bytes=12 << 20),
-    dictionary_bytes: int = 110 << 10,
+    dictionary_bytes: int = 192 << 10,
 ) -> CompressionModel:
     """Learn `label` (1 good, 0 bad) from a sample of the labelled `docs` within `bound`.
 
@@ -89,9 +100,11 @@ def train_compression_model(
         sample = labelled_sample(docs, labels.where(F.col(label).isin(0, 1)), label, bound)
         rows = sample.collect()
     without = [Dictionaries.build([row for row in rows if row.fold != fold], dictionary_bytes) for fold in range(FOLDS)]
-    advantages = np.array([without[row.fold].advantage(row.text) for row in rows])
-    calibration = calibrate(advantages, np.array([row.label == 1 for row in rows], bool), sample.prior)
-    return CompressionModel(Dictionaries.build(rows, dictionary_bytes), calibration)
+    saved, sizes = np.array([without[row.fold].saving(row.text) for row in rows], float).reshape(-1, 2).T
+    good = np.array([row.label == 1 for row in rows], bool)
+    typical = max(float(np.median((saved / sizes)[good])) if good.any() else 0, 0.01)
+    calibration = calibrate(_normalised(saved, sizes, typical), good, sample.prior)
+    return CompressionModel(Dictionaries.build(rows, dictionary_bytes), typical, calibration)
 
 
 def score_quality(docs: DataFrame, model: CompressionModel, min_score: float = 0.3) -> DataFrame:
