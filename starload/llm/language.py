@@ -8,7 +8,7 @@ excerpts, so that the score is a probability and one threshold rejects both doub
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
-from itertools import islice, product
+from itertools import cycle, islice, product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,6 +21,7 @@ from starload.scratch import short_lived
 UNDETERMINED = "und"
 LONGEST_SUBWORD = 4
 _EXCERPT_CHARS = (8, 800)
+_MIXED_SHARE = 0.4
 _CHUNK_CHARS = 1 << 16
 _CALIBRATION_EXCERPTS = 2500
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -88,18 +89,26 @@ class LanguageModel:
 
 
 def _excerpts(texts: list[list[str]], bits: int, random: np.random.Generator) -> Iterator[tuple[int, np.ndarray]]:
-    """Endless `(class, subwords)` of excerpts of any place and length, taking the classes in turn."""
-    while True:
-        for label, choices in enumerate([*texts, texts[random.integers(len(texts))]]):
-            text = choices[random.integers(len(choices))]
-            length = int(np.exp(random.uniform(*np.log(_EXCERPT_CHARS))))
-            start = random.integers(max(0, len(text) - length) + 1)
-            letters = _letters(text[start : start + length])
-            if label == len(texts):
-                alphabet, places = np.unique(letters[letters > 0], return_inverse=True)
-                letters[letters > 0] = random.permutation(alphabet)[places]
-            if letters.any():
-                yield label, _subwords(letters, bits)
+    """Endless `(class, subwords)` of excerpts of any place and length, taking the classes in turn.
+
+    Some get a shorter excerpt of any language appended, which teaches that the larger part decides.
+    """
+
+    def draw(label: int, length: int) -> np.ndarray:
+        text = texts[label][random.integers(len(texts[label]))]
+        start = random.integers(max(0, len(text) - length) + 1)
+        return _letters(text[start : start + length])
+
+    for label in cycle(range(len(texts) + 1)):
+        length, other = int(np.exp(random.uniform(*np.log(_EXCERPT_CHARS)))), random.integers(len(texts))
+        letters = draw(label if label < len(texts) else other, length)
+        if label == len(texts):
+            alphabet, places = np.unique(letters[letters > 0], return_inverse=True)
+            letters[letters > 0] = random.permutation(alphabet)[places]
+        elif random.random() < _MIXED_SHARE:
+            letters = np.append(letters, draw(other, int(len(letters) * random.uniform(0.2, 0.8))))
+        if letters.any():
+            yield label, _subwords(letters, bits)
 
 
 def _descend(model: LanguageModel, examples: Iterator[tuple[int, np.ndarray]], steps: int) -> None:
