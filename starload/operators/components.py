@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.dedup import aggregate_by
 from starload.operators.joins import lookup_join, lookup_joins
-from starload.scratch import materialize, materialize_measured
+from starload.scratch import frees_its_steps, materialize, materialize_measured
 
 
 def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -37,6 +37,7 @@ def _relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
     return lookup_joins(rows, lookups).withColumns(relabelled).select(*rows.columns)
 
 
+@frees_its_steps
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` for every node that an edge `(a, b)` joins to another.
 
@@ -51,8 +52,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         passes.append(leaders)
         edges, remaining = _distinct_edges(_relabel(edges, leaders, "a", "b"))
     labels = passes.pop()
-    for leaders in reversed(passes):
-        labels = materialize(_relabel(leaders, labels, "component"))
+    while passes:
+        labels = _relabel(passes.pop(), labels, "component")
+        labels = materialize(labels) if passes else labels
     return labels
 
 

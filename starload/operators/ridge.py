@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.conform import union_by_name
 from starload.operators.joins import lookup_joins
-from starload.scratch import materialize, materialize_measured
+from starload.scratch import frees_its_steps, materialize, materialize_measured
 
 MAX_STEPS = 1_000
 
@@ -39,6 +39,7 @@ def _with_product(cells: DataFrame, state: DataFrame, factors: Sequence[str], pe
     return _add_up(union_by_name(penalised, _per_level(cells, factors, "product")))
 
 
+@frees_its_steps
 def fit_effects(
     rows: DataFrame, factors: Sequence[str], target: Column, penalty: float, tolerance: float
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from starload.scratch import materialize
 
 MIN_SAMPLE_ROWS = 64
 MAX_SAMPLE_ROWS = 16_384
+_HASH_RANGE = 1 << 62
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -42,6 +43,13 @@ def as_build_side(lookup: DataFrame, sized_like: DataFrame | None = None) -> Dat
     return lookup
 
 
+def straggler_bytes(scan: DataFrame) -> int:
+    """The size from which a file, read by one task, would take over twice a task's fair share of a scan."""
+    settings = _sql_settings(scan)
+    slots = max(scan.sparkSession.sparkContext.defaultParallelism, settings.numShufflePartitions())
+    return max(2 * _estimated_bytes(scan) // slots, min(4 * settings.filesOpenCostInBytes(), settings.filesMaxPartitionBytes()))
+
+
 def sample_size(rows: DataFrame) -> int:
     """Four rows per shuffle partition, so that the sample meets any key that would overfill one."""
     return min(max(4 * _sql_settings(rows).numShufflePartitions(), MIN_SAMPLE_ROWS), MAX_SAMPLE_ROWS)
@@ -50,9 +58,11 @@ def sample_size(rows: DataFrame) -> int:
 def sample_rows(rows: DataFrame) -> DataFrame:
     """A uniform sample of at most `sample_size` distinct rows, to find where the weight lies.
 
-    It keeps the row with the least hash in each of a fixed number of buckets. Unlike a random
-    sample it is the same on every evaluation, so a retried task agrees with the others.
+    It keeps the rows with the least hashes. Unlike a random sample it is the same on every evaluation,
+    so a retried task agrees with the others. A count tells how low those hashes will be, so that all
+    other rows are filtered out in the scan and only the few that remain are ranked.
     """
-    hashed = rows.select(F.xxhash64(*rows.columns).alias("_hash"), *rows.columns)
-    least = hashed.groupBy(F.pmod("_hash", F.lit(sample_size(rows)))).agg(F.min(F.struct("*")).alias("_row"))
-    return least.select("_row.*").drop("_hash")
+    size = sample_size(rows)
+    hashed = rows.select(F.pmod(F.xxhash64(*rows.columns), F.lit(_HASH_RANGE)).alias("_hash"), *rows.columns)
+    likely = hashed.where(F.col("_hash") <= _HASH_RANGE // max(1, rows.count() // (2 * size)))
+    return likely.orderBy("_hash").limit(size).distinct().drop("_hash")

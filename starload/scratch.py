@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -63,16 +64,30 @@ def short_lived() -> Iterator[None]:
         yield
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts lineage like `checkpoint()`, and later plans also get column pruning and a true size
     from which to choose a join strategy.
     """
-    spark = rows.sparkSession
-    path = f"{new_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, new_folder(rows.sparkSession, "step"))
+
+
+def frees_its_steps(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an iterative operator materialize its result and then remove the intermediate results behind it."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        folder = new_folder(rows.sparkSession, "step")
+        with short_lived():
+            return _store(operator(rows, *arguments, **options), folder)
+
+    return run
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:

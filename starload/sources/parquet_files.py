@@ -26,9 +26,10 @@ def fill_cores(rows: DataFrame, *by: str, min_bytes: int = 0) -> DataFrame:
     One task reads a whole row group, however large. Tables of any real size have enough of those and
     are not shuffled.
     """
-    spark, locations = rows.sparkSession, rows.inputFiles()
+    spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if 2 * len(locations) > cores:
+    # Counted in the JVM, so that a long list of files never comes to Python.
+    if 2 * len(rows._jdf.inputFiles()) > cores:
         return rows
-    sizes = [size for location in locations for size in _row_group_sizes(spark, location)]
+    sizes = [size for location in rows.inputFiles() for size in _row_group_sizes(spark, location)]
     return rows if 2 * len(sizes) > cores or sum(sizes) < min_bytes else rows.repartition(cores, *by)

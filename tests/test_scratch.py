@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from starload.scratch import materialize, shared_folder, short_lived
+from starload.scratch import frees_its_steps, materialize, shared_folder, short_lived
 from starload.session import in_parallel
 
 
@@ -34,3 +34,15 @@ def test_a_short_lived_block_removes_only_its_own_results(spark):
     after = files_of(materialize(spark.range(3)))
     assert inside and not any(path.exists() for path in inside)
     assert all(path.exists() for path in before + after)
+
+
+def test_an_iterative_operator_leaves_only_its_result(spark):
+    steps = []
+
+    @frees_its_steps
+    def doubled(rows):
+        steps.append(materialize(rows))
+        return steps[0].selectExpr("2 * id AS id")
+
+    assert sorted(row.id for row in doubled(spark.range(3)).collect()) == [0, 2, 4]
+    assert not any(path.exists() for path in files_of(steps[0]))
