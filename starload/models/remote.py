@@ -15,15 +15,15 @@ from starload.postings.sandbox import Sandbox
 from starload.scratch import cached
 from starload.sources.parquet_files import fill_cores
 
-# Hashing keeps the model at this size however large the vocabulary is.
-FEATURES = 1 << 16
+# Hashing keeps the model at a chosen size, which should be several times that of the vocabulary.
+WORD_SLOTS = 1 << 16
 PENALTY = 0.01
 UNINFORMED_PROBABILITY = 0.5
 
 
-def fit_remote_model(training: DataFrame) -> PipelineModel:
+def fit_remote_model(training: DataFrame, word_slots: int = WORD_SLOTS) -> PipelineModel:
     """Logistic regression of the flag on the words of title and description."""
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True)
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=word_slots, binary=True)
     regression = LogisticRegression(
         family="binomial", regParam=PENALTY, standardization=False, maxIter=25, tol=1e-4
     )
@@ -39,13 +39,15 @@ def score_remote(model: PipelineModel, facts: DataFrame) -> DataFrame:
     return scored.select(*facts.columns, vector_to_array("probability")[1].alias("remote_probability"))
 
 
-def classify_remote(facts: DataFrame, model_path: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
+def classify_remote(
+    facts: DataFrame, model_path: str, train_before: datetime = TRAIN_BEFORE, word_slots: int = WORD_SLOTS
+) -> DataFrame:
     """Train on the earlier export facts, store the model and give every fact its probability."""
     facts = with_split(facts, F.isnotnull("skills"), train_before)
     training = facts.where("split = 'train'")
     if training.isEmpty():
         return facts.select("job_id", "split", F.lit(UNINFORMED_PROBABILITY).alias("remote_probability"))
-    model = saved_and_reloaded(fit_remote_model(training), model_path)
+    model = saved_and_reloaded(fit_remote_model(training, word_slots), model_path)
     return score_remote(model, facts).select("job_id", "split", "remote_probability")
 
 

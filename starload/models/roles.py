@@ -11,12 +11,12 @@ from starload.postings.dataset import read_table
 from starload.scratch import materialize, materialize_measured
 
 CLUSTERS = 12
-# Hashing keeps the centres at this size. Reported distances use the skills themselves.
-FEATURES = 1 << 12
+# Hashing keeps the centres at a chosen size. Reported distances use the skills themselves.
+SKILL_SLOTS = 1 << 12
 
 
-def _assign_clusters(sets: DataFrame, clusters: int) -> DataFrame:
-    points = HashingTF(inputCol="tags", outputCol="features", numFeatures=FEATURES, binary=True).transform(sets)
+def _assign_clusters(sets: DataFrame, clusters: int, skill_slots: int) -> DataFrame:
+    points = HashingTF(inputCol="tags", outputCol="features", numFeatures=skill_slots, binary=True).transform(sets)
     # The block solver fails when there are fewer distinct points than clusters.
     kmeans = KMeans(k=clusters, weightCol="count", predictionCol="cluster", solver="row", maxIter=10, seed=1)
     return kmeans.fit(points).transform(points).drop("features")
@@ -42,7 +42,7 @@ def _distances_to_means(assigned: DataFrame) -> DataFrame:
     )
 
 
-def cluster_roles(facts: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
+def cluster_roles(facts: DataFrame, clusters: int = CLUSTERS, skill_slots: int = SKILL_SLOTS) -> DataFrame:
     """The k-means `cluster` of each fact with skills, and its squared `distance` to the mean.
 
     Facts with equal skills are clustered as one weighted point.
@@ -51,7 +51,7 @@ def cluster_roles(facts: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     sets, measured = materialize_measured(tagged.groupBy("tags").count(), sets=F.count_if(F.size("tags") > 0))
     if not measured["sets"]:
         return facts.limit(0).selectExpr("job_id", "0 AS cluster", "0D AS distance")
-    assigned = materialize(_assign_clusters(sets.where(F.size("tags") > 0), clusters))
+    assigned = materialize(_assign_clusters(sets.where(F.size("tags") > 0), clusters, skill_slots))
     distances = materialize(_distances_to_means(assigned))
     return lookup_join(tagged, distances, ["tags"], "inner", spread_by=["job_id"]).drop("tags")
 

@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,51 +13,65 @@ from starload.models.features import TRAIN_BEFORE, saved_and_reloaded, with_spli
 from starload.postings.sandbox import Sandbox
 from starload.scratch import materialize_measured
 
-# Hashing keeps the model at this size however many employers and title words there are.
-FEATURES = 1 << 16
+# Hashing keeps the model at a chosen size. Employers, whose number grows, have a range of their own.
+TERM_SLOTS = 1 << 16
+EMPLOYER_SLOTS = 1 << 17
 # A term counts as if it had also been seen on this many postings of average pay.
 PRIOR_POSTINGS = 1.0
-OUTLIER_DEVIATIONS = 3.0
+FULL_WEIGHT_DEVIATIONS = 2.0
 _MAX_LOG_SALARY = 700.0
 
 
-def _terms() -> Column:
-    levels = [F.concat(F.lit(f"{name}="), name) for name in ("company_id", "state_id", "schedule_type")]
-    return F.concat(words(F.coalesce("title", F.lit(""))), F.array_compact(F.array(*levels)))
+def _inputs() -> dict[str, Column]:
+    levels = [F.concat(F.lit(f"{name}="), name) for name in ("state_id", "schedule_type")]
+    terms = F.concat(words(F.coalesce("title", F.lit(""))), F.array_compact(F.array(*levels)))
+    return {"terms": terms, "employer": F.array_compact(F.array("company_id"))}
 
 
-def fit_salary_model(training: DataFrame) -> PipelineModel | None:
-    """Ridge regression of log pay on title words, employer, state and schedule; None without rows.
+def fit_salary_model(
+    training: DataFrame, term_slots: int = TERM_SLOTS, employer_slots: int = EMPLOYER_SLOTS
+) -> PipelineModel | None:
+    """Ridge regression of log pay on title words, state and schedule, then of the rest on the employer.
 
-    Salaries far out on the log scale are unit mistakes, and do not take part in the fit.
+    Every row takes part. Salaries far out on the log scale are mostly unit mistakes, so their weight falls
+    with the square of their distance. Give each range several times as many slots as it has values.
+    Returns None without rows.
     """
     rows, label = materialize_measured(
-        training.select(_terms().alias("terms"), F.ln("salary").alias("label")),
+        training.withColumns(_inputs()).select(*_inputs(), F.ln("salary").alias("label")),
         count=F.count("*"),
         mean=F.avg("label"),
         deviation=F.stddev_pop("label"),
     )
     if not label["count"]:
         return None
-    plausible = F.abs(F.col("label") - label["mean"]) <= OUTLIER_DEVIATIONS * label["deviation"] + 1e-9
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
-    regression = LinearRegression(
-        regParam=PRIOR_POSTINGS / label["count"], standardization=False, maxIter=25, tol=1e-4
-    )
-    return Pipeline(stages=[hashing, regression]).fit(rows.where(plausible))
+
+    def regression(name: str, slots: int, target: str) -> list:
+        columns = {"featuresCol": f"{name}_slots", "labelCol": target, "predictionCol": f"{name}_effect"}
+        solver = {"regParam": PRIOR_POSTINGS / label["count"], "standardization": False, "maxIter": 25, "tol": 1e-4}
+        hashing = HashingTF(inputCol=name, outputCol=f"{name}_slots", numFeatures=slots, binary=True)
+        return [hashing, LinearRegression(weightCol="weight", **columns, **solver)]
+
+    rest = SQLTransformer(statement="SELECT *, label - terms_effect AS rest FROM __THIS__")
+    stages = [*regression("terms", term_slots, "label"), rest, *regression("employer", employer_slots, "rest")]
+    distance = F.abs(F.col("label") - label["mean"]) / (FULL_WEIGHT_DEVIATIONS * label["deviation"] + 1e-9)
+    fitted = Pipeline(stages=stages).fit(rows.withColumn("weight", F.greatest(distance, F.lit(1.0)) ** -2))
+    return PipelineModel([stage for stage in fitted.stages if stage is not rest])
 
 
 def score_salaries(model: PipelineModel, facts: DataFrame) -> DataFrame:
     """Add a fitted or reloaded model's `estimated_salary`, always finite and above zero."""
-    scored = model.transform(facts.withColumn("terms", _terms()))
-    log_salary = F.greatest(F.lit(-_MAX_LOG_SALARY), F.least("prediction", F.lit(_MAX_LOG_SALARY)))
+    scored, estimate = model.transform(facts.withColumns(_inputs())), F.expr("terms_effect + employer_effect")
+    log_salary = F.greatest(F.lit(-_MAX_LOG_SALARY), F.least(estimate, F.lit(_MAX_LOG_SALARY)))
     return scored.select(*facts.columns, F.exp(log_salary).alias("estimated_salary"))
 
 
-def estimate_salaries(facts: DataFrame, model_path: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
+def estimate_salaries(
+    facts: DataFrame, model_path: str, train_before: datetime = TRAIN_BEFORE, **slots: int
+) -> DataFrame:
     """Train on the earlier stated salaries, store the model and estimate the pay of every fact."""
     facts = with_split(facts, has_pay(), train_before)
-    model = fit_salary_model(facts.where("split = 'train'"))
+    model = fit_salary_model(facts.where("split = 'train'"), **slots)
     if model is None:
         return facts.select("job_id", "split", F.lit(None).cast("double").alias("estimated_salary"))
     return score_salaries(saved_and_reloaded(model, model_path), facts).select("job_id", "split", "estimated_salary")

@@ -1,9 +1,10 @@
 """A title dimension: free-text titles reduced to a standard role and a seniority level.
 
-The standard roles are learned. A title's core is what remains of its first part once seniority
-words are taken out, and a core that many postings share is a standard role. A rarer core joins the
-standard role that is one typing error away, or else the longest one that its title contains. Both
-matches are equi-joins, so titles are never compared with each other.
+The standard roles are learned. A title's core is its first part without plain seniority words, and a
+core that enough postings share is an attested role. A core is read as the likeliest attested role that
+it becomes when a typing error is mended or doubtful level words are taken out. Failing that, it joins the
+longest standard role that its title contains. All matches are equi-joins, so titles are never compared
+with each other, and roles may have any length.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from starload.operators.conform import union_by_name
 from starload.operators.dedup import first_per_key
 from starload.operators.joins import lookup_join
 from starload.postings.dataset import read_table
-from starload.scratch import materialize_measured
+from starload.scratch import materialize, materialize_measured
 
 # Short forms that are common in job titles.
 ABBREVIATIONS = {
@@ -36,13 +37,16 @@ SENIORITY_WORDS = {
 UNMARKED_SENIORITY = "mid"
 # Words about the terms of a job, which are no part of its role.
 TERMS_WORDS = ["level", "remote", "hybrid", "onsite", "temporary", "freelance"]
+# Level and terms words that are also parts of roles, as in "data entry clerk" or "remote sensing analyst".
+DOUBTFUL_WORDS = ["distinguished", "entry", "graduate", "hybrid", "intermediate", "lead", "mid", "principal", "remote"]
+# Ranks that need their field to name a role: "Manager, Payroll" is a payroll manager.
+RANKS = ["coordinator", "director", "head", "manager", "specialist", "supervisor", "vice president", "vp"]
 
 MIN_ROLE_POSTINGS = 3
-MIN_ROLE_SHARE = 0.001
-MAX_ROLE_WORDS = 5
-MAX_ROLE_CHARS = 60
-MIN_CHARS_FOR_TYPOS = 8
+# A spelling is taken for a typing error of one that is this many times as common.
+TYPO_ODDS = 20
 
+_STATED_LEVEL = r"\b(entry|mid)\W+level\b"
 _PARTS = r"\s+[-–—/]\s+|[,:;|()\[\]]"
 
 
@@ -50,82 +54,98 @@ def _title_words(text: Column) -> Column:
     return F.transform(words(text), lambda word: recode(word, ABBREVIATIONS))
 
 
+def _without(text: Column, dropped: list[str]) -> Column:
+    return F.array_join(F.filter(F.split(text, " "), lambda word: ~word.isin(["", *dropped])), " ")
+
+
 def _role_text(part: Column) -> Column:
-    dropped = [word for level in SENIORITY_WORDS.values() for word in level] + TERMS_WORDS
-    return F.array_join(F.filter(_title_words(part), lambda word: ~word.isin(dropped)), " ")
+    marks = {*TERMS_WORDS}.union(*SENIORITY_WORDS.values())
+    text = F.regexp_replace(F.array_join(_title_words(part), " "), _STATED_LEVEL, "")
+    return _without(text, sorted(marks.difference(DOUBTFUL_WORDS)))
 
 
 def parse_titles(titles: DataFrame) -> DataFrame:
-    """Add each title's `seniority`, its `core` and, from its further parts, its `specialty`."""
-    parts = F.array_remove(F.transform(F.split(strip_whitespace(F.col("title")), _PARTS), _role_text), "")
-    levels = [F.when(F.arrays_overlap("words", F.lit(marks)), level) for level, marks in SENIORITY_WORDS.items()]
-    further_parts = F.array_join(F.slice("parts", 2, F.size("parts")), ", ")
-    return titles.withColumns({"words": _title_words(F.col("title")), "parts": parts}).select(
+    """Add each title's `core` and, from its further parts, its `specialty`."""
+    texts = F.array_remove(F.transform(F.split(strip_whitespace(F.col("title")), _PARTS), _role_text), "")
+    parts = F.filter("texts", lambda text: _without(text, DOUBTFUL_WORDS) != "")
+    core_parts = F.when(F.get("parts", 0).isin(RANKS), 2).otherwise(1)
+    core = F.nullif(F.array_join(F.reverse(F.slice("parts", 1, core_parts)), " "), F.lit(""))
+    further_parts = F.array_join(F.slice("parts", core_parts + 1, F.size("parts")), ", ")
+    return titles.withColumn("texts", texts).withColumn("parts", parts).select(
         *titles.columns,
-        F.coalesce(*levels, F.lit(UNMARKED_SENIORITY)).alias("seniority"),
-        F.get("parts", 0).alias("core"),
+        F.coalesce(core, F.get("texts", 0)).alias("core"),
         F.nullif(further_parts, F.lit("")).alias("specialty"),
     )
 
 
-def _spellings(text: Column) -> Column:
-    """The text with at most one character deleted. Texts one typing error apart share a spelling."""
-    shortened = F.transform(F.sequence(F.lit(1), F.length(text) + 1), lambda at: F.overlay(text, F.lit(""), at, 1))
-    return F.when(F.length(text).between(MIN_CHARS_FOR_TYPOS, MAX_ROLE_CHARS + 1), shortened)
-
-
-def _phrases(title_words: Column) -> Column:
-    """Every run of consecutive words that is short enough to be a standard role."""
-    runs = F.transform(
-        title_words,
-        lambda _, at: F.array(
-            *[F.array_join(F.slice(title_words, at + 1, size), " ") for size in range(1, MAX_ROLE_WORDS + 1)]
-        ),
-    )
-    return F.array_distinct(F.flatten(runs))
-
-
-def _nearest_roles(titles: DataFrame, roles: DataFrame) -> DataFrame:
-    """Each title's best standard role: its core, a respelling of it, or the longest that it contains."""
-    roles = roles.select("role", -F.length("role"), -F.col("postings")).toDF("role", "brevity", "rarity")
-    by_spelling = first_per_key(
-        roles.withColumn("text", F.explode(_spellings(F.col("role")))), ["text"], ["rarity", "role"]
-    )
-    by_name = roles.withColumn("text", F.col("role"))
-    titles = titles.withColumn("words", words(F.concat_ws(" ", "core", "specialty")))
-    probes = [
-        (F.col("core"), by_name),
-        (F.explode(_spellings(F.col("core"))), by_spelling.withColumn("brevity", F.lit(0))),
-        (F.explode(_phrases(F.col("words"))), by_name),
-    ]
-    matches = [
-        lookup_join(titles.select("title", text.alias("text")), known, ["text"], "inner")
-        .withColumn("looseness", F.lit(looseness))
-        for looseness, (text, known) in enumerate(probes)
-    ]
-    best = first_per_key(union_by_name(*matches), ["title"], ["looseness", "brevity", "rarity", "role"])
-    return best.select("title", "role")
-
-
-def title_dimension(facts: DataFrame) -> DataFrame:
-    """One row per distinct title. A title that fits no standard role keeps its core as its role."""
+def _spellings(rows: DataFrame, word: str) -> DataFrame:
+    """Add the word with at most one character deleted. Words one typing error apart share a `spelling`."""
+    places = F.sequence(F.lit(1), F.length(word) + 1)
+    return rows.withColumn("spelling", F.explode(F.transform(places, lambda at: F.xxhash64(F.overlay(word, F.lit(""), at, 1)))))
+
+
+def _respellings(cores: DataFrame, attested: DataFrame) -> DataFrame:
+    """Each core's `text` with one word replaced by a word of an attested role that it mostly spells."""
+    placed = cores.select("core", F.posexplode(F.split("core", " ")).alias("place", "word"))
+    vocabulary = attested.select(F.explode(F.split("role", " ")).alias("meant")).distinct()
+    vocabulary, known = materialize_measured(vocabulary, longest=F.zeroifnull(F.max(F.length("meant"))))
+    typed = placed.select("word").where(F.length("word") <= known["longest"] + 1).distinct()
+    near = _spellings(typed, "word").join(_spellings(vocabulary, "meant"), "spelling")
+    slips = near.where("word != meant AND 2 * levenshtein(word, meant) <= length(meant) AND length(meant) > 2")
+    mended = lookup_join(placed, slips.groupBy("word").agg(F.collect_set("meant").alias("options")), ["word"], "inner")
+    text = F.transform(F.split("core", " "), lambda word, at: F.when(at == F.col("place"), F.col("meant")).otherwise(word))
+    return mended.withColumn("meant", F.explode("options")).select("core", F.array_join(text, " ").alias("text"))
+
+
+def _read_cores(cores: DataFrame, min_postings: int) -> DataFrame:
+    """The `role` of each core that can be read as an attested one, if possible without its doubtful words."""
+    attested = cores.where(F.col("postings") >= min_postings).toDF("role", "support")
+    texts = union_by_name(
+        cores.selectExpr("core", "core AS text", "1 AS odds"),
+        _respellings(cores, attested).withColumn("odds", F.lit(TYPO_ODDS)),
+    ).withColumn("bare", _without(F.col("text"), DOUBTFUL_WORDS))
+    readings = lookup_join(texts.withColumn("role", F.explode(F.array("bare", "text"))), attested, ["role"], "inner")
+    ranked = readings.selectExpr("core", "role", "role != bare AS doubtful", "-support / odds AS rarity")
+    return first_per_key(ranked, ["core"], ["doubtful", "rarity", "role"]).select("core", "role")
+
+
+def _contained_roles(titles: DataFrame, roles: DataFrame, role_sizes: list[int]) -> DataFrame:
+    """The longest, then commonest, of the roles that each title contains. Only runs of their sizes are tried."""
+    sizes = F.explode(F.lit(sorted(role_sizes)).cast("array<int>")).alias("size")
+    runs = F.transform("words", lambda _, at: F.array_join(F.slice("words", at + 1, F.col("size")), " "))
+    sized = titles.select("title", words(F.concat_ws(" ", "core", "specialty")).alias("words"), sizes)
+    found = lookup_join(sized.select("title", F.explode(runs).alias("role")), roles, ["role"], "inner")
+    ranked = found.selectExpr("title", "role AS contained", "-length(role) AS brevity", "-support AS rarity")
+    return first_per_key(ranked, ["title"], ["brevity", "rarity", "contained"]).select("title", "contained")
+
+
+def title_dimension(facts: DataFrame, min_postings: int = MIN_ROLE_POSTINGS) -> DataFrame:
+    """One row per distinct title. A title that fits no standard role keeps its core as its role.
+
+    A role needs `min_postings` to be standard. Raise that to get fewer and broader roles.
+    """
     counted = facts.where(F.isnotnull("title")).groupBy("title").agg(F.count("*").alias("postings"))
-    titles, measured = materialize_measured(parse_titles(counted), postings=F.zeroifnull(F.sum("postings")))
-    roles = (
-        titles.where((F.length("core") <= MAX_ROLE_CHARS) & (F.size(F.split("core", " ")) <= MAX_ROLE_WORDS))
-        .groupBy(F.col("core").alias("role"))
-        .agg(F.sum("postings").alias("postings"))
-        .where(F.col("postings") >= max(MIN_ROLE_POSTINGS, MIN_ROLE_SHARE * measured["postings"]))
+    titles = materialize(parse_titles(counted))
+    cores = materialize(titles.where(F.isnotnull("core")).groupBy("core").agg(F.sum("postings").alias("postings")))
+    titles, learned = materialize_measured(
+        lookup_join(titles, _read_cores(cores, min_postings), ["core"]),
+        role_sizes=F.collect_set(F.array_size(F.split("role", " "))),
     )
-    role = F.coalesce("role", "core")
-    return titles.join(_nearest_roles(titles, roles), "title", "left").select(
+    roles = titles.where(F.isnotnull("role")).groupBy("role").agg(F.sum("postings").alias("support"))
+    contained = _contained_roles(titles.where(F.isnull("role")), roles, learned["role_sizes"])
+
+    role = F.coalesce("role", "contained", "core")
+    spare_words = F.array_except(_title_words(F.col("title")), words(F.coalesce("role", "core", F.lit(""))))
+    spare_words = F.array_append(spare_words, F.regexp_extract(F.lower("title"), _STATED_LEVEL, 1))
+    levels = [F.when(F.arrays_overlap("spare", F.lit(marks)), level) for level, marks in SENIORITY_WORDS.items()]
+    return titles.join(contained, "title", "left").withColumn("spare", spare_words).select(
         mint_id(F.col("title")).alias("title_id"),
         "title",
         mint_id(role).alias("role_id"),
         role.alias("role"),
-        "seniority",
+        F.coalesce(*levels, F.lit(UNMARKED_SENIORITY)).alias("seniority"),
         "specialty",
-        F.isnotnull("role").alias("is_standard_role"),
+        F.coalesce("role", "contained").isNotNull().alias("is_standard_role"),
         "postings",
     )
 

@@ -163,6 +163,40 @@ def test_titles_are_reduced_to_roles_and_levels(spark):
     assert all((row.title_id, row.role_id) == (by_hand.mint(row.title), by_hand.mint(row.role)) for row in rows)
 
 
+def test_roles_may_be_long_and_may_hold_level_words(spark):
+    long_role = "vice president of global supply chain planning"
+    expected = {
+        (long_role.title(), 500): (long_role, "mid", True),
+        ("Vice President Of Global Suply Chain Planning", 1): (long_role, "mid", True),
+        (f"Acting {long_role}", 1): (long_role, "mid", True),
+        ("Supply Chain Planning", 5): ("supply chain planning", "mid", True),
+        ("Data Analyst", 900): ("data analyst", "mid", True),
+        ("Data Anaylst", 3): ("data analyst", "mid", True),
+        ("Lead Data Analyst", 40): ("data analyst", "lead", True),
+        ("Data Entry Clerk", 5): ("data entry clerk", "mid", True),
+        ("Entry-Level Data Entry Clerk", 1): ("data entry clerk", "junior", True),
+        ("Lead Generation Specialist", 1): ("lead generation specialist", "mid", False),
+        ("Manager, Payroll", 3): ("payroll manager", "mid", True),
+        ("Senior Manager, Data Science", 1): ("data science manager", "senior", False),
+        ("Chef", 9): ("chef", "mid", True),
+        ("Cheff", 1): ("chef", "mid", True),
+        ("QA Tester", 90): ("qa tester", "mid", True),
+        ("UA Tester", 3): ("ua tester", "mid", True),
+        ("Principal", 1): ("principal", "mid", False),
+    }
+    facts = frame(spark, [{"title": title} for title, postings in expected for _ in range(postings)], FACTS)
+    rows = titles.title_dimension(facts).collect()
+    assert {(row.title, row.postings): (row.role, row.seniority, row.is_standard_role) for row in rows} == expected
+
+
+def test_far_out_salaries_take_part_in_the_fit_without_ruling_it(spark):
+    usual = [{"title": "Clerk", "company_id": f"c{n % 9}", "salary": 50_000.0 + n} for n in range(400)]
+    facts = frame(spark, [*usual, *[{"title": "Star", "company_id": "club", "salary": 5e7}] * 12], FACTS)
+    scored = salary.score_salaries(salary.fit_salary_model(facts, term_slots=64, employer_slots=256), facts)
+    estimates = {row.title: row.estimated_salary for row in scored.collect()}
+    assert estimates["Clerk"] == pytest.approx(50_000, rel=0.05) and estimates["Star"] > 1e6
+
+
 @everywhere
 def test_the_title_dimension_covers_every_title_with_few_roles(spark, data_dir):
     counts = Counter(fact["title"] for fact in table_rows(data_dir, "fact_job") if fact["title"] is not None)
