@@ -5,20 +5,21 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from starload.plans import repairs
 from starload.plans.backfill import Backlog, run_backfill
 from starload.plans.daily import LoadOptions, run_daily_load
 from starload.plans.on_demand import load_changed_files
 from starload.plans.publishing import publish_wide
+from starload.plans.quarantine import run_quarantine
+from starload.plans.retraction import retract_files
 from starload.postings.dataset import read_tables, table_path
 from starload.postings.export import read_export
 from starload.postings.schema import STORED_TABLES
 from starload.postings.star import StarLoad
 from starload.postings.warehouse import Warehouse
-from starload.scratch import temporary_folder
 from starload.session import build_session
-from starload.sources.large_csv import split_csv
 from starload.streaming.batches import Schedule
 from starload.streaming.loads import start_load_on_arrival
 
@@ -49,14 +50,11 @@ def init(warehouse: Warehouse, args: argparse.Namespace) -> str:
 
 def daily(warehouse: Warehouse, args: argparse.Namespace) -> str:
     """Load CSV exports and search responses."""
-    spark = warehouse.spark
-    with temporary_folder(spark, "export") as folder:
-        export = split_csv(spark, args.export, f"{folder}/parts") if args.split else args.export
-        return _summary(run_daily_load(spark, export, args.responses, warehouse.root, _options(args)))
+    return _summary(run_daily_load(warehouse.spark, args.export, args.responses, warehouse.root, _options(args)))
 
 
 def changed(warehouse: Warehouse, args: argparse.Namespace) -> str:
-    """Load the watched export files that changed since a given time."""
+    """Load the watched export files that are new or have been overwritten."""
     locations = args.landing, args.responses, warehouse.root
     return _summary(load_changed_files(warehouse.spark, *locations, args.since, _options(args)))
 
@@ -68,6 +66,19 @@ def watch(warehouse: Warehouse, args: argparse.Namespace) -> str:
     return "Caught up with the landing folder."
 
 
+def screen(warehouse: Warehouse, args: argparse.Namespace) -> str:
+    """Sort doubtful export files into valid, rejected and quarantined records, without loading them."""
+    counts = run_quarantine(warehouse.spark, args.export, f"{warehouse.root}/screened").groupBy("status").count()
+    return ", ".join(f"{count} {status}" for status, count in sorted(counts.collect())) or "There are no records."
+
+
+def retract(warehouse: Warehouse, args: argparse.Namespace) -> str:
+    """Replace or remove the facts that came from some files of an export with delivery ids."""
+    withdrawn = warehouse.spark.range(1).select(F.explode(F.lit(args.file_id)).alias("file_id"))
+    changes = retract_files(warehouse, read_export(warehouse.spark, args.export), withdrawn)
+    return f"Replaced or removed {changes.count()} facts."
+
+
 def backfill(warehouse: Warehouse, args: argparse.Namespace) -> str:
     """Load a dataset's deliveries as if month by month."""
     tables = read_tables(warehouse.spark, args.dataset, "posting_export", "landing_files", "search_responses")
@@ -101,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starload", description="Load job postings into a star schema.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     commands = {}
-    for command in (init, daily, changed, watch, backfill, repair, publish, compact):
+    for command in (init, daily, changed, watch, screen, retract, backfill, repair, publish, compact):
         commands[command] = subparsers.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         commands[command].add_argument("warehouse", help="root folder of the warehouse")
         commands[command].set_defaults(command=command)
@@ -113,9 +124,10 @@ def _parser() -> argparse.ArgumentParser:
     for load in (changed, watch):
         commands[load].add_argument("--landing", required=True, help="folder that holds exports/postings*.csv")
     commands[init].add_argument("--dataset", help="folder of Parquet tables to start from; they are never changed")
-    commands[daily].add_argument("--export", required=True, help="CSV file, folder or pattern")
-    commands[daily].add_argument("--split", action="store_true", help="cut one very large export file up first")
-    commands[changed].add_argument("--since", required=True, type=datetime.fromisoformat, help="last check, in UTC")
+    for command in (daily, screen, retract):
+        commands[command].add_argument("--export", required=True, help="CSV file, folder or pattern")
+    commands[retract].add_argument("--file-id", required=True, action="append", type=int, help="a file to withdraw")
+    commands[changed].add_argument("--since", type=datetime.fromisoformat, help="ignore files up to this time, in UTC")
     commands[watch].add_argument("--checkpoint", required=True, help="folder that remembers the loaded files")
     commands[watch].add_argument("--interval", help="such as '5 minutes'; without it, stop once caught up")
     commands[backfill].add_argument("--dataset", required=True, help="folder of Parquet tables with the deliveries")

@@ -4,7 +4,7 @@ import re
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -13,7 +13,8 @@ class LayoutError(ValueError):
     """A table does not have the columns that were agreed."""
 
 
-def _require_columns(rows: DataFrame, names: Iterable[str]) -> None:
+def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
+    """Raise `LayoutError` unless the table has all the columns."""
     absent = [name for name in names if name not in rows.columns]
     if absent:
         raise LayoutError(f"Missing columns {absent}; found {rows.columns}.")
@@ -26,7 +27,7 @@ def drop_matching(rows: DataFrame, pattern: str) -> DataFrame:
 
 def drop_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Drop columns that must be there; `DataFrame.drop` would let a changed layout pass."""
-    _require_columns(rows, names)
+    require_columns(rows, names)
     return rows.drop(*names)
 
 
@@ -42,7 +43,7 @@ def rename_positional(rows: DataFrame, names: Sequence[str], keep: Sequence[str]
 def conform(rows: DataFrame, schema: StructType, fill_absent: bool = False) -> DataFrame:
     """Select a schema's columns by name, in its order and types. Absent ones fail or are null."""
     if not fill_absent:
-        _require_columns(rows, schema.names)
+        require_columns(rows, schema.names)
     found = dict(rows.dtypes)
 
     def column(field: StructField) -> Column | str:
@@ -54,6 +55,11 @@ def conform(rows: DataFrame, schema: StructType, fill_absent: bool = False) -> D
     return rows.select(*map(column, schema))
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, which the optimizer removes from unions."""
+    return conform(spark.range(1).drop("id").limit(0), schema, fill_absent=True)
+
+
 def map_columns(
     rows: DataFrame, function: Callable[[Column], Column], names: Iterable[str]
 ) -> DataFrame:

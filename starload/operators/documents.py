@@ -50,7 +50,7 @@ def _overwrite(fields: Column, patch: Column) -> Column:
 
 
 def merge_updates(stored: DataFrame, updates: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The new state of every delivered key, with its `previous_doc`, null for an unseen key.
+    """The new state of every delivered key, with its `previous_doc` and `previous_seen_at`, null if unseen.
 
     A delivered field overwrites the stored one, even with an explicit null. An absent field
     survives, and nested values are replaced whole. Applying the same updates again changes nothing.
@@ -61,20 +61,27 @@ def merge_updates(stored: DataFrame, updates: DataFrame, key: str, order: Sequen
     allow_repeated_names(stored.sparkSession)
     delivered = materialize(updates.groupBy(key).count())
     frequent = with_known_size(delivered.where(F.col("count") > MAX_WHOLE_UPDATES).select(key))
-    before = stored.join(as_build_side(delivered), key, "left_semi").select(key, F.col("doc").alias("previous_doc"))
+    touched = stored.join(as_build_side(delivered), key, "left_semi")
+    before = touched.selectExpr(key, "doc AS previous_doc", "seen_at AS previous_seen_at")
     collected = aggregate_by(
         union_by_name(_bounded_patches(updates, frequent, key, order), before),
         [key],
         F.max("delivery")["seen_at"].alias("seen_at"),
         F.collect_list(F.when(F.isnotnull("delivery"), F.struct("delivery", "doc"))).alias("patches"),
-        F.max("previous_doc").alias("previous_doc"),
+        *[F.max(name).alias(name) for name in before.columns[1:]],
     )
     merged = F.aggregate(
         F.transform(F.array_sort("patches", _compare_deliveries), lambda patch: body_fields(patch["doc"], key)),
         body_fields(parse_whole(F.col("previous_doc")), key),
         _overwrite,
     )
-    return collected.select(key, "seen_at", F.to_json(merged).alias("doc"), "previous_doc")
+    return collected.select(key, "seen_at", F.to_json(merged).alias("doc"), *before.columns[1:])
+
+
+def only_changed(merged: DataFrame) -> DataFrame:
+    """The documents of `merge_updates` that differ from the stored ones, and so have to be written."""
+    unchanged = F.col("doc").eqNullSafe(F.col("previous_doc")) & F.col("seen_at").eqNullSafe(F.col("previous_seen_at"))
+    return evaluated_once(merged, "doc").where(~unchanged)
 
 
 def _canonical(doc: Column) -> Column:

@@ -53,18 +53,18 @@ def touched_by(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
     return stored.join(as_build_side(with_known_size(delivery.select(key).distinct())), key, "left_semi")
 
 
-def drop_known(delivery: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def drop_known(delivery: DataFrame, stored: DataFrame, *key: str) -> DataFrame:
     """The delivered rows whose key is not stored. Both tables have one row per key.
 
     An anti join can only broadcast its stored side. Where that is too large but the delivery is
     small, the stored keys are first cut down to the delivery's, whose size then bounds them.
     """
-    known = stored.select(key)
+    known = stored.select(*key)
     if not fits_broadcast(known):
         delivery = with_known_size(delivery)
         if fits_broadcast(delivery):
-            known = F.broadcast(known.join(F.broadcast(delivery.select(key)), key, "left_semi"))
-    return delivery.join(known, key, "left_anti")
+            known = F.broadcast(known.join(F.broadcast(delivery.select(*key)), list(key), "left_semi"))
+    return delivery.join(known, list(key), "left_anti")
 
 
 def select_rows(rows: DataFrame, wanted: DataFrame, identity: Sequence[str]) -> DataFrame:

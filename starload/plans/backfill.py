@@ -17,7 +17,7 @@ from starload.operators.dedup import count_copies, missing_copies
 from starload.operators.joins import lookup_join
 from starload.postings.cleaning import normalise
 from starload.postings.export import check_export
-from starload.postings.feed import DELIVERY_ORDER, document_states, explode_postings, flatten_keyless, merge_postings
+from starload.postings.feed import DELIVERY_ORDER, changed_documents, document_states, explode_postings, flatten_keyless
 from starload.postings.sandbox import Sandbox
 from starload.postings.schema import FIELDS, STORED_TABLES
 from starload.postings.staging import as_rejects, is_loadable, screen_export, screen_feed
@@ -69,7 +69,7 @@ def run_backfill(backlog: Backlog, warehouse: Warehouse, run_id: str) -> DataFra
             lambda: _store_monthly_rejects(warehouse.rejects, set_aside),
             lambda: warehouse.staged.replace(staged.where(F.array_contains("staged_months", months[-1]))),
         )
-        warehouse.documents.upsert(merge_postings(documents, postings, _MONTHLY_ORDER), run_id)
+        warehouse.documents.upsert(changed_documents(documents, postings, _MONTHLY_ORDER), run_id)
     return loaded.facts_with("load_month", "source")
 
 

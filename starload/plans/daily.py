@@ -9,15 +9,17 @@ from starload.operators.conform import union_by_name
 from starload.operators.dimensions import attach_names
 from starload.postings.audit import count_stages
 from starload.postings.cleaning import normalise
-from starload.postings.export import check_export, read_export
-from starload.postings.feed import explode_postings, flatten, flatten_keyless, merge_postings, read_responses
+from starload.postings.export import check_export, read_export, with_record_numbers
+from starload.postings.feed import changed_documents, explode_postings, flatten, flatten_keyless, read_responses
+from starload.postings.landing import Landing
 from starload.postings.sandbox import Sandbox
 from starload.postings.schema import STAR_TABLES, STORED_TABLES
 from starload.postings.staging import as_rejects, is_loadable, screen_export, screen_feed, store_rejects
 from starload.postings.star import StarLoad, load_star
 from starload.postings.warehouse import Warehouse
-from starload.scratch import cached, temporary_folder
+from starload.scratch import cached, materialize, temporary_folder
 from starload.session import in_parallel
+from starload.sources.files import paths_to_read, read_whole_files
 
 
 class LoadOptions(NamedTuple):
@@ -47,9 +49,23 @@ def run_daily_load(
     options: LoadOptions = LoadOptions(),
 ) -> StarLoad:
     """Load the CSV files and, if given, the landed responses into the warehouse at a root."""
-    responses = read_responses(spark, responses_path, options.raw_responses) if responses_path else None
-    export = read_export(spark, export_path)
-    return load_deliveries(export, responses, Warehouse(spark, warehouse_root), options)
+    return load_with_new_responses(read_export(spark, export_path), responses_path, Warehouse(spark, warehouse_root), options)
+
+
+def load_with_new_responses(
+    export: DataFrame, responses_path: str | None, warehouse: Warehouse, options: LoadOptions = LoadOptions()
+) -> StarLoad:
+    """Load export rows together with the response files that no finished load has applied yet."""
+    spark, applied, paths = warehouse.spark, warehouse.applied_responses, []
+    if responses_path:
+        landed = read_whole_files(spark, responses_path).select(*applied.schema.names)
+        pending = materialize(landed.join(applied.read(), applied.schema.names, "left_anti"))
+        paths = paths_to_read(pending)
+    if not paths:
+        return load_deliveries(export, None, warehouse, options)
+    loaded = load_deliveries(export, read_responses(spark, paths, options.raw_responses), warehouse, options)
+    applied.append(pending)
+    return loaded
 
 
 def load_deliveries(
@@ -65,7 +81,7 @@ def load_deliveries(
     postings = explode_postings(responses) if responses is not None else None
     with cached(postings):
         if postings is not None:
-            warehouse.documents.upsert(merge_postings(warehouse.documents.read(), postings))
+            warehouse.documents.upsert(changed_documents(warehouse.documents.read(), postings))
             screened.append(screen_feed(flatten_keyless(postings)))
         screened.append(screen_feed(flatten(warehouse.documents.read())))
         staged = warehouse.staged.replace_where(union_by_name(*screened), is_loadable())
@@ -81,15 +97,40 @@ def load_deliveries(
     return loaded
 
 
-def daily_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily load on a dataset; return the fact table with the appended rows marked."""
+def _after_daily_load(spark: SparkSession, data_dir: str) -> Warehouse:
     sandbox = Sandbox(spark, data_dir)
     warehouse = sandbox.warehouse(*STORED_TABLES)
-    stored = warehouse.facts.read().withColumn("is_new", F.lit(False))
     with temporary_folder(spark, "landing") as landing:
         paths = in_parallel(spark, lambda: sandbox.land_export(landing), lambda: sandbox.land_responses(landing))
-        loaded = run_daily_load(spark, *paths, warehouse.root)
-    return stored.unionByName(loaded.facts.withColumn("is_new", F.lit(True)))
+        run_daily_load(spark, *paths, warehouse.root)
+    return warehouse
+
+
+def daily_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily load on a dataset; return the fact table with the appended rows marked."""
+    facts = _after_daily_load(spark, data_dir).facts
+    stored = facts.read_base().withColumn("is_new", F.lit(False))
+    return stored.unionByName(facts.read_appended().withColumn("is_new", F.lit(True)))
+
+
+def daily_reject_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily load on a dataset; return the reject table with all that it has set aside."""
+    return _after_daily_load(spark, data_dir).rejects.read()
+
+
+def single_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily load on a dataset's export as one file without ids; return the new facts and their records."""
+    sandbox, landing = Sandbox(spark, data_dir), Landing(spark)
+    warehouse = sandbox.warehouse(*STORED_TABLES)
+    version = spark.range(1).selectExpr("id AS file_id", "'postings.csv' AS path", "current_timestamp() AS updated_at")
+    _, responses_path = in_parallel(
+        spark,
+        lambda: landing.deliver(version, sandbox.export().withColumn("file_id", F.lit(0)), always_header=True),
+        lambda: sandbox.land_responses(sandbox.root),
+    )
+    loaded = run_daily_load(spark, f"{landing.root}/postings.csv", responses_path, warehouse.root)
+    screened = warehouse.staged.read().union(warehouse.staged.read_set_aside())
+    return with_record_numbers(loaded.facts_with("source", "stage_id"), screened, "stage_id").drop("stage_id")
 
 
 def initial_star_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,22 +5,25 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.operators.joins import lookup_join
-from starload.plans.daily import LoadOptions, load_deliveries, run_daily_load
+from starload.operators.conform import union_by_name
+from starload.operators.joins import touched_by
+from starload.plans.daily import LoadOptions, load_with_new_responses
 from starload.postings.dataset import read_table
-from starload.postings.export import read_export
-from starload.postings.feed import read_responses
+from starload.postings.export import read_export, read_export_versions, version_id
+from starload.postings.landing import Landing
 from starload.postings.sandbox import Sandbox
-from starload.postings.schema import STORED_TABLES
+from starload.postings.schema import FILE_COUNTS, STORED_TABLES
 from starload.postings.star import StarLoad
 from starload.postings.warehouse import Warehouse
-from starload.scratch import temporary_folder
+from starload.scratch import materialize, temporary_folder
 from starload.session import in_parallel
-from starload.sources.files import as_utc, list_files, literal, qualified
+from starload.sources.files import as_utc, list_files, paths_to_read, qualified
+from starload.sources.json_files import append_json
 
 WATCHED_PREFIX = "exports/postings"
 WATCHED_SUFFIX = ".csv"
 LAST_CHECK = datetime(2024, 4, 1, tzinfo=UTC)
+EARLIER_CHECK = datetime(2024, 2, 15, tzinfo=UTC)
 
 
 def is_watched(prefix: str = WATCHED_PREFIX, suffix: str = WATCHED_SUFFIX) -> Column:
@@ -28,22 +31,28 @@ def is_watched(prefix: str = WATCHED_PREFIX, suffix: str = WATCHED_SUFFIX) -> Co
     return F.col("path").startswith(prefix) & F.col("path").endswith(suffix)
 
 
+def in_periods(time: str, *ends: datetime) -> list[Column]:
+    """Conditions that cut a time column at some moments, each of which belongs to the period before it."""
+    period = sum((F.col(time) > end).cast("int") for end in ends)
+    return [period == number for number in range(len(ends) + 1)]
+
+
+def current_versions(versions: DataFrame) -> DataFrame:
+    """The latest version of each path, with the path's number of `versions` and when it was `first_updated_at`."""
+    latest = F.max(F.struct("updated_at", "file_id", "size_bytes")).alias("latest")
+    paths = versions.groupBy("path").agg(latest, F.count("*").alias("versions"), F.min("updated_at").alias("first"))
+    return paths.selectExpr(
+        "path", "latest.file_id", "latest.updated_at", "latest.size_bytes", "versions", "first AS first_updated_at"
+    )
+
+
 def changed_files(
     versions: DataFrame, last_check: datetime, prefix: str = WATCHED_PREFIX, suffix: str = WATCHED_SUFFIX
 ) -> DataFrame:
     """The current version of each watched path that was updated after the last check."""
     since = as_utc(last_check)
-    return (
-        versions.where(is_watched(prefix, suffix))
-        .groupBy("path")
-        .agg(
-            F.max(F.struct("updated_at", "file_id", "size_bytes")).alias("latest"),
-            F.count("*").alias("versions"),
-            (F.min("updated_at") > since).alias("is_new"),
-        )
-        .select("path", "latest.file_id", "latest.updated_at", "latest.size_bytes", "versions", "is_new")
-        .where(F.col("updated_at") > since)
-    )
+    changed = current_versions(versions.where(is_watched(prefix, suffix))).where(F.col("updated_at") > since)
+    return changed.withColumn("is_new", F.col("first_updated_at") > since).drop("first_updated_at")
 
 
 def load_changed_files(
@@ -51,44 +60,62 @@ def load_changed_files(
     landing_root: str,
     responses_path: str | None,
     warehouse_root: str,
-    last_check: datetime,
+    since: datetime | None = None,
     options: LoadOptions = LoadOptions(),
 ) -> StarLoad | None:
-    """Run the daily load on the watched files of a landing folder that changed since the last check.
+    """Run the daily load on the watched files of a landing folder that are new, overwritten or emptied.
 
-    Nothing is written, and None is returned, if there are none.
+    The warehouse's ledger tells which those are; `since` only leaves out files that are no newer than it.
+    Nothing is written, and None is returned, if no file is due.
     """
-    recent = list_files(spark, landing_root, since=last_check)
-    return load_listed_files(recent, landing_root, responses_path, warehouse_root, options)
+    listing = list_files(spark, landing_root, since=since)
+    return load_listed_files(listing, landing_root, responses_path, warehouse_root, options)
 
 
 def load_listed_files(
     listing: DataFrame, landing_root: str, responses_path: str | None, warehouse_root: str, options: LoadOptions
 ) -> StarLoad | None:
-    """Run the daily load on the watched files in a listing of the landing folder, if there are any."""
+    """`load_changed_files` for a listing of the landing folder. Files enter the ledger after their facts are stored."""
     spark = listing.sparkSession
-    watched = listing.where(is_watched(f"{qualified(spark, landing_root)}/{WATCHED_PREFIX}"))
-    paths = [literal(row.path) for row in watched.select("path").collect()]
-    return run_daily_load(spark, paths, responses_path, warehouse_root, options) if paths else None
+    warehouse, prefix = Warehouse(spark, warehouse_root), f"{qualified(spark, landing_root)}/"
+    watched = listing.where(is_watched(prefix + WATCHED_PREFIX)).withColumns(
+        {"name": F.substr("path", F.lit(len(prefix) + 1)), "file_id": version_id()}
+    )
+    ledger = warehouse.loaded_files.read().groupBy(F.col("path").alias("name")).agg(F.max("updated_at").alias("loaded"))
+    due = materialize(watched.join(ledger, "name", "left").where("loaded IS NULL OR updated_at > loaded"))
+    if not (paths := paths_to_read(due)):
+        return None
+    loaded = load_with_new_responses(read_export_versions(spark, paths), responses_path, warehouse, options)
+    warehouse.loaded_files.append(_ledger_entries(due, warehouse))
+    return loaded
+
+
+def _ledger_entries(due: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Facts are counted by their stored origins, which include those that a stopped attempt has appended."""
+    tallies = union_by_name(
+        warehouse.staged.read().selectExpr("file_id", "1 AS records", "1 AS staged_rows"),
+        warehouse.staged.read_set_aside().selectExpr("file_id", "1 AS records"),
+        touched_by(warehouse.origins.read(), due, "file_id").selectExpr("file_id", "1 AS new_facts"),
+    )
+    counts = tallies.groupBy("file_id").agg(*[F.sum(name).alias(name) for name in FILE_COUNTS])
+    kind = F.when(F.isnull("loaded"), "created").otherwise("updated")
+    entries = due.join(counts, "file_id", "left").fillna(0, list(FILE_COUNTS))
+    return entries.withColumns({"path": F.col("name"), "kind": kind, "checked_at": F.current_timestamp()})
 
 
 def load_changed_versions(
     versions: DataFrame, responses_path: str, warehouse_root: str, last_check: datetime
 ) -> StarLoad | None:
-    """`load_changed_files` for an archive that keeps every version of every file.
+    """Run the daily load on an archive that keeps every version of every file, if any changed since the last check.
 
-    `versions` lists them, each with the `location` of its rows. Only the locations of changed
-    current versions are read; where versions share one, `file_id` tells their rows apart.
+    `versions` lists them, each with the `location` of its rows, or null if it has none. Only the changed
+    current versions are opened.
     """
     spark = versions.sparkSession
-    changed = changed_files(versions, last_check).select("file_id")
-    locations = versions.join(changed, "file_id").select("location").distinct().collect()
-    if not locations:
+    changed = materialize(versions.join(changed_files(versions, last_check), "file_id", "left_semi"))
+    if not (paths := paths_to_read(changed.selectExpr("location AS path"))) and changed.isEmpty():
         return None
-    landed = read_export(spark, [row.location for row in locations])
-    export = lookup_join(landed, changed, ["file_id"], "left_semi", spread_by=["row_id"])
-    responses = read_responses(spark, responses_path)
-    return load_deliveries(export, responses, Warehouse(spark, warehouse_root))
+    return load_with_new_responses(read_export(spark, paths), responses_path, Warehouse(spark, warehouse_root))
 
 
 def changed_export_files(spark: SparkSession, data_dir: str, last_check: datetime = LAST_CHECK) -> DataFrame:
@@ -104,3 +131,17 @@ def file_update_load(spark: SparkSession, data_dir: str, last_check: datetime =
         landed = in_parallel(spark, lambda: sandbox.land_versions(landing), lambda: sandbox.land_responses(landing))
         loaded = load_changed_versions(*landed, warehouse.root, last_check)
     return (loaded or StarLoad.nothing(warehouse, warehouse.staged.read())).facts_with("source", "file_id")
+
+
+def reload_overwritten_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let a dataset's files land and overwrite each other, checking the folder three times; return the ledger."""
+    sandbox, landing = Sandbox(spark, data_dir), Landing(spark)
+    warehouse, feed, entries = sandbox.warehouse(*STORED_TABLES), sandbox.path("feed"), []
+    periods = [in_periods(time, EARLIER_CHECK, LAST_CHECK) for time in ("updated_at", "fetched_at")]
+    for check_no, (updated, fetched) in enumerate(zip(*periods, strict=True), start=1):
+        landing.deliver(current_versions(sandbox.read("landing_files").where(updated)), sandbox.export())
+        append_json(sandbox.responses().where(fetched), feed)
+        before = warehouse.loaded_files.read()
+        load_changed_files(spark, landing.root, feed, warehouse.root)
+        entries.append(warehouse.loaded_files.read().subtract(before).withColumn("check_no", F.lit(check_no)))
+    return union_by_name(*entries).select("check_no", "path", "kind", *FILE_COUNTS)

@@ -50,7 +50,7 @@ def run_feed_upsert(responses_path: str, warehouse: Warehouse) -> None:
     with cached(postings):
         in_parallel(
             warehouse.spark,
-            lambda: warehouse.documents.upsert(feed.merge_postings(warehouse.documents.read(), postings)),
+            lambda: warehouse.documents.upsert(feed.changed_documents(warehouse.documents.read(), postings)),
             lambda: staging.store_rejects(warehouse.rejects, staging.feed_text(feed.flatten_keyless(postings))),
         )
 

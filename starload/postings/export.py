@@ -2,17 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions.numbers import parse_number
 from starload.functions.text import null_if_token, strip_long_text, strip_whitespace
 from starload.functions.times import parse_timestamp
-from starload.operators.conform import drop_columns, drop_matching, evaluated_once, map_columns, rename_positional
+from starload.operators.conform import (
+    drop_columns,
+    drop_matching,
+    empty_table,
+    evaluated_once,
+    map_columns,
+    rename_positional,
+    require_columns,
+    union_by_name,
+)
 from starload.operators.joins import lookup_join
 from starload.operators.validate import lacks_any
 from starload.postings.schema import DELIVERY_IDS, EXPORT, EXPORT_COLUMNS, FIELDS, REQUIRED
-from starload.sources.csv_files import append_csv, read_csv, watch_csv
+from starload.scratch import materialize
+from starload.sources.csv_delivery import RECORD_COLUMNS, CsvDelivery
+from starload.sources.csv_files import append_csv
+from starload.sources.large_csv import POSITION_BITS
 
 PARSERS = {"timestamp": parse_timestamp, "salary": parse_number}
 
@@ -20,7 +32,6 @@ _UNNAMED = r"(?i)unnamed.*|_c\d+"
 _KEPT = [name.removeprefix("raw_") for name in EXPORT_COLUMNS if name.startswith("raw_")]
 _UNUSED = [name for name in EXPORT_COLUMNS[1:] if not name.startswith("raw_")]
 _HEADER = [*DELIVERY_IDS, "", *EXPORT_COLUMNS[1:]]
-_ROW_BITS = 33
 
 
 def land_export(export: DataFrame, folder: str, *subfolders_by: str) -> None:
@@ -28,30 +39,70 @@ def land_export(export: DataFrame, folder: str, *subfolders_by: str) -> None:
     append_csv(export.select(*EXPORT.names, *subfolders_by).toDF(*_HEADER, *subfolders_by), folder, *subfolders_by)
 
 
-def read_export(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read CSV files with every cell as text.
+def no_records(spark: SparkSession) -> DataFrame:
+    """An empty table with the export's columns and those of a CSV record."""
+    return empty_table(spark, EXPORT).selectExpr("*", "0L AS _chunk", "0L AS _position", "'' AS _malformed")
 
-    Files that carry no `row_id` and `file_id` are numbered by path, and their rows by position.
+
+def in_export_layout(records: DataFrame) -> DataFrame:
+    """Give CSV records the export's column names: the unused ones by name, the other 14 by position.
+
+    Raises `LayoutError` if an unused column is missing or another number of named columns remains.
     """
-    rows = read_csv(spark, paths, EXPORT)
-    if set(DELIVERY_IDS) <= set(rows.columns):
-        return rows
-    numbered_files = spark.createDataFrame(
-        enumerate(sorted(rows.inputFiles())), "file_id bigint, _file string"
-    )
-    # One task reads a whole file, so the counter within the partition follows the file's order.
-    position = F.monotonically_increasing_id() % (1 << _ROW_BITS)
-    placed = rows.withColumns({"_file": F.input_file_name(), "_position": position})
-    return (
-        lookup_join(placed, numbered_files, ["_file"], spread_by=["_position"])
-        .withColumn("row_id", F.shiftleft("file_id", _ROW_BITS) + F.col("_position"))
-        .drop("_file", "_position")
-    )
+    require_columns(records, _UNUSED)
+    known = [*DELIVERY_IDS, *_UNUSED, *RECORD_COLUMNS]
+    return rename_positional(drop_matching(records, _UNNAMED), [f"raw_{name}" for name in _KEPT], keep=known)
+
+
+def numbered(records: DataFrame, delivery: CsvDelivery, first: int = 0) -> DataFrame:
+    """Set `file_id` and `row_id` in the order of paths and positions, and add `path` and `updated_at`."""
+    placed = lookup_join(records, delivery.chunks(), ["_chunk"], spread_by=["_position"])
+    row_id = F.shiftleft(F.col("chunk_no") + first, POSITION_BITS) + F.col("_position")
+    return placed.withColumns({"row_id": row_id, "file_id": F.col("file_no") + first})
+
+
+def with_record_numbers(rows: DataFrame, every_row: DataFrame, row_id: str = "row_id") -> DataFrame:
+    """Add `record_no`, a row's place in its file from 1, given all rows that were `numbered` with it."""
+    chunk = F.shiftright(row_id, POSITION_BITS).alias("chunk_no")
+    chunks = every_row.groupBy("file_id", chunk).agg(F.max(row_id).alias("last"), F.count("*").alias("records"))
+    shift = F.sum("records").over(Window.partitionBy("file_id").orderBy("chunk_no")) - F.col("last")
+    shifts = materialize(chunks.select("chunk_no", shift.alias("shift")))
+    placed = lookup_join(rows.select("*", chunk), shifts, ["chunk_no"], spread_by=[row_id, "job_id"])
+    return placed.select(*rows.columns, (F.col(row_id) + F.col("shift")).alias("record_no"))
+
+
+def _as_export(records: DataFrame) -> DataFrame:
+    """A malformed record gets no id, so that it is rejected, and its whole text as description."""
+    job_id = F.when(F.isnull("_malformed"), F.col("raw_job_id"))
+    marked = records.withColumns({"raw_job_id": job_id, "raw_description": F.coalesce("_malformed", "raw_description")})
+    return marked.select(*EXPORT.names)
+
+
+def read_export(spark: SparkSession, paths: str | list[str], after: DataFrame | None = None) -> DataFrame:
+    """Read CSV files with every cell as text. Raises `LayoutError` if any file has other columns.
+
+    Unless all files carry `row_id` and `file_id`, they are numbered by path and their rows by position,
+    continuing from the rows in `after`. A record with too many cells will be rejected.
+    """
+    delivery = CsvDelivery(spark, paths)
+    layouts = [in_export_layout(layout.records) for layout in delivery.layouts(EXPORT)]
+    records = union_by_name(no_records(spark), *layouts)
+    if not all(name in layout.columns for layout in layouts for name in DELIVERY_IDS):
+        last = None if after is None else after.agg(F.max("row_id")).first()[0]
+        records = numbered(records, delivery, 0 if last is None else (last >> POSITION_BITS) + 1)
+    return _as_export(records)
+
+
+def version_id() -> Column:
+    """An id for the version of a file at `path` and `updated_at`, which is the same in every run."""
+    return F.xxhash64("path", "updated_at")
 
 
-def watch_export(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the CSV files that land in a folder, in the layout that `land_export` writes."""
-    return watch_csv(spark, folder, _HEADER, EXPORT, files_per_batch)
+def read_export_versions(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """`read_export` with rows always in the order of paths and positions, and `version_id` as `file_id`."""
+    delivery = CsvDelivery(spark, paths)
+    records = union_by_name(no_records(spark), *[in_export_layout(each.records) for each in delivery.layouts(EXPORT)])
+    return _as_export(numbered(records, delivery).withColumn("file_id", version_id()))
 
 
 def name_fields(export: DataFrame, *also: str) -> DataFrame:
@@ -69,18 +120,18 @@ def _stripped(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def check_export(export: DataFrame, blank_is_missing: bool = False) -> DataFrame:
+def check_export(export: DataFrame, blank_is_missing: bool = False, carried: Sequence[str] = ()) -> DataFrame:
     """The stripped fields of every row, with `status` `rejected` if a required one is missing.
 
     Missing cells are recognised before stripping, so a cell of only spaces passes as empty text,
-    unless `blank_is_missing` is set.
+    unless `blank_is_missing` is set. The `carried` columns pass through.
     """
-    rows = name_fields(export)
+    rows = name_fields(export, *carried)
     if blank_is_missing:
         rows = _stripped(rows, FIELDS)
     rows = map_columns(rows, null_if_token, FIELDS)
     status = F.when(lacks_any(REQUIRED), "rejected").otherwise("valid").alias("status")
-    return _stripped(rows.select(*DELIVERY_IDS, status, *FIELDS), FIELDS)
+    return _stripped(rows.select(*DELIVERY_IDS, status, *FIELDS, *carried), FIELDS)
 
 
 def is_valid() -> Column:

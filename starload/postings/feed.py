@@ -9,7 +9,7 @@ from starload.functions import json_values as json
 from starload.functions.list_text import to_list_text
 from starload.functions.text import null_if_token, strip_whitespace
 from starload.operators.conform import map_columns, union_by_name
-from starload.operators.documents import body_fields, merge_updates, parse_documents
+from starload.operators.documents import body_fields, merge_updates, only_changed, parse_documents
 from starload.operators.ordered import following, last_before, scan_in_order, sum_before
 from starload.postings.schema import FIELDS, RESPONSES
 from starload.scratch import materialize
@@ -35,16 +35,16 @@ def declared_field(name: str) -> Column:
     return (json.as_strings(value) if name == "extensions" else json.as_string(value)).alias(name)
 
 
-def read_responses(spark: SparkSession, folder: str, raw: bool = False) -> DataFrame:
+def read_responses(spark: SparkSession, paths: str | list[str], raw: bool = False) -> DataFrame:
     """Read landed responses: JSON Lines of id, time and body, or if `raw`, one `.json` file per body.
 
     A raw response was fetched when its file was written, and files are ordered by time, then path.
     """
     if not raw:
-        return read_json(spark, folder, RESPONSES)
-    bodies = read_whole_files(spark, folder, "*.json")
-    listing = bodies.select(F.lit(folder).alias("folder"), "updated_at", "path")
-    numbered = scan_in_order(listing, ["folder"], ["updated_at", "path"], response_id=sum_before(F.lit(1)))
+        return read_json(spark, paths, RESPONSES)
+    bodies = read_whole_files(spark, paths, "*.json")
+    listing = bodies.select(F.lit(0).alias("all"), "updated_at", "path")
+    numbered = scan_in_order(listing, ["all"], ["updated_at", "path"], response_id=sum_before(F.lit(1)))
     return bodies.join(numbered.select("path", "response_id"), "path").selectExpr(
         "response_id", "updated_at AS fetched_at", "string(content) AS body"
     )
@@ -90,10 +90,15 @@ def _keyed(postings: DataFrame) -> DataFrame:
 def merge_postings(
     documents: DataFrame, postings: DataFrame, order: Sequence[str] = DELIVERY_ORDER
 ) -> DataFrame:
-    """The documents that the postings insert or update. Keys compare exactly, unstripped."""
+    """The new state of the documents that the postings touch. Keys compare exactly, unstripped."""
     return merge_updates(documents, _keyed(postings), "job_id", order)
 
 
+def changed_documents(documents: DataFrame, postings: DataFrame, order: Sequence[str] = DELIVERY_ORDER) -> DataFrame:
+    """The documents that the postings insert or change, which are all that an upsert has to write."""
+    return only_changed(merge_postings(documents, postings, order))
+
+
 def describe_documents(documents: DataFrame) -> DataFrame:
     """Each document with the names of its fields and its main texts beside the JSON."""
     parsed = parse_documents(documents).withColumn("fields", body_fields(F.col("doc"), "job_id"))

@@ -7,13 +7,10 @@ warehouse. Everything is written to new folders in the cluster's shared one.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.times import utc_month
-from starload.operators.joins import lookup_join
 from starload.postings.dataset import read_table, table_path
 from starload.postings.export import land_export
 from starload.postings.warehouse import Warehouse
 from starload.scratch import new_folder
-from starload.sources.files import make_folder
 from starload.sources.json_files import append_json
 from starload.sources.parquet_files import fill_cores
 
@@ -58,12 +55,10 @@ class Sandbox:
         return f"{landing}/feed"
 
     def land_versions(self, landing: str) -> DataFrame:
-        """Replay the listed file versions as CSV, a folder per month; return them with their `location`."""
-        versions = self.read("landing_files").withColumn("month", utc_month(F.col("updated_at")).cast("string"))
-        dated = lookup_join(self.export(), versions.select("file_id", "month"), ["file_id"], "inner", ["row_id"])
-        land_export(dated, f"{landing}/exports", "month")
-        located = versions.withColumn("location", F.concat(F.lit(f"{landing}/exports/month="), "month"))
-        # Versions without rows have a location too.
-        for row in located.select("location").distinct().collect():
-            make_folder(self.spark, row.location)
-        return located
+        """Replay each file version as CSV in a folder of its own; return them with that `location`, null if empty."""
+        export = self.read("posting_export")
+        by_version = export.withColumn("version", F.col("file_id")).hint("rebalance", "version")
+        land_export(by_version, f"{landing}/exports", "version")
+        location = F.concat(F.lit(f"{landing}/exports/version="), "file_id")
+        landed = export.select("file_id").distinct().withColumn("location", location)
+        return self.read("landing_files").join(landed, "file_id", "left")

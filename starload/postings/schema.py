@@ -69,6 +69,16 @@ STAGED_WITH_SOURCE = _table(
 )
 STAGED_ORDER = ("stage_id", "source_ref")
 
+# What the loads remember: the row behind each fact, and the files that have been loaded, applied or withdrawn.
+ORIGINS = _table("job_id", "source", "file_id", "stage_id", file_id=LongType(), stage_id=LongType())
+FILE_COUNTS = ("records", "staged_rows", "new_facts")
+LOADED_FILES = _table(
+    "checked_at", "path", "updated_at", "file_id", "kind", *FILE_COUNTS,
+    checked_at=TimestampType(), updated_at=TimestampType(), **dict.fromkeys(("file_id", *FILE_COUNTS), LongType()),
+)
+APPLIED_RESPONSES = _table("path", "updated_at", updated_at=TimestampType())
+WITHDRAWN_FILES = _table("file_id", file_id=LongType())
+
 
 def member_schema(dimension: Dimension) -> StructType:
     """The layout of a dimension's table."""

@@ -1,7 +1,7 @@
 """Append unseen postings to the star.
 
-Members go first, so a stop between writes leaves no dangling key. Every write adds only what is
-missing, so running again finishes the job.
+Members and origins go first, so a stop between writes leaves no dangling key and no untraced fact.
+Every write adds only what is missing, so running again finishes the job.
 
 The staged rows are scanned three times: for their ids, for their names, and in full only to pick out
 the winners. Exact copies need not be dropped first, since they affect neither names nor first rows.
@@ -14,11 +14,12 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.operators.conform import conform
 from starload.operators.dedup import first_per_key
 from starload.operators.dimensions import attach_keys, members_of, resolve_names, stack_members
 from starload.operators.joins import drop_known, lookup_join, select_rows
 from starload.operators.sizing import as_build_side
-from starload.postings.schema import DIMENSIONS, STAGED_ORDER
+from starload.postings.schema import DIMENSIONS, ORIGINS, STAGED_ORDER
 from starload.postings.warehouse import Warehouse
 from starload.scratch import materialize_measured
 from starload.session import in_parallel
@@ -85,7 +86,11 @@ def load_star(
     origins, unseen_ids = find_unseen(cleaned, warehouse, order)
     if not unseen_ids:
         return StarLoad.nothing(warehouse, origins)
-    key_map = load_members(cleaned, origins.select("job_id", *runs), warehouse, order)
+    key_map, _ = in_parallel(
+        warehouse.spark,
+        lambda: load_members(cleaned, origins.select("job_id", *runs), warehouse, order),
+        lambda: warehouse.origins.upsert(conform(origins, ORIGINS, fill_absent=True)),
+    )
     winners = select_rows(cleaned, origins, ["job_id", *order])
     facts = warehouse.facts.append(attach_keys(winners, key_map, DIMENSIONS, ["job_id"]))
     return StarLoad(key_map.where("is_new").drop("is_new"), facts, origins)

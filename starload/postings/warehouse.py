@@ -9,17 +9,17 @@ from pyspark.sql import SparkSession
 from starload.operators.dimensions import Members
 from starload.postings import schema
 from starload.session import in_parallel
-from starload.sources.tables import KeyedTable, Table
+from starload.sources.tables import KeyedTable, Table, WorkTable
 
 
 class Warehouse:
-    """The feed's documents, the staged rows, the rejects, the star and the audit under one root."""
+    """The feed's documents, the staged rows, the rejects, the star and the loads' own records under one root."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self.documents = KeyedTable(spark, f"{root}/posting_documents", schema.DOCUMENTS, ["job_id"])
-        self.staged = Table(spark, f"{root}/staged_postings", schema.STAGED_WITH_SOURCE)
+        self.staged = WorkTable(spark, f"{root}/staged_postings", schema.STAGED_WITH_SOURCE)
         self.rejects = Table(spark, f"{root}/posting_rejects", schema.REJECTS)
         self.facts = Table(spark, f"{root}/fact_job", schema.FACTS)
         self.dimensions = {
@@ -27,11 +27,16 @@ class Warehouse:
             for dimension in schema.DIMENSIONS
         }
         self.audit = Table(spark, f"{root}/load_audit", schema.AUDIT)
+        self.origins = KeyedTable(spark, f"{root}/fact_origins", schema.ORIGINS, ["job_id"])
+        self.loaded_files = Table(spark, f"{root}/loaded_files", schema.LOADED_FILES)
+        self.applied_responses = Table(spark, f"{root}/applied_responses", schema.APPLIED_RESPONSES)
+        self.withdrawn_files = Table(spark, f"{root}/withdrawn_files", schema.WITHDRAWN_FILES)
 
     @property
     def tables(self) -> list[Table]:
         star = [*self.dimensions.values(), self.facts]
-        return [self.documents, self.staged, self.rejects, *star, self.audit]
+        records = [self.audit, self.origins, self.loaded_files, self.applied_responses, self.withdrawn_files]
+        return [self.documents, self.staged, self.rejects, *star, *records]
 
     def create(self, adopted: Mapping[str, str] | None = None) -> Self:
         """Create the tables that are missing. Loads never do, so a wrong root fails loudly.

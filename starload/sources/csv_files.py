@@ -1,21 +1,21 @@
 """CSV as RFC 4180 has it: UTF-8, a header, doubled inner quotes and line breaks inside quotes."""
 
-import csv
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starload.functions.times import TIMESTAMP_TEXT_OPTIONS
-from starload.operators.conform import conform, union_by_name
+from starload.operators.conform import LayoutError, conform, empty_table, union_by_name
 from starload.sources import files
+from starload.sources.csv_delivery import DIALECT, RECORD_COLUMNS, CsvDelivery
 
 # A file with quoted line breaks cannot be split, so its size decides the size of a read task.
 ROWS_PER_FILE = 100_000
 
-_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8", **TIMESTAMP_TEXT_OPTIONS}
 _WRITE_OPTIONS = {
-    **_DIALECT,
+    **DIALECT,
+    "header": True,
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -23,52 +23,40 @@ _WRITE_OPTIONS = {
 }
 
 
-def _scan(reader, paths, header: Sequence[str], declared: StructType, line_end: str | None):
-    """Type columns by name, and fail on a file whose header is not the expected one."""
-    types = {field.name: field.dataType for field in declared}
-    names = [name or f"_c{place}" for place, name in enumerate(header)]
-    # Spark compares each file's header with the schema, which cannot hold two blank names.
-    comparable = list(header).count("") < 2
-    scanned = header if comparable else names
-    schema = StructType([StructField(name, types.get(name, StringType())) for name in scanned])
-    reader = reader.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=not comparable)
-    return reader.csv(paths, lineSep=line_end).toDF(*names)
+def _sound_records(spark: SparkSession, paths: str | list[str], declared: StructType) -> list[DataFrame]:
+    """The records of each layout, which fail as they are read if one is malformed."""
+    sound = F.when(F.isnull("_malformed"), True).otherwise(F.raise_error(F.concat(F.lit("Malformed record: "), "_malformed")))
+    layouts = CsvDelivery(spark, paths).layouts(declared)
+    return [layout.records.where(sound).drop(*RECORD_COLUMNS) for layout in layouts] or [empty_table(spark, declared)]
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], declared: StructType) -> DataFrame:
-    """Read files that share a header. Nothing is inferred: undeclared columns are text.
+    """Read files that share a header, whatever their line endings. Undeclared columns are text.
 
     Columns come in file order; a blank header is named `_c` plus its position. If there is no
     header at all, the result is empty and has the declared columns.
     """
-    first_line = spark.read.text(paths, lineSep="\n").first()
-    if first_line is None:
-        return _scan(spark.read, paths, declared.names, declared, None)
-    header = next(csv.reader([first_line.value.removeprefix("\ufeff")]))
-    # Left to detect CRLF line ends itself, Spark would also rewrite the CRLFs inside values.
-    line_end = "\r\n" if first_line.value.endswith("\r") else None
-    return _scan(spark.read, paths, header, declared, line_end)
+    first, *others = _sound_records(spark, paths, declared)
+    for other in others:
+        if other.columns != first.columns:
+            raise LayoutError(f"A header does not conform to {first.columns}: {other.columns}.")
+    return union_by_name(first, *others)
 
 
 def read_csv_batches(spark: SparkSession, folders: Sequence[str], target: StructType) -> DataFrame:
-    """Union batches whose headers differ: absent columns become null and extra ones are dropped."""
-    return union_by_name(
-        *[conform(read_csv(spark, folder, target), target, fill_absent=True) for folder in folders]
-    )
-
-
-def watch_csv(
-    spark: SparkSession,
-    folder: str,
-    header: Sequence[str],
-    declared: StructType,
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """Stream the files that land in a folder. A path is read once, even if overwritten later."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _scan(reader, folder, header, declared, None)
+    """Union files whose headers differ: absent columns become null and extra ones are dropped."""
+    layouts = _sound_records(spark, list(folders), target)
+    return union_by_name(*[conform(records, target, fill_absent=True) for records in layouts])
+
+
+def csv_record(cells: Column) -> Column:
+    """An array of texts as one CSV record without its line ending. Null is an empty cell."""
+
+    def quoted(cell: Column) -> Column:
+        doubled = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(cell.rlike('[",\r\n]'), doubled).otherwise(cell)
+
+    return F.array_join(F.transform(cells, quoted), ",", "")
 
 
 def append_csv(rows: DataFrame, folder: str, *subfolders_by: str) -> None:

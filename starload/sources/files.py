@@ -3,27 +3,63 @@
 import re
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+FILES_PER_BATCH = 10_000
+# Beyond this many matches it is cheaper to join them in the JVM than to ask it for each.
+_FETCHED_ONE_BY_ONE = 8
+_LISTING = ("path", "length AS size_bytes", "modificationTime AS updated_at")
 
-def read_whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """`path`, `size_bytes`, `updated_at` and `content` of the non-empty files under a folder."""
+
+def read_whole_files(spark: SparkSession, paths: str | list[str], pattern: str = "*") -> DataFrame:
+    """`path`, `size_bytes`, `updated_at` and `content` of the non-empty files at or under some paths.
+
+    No file is opened unless `content` is used.
+    """
     reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return reader.load(folder).selectExpr("path", "length AS size_bytes", "modificationTime AS updated_at", "content")
+    return reader.load(paths).selectExpr(*_LISTING, "content")
+
+
+def decoded(location: Column) -> Column:
+    """A location in URL form, spelled as file listings do."""
+    return F.regexp_replace(F.url_decode(F.replace(location, F.lit("+"), F.lit("%2B"))), r"\A([^:/]+:)///", "$1/")
+
+
+def _as_sequence(spark: SparkSession, jvm_array):
+    return spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(jvm_array)
+
+
+def _empty_files(scan: DataFrame) -> list[tuple]:
+    """The files that a scan has found but yields no row for, each with its time in milliseconds."""
+    spark, empty = scan.sparkSession, []
+    found = _as_sequence(spark, scan._jdf.inputFiles()), spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    every_path = DataFrame(spark._jsparkSession.createDataset(*found).toDF(), spark).select(decoded(F.col("value")))
+    for (location,) in every_path.subtract(scan.select("path")).collect():
+        filesystem, path = locate(spark, location)
+        empty.append((location, filesystem.getFileStatus(path).getModificationTime()))
+    return empty
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*", since: datetime | None = None) -> DataFrame:
-    """`read_whole_files` without the content, so that no file is opened."""
+    """`path`, `size_bytes` and `updated_at` of all files under a folder, empty ones included. None is opened."""
     listing = read_whole_files(spark, folder, pattern).drop("content")
+    if empty := _empty_files(listing):
+        times = spark.createDataFrame(empty, "path string, millis bigint")
+        listing = listing.union(times.selectExpr("path", "0L", "timestamp_millis(millis)"))
     return listing.where(F.col("updated_at") > as_utc(since)) if since else listing
 
 
-def watch_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the `path` of each file that lands under a folder; none is opened."""
+def watch_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream the listing of the non-empty files that land under a folder, oldest first and however old."""
     layout = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = spark.readStream.format("binaryFile").schema(layout).option("recursiveFileLookup", True)
-    return reader.load(folder).select("path")
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.format("binaryFile").schema(layout).options(**options).load(folder).selectExpr(*_LISTING)
+
+
+def paths_to_read(listing: DataFrame) -> list[str]:
+    """The paths of a listing as arguments for a reader, which takes them only as a list."""
+    return [literal(path) for (path,) in listing.select("path").dropna().collect()]
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -46,7 +82,11 @@ def qualified(spark: SparkSession, location: str) -> str:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted locations that match a pattern."""
     filesystem, path = locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
+    found = filesystem.globStatus(path) or []
+    if len(found) <= _FETCHED_ONE_BY_ONE:
+        return sorted(status.getPath().toString() for status in found)
+    matches = _as_sequence(spark, spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found))
+    return sorted(matches.mkString("\0").split("\0"))
 
 
 def literal(location: str) -> str:

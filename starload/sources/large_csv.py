@@ -1,63 +1,72 @@
-"""Cut one very large CSV file into parts that can be read in parallel.
+"""Cut very large CSV files into parts that can be read in parallel.
 
 With line breaks inside quotes, a reader that starts in mid-file cannot tell where a record begins, so
 Spark gives the whole file to one task. But a line begins a record exactly if an even number of quotes
 precedes it, and quotes can be counted in all blocks of the file at once.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from starload.operators.conform import union_by_name
 from starload.operators.joins import lookup_join
-from starload.scratch import materialize_measured
-from starload.sources.files import glob
 
+POSITION_BITS = 33
+_CELL = r'(?:"(?:[^"]++|"")*+(?:"\r?|\z)|[^",]*+)'
+_WELL_QUOTED = rf"\A{_CELL}(?:,{_CELL})*+\z"
 
-def _plan_cuts(lines: DataFrame) -> DataFrame:
-    """Per block: whether it starts `inside_quotes`, the line that ends those, and the `earlier_part`."""
-    odd = (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
-    blocks = lines.groupBy("file", "block").agg(
-        F.count_if(odd).alias("odd_lines"), F.min(F.when(odd, F.col("line"))).alias("closing_line")
-    )
+
+def position() -> Column:
+    """A counter of the rows that a task has scanned, which follows the order within a file."""
+    return F.monotonically_increasing_id() % (1 << POSITION_BITS)
+
+
+def placed_lines(text: DataFrame) -> DataFrame:
+    """The lines of a text scan as `value`, with their `file`, its `updated_at`, their `block` and `line` there."""
+    origin = {"file_path": "file", "file_modification_time": "updated_at", "file_block_start": "block"}
+    return text.select("value", *[F.col(f"_metadata.{a}").alias(b) for a, b in origin.items()], position().alias("line"))
+
+
+def _toggles_quotes() -> Column:
+    return (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
+
+
+def quote_counts() -> list[Column]:
+    """The aggregates over a block's lines that `write_parts` needs."""
+    odd = _toggles_quotes()
+    return [F.count_if(odd).alias("odd_lines"), F.min(F.when(odd, F.col("line"))).alias("closing_line")]
+
+
+def _plan_cuts(blocks: DataFrame) -> DataFrame:
+    """Per block: whether it starts `inside_quotes`, the `earlier_part`, and the `header_line` if it has it."""
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts_part = ~F.col("inside_quotes") | F.isnotnull("closing_line")
-    return blocks.withColumn("inside_quotes", F.zeroifnull(F.sum("odd_lines").over(earlier)) % 2 == 1).withColumn(
-        "earlier_part", F.max(F.when(starts_part, F.col("block"))).over(earlier)
+    return blocks.withColumn("inside_quotes", F.zeroifnull(F.sum("odd_lines").over(earlier)) % 2 == 1).select(
+        *("file", "block", "inside_quotes", "closing_line"),
+        F.max(F.when(starts_part, F.col("block"))).over(earlier).alias("earlier_part"),
+        F.when(F.count("first_line").over(earlier) == 0, F.col("first_line")).alias("header_line"),
     )
 
 
-def split_csv(spark: SparkSession, path: str, folder: str) -> list[str]:
-    """Write a file's records to a new folder, in parts of about `spark.sql.files.maxPartitionBytes`.
+def write_parts(lines: DataFrame, blocks: DataFrame, folder: str) -> bool:
+    """Write the records of the files in `blocks`, without headers, to a subfolder per `chunk` of a new folder.
 
-    Returns the parts. Each has the header, and their paths sort in the file's order.
-    Every value that holds a quote must itself be quoted, as RFC 4180 demands.
+    Returns whether the parts can be used. They cannot if any quote stands where RFC 4180 allows none,
+    because counting quotes then misleads.
     """
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "value",
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line",
-    )
-    cuts, found = materialize_measured(
-        _plan_cuts(lines), files=F.count_if(F.col("block") == 0), odd_lines=F.sum("odd_lines")
-    )
-    if found["files"] != 1 or found["odd_lines"] % 2:
-        raise ValueError(f"{path} is not a single file with balanced quotes.")
-
     continues_record = F.col("inside_quotes") & (F.isnull("closing_line") | F.expr("line <= closing_line"))
     part = F.when(continues_record, F.col("earlier_part")).otherwise(F.col("block"))
-    records = lookup_join(lines, cuts, ["file", "block"], spread_by=["line"]).withColumn("part", part)
-    header = lines.where("block = 0").first().value
-    headers = cuts.where("block > 0").select(F.col("block").alias("part"), F.lit(header).alias("value"))
+    cut = lookup_join(lines, _plan_cuts(blocks), ["file", "block"], "inner", spread_by=["line"])
+    earlier = Window.partitionBy("chunk").orderBy("block", "line").rowsBetween(Window.unboundedPreceding, -1)
+    opening = F.when(F.count_if(_toggles_quotes()).over(earlier) % 2 == 1, '"').otherwise("")
     (
-        union_by_name(records, headers)
-        .withColumn("part", F.format_string("%020d", "part"))
-        .repartition("part")
-        .sortWithinPartitions("part", "block", "line")
-        .select("part", "value")
-        .write.partitionBy("part")
+        cut.where("line IS DISTINCT FROM header_line")
+        .withColumn("chunk", F.xxhash64("file", part))
+        .withColumn("sound", F.concat(opening, "value").rlike(_WELL_QUOTED))
+        .observe(checked := Observation(), F.count_if(~F.col("sound")).alias("stray_quotes"))
+        .sortWithinPartitions("chunk", "block", "line")
+        .select("chunk", "value")
+        .write.partitionBy("chunk")
         .option("maxRecordsPerFile", 0)
         .text(folder, lineSep="\n")
     )
-    return glob(spark, f"{folder}/part=*")
+    return not checked.get["stray_quotes"]

@@ -2,7 +2,7 @@
 
 Spark cannot overwrite a Parquet folder that it is reading, and a failed overwrite loses the old
 rows. So every write goes to a new numbered subfolder, which counts once it holds a marker file.
-Nothing is changed or deleted afterwards: a DataFrame read earlier keeps its rows.
+No write is changed afterwards, and only a `WorkTable` deletes any: a DataFrame read earlier keeps its rows.
 
 A write may carry a label, such as a micro-batch id. Repeating a label writes nothing, which makes
 replays harmless. Each table expects one writer at a time.
@@ -11,7 +11,7 @@ replays harmless. Each table expects one writer at a time.
 import re
 from collections.abc import Callable, Sequence
 from functools import partial
-from typing import NamedTuple, Self
+from typing import ClassVar, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -78,6 +78,10 @@ class Table:
         """The rows as of now."""
         return self._scan(self._live_writes())
 
+    def read_base(self) -> DataFrame:
+        """The rows with which the table was created, adopted or last replaced."""
+        return self._scan(self._live_writes()[:1])
+
     def read_appended(self) -> DataFrame:
         """The rows added since the table was created, adopted or last replaced."""
         return self._scan(self._live_writes()[1:])
@@ -104,7 +108,8 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """The folders that reads no longer use, which a retention job may delete while no job runs."""
-        return [write.folder for write in self._finished_writes()[: -len(self._live_writes())]]
+        live = set(self._live_writes())
+        return [write.folder for write in self._finished_writes() if write not in live]
 
     def _write_split(self, rows: DataFrame, keep: Column, kind: str, label: str) -> Split:
         extra = [field for field in rows.schema if field.name not in self.schema.names]
@@ -139,10 +144,12 @@ class Table:
         return writes
 
     def _live_writes(self) -> list[_Write]:
-        """The last write that set all rows, and those after it."""
-        writes = self._finished_writes()
-        start = max(place for place, write in enumerate(writes) if not write.kind.startswith("added"))
-        return writes[start:]
+        """The last write that set all rows, and those after it that no `merged` one has replaced."""
+        live = []
+        for write in self._finished_writes():
+            kept = len(live) if write.kind.startswith("added") else 1 if write.kind == "merged" else 0
+            live[kept:] = [write]
+        return live
 
     def _rows_path(self, write: _Write) -> str:
         if write.kind == "link":
@@ -153,13 +160,43 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(*map(self._rows_path, writes))
 
 
+class WorkTable(Table):
+    """A table that every run replaces, and whose replaced rows nobody reads again.
+
+    Replacing frees the copies that this process has written. Those of earlier processes, and adopted data,
+    are never deleted; they are listed among the superseded folders.
+    """
+
+    _written_here: ClassVar[set[str]] = set()
+
+    def read_set_aside(self) -> DataFrame:
+        """The rows that `replace_where` left out, if that was the last write."""
+        return read_split(self.spark, self._live_writes()[-1].folder, self.schema).set_aside
+
+    def _write(self, kind: str, label: str, write_to: Callable[[str], object]) -> _Write:
+        def write_and_note(folder: str) -> None:
+            write_to(folder)
+            # A labelled folder has to stay, as it is what makes a replay harmless.
+            if not label:
+                self._written_here.add(files.qualified(self.spark, folder))
+
+        write = super()._write(kind, label, write_and_note)
+        for folder in self._written_here.intersection(self.superseded_folders()):
+            filesystem, path = files.locate(self.spark, folder)
+            filesystem.delete(path, True)
+            self._written_here.remove(folder)
+        return write
+
+
 class KeyedTable(Table):
     """A table in which newly written rows supersede the stored rows of their key.
 
     An upsert writes only the changed keys, so it costs what the delivery costs, not the table.
+    Upserts are merged with each other, and into the base only once they reach a share of its size.
     """
 
     UPSERTS_BEFORE_COMPACTION = 16
+    SHARE_BEFORE_REWRITE = 0.25
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         super().__init__(spark, path, schema)
@@ -167,8 +204,12 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Store the new rows of some non-null keys and return them as stored."""
-        if len(self._live_writes()) > self.UPSERTS_BEFORE_COMPACTION:
-            self.compact()
+        base, *upserts = self._live_writes()
+        if len(upserts) >= self.UPSERTS_BEFORE_COMPACTION:
+            if self._scan(upserts).count() >= self.SHARE_BEFORE_REWRITE * self._scan([base]).count():
+                self.compact()
+            else:
+                self._write("merged", "", self._newest_rows(upserts).write.parquet)
         return self.append(rows, label)
 
     def read(self) -> DataFrame:

@@ -6,8 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starload.scratch import materialize, short_lived
-from starload.sources.tables import KeyedTable
+from starload.scratch import short_lived
 
 
 class Schedule(NamedTuple):
@@ -36,18 +35,5 @@ def for_each_batch(
             handle(batch, f"{stream_id}.{batch_id}")
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", schedule.checkpoint)
+    writer = stream.writeStream.option("checkpointLocation", schedule.checkpoint)
     return writer.trigger(**trigger).foreachBatch(labelled).start()
-
-
-def upsert_each_batch(
-    stream: DataFrame, changes: Callable[[DataFrame], DataFrame], table: KeyedTable, schedule: Schedule
-) -> StreamingQuery:
-    """Start a stream that upserts the `changes` derived from each batch, once."""
-
-    def upsert(batch: DataFrame, label: str) -> None:
-        # Spark commits a batch's state only as the batch is read, so a replay has to read it too.
-        rows = materialize(batch)
-        table.upsert(changes(rows), label)
-
-    return for_each_batch(stream, upsert, schedule)

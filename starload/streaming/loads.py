@@ -1,5 +1,9 @@
-"""The loads as streams. Their state is the warehouse itself, so batch jobs can share it."""
+"""The loads as streams. Their state is the warehouse itself, so batch jobs can share it.
 
+The export streams take the listing that `watch_files` gives, and read each batch of files as a batch job would.
+"""
+
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,21 +12,25 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starload.functions.text import strip_whitespace
+from starload.operators.conform import union_by_name
 from starload.operators.dedup import first_per_key
 from starload.operators.joins import drop_known, lookup_join, touched_by
+from starload.operators.ordered import scan_in_order, sum_before
 from starload.plans.daily import LoadOptions
-from starload.plans.on_demand import load_listed_files
+from starload.plans.on_demand import LAST_CHECK, in_periods, is_watched, load_listed_files
 from starload.postings import feed
 from starload.postings.cleaning import normalise
-from starload.postings.export import check_export, is_valid
+from starload.postings.export import check_export, is_valid, read_export
+from starload.postings.landing import Landing
 from starload.postings.sandbox import Sandbox
-from starload.postings.schema import FIELDS, REQUIRED, RESPONSES, STAGED, STAR_TABLES
+from starload.postings.schema import FIELDS, REQUIRED, RESPONSES, STAGED, STAR_TABLES, STORED_TABLES
 from starload.postings.staging import as_rejects, feed_text, is_loadable, screen_export
 from starload.postings.star import load_star
 from starload.postings.warehouse import Warehouse
 from starload.scratch import cached, materialize
 from starload.session import in_parallel
-from starload.sources.files import watch_files
+from starload.sources.files import FILES_PER_BATCH, paths_to_read, watch_files
+from starload.sources.json_files import append_json
 from starload.sources.tables import Table
 from starload.streaming.batches import Schedule, for_each_batch
 from starload.streaming.replay import EXPORT, FEED, replay
@@ -31,28 +39,38 @@ from starload.streaming.replay import EXPORT, FEED, replay
 COMPLETED_POSTINGS = StructType([RESPONSES["response_id"], *[STAGED[name] for name in FIELDS]])
 
 
-def start_validation(export: DataFrame, valid: Table, rejected: Table, schedule: Schedule) -> StreamingQuery:
-    """Append each arriving export row to the valid or the rejected table."""
+def for_each_export(arrivals: DataFrame, handle: Callable[[DataFrame, str], None], schedule: Schedule) -> StreamingQuery:
+    """`for_each_batch` with the rows of the export files that have arrived."""
+
+    def read(listing: DataFrame, label: str) -> None:
+        handle(read_export(arrivals.sparkSession, paths_to_read(listing)), label)
+
+    return for_each_batch(arrivals, read, schedule)
 
-    def store(checked: DataFrame, label: str) -> None:
-        rejected.append(valid.append_where(checked, is_valid(), label).set_aside, label)
 
-    return for_each_batch(check_export(export), store, schedule)
+def start_validation(arrivals: DataFrame, valid: Table, rejected: Table, schedule: Schedule) -> StreamingQuery:
+    """Append each row of the arriving export files to the valid or the rejected table."""
 
+    def store(listing: DataFrame, label: str) -> None:
+        export = read_export(valid.spark, paths_to_read(listing), after=valid.read().union(rejected.read()))
+        rejected.append(valid.append_where(check_export(export), is_valid(), label).set_aside, label)
 
-def start_export_load(export: DataFrame, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:
-    """Stage each batch of export rows, add its unseen postings to the star and set bad rows aside."""
+    return for_each_batch(arrivals, store, schedule)
+
+
+def start_export_load(arrivals: DataFrame, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:
+    """Stage each batch of export files, add its unseen postings to the star and set bad rows aside."""
     warehouse.require()
 
-    def load(screened: DataFrame, label: str) -> None:
-        staged, set_aside = warehouse.staged.replace_where(screened, is_loadable())
+    def load(export: DataFrame, label: str) -> None:
+        staged, set_aside = warehouse.staged.replace_where(screen_export(check_export(export)), is_loadable())
         in_parallel(
             warehouse.spark,
             lambda: load_star(normalise(staged), warehouse),
             lambda: warehouse.rejects.append(as_rejects(set_aside), label),
         )
 
-    return for_each_batch(screen_export(check_export(export)), load, schedule)
+    return for_each_export(arrivals, load, schedule)
 
 
 def start_load_on_arrival(
@@ -62,20 +80,21 @@ def start_load_on_arrival(
     warehouse_root: str,
     schedule: Schedule,
     options: LoadOptions = LoadOptions(),
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Run the whole daily load on watched export files as they land, each under a new name."""
 
     def load(listing: DataFrame, label: str) -> None:
         load_listed_files(listing, landing_root, responses_path, warehouse_root, options)
 
-    return for_each_batch(watch_files(spark, landing_root), load, schedule)
+    return for_each_batch(watch_files(spark, landing_root, files_per_batch), load, schedule)
 
 
 def _store_postings(postings: DataFrame, warehouse: Warehouse, label: str) -> None:
     in_parallel(
         warehouse.spark,
         lambda: warehouse.rejects.append(feed_text(feed.flatten_keyless(postings)), label),
-        lambda: warehouse.documents.upsert(feed.merge_postings(warehouse.documents.read(), postings), label),
+        lambda: warehouse.documents.upsert(feed.changed_documents(warehouse.documents.read(), postings), label),
     )
 
 
@@ -160,3 +179,34 @@ def stream_feed_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     completed = Table(spark, sandbox.path("completed"), COMPLETED_POSTINGS).create()
     replay(sandbox, partial(start_feed_load, warehouse=warehouse, completed=completed), FEED)
     return warehouse.facts.read_appended().join(completed.read().select("job_id", "response_id"), "job_id")
+
+
+def _under_new_names(versions: DataFrame) -> DataFrame:
+    """File versions with a path each, whose names and times ascend in the order of arrival."""
+    ranked = scan_in_order(versions.withColumn("all", F.lit(0)), ["all"], ["file_id"], rank=sum_before(F.lit(1)))
+    path = F.format_string("exports/postings_%012d.csv", "rank").alias("path")
+    times = F.timestamp_seconds("rank").alias("updated_at"), F.col("updated_at").alias("due_at")
+    return materialize(ranked.select("file_id", path, *times))
+
+
+def stream_load_on_arrival(spark: SparkSession, data_dir: str, batches_per_wave: int = 2) -> DataFrame:
+    """Land a dataset's watched files and responses in two waves, with a restart between them.
+
+    Returns the appended facts, each with its `wave`, `source` and `file_id`.
+    """
+    sandbox, landing = Sandbox(spark, data_dir), Landing(spark)
+    warehouse, schedule, waves = sandbox.warehouse(*STORED_TABLES), Schedule(sandbox.path("checkpoint")), []
+    locations = landing.root, sandbox.path("feed"), warehouse.root
+    versions = _under_new_names(sandbox.read("landing_files").where(is_watched()))
+    periods = [in_periods(time, LAST_CHECK) for time in ("due_at", "fetched_at")]
+    for wave, (due, fetched) in enumerate(zip(*periods, strict=True), start=1):
+        append_json(sandbox.responses().where(fetched), sandbox.path("feed"))
+        landing.deliver(versions.where(due), sandbox.export(), always_header=True)
+        before, batch_size = warehouse.origins.read(), max(1, -(-versions.where(due).count() // batches_per_wave))
+        start_load_on_arrival(spark, *locations, schedule, files_per_batch=batch_size).awaitTermination()
+        waves.append(drop_known(warehouse.origins.read(), before, "job_id").withColumn("wave", F.lit(wave)))
+
+    delivered_as = warehouse.loaded_files.read().join(versions.selectExpr("path", "file_id AS delivered_id"), "path")
+    origins = lookup_join(union_by_name(*waves), delivered_as.select("file_id", "delivered_id"), ["file_id"])
+    traced = origins.selectExpr("job_id", "wave", "source", "delivered_id AS file_id")
+    return warehouse.facts.read_appended().join(traced, "job_id")

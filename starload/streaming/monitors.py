@@ -1,4 +1,8 @@
-"""Running figures on what arrives. Each keeps a table that is readable after every batch."""
+"""Running figures on what arrives. Each keeps a table that is readable after every batch.
+
+What a monitor must remember never expires, as no row is too late. It is therefore kept in tables beside the
+output, and not in Spark's state store, where it would grow on the executors.
+"""
 
 from functools import partial
 
@@ -9,15 +13,19 @@ from pyspark.sql.types import StructType
 
 from starload.analytics.sightings import all_sightings
 from starload.functions.times import hours_between, utc_date
-from starload.operators.joins import touched_by
+from starload.operators.conform import union_by_name
+from starload.operators.joins import drop_known, touched_by
 from starload.operators.ordered import max_before, scan_in_order
 from starload.plans.on_demand import is_watched
 from starload.postings.cleaning import without_via
-from starload.postings.export import typed_fields
+from starload.postings.export import read_export, typed_fields
 from starload.postings.sandbox import Sandbox
-from starload.scratch import cached
+from starload.postings.schema import RESPONSES
+from starload.scratch import cached, materialize
+from starload.sources.files import paths_to_read
 from starload.sources.tables import KeyedTable, Table
-from starload.streaming.batches import Schedule, for_each_batch, upsert_each_batch
+from starload.streaming.batches import Schedule, for_each_batch
+from starload.streaming.loads import for_each_export
 from starload.streaming.replay import EXPORT, FEED, FILE_EVENTS, replay
 
 MAX_GAP_HOURS = 48
@@ -71,26 +79,20 @@ def start_file_triggers(versions: DataFrame, triggers: Table, schedule: Schedule
     return for_each_batch(versions.where(is_watched()), fire, schedule)
 
 
-def start_board_counts(export: DataFrame, counts: KeyedTable, schedule: Schedule) -> StreamingQuery:
-    """Count the distinct postings of each board and day, exactly and however late they come.
+def start_board_counts(arrivals: DataFrame, counts: KeyedTable, schedule: Schedule) -> StreamingQuery:
+    """Count the distinct postings of each board and day in arriving export files, exactly and however late."""
+    layout = StructType.fromDDL("day date, board string, job_id string")
+    counted = Table(counts.spark, f"{counts.path}_counted", layout).create()
 
-    Repeats are found by an aggregation, as `dropDuplicates` would send all copies of a row to one
-    task. In a stream, the current time is the batch's, and stays the same when it is replayed.
-    """
-    sightings = typed_fields(export, "job_id", "via", "timestamp").dropna().select(
-        utc_date(F.col("timestamp")).alias("day"),
-        F.lower(without_via(F.col("via"))).alias("board"),
-        "job_id",
-        F.current_timestamp().alias("batch"),
-    )
-    seen = sightings.groupBy("day", "board", "job_id").agg((F.min("batch") == F.max("batch")).alias("is_new"))
-
-    def raised_counts(updated: DataFrame) -> DataFrame:
-        gains = updated.where("is_new").groupBy("day", "board").count()
-        totals = gains.join(counts.read(), ["day", "board"], "left")
-        return totals.withColumn("postings", F.zeroifnull("postings") + F.col("count"))
+    def count(export: DataFrame, label: str) -> None:
+        sightings = typed_fields(export, "job_id", "via", "timestamp").dropna().select(
+            utc_date(F.col("timestamp")).alias("day"), F.lower(without_via(F.col("via"))).alias("board"), "job_id"
+        )
+        new = counted.append(drop_known(materialize(sightings.distinct()), counted.read(), *layout.names), label)
+        totals = new.groupBy("day", "board").count().join(counts.read(), ["day", "board"], "left")
+        counts.upsert(totals.withColumn("postings", F.zeroifnull("postings") + F.col("count")), label)
 
-    return upsert_each_batch(seen, raised_counts, counts, schedule)
+    return for_each_export(arrivals, count, schedule)
 
 
 def extend_spells(sightings: DataFrame, stored: DataFrame) -> DataFrame:
@@ -123,13 +125,17 @@ def extend_spells(sightings: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def start_listing_spells(export: DataFrame, spells: KeyedTable, schedule: Schedule) -> StreamingQuery:
+def start_listing_spells(arrivals: DataFrame, spells: KeyedTable, schedule: Schedule) -> StreamingQuery:
     """Group each posting's sightings into spells without a gap of more than 48 hours.
 
     `session_window` without a watermark could only emit every spell anew in each batch.
     """
-    sightings = typed_fields(export, "job_id", "timestamp").select("job_id", "timestamp")
-    return upsert_each_batch(sightings, lambda rows: extend_spells(rows.dropna(), spells.read()), spells, schedule)
+
+    def extend(export: DataFrame, label: str) -> None:
+        sightings = materialize(typed_fields(export, "job_id", "timestamp").select("job_id", "timestamp").dropna())
+        spells.upsert(extend_spells(sightings, spells.read()), label)
+
+    return for_each_export(arrivals, extend, schedule)
 
 
 def _matches(firsts: DataFrame) -> DataFrame:
@@ -139,18 +145,26 @@ def _matches(firsts: DataFrame) -> DataFrame:
 
 
 def start_source_match(
-    export: DataFrame, responses: DataFrame, matches: KeyedTable, schedule: Schedule
+    arrivals: DataFrame, responses: DataFrame, matches: KeyedTable, schedule: Schedule
 ) -> StreamingQuery:
-    """Track which of the two streams saw each posting first, and by how much.
+    """Track whether the arriving export files or the responses saw each posting first, and by how much.
 
-    Aggregating their union keeps two times per posting; a stream join would keep every row.
+    Two times are kept per posting; a stream join would keep every row.
     """
-    firsts = [
-        F.min(F.when(F.col("source") == source, F.col("timestamp"))).alias(f"{source}_first")
-        for source in ("export", "feed")
-    ]
-    per_posting = all_sightings(export, responses).groupBy("job_id").agg(*firsts)
-    return upsert_each_batch(per_posting, _matches, matches, schedule)
+    seen = KeyedTable(matches.spark, f"{matches.path}_seen", matches.schema[:3], ["job_id"]).create()
+    times = {f"{source}_first": F.when(F.col("source") == source, F.col("timestamp")) for source in ("export", "feed")}
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("job_id").agg(*[F.min(name).alias(name) for name in times])
+
+    def match(batch: DataFrame, label: str) -> None:
+        with cached(batch):
+            export = read_export(batch.sparkSession, paths_to_read(batch))
+            firsts = materialize(earliest(all_sightings(export, batch.select(*RESPONSES.names)).withColumns(times)))
+        merged = seen.upsert(earliest(firsts.unionByName(touched_by(seen.read(), firsts, "job_id"))), label)
+        matches.upsert(_matches(merged), label)
+
+    return for_each_batch(union_by_name(arrivals, responses), match, schedule)
 
 
 def stream_file_triggers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starload.postings.export import land_export, watch_export
+from starload.postings.export import land_export
 from starload.postings.sandbox import Sandbox
 from starload.postings.schema import FILE_VERSIONS, RESPONSES
 from starload.scratch import temporary_folder
 from starload.session import in_parallel
+from starload.sources.files import watch_files
 from starload.sources.json_files import append_json, watch_json
 from starload.sources.parquet_files import fill_cores
 from starload.streaming.batches import Schedule
@@ -30,7 +31,7 @@ class Delivery(NamedTuple):
     watch: Callable[[SparkSession, str], DataFrame]
 
 
-EXPORT = Delivery("posting_export", "row_id", land_export, watch_export)
+EXPORT = Delivery("posting_export", "row_id", land_export, watch_files)
 FEED = Delivery("search_responses", "response_id", append_json, partial(watch_json, schema=RESPONSES))
 FILE_EVENTS = Delivery("landing_files", "file_id", append_json, partial(watch_json, schema=FILE_VERSIONS))
 

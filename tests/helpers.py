@@ -82,12 +82,12 @@ def write_dataset(folder, tables):
     return str(folder)
 
 
-def deliver(path, rows, day=1, columns=EXPORT_COLUMNS):
+def deliver(path, rows, day=1, columns=EXPORT_COLUMNS, line_end="\r\n"):
     """Write an export file as its producer does, without delivery ids."""
     path.parent.mkdir(exist_ok=True)
     with path.open("w", newline="") as file:
-        writer = csv.writer(file)
-        writer.writerow(["" if name == "unnamed_0" else name.replace("raw_", "any_") for name in columns])
+        writer = csv.writer(file, lineterminator=line_end)
+        writer.writerow(["" if name.startswith("unnamed") else name.replace("raw_", "any_") for name in columns])
         writer.writerows([(POSTING | row).get(name) for name in columns] for row in rows)
     os.utime(path, (0, datetime(2024, 1, day, tzinfo=UTC).timestamp()))
     return str(path)

@@ -10,6 +10,7 @@ import pytest
 
 from starload.cli import main
 from starload.plans.daily import UntypableRowsError
+from starload.postings.schema import EXPORT
 from starload.postings.warehouse import Warehouse
 from tests.helpers import deliver, on_datasets, rows_of, table_rows
 
@@ -26,7 +27,7 @@ def loaded_ids(warehouse):
 
 def test_load_with_options_then_repair_compact_and_publish(spark, warehouse, tmp_path, capsys):
     rows = [{"raw_job_id": "a", "raw_via": "via Aviation Jobs"}, {"raw_job_id": "b", "raw_title": " "}]
-    options = ["--audit", "--blank-is-missing", "--prefix-only-boards", "--split"]
+    options = ["--audit", "--blank-is-missing", "--prefix-only-boards"]
     main(["daily", warehouse.root, "--export", deliver(tmp_path / "first.csv", rows), *options])
     assert "Appended 1 facts and 4 members." in capsys.readouterr().out
     assert warehouse.audit.read().where("stage = 'export_rejected'").first().row_count == 1
@@ -43,6 +44,22 @@ def test_load_with_options_then_repair_compact_and_publish(spark, warehouse, tmp
     assert rows_of(published) == [{"job_id": "a", "via": "aviation jobs", "salary": 50_000.0}]
 
 
+def test_screening_counts_the_records_of_each_kind(warehouse, tmp_path, capsys):
+    deliver(tmp_path / "in" / "a.csv", [{"raw_job_id": "a"}, {}])
+    deliver(tmp_path / "in" / "b.csv", [{"raw_job_id": "b"}], columns=["raw_job_id"])
+    main(["screen", warehouse.root, "--export", str(tmp_path / "in")])
+    assert "1 bad_header, 1 rejected, 1 valid" in capsys.readouterr().out
+
+
+def test_a_withdrawn_file_does_not_come_back_when_another_is_withdrawn(warehouse, tmp_path):
+    rows = [{"row_id": n, "file_id": n, "raw_job_id": job_id} for n, job_id in enumerate("aab")]
+    export = ["--export", deliver(tmp_path / "a.csv", rows, columns=EXPORT.names)]
+    main(["daily", warehouse.root, *export])
+    for file_id, left in [("1", ["a", "b"]), ("0", ["b"])]:
+        main(["retract", warehouse.root, *export, "--file-id", file_id])
+        assert loaded_ids(warehouse) == left
+
+
 def test_raw_responses_are_applied_in_the_order_of_their_files(spark, warehouse, tmp_path):
     posting = {"job_id": "a", "title": "Old", "company_name": "Acme", "location": "Oslo", "via": "via Jobs"}
     (tmp_path / "feed").mkdir()

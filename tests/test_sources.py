@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starload.sources import csv_files, files, json_files
-from starload.sources.large_csv import split_csv
+from starload.sources.csv_delivery import CsvDelivery
 from starload.sources.parquet_files import fill_cores
-from starload.sources.tables import KeyedTable, MissingTableError, Table
+from starload.sources.tables import KeyedTable, MissingTableError, Table, WorkTable
 from tests.helpers import assert_same_rows, frame, rows_of, session_settings
 
 LAYOUT = StructType().add("key", "string").add("value", "integer")
@@ -77,6 +77,14 @@ def test_csv_files_with_different_headers_fail_together_but_align_as_batches(spa
     assert_same_rows(batches, frame(spark, [("a", 1), ("b", None)], LAYOUT))
 
 
+def read_in_small_parts(spark, folder):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        delivery = CsvDelivery(spark, str(folder))
+        (layout,) = delivery.layouts(LAYOUT)
+    placed = rows_of(layout.records.join(delivery.chunks(), "_chunk").orderBy("chunk_no", "_position"))
+    return [{name: row[name] for name in LAYOUT.names} for row in placed], len({row["chunk_no"] for row in placed})
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_large_csv_is_cut_only_between_records(spark, tmp_path, line_end):
     rng = random.Random(5)
@@ -84,18 +92,29 @@ def test_a_large_csv_is_cut_only_between_records(spark, tmp_path, line_end):
     rows = [{"key": rng.choices(texts, [9, 9, 30, 3, 1, 1])[0], "value": number} for number in range(400)]
     with (tmp_path / "large.csv").open("w", newline="") as file:
         csv.writer(file, lineterminator=line_end).writerows([LAYOUT.names, *(row.values() for row in rows)])
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
-        paths = split_csv(spark, str(tmp_path / "large.csv"), str(tmp_path / "parts"))
-    parts = csv_files.read_csv(spark, paths, LAYOUT)
-    placed = parts.selectExpr("*", "input_file_name() AS file", "monotonically_increasing_id() AS position")
-    assert len(parts.inputFiles()) > 10
-    assert rows_of(placed.orderBy("file", "position").select(*LAYOUT.names)) == rows
+    read, parts = read_in_small_parts(spark, tmp_path)
+    assert read == rows and parts > 10
+
+
+@pytest.mark.parametrize("stray_quotes", [1, 2])
+def test_a_csv_with_stray_quotes_is_not_cut(spark, tmp_path, stray_quotes):
+    keys = (['disk 5"'] + ["a\nb"] * 900) * stray_quotes
+    lines = [f'"{key}",{number}\n' if "\n" in key else f"{key},{number}\n" for number, key in enumerate(keys)]
+    (tmp_path / "a.csv").write_text("".join(["key,value\n", *lines]))
+    assert read_in_small_parts(spark, tmp_path) == ([{"key": key, "value": n} for n, key in enumerate(keys)], 1)
 
 
-def test_a_csv_with_unbalanced_quotes_is_not_cut(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('key,value\n5" disk,1\n')
-    with pytest.raises(ValueError, match="balanced quotes"):
-        split_csv(spark, str(tmp_path / "a.csv"), str(tmp_path / "parts"))
+def test_a_record_with_too_many_cells_fails_even_a_count(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("key,value\na,1\nb,,\n")
+    with pytest.raises(PySparkException, match="Malformed record: b,,"):
+        csv_files.read_csv(spark, str(tmp_path), LAYOUT).count()
+
+
+def test_listing_includes_empty_files(spark, tmp_path):
+    for name, text in [("a +%20é.csv", ""), ("b +%20é.csv", "x")]:
+        (tmp_path / name).write_text(text)
+    listed = files.list_files(spark, str(tmp_path)).orderBy("path").collect()
+    assert [row[:2] for row in listed] == [(f"file:{tmp_path}/a +%20é.csv", 0), (f"file:{tmp_path}/b +%20é.csv", 1)]
 
 
 def test_listing_filters_by_name_and_time(spark, tmp_path):
@@ -150,3 +169,20 @@ def test_upserts_supersede_all_rows_of_a_key_across_compactions(spark, tmp_path,
         table.upsert(frame(spark, [(key, value) for key in change for value in change[key]], LAYOUT))
         expected |= change
         assert_same_rows(table.read(), [{"key": key, "value": v} for key in expected for v in expected[key]])
+
+
+def test_forty_small_upserts_do_not_rewrite_the_base(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), LAYOUT, ["key"]).create()
+    base = table.replace(spark.range(1000).selectExpr("id AS key", "-1 AS value"))
+    for number in range(40):
+        table.upsert(spark.range(0, 1, 1, 1).selectExpr(f"{number % 30} AS key", f"{number} AS value"))
+    assert table.read_base().inputFiles() == base.inputFiles() and len(table.read_appended().inputFiles()) <= 16
+    assert dict(table.read().collect()) == {str(n): -1 for n in range(1000)} | {str(n % 30): n for n in range(40)}
+
+
+def test_a_work_table_frees_only_the_copies_that_it_wrote(spark, tmp_path):
+    rows = frame(spark, [("a", 1)], LAYOUT)
+    Table(spark, str(tmp_path), LAYOUT).create().replace(rows)
+    for _ in range(3):
+        WorkTable(spark, str(tmp_path), LAYOUT).replace(rows)
+    assert sorted(int(folder.name.split("-")[0]) for folder in tmp_path.iterdir()) == [0, 1, 4]
