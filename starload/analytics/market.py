@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starload.analytics.measures import average_pay, is_remote, named_facts
+from starload.analytics.measures import has_pay, is_remote, named_facts
 from starload.functions.list_text import from_list_text
 from starload.functions.numbers import is_finite
 from starload.functions.times import utc_month, utc_week
@@ -61,15 +61,19 @@ def weekly_volumes(postings: DataFrame) -> DataFrame:
 def cube_postings(postings: DataFrame) -> DataFrame:
     """Measures for every subset of state, schedule type and month; `level` marks what is summed."""
     axes = ("state", "schedule_type", "month")
+    pay = F.when(has_pay(), F.col("salary"))
+    sums = {"facts": F.count("*"), "remote": F.count_if(is_remote()), "paid": F.count(pay), "pay": F.sum(pay)}
     return (
         postings.withColumn("month", utc_month(F.col("timestamp")))
+        .groupBy(*axes, "company_id")
+        .agg(*[total.alias(name) for name, total in sums.items()])
         .cube(*axes)
         .agg(
             F.grouping_id().cast("int").alias("level"),
-            F.count("*").alias("postings"),
+            F.sum("facts").alias("postings"),
             F.count_distinct("company_id").alias("employers"),
-            F.avg(is_remote().cast("int")).alias("remote_share"),
-            average_pay(),
+            (F.sum("remote") / F.sum("facts")).alias("remote_share"),
+            F.try_divide(F.sum("pay"), F.sum("paid")).alias("avg_salary"),
         )
         .select("level", *axes, "postings", "employers", "remote_share", "avg_salary")
     )

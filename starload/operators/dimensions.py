@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from starload.functions.ids import mint_id
 from starload.operators.conform import union_by_name
 from starload.operators.dedup import aggregate_by
-from starload.operators.joins import lookup_joins
+from starload.operators.joins import lookup_join, lookup_joins
 from starload.operators.sizing import fits_broadcast, with_known_size
+from starload.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -67,11 +68,14 @@ def stack_members(members: Members) -> DataFrame:
 def resolve_names(rows: DataFrame, members: Members) -> DataFrame:
     """The key map of the rows: `(dimension, id, name, is_new)` for every name that they mention.
 
-    A stored id wins over a minted one, and of several stored ids the smallest.
+    A stored id wins over a minted one, and of several stored ids the smallest. While the names fit
+    a broadcast, only the members that have one of them are shuffled.
     """
-    wanted_or_stored = union_by_name(distinct_names(rows, members), stack_members(members))
+    wanted, stored = materialize(distinct_names(rows, members)), stack_members(members)
+    if fits_broadcast(wanted):
+        stored = lookup_join(stored, wanted, ["dimension", "name"], "left_semi")
     names = aggregate_by(
-        wanted_or_stored,
+        union_by_name(wanted, stored),
         ["dimension", "name"],
         F.min("id").alias("stored_id"),
         F.bool_or(F.isnull("id")).alias("wanted"),

@@ -5,22 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Tasks merge their summaries in this many groups, so that no single task has to merge them all.
+_MERGE_GROUPS = 64
+
 
 def heavy_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """`field`, `value` and `rows` for the non-null texts that fill at least a share of the rows.
 
-    A frequent-items summary (Karp, Shenker and Papadimitriou, 2003) keeps at most `2 / min_share`
-    candidates per column, among them every heavy value. A second pass counts just those.
+    Each task keeps a frequent-items summary of each column (Misra and Gries, 1982). Merged in two levels,
+    they leave at most `4 / min_share` candidates per column, among them every heavy value. A second pass
+    counts just those.
     """
-    # One task merges the summaries, so there is only one per core. A null candidate would fail it.
-    per_core = rows.fillna("", list(columns)).coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-    summary = per_core.freqItems(list(columns), min_share / 2).toDF(*columns)
-    candidates = summary.unpivot([], list(columns), "field", "values").select(
-        "field", F.explode("values").alias("cell")
+    cells, kept = rows.unpivot([], list(columns), "field", "cell"), round(4 / min_share)
+    summaries = (
+        cells.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("field", "group")
+        .agg(F.expr(f"approx_top_k(coalesce(cell, ''), {kept}, {4 * kept})").alias("frequent"))
     )
+    estimates = summaries.select("field", F.inline("frequent")).groupBy("field", "item").agg(F.sum("count").alias("rows"))
+    rank = F.row_number().over(Window.partitionBy("field").orderBy(F.desc("rows"), "item"))
+    candidates = estimates.withColumn("rank", rank).where(F.col("rank") <= kept).selectExpr("field", "item AS cell")
     counted = (
-        rows.unpivot([], list(columns), "field", "cell")
-        .join(F.broadcast(candidates.withColumn("value", F.col("cell"))), ["field", "cell"], "left")
+        cells.join(F.broadcast(candidates.withColumn("value", F.col("cell"))), ["field", "cell"], "left")
         .groupBy("field", "value")
         .agg(F.count("*").alias("rows"))
     )

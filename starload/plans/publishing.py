@@ -1,13 +1,14 @@
 """Hand data to analysts and to other systems."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.times import utc_month
 from starload.operators.dimensions import Members, attach_names
+from starload.operators.validate import any_of
 from starload.postings.dataset import read_members
 from starload.postings.sandbox import Sandbox
 from starload.postings.schema import DETAILS, STAGED
@@ -16,6 +17,20 @@ from starload.sources.files import list_files
 from starload.sources.tables import replace_output
 
 
+def _seen_in(month: date) -> Column:
+    """A range of the stored time, which a Parquet scan can skip by."""
+    start = datetime(month.year, month.month, 1, tzinfo=UTC)
+    return (F.col("timestamp") >= start) & (F.col("timestamp") < (start + timedelta(31)).replace(day=1))
+
+
+def wide_postings(facts: DataFrame, members: Members, months: Sequence[date] | None = None) -> DataFrame:
+    """The facts of some or all months, with names in place of keys and their `month`."""
+    if months is not None:
+        facts = facts.where(any_of([F.lit(False), *map(_seen_in, months)]))
+    names, month = [dimension.attribute for dimension in members], utc_month(F.col("timestamp")).alias("month")
+    return attach_names(facts, members, ["job_id"]).select("job_id", *names, *DETAILS, month)
+
+
 def publish_wide(
     facts: DataFrame, members: Members, folder: str, months: Sequence[date] | None = None
 ) -> DataFrame:
@@ -23,13 +38,8 @@ def publish_wide(
 
     Only the months that are written are replaced. Name `months` to republish just those.
     """
-    names = [dimension.attribute for dimension in members]
-    wide = attach_names(facts, members, ["job_id"]).select(
-        "job_id", *names, *DETAILS, utc_month(F.col("timestamp")).alias("month")
-    )
-    if months is not None:
-        wide = wide.where(F.col("month").isin(list(months)))
-    writer = wide.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    wide = wide_postings(facts, members, months)
+    writer = wide.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("month").parquet(folder)
     return facts.sparkSession.read.schema(wide.schema).parquet(folder)
 

@@ -47,7 +47,11 @@ WHERE lag IS NOT NULL GROUP BY 1
 """
 
 MISCONVERTED_SALARIES = f"""
-SELECT * FROM (
+SELECT *, CASE WHEN salary <= 0 THEN 'placeholder'
+               WHEN list_bool_or([salary <= 1.5 * (quoted * n) AND 1.5 * salary >= quoted * n
+                                  FOR n IN [2080, 260, 52, 12, 1]]) THEN 'wrong_period'
+               ELSE 'mismatch' END AS kind
+FROM (
     SELECT row_id, e.job_id, salary_type, {sql.as_number(sql.stripped("salary_avg"))} AS quoted, e.salary,
            quoted * CASE salary_type WHEN 'an hour' THEN 2080 WHEN 'a day' THEN 260 WHEN 'a week' THEN 52
                                      WHEN 'a month' THEN 12 WHEN 'a year' THEN 1 END AS expected_salary

@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.functions.ids import fingerprint
 from starload.functions.numbers import is_positive, parse_number
 from starload.functions.text import is_null_token, strip_whitespace
 from starload.functions.times import hours_between, utc_week
 from starload.operators.joins import lookup_join
 from starload.operators.percentiles import percentile_of, ranked_values
+from starload.operators.validate import any_of
 from starload.postings.dataset import read_table, read_tables
 from starload.postings.export import name_fields, tidy_fields, typed_fields
 from starload.postings.schema import DELIVERY_IDS, REQUIRED
@@ -17,6 +19,7 @@ LATE_AFTER_HOURS = 168
 # Paid periods in a year of full-time work.
 PERIODS_PER_YEAR = {"an hour": 2080, "a day": 260, "a week": 52, "a month": 12, "a year": 1}
 MAX_CONVERSION_ERROR = 1.5
+_FINGERPRINT_BYTES = 32
 _CELL_KINDS = ("null", "token", "blank", "padded", "plain")
 
 
@@ -37,19 +40,23 @@ def _cell_kind() -> Column:
 
 
 def profile_columns(export: DataFrame) -> DataFrame:
-    """Per raw column: its cells by kind, its exact number of distinct values and the longest."""
+    """Per raw column: its cells by kind, its exact number of distinct values and the longest.
+
+    A cell that is no shorter than its fingerprint is shuffled as that.
+    """
     columns = [name for name in export.columns if name not in DELIVERY_IDS]
-    values = _cells(export, [], columns, "column_name").groupBy("column_name", "cell").count()
+    value = F.when(F.octet_length("cell") >= _FINGERPRINT_BYTES, fingerprint("cell")).otherwise(F.expr("binary(cell)"))
+    traits = value.alias("value"), _cell_kind().alias("kind"), F.length("cell").alias("length")
+    values = _cells(export, [], columns, "column_name").groupBy("column_name", *traits).count()
     even_if_empty = export.sparkSession.range(1).select(F.explode(F.lit(columns)).alias("column_name"))
     kinds = [
         F.zeroifnull(F.sum(F.when(F.col("kind") == kind, F.col("count")))).alias(f"{kind}_cells")
         for kind in _CELL_KINDS
     ]
     return (
-        values.withColumn("kind", _cell_kind())
-        .unionByName(even_if_empty, allowMissingColumns=True)
+        values.unionByName(even_if_empty, allowMissingColumns=True)
         .groupBy("column_name")
-        .agg(*kinds, F.count("cell").alias("distinct_values"), F.max(F.length("cell")).alias("max_length"))
+        .agg(*kinds, F.count("value").alias("distinct_values"), F.max("length").alias("max_length"))
     )
 
 
@@ -114,15 +121,25 @@ def arrival_lags(export: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def misconverted_salaries(export: DataFrame) -> DataFrame:
-    """The rows whose yearly salary is far from their pay as quoted, which the load drops unread."""
+    """The rows whose yearly salary is far from their pay as quoted, which the load drops unread.
+
+    `kind` is `placeholder` for a salary of 0 or less, `wrong_period` if it fits the pay under another
+    period, and else `mismatch`.
+    """
     periods = F.coalesce(*[F.when(F.col("salary_type") == period, n) for period, n in PERIODS_PER_YEAR.items()])
     salary, expected = F.col("salary"), F.col("expected_salary")
+
+    def fits(amount: Column) -> Column:
+        return (salary <= amount * MAX_CONVERSION_ERROR) & (salary * MAX_CONVERSION_ERROR >= amount)
+
+    fits_any_period = any_of(fits(F.col("quoted") * times) for times in PERIODS_PER_YEAR.values())
+    kind = F.when(salary <= 0, "placeholder").when(fits_any_period, "wrong_period").otherwise("mismatch")
     return (
         typed_fields(export, "job_id", "salary_type", "salary_avg", "salary")
         .select("row_id", "job_id", "salary_type", parse_number(F.col("salary_avg")).alias("quoted"), "salary")
         .withColumn("expected_salary", F.col("quoted") * periods)
-        .where(is_positive(expected))
-        .where((salary > expected * MAX_CONVERSION_ERROR) | (salary * MAX_CONVERSION_ERROR < expected))
+        .where(is_positive(expected) & ~fits(expected))
+        .withColumn("kind", kind)
     )
 
 

@@ -1,17 +1,23 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from starload.analytics.market import salary_by_state_and_board
+from starload.operators.dimensions import resolve_names
+from starload.operators.heavy_hitters import heavy_values
 from starload.operators.joins import drop_known, lookup_join, touched_by
-from starload.postings.dataset import read_table, read_tables
+from starload.operators.sizing import sample_rows
+from starload.plans.publishing import publish_wide, wide_postings
+from starload.postings.dataset import read_members, read_table, read_tables
 from starload.postings.export import check_export
 from starload.postings.feed import flatten
-from starload.postings.schema import REQUIRED
+from starload.postings.schema import COMPANY, REQUIRED
 from starload.postings.staging import screen_export
+from starload.quality.export import profile_columns
 from tests.helpers import on_datasets, rows_of, session_settings
 
 # The JVM does not compile a larger method, and interpreting one is several times slower.
@@ -69,3 +75,32 @@ def test_the_size_of_a_lookup_decides_its_join(spark, data_dir, explain, thresho
         named = lookup_join(facts, companies, ["company_id"], "inner", spread_by=["job_id"])
         assert f"{join} Inner" in explain(named)
         assert named.count() == facts.join(companies, "company_id").count()
+
+
+def test_a_small_delivery_shuffles_only_its_own_members(spark, data_dir, explain):
+    members = read_members(spark, data_dir, COMPANY)
+    plan = explain(resolve_names(members[COMPANY].limit(3), members), "simple")
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert re.search(r"(?s)Exchange hashpartitioning.*BroadcastHashJoin[^\n]*LeftSemi.*dim_company", plan)
+
+
+def test_a_sample_is_drawn_without_a_sort(spark, data_dir, explain):
+    sample = sample_rows(read_table(spark, data_dir, "fact_job").select("job_id", "title"))
+    assert "Sort" not in explain(sample) and sample.count() == 64
+
+
+def test_publishing_prunes_by_time_and_writes_few_files(spark, data_dir, explain, tmp_path):
+    facts, members = read_table(spark, data_dir, "fact_job"), read_members(spark, data_dir)
+    assert "GreaterThanOrEqual(timestamp,2023-03-01" in explain(wide_postings(facts, members, [date(2023, 3, 1)]))
+    published = publish_wide(facts.repartition(20), members, str(tmp_path))
+    assert len(published.inputFiles()) == published.select("month").distinct().count()
+
+
+def test_the_column_profile_shuffles_no_raw_cell(spark, data_dir, explain):
+    plan = explain(profile_columns(read_table(spark, data_dir, "posting_export")))
+    assert "sha2" in plan and not re.search(r"hashpartitioning\([^)]*cell#", plan)
+
+
+def test_the_search_for_heavy_values_keeps_the_scan_parallel(spark, data_dir, explain):
+    plan = explain(heavy_values(read_table(spark, data_dir, "fact_job"), ["title"], 0.01))
+    assert "Coalesce" not in plan and "SinglePartition" not in plan
