@@ -22,6 +22,13 @@ def spark(tmp_path_factory):
     return session
 
 
+class Datasets(dict):
+    """Datasets that the tests do not build are looked for in `TEST_DATA_DIR`, and only when a test needs one."""
+
+    def __missing__(self, name):
+        return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory):
     """The folder of each dataset by name."""
@@ -30,8 +37,7 @@ def datasets(tmp_path_factory):
         "tricky_json": awkward_tables(seed=11, tricky_json=True),
         "empty": {},
     }
-    folders = {name: write_dataset(tmp_path_factory.mktemp(name), tables) for name, tables in built.items()}
-    return folders | {name: f"{os.environ['TEST_DATA_DIR']}/{name}" for name in ("sf0.001", "sf0.01", "sf0.1")}
+    return Datasets({name: write_dataset(tmp_path_factory.mktemp(name), tables) for name, tables in built.items()})
 
 
 @pytest.fixture
