@@ -84,7 +84,9 @@ def _salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, sample: DataFrame, row_hash: Column
 ) -> DataFrame:
     """Deal a key that the sample met n times over n salts, and repeat only its lookup row."""
-    key_hash = F.xxhash64(*on).alias("_key_hash")
+    # Equal numbers of different widths hash differently, so both sides are hashed in their common type.
+    common = rows.select(*on).union(lookup.select(*on)).schema
+    key_hash = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common]).alias("_key_hash")
     frequent = F.broadcast(sample.groupBy(key_hash).agg(F.count("*").alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
 

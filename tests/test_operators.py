@@ -97,6 +97,11 @@ def test_salting_spreads_a_hot_key(spark, skewed):
         assert largest_partition_share(joined.where("id <= last")) < 0.3
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_salted_keys_match_across_number_widths(spark, skewed):
+    assert lookup_join(skewed, spark.range(10), ["id"], "inner").count() == 10
+
+
 def test_the_sample_ignores_partitioning(skewed):
     assert_same_rows(sample_rows(skewed.repartition(5)), sample_rows(skewed.coalesce(1)))
 
