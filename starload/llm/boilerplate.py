@@ -59,7 +59,7 @@ def _spreads(pages: Sequence[list[Block]], identities: Sequence[int], min_tokens
 def _candidates(blocks: list[Block], spreads: np.ndarray, margin_pages: float) -> list[tuple[str, int]]:
     """Text and spread of a page's article: as marked, else its richest container and all unique prose."""
     standing = max([0, *(block.standing for block in blocks)])
-    rated = [(block, spread) for block, spread in zip(blocks, spreads.tolist(), strict=True) if block.standing == standing]
+    rated = [(block, int(spreads[place])) for place, block in enumerate(blocks) if block.standing == standing]
     if standing < 2 and rated:
         worth = Counter()
         for block, spread in rated:
@@ -84,7 +84,8 @@ def main_texts(pages: Sequence[list[Block]], rules: RepeatRules) -> list[tuple[s
     template_pages = max(rules.template_pages, rules.template_share * len(known))
     articles = [_candidates(*page, margin_pages) for page in zip(pages, spreads, strict=True)]
     # Pages that have most of their articles in common are versions of one text, not uses of a template.
-    versions = sum(len(text) * (1 if spread >= template_pages else -1) for page in articles for text, spread in page) > 0
+    chars = [(len(text), spread >= template_pages) for article in articles for text, spread in article]
+    versions = sum(count if common else -count for count, common in chars) > 0
 
     results = []
     for blocks, page_spreads, article in zip(pages, spreads, articles, strict=True):
@@ -127,8 +128,9 @@ def extract_main_text(
     def extract(table: pa.Table) -> pa.Table:
         distinct = table["blocks"].combine_chunks().dictionary_encode()
         texts, repeated = zip(*main_texts(list(map(_unpack, distinct.dictionary.to_pylist())), rules), strict=True)
-        found = pa.table({"text": texts, "n_chars": list(map(len, texts)), "n_repeated_chars": repeated})
-        return found.take(distinct.indices).add_column(0, "url", table["url"]).add_column(0, "page_id", table["page_id"])
+        found = {"text": texts, "n_chars": list(map(len, texts)), "n_repeated_chars": repeated}
+        per_row = {name: pa.array(values).take(distinct.indices) for name, values in found.items()}
+        return pa.table({"page_id": table["page_id"], "url": table["url"], **per_row})
 
     layout = f"{parsed.select('page_id', 'url').schema.toDDL()}, text string, n_chars long, n_repeated_chars long"
     return parsed.groupBy("host", "shard").applyInArrow(extract, layout)

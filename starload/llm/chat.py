@@ -37,7 +37,8 @@ def _parents(numbered: DataFrame) -> DataFrame:
     """`thread`, `message`, the `parent` that it answers (-1 for none), and whether a quotation shows that."""
     passages = numbered.select("thread", "message", F.inline("passages"))
     originals = passages.where("depth = 0").groupBy("hash", "thread").agg(F.min("message").alias("original"))
-    matches = lookup_join(passages.where("depth > 0"), originals, ["hash", "thread"], "inner").where("original < message")
+    quoted = passages.where("depth > 0")
+    matches = lookup_join(quoted, originals, ["hash", "thread"], "inner").where("original < message")
     support = matches.groupBy("thread", "message", "depth", "original").agg(F.sum("chars").alias("chars"))
     levels = support.groupBy("thread", "message", "depth").agg(F.max(F.struct("chars", "original")).alias("best"))
     ancestors = F.sort_array(F.collect_list(F.struct("depth", "best.original")))["original"]
@@ -59,11 +60,11 @@ def _with_branches(parents: DataFrame, block_size: int) -> DataFrame:
     """
     first_replies = parents.where("parent >= 0").groupBy("thread", "parent").agg(F.min("message").alias("message"))
     continuing = parents.join(first_replies.withColumnRenamed("parent", "above"), ["thread", "message"], "left")
-    base = F.col("base")
 
     def follow(done: Column, link: Column) -> Column:
-        own = F.struct(F.coalesce(link["above"], link["message"]).alias("branch"), link["above"].isNull().alias("final"))
-        return F.array_append(done, F.coalesce(F.get(done, (link["above"] - base).try_cast("int")), own))
+        above = link["above"]
+        own = F.struct(F.coalesce(above, link["message"]).alias("branch"), above.isNull().alias("final"))
+        return F.array_append(done, F.coalesce(F.get(done, (above - F.col("base")).try_cast("int")), own))
 
     block = (F.col("message") - F.col("message") % block_size).alias("base")
     links = F.sort_array(F.collect_list(F.struct("message", "parent", "quoted", "above"))).alias("links")

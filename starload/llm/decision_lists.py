@@ -60,7 +60,8 @@ def _best_condition(statistics: Mapping[str, np.ndarray], wanted: np.ndarray, am
             continue
         hits_below, rows_below = np.bincount(places, wanted[among]).cumsum()[:-1], np.bincount(places).cumsum()[:-1]
         gaps = np.diff(values) / (values[-1] - values[0])
-        for comparison, hits, covered in ("<=", hits_below, rows_below), (">", all_hits - hits_below, rows - rows_below):
+        sides = {"<=": (hits_below, rows_below), ">": (all_hits - hits_below, rows - rows_below)}
+        for comparison, (hits, covered) in sides.items():
             gains = hits * np.log(np.maximum(hits, 1) / covered * rows / max(all_hits, 1))
             cut = np.lexsort((gaps, gains))[-1]
             if (merit := (gains[cut], gaps[cut])) > best_merit:

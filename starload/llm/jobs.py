@@ -83,7 +83,8 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxic_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of each document and the passages that cause it, learned from two thirds of the labels."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _held_out(folds=3, remainder=1)
-    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity_model(docs, _labels(spark, data_dir).where(~held_out)))
+    model = toxicity.train_toxicity_model(docs, _labels(spark, data_dir).where(~held_out))
+    scored = toxicity.score_toxicity(docs, model)
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return scored.select("doc_id", held_out, "score", predicted, "passages")
 

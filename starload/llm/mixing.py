@@ -93,8 +93,8 @@ class Mixture:
 
     def shares(self) -> DataFrame:
         """Per row: `doc_id`, `size`, `source_size`, `target`, `taken`, `source` and `copies`. No text is reread."""
-        taken = (F.col("size") * F.col("copies")).alias("taken")
-        return self._with_copies(self.sizes).select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+        counted = self._with_copies(self.sizes).withColumn("taken", F.col("size") * F.col("copies"))
+        return counted.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
     def documents(self) -> DataFrame:
         """The mix itself: each row, with all its columns, as often as it is taken."""

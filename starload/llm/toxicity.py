@@ -114,9 +114,11 @@ def _learn_lexicons(sample: DataFrame) -> tuple[Lexicon, list[Lexicon]]:
     terms, tested = [row.term for row in candidates], measured["tested"]
     counts = np.array([row[1:] for row in candidates], float).reshape(-1, FOLDS, 2)
     totals = np.array([measured[name] for name in cells], float).reshape(FOLDS, 2)
-    subsets = [np.arange(FOLDS) != left_out for left_out in range(-1, FOLDS)]
-    whole, *without = (_lexicon(terms, counts[:, used].sum(axis=1), totals[used].sum(axis=0), tested) for used in subsets)
-    return whole, without
+
+    def lexicon_of(folds: np.ndarray) -> Lexicon:
+        return _lexicon(terms, counts[:, folds].sum(axis=1), totals[folds].sum(axis=0), tested)
+
+    return lexicon_of(np.arange(FOLDS)), [lexicon_of(np.arange(FOLDS) != fold) for fold in range(FOLDS)]
 
 
 @dataclass(frozen=True)
@@ -142,7 +144,8 @@ def _weigh(law: ChanceLaw, significance: float, words: int, segments: list[Segme
     rated = [(segment, law.surprise(segment.score, words)) for segment in segments]
     significant = [(segment, surprise) for segment, surprise in rated if surprise >= -math.log(significance)]
     evidence = sum(surprise for _, surprise in significant) or max((surprise for _, surprise in rated), default=0)
-    return math.log1p(evidence), [(*segment[:2], segment.score, math.exp(-surprise)) for segment, surprise in significant]
+    passages = [(segment.start, segment.end, segment.score, math.exp(-surprise)) for segment, surprise in significant]
+    return math.log1p(evidence), passages
 
 
 @dataclass(frozen=True)

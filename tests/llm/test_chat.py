@@ -32,7 +32,8 @@ def test_quotations_and_their_attributions_are_removed(text, own):
 
 
 def test_a_sentence_matches_after_new_wrapping_case_and_spacing():
-    (original,), (quoted,) = passages("Hi. The ﬁrst  train leaves at six. Bye"), passages("> > the first TRAIN\n>> leaves at six!")
+    (original,) = passages("Hi. The ﬁrst  train leaves at six. Bye")
+    (quoted,) = passages("> > the first TRAIN\n>> leaves at six!")
     assert {(2, code, chars) for _, code, chars in original} & set(quoted)
 
 
@@ -55,8 +56,8 @@ def test_replies_follow_what_they_quote(spark):
 
 @pytest.mark.usefixtures("without_broadcasts")
 def test_a_large_random_tree_is_recovered_across_blocks(spark):
-    rng, bodies = random.Random(9), [f"message {number} says {prose(number, 4).replace('.', '')}" for number in range(400)]
-    bodies = [" ".join(body.split()) for body in bodies]
+    rng = random.Random(9)
+    bodies = [" ".join(f"message {number} says {prose(number, 4)}".replace(".", "").split()) for number in range(400)]
     rows, chains, ends = [(1, 0, "u", bodies[0])], {0: [0]}, {0: 0}
     for number in range(1, 400):
         parent = rng.choices([number - 1, max(0, number - 12), 0], [16, 3, 1])[0]

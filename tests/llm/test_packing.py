@@ -106,7 +106,8 @@ def test_an_impossible_length_is_refused(spark, length):
 def test_documents_can_be_read_back_from_the_assembled_sequences(spark):
     texts, tokenizer = [prose(seed, 3 * seed) for seed in range(30)], Tokenizer.from_file(tokenizer_file())
     placed = pack_pieces(cut_pieces(documents(spark, texts), tokenizer_file(), 100, end_id=49407), 100)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(placed).collect()}
+    assembled = assemble_sequences(placed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
     restored = [[] for _ in texts]
     for row in placed.orderBy("piece").collect():
         restored[row.doc_id] += sequences[row.sequence_id][row.offset : row.offset + row.length]

@@ -71,7 +71,8 @@ def test_covering_recovers_a_conjunction_and_a_threshold_despite_wrong_labels():
 
 def test_the_first_rule_that_holds_is_named(spark):
     symbols, words = Condition("symbols_per_word", ">", 1), Condition("mean_word_length", "<=", 50)
-    judged = apply_quality_rules(documents(spark, [junk(1), prose(1), "x" * 51]), [Rule((symbols, words)), Rule((words,))])
+    rules = [Rule((symbols, words)), Rule((words,))]
+    judged = apply_quality_rules(documents(spark, [junk(1), prose(1), "x" * 51]), rules)
     assert [row.rule for row in judged.orderBy("doc_id").collect()] == [f"{symbols} AND {words}", str(words), None]
 
 

@@ -58,7 +58,8 @@ def test_odd_rows(spark, model):
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(101, 1, 0), (0, 1, 0), (4, 1, None), (None, 1, 1)], 0.25)])
 def test_without_both_classes_every_text_scores_the_prior(spark, labels, score):
-    assert train_toxicity_model(odd_documents(spark), frame(spark, labels, LABELS)).assess("a")[0] == pytest.approx(score)
+    model = train_toxicity_model(odd_documents(spark), frame(spark, labels, LABELS))
+    assert model.assess("a")[0] == pytest.approx(score)
 
 
 @on_datasets("sf0.1")
