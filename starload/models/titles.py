@@ -81,7 +81,8 @@ def parse_titles(titles: DataFrame) -> DataFrame:
 def _spellings(rows: DataFrame, word: str) -> DataFrame:
     """Add the word with at most one character deleted. Words one typing error apart share a `spelling`."""
     places = F.sequence(F.lit(1), F.length(word) + 1)
-    return rows.withColumn("spelling", F.explode(F.transform(places, lambda at: F.xxhash64(F.overlay(word, F.lit(""), at, 1)))))
+    spellings = F.transform(places, lambda at: F.xxhash64(F.overlay(word, F.lit(""), at, 1)))
+    return rows.withColumn("spelling", F.explode(F.array_distinct(spellings)))
 
 
 def _respellings(cores: DataFrame, attested: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def _respellings(cores: DataFrame, attested: DataFrame) -> DataFrame:
     near = _spellings(typed, "word").join(_spellings(vocabulary, "meant"), "spelling")
     slips = near.where("word != meant AND 2 * levenshtein(word, meant) <= length(meant) AND length(meant) > 2")
     mended = lookup_join(placed, slips.groupBy("word").agg(F.collect_set("meant").alias("options")), ["word"], "inner")
-    text = F.transform(F.split("core", " "), lambda word, at: F.when(at == F.col("place"), F.col("meant")).otherwise(word))
+    text = F.expr("transform(split(core, ' '), (typed, n) -> if(n = place, meant, typed))")
     return mended.withColumn("meant", F.explode("options")).select("core", F.array_join(text, " ").alias("text"))
 
 

@@ -22,8 +22,8 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> D
         .groupBy("field", "group")
         .agg(F.expr(f"approx_top_k(coalesce(cell, ''), {kept}, {4 * kept})").alias("frequent"))
     )
-    estimates = summaries.select("field", F.inline("frequent")).groupBy("field", "item").agg(F.sum("count").alias("rows"))
-    rank = F.row_number().over(Window.partitionBy("field").orderBy(F.desc("rows"), "item"))
+    estimates = summaries.select("field", F.inline("frequent")).groupBy("field", "item").sum("count")
+    rank = F.row_number().over(Window.partitionBy("field").orderBy(F.desc("sum(count)"), "item"))
     candidates = estimates.withColumn("rank", rank).where(F.col("rank") <= kept).selectExpr("field", "item AS cell")
     counted = (
         cells.join(F.broadcast(candidates.withColumn("value", F.col("cell"))), ["field", "cell"], "left")

@@ -47,7 +47,8 @@ def straggler_bytes(scan: DataFrame) -> int:
     """The size from which a file, read by one task, would take over twice a task's fair share of a scan."""
     settings = _sql_settings(scan)
     slots = max(scan.sparkSession.sparkContext.defaultParallelism, settings.numShufflePartitions())
-    return max(2 * _estimated_bytes(scan) // slots, min(4 * settings.filesOpenCostInBytes(), settings.filesMaxPartitionBytes()))
+    worth_cutting = min(4 * settings.filesOpenCostInBytes(), settings.filesMaxPartitionBytes())
+    return max(2 * _estimated_bytes(scan) // slots, worth_cutting)
 
 
 def sample_size(rows: DataFrame) -> int:

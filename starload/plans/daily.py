@@ -49,7 +49,8 @@ def run_daily_load(
     options: LoadOptions = LoadOptions(),
 ) -> StarLoad:
     """Load the CSV files and, if given, the landed responses into the warehouse at a root."""
-    return load_with_new_responses(read_export(spark, export_path), responses_path, Warehouse(spark, warehouse_root), options)
+    export = read_export(spark, export_path)
+    return load_with_new_responses(export, responses_path, Warehouse(spark, warehouse_root), options)
 
 
 def load_with_new_responses(

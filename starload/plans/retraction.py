@@ -30,8 +30,9 @@ def retract_files(warehouse: Warehouse, export: DataFrame, withdrawn: DataFrame)
     warehouse.require()
     earlier = warehouse.withdrawn_files.read()
     withdrawn = earlier.union(warehouse.withdrawn_files.append(withdrawn.select("file_id").subtract(earlier)))
-    from_withdrawn = lookup_join(warehouse.origins.read(), withdrawn, ["file_id"], "left_semi", ["job_id"])
-    affected, found = materialize_measured(from_withdrawn.selectExpr("job_id", "stage_id AS old_row_id"), n=F.count("*"))
+    origins = warehouse.origins.read().selectExpr("job_id", "file_id", "stage_id AS old_row_id")
+    from_withdrawn = lookup_join(origins, withdrawn, ["file_id"], "left_semi", ["job_id"])
+    affected, found = materialize_measured(from_withdrawn.drop("file_id"), facts=F.count("*"))
 
     remaining = lookup_join(export, withdrawn, ["file_id"], "left_anti", ["row_id"])
     loadable = screen_export(check_export(remaining)).where(is_loadable())
@@ -39,7 +40,7 @@ def retract_files(warehouse: Warehouse, export: DataFrame, withdrawn: DataFrame)
     winners = materialize(normalise(first_per_key(candidates, ["job_id"], ["stage_id"])))
     key_map = append_members(resolve_names(winners, warehouse.members()), warehouse)
     changes = materialize(affected.join(attach_keys(winners, key_map, DIMENSIONS, ["job_id"]), "job_id", "left"))
-    if found["n"]:
+    if found["facts"]:
         untouched = warehouse.facts.read().join(as_build_side(affected), "job_id", "left_anti")
         warehouse.facts.replace(untouched.unionByName(changes.where("stage_id IS NOT NULL").select(*FACTS.names)))
         warehouse.origins.upsert(changes)

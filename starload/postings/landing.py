@@ -31,9 +31,10 @@ class Landing:
         they only get their names and times, rounded up to milliseconds.
         """
         listed = versions.select("file_id")
-        records = lookup_join(export, listed, ["file_id"], "left_semi", ["row_id"]).select("file_id", "row_id", _record())
-        headers = (listed if always_header else records.select("file_id").distinct()).withColumn("record", F.lit(_HEADER))
-        lines = union_by_name(records, headers).repartition("file_id").sortWithinPartitions("file_id", "row_id")
+        rows = lookup_join(export, listed, ["file_id"], "left_semi", ["row_id"])
+        headed = listed if always_header else rows.select("file_id").distinct()
+        lines = union_by_name(rows.select("file_id", "row_id", _record()), headed.withColumn("record", F.lit(_HEADER)))
+        lines = lines.repartition("file_id").sortWithinPartitions("file_id", "row_id")
         millis = F.greatest(F.lit(0), F.expr("(unix_micros(updated_at) + 999) DIV 1000"))
         with temporary_folder(self.spark, "incoming") as incoming:
             lines.drop("row_id").write.partitionBy("file_id").option("maxRecordsPerFile", 0).text(f"{incoming}/files")

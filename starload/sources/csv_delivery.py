@@ -67,8 +67,9 @@ class CsvDelivery:
         self._spark, self._paths = spark, paths
         self._is_large = F.col("_metadata.file_size") > straggler_bytes(text)
         self._large_lines = placed_lines(text.where(self._is_large))
+        small_lines = placed_lines(text.where(~self._is_large))
         self._blocks, self._found = materialize_measured(
-            union_by_name(_survey(placed_lines(text.where(~self._is_large))), _survey(self._large_lines, *quote_counts())),
+            union_by_name(_survey(small_lines), _survey(self._large_lines, *quote_counts())),
             layouts=F.size(F.collect_set(F.when(F.col("block") == 0, F.zeroifnull("layout")))),
             large_blocks=F.count("odd_lines"),
             example=F.min(F.when(F.isnotnull("layout"), F.col("file"))),
@@ -78,10 +79,9 @@ class CsvDelivery:
         """For each `_chunk` its file's `path` and `updated_at`, and `chunk_no` and `file_no` in order of paths."""
         blocks = self._blocks.withColumns({"path": files.decoded(F.col("file")), "all": F.lit(0)})
         counts = {"chunk_no": sum_before(F.lit(1)), "files_before": sum_before(F.expr("int(block = 0)"))}
-        numbered = scan_in_order(blocks, ["all"], ["path", "block"], **counts).selectExpr(
-            "xxhash64(file, block) AS _chunk", "path", "updated_at", "chunk_no", "files_before - int(block > 0) AS file_no"
-        )
-        return materialize(numbered)
+        numbered = scan_in_order(blocks, ["all"], ["path", "block"], **counts)
+        derived = "xxhash64(file, block) AS _chunk", "files_before - int(block > 0) AS file_no"
+        return materialize(numbered.selectExpr("path", "updated_at", "chunk_no", *derived))
 
     def layouts(self, declared: StructType) -> Iterator[Layout]:
         """The records of each layout, with their columns in file order and then the `RECORD_COLUMNS`.

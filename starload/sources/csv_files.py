@@ -25,7 +25,8 @@ _WRITE_OPTIONS = {
 
 def _sound_records(spark: SparkSession, paths: str | list[str], declared: StructType) -> list[DataFrame]:
     """The records of each layout, which fail as they are read if one is malformed."""
-    sound = F.when(F.isnull("_malformed"), True).otherwise(F.raise_error(F.concat(F.lit("Malformed record: "), "_malformed")))
+    failure = F.raise_error(F.concat(F.lit("Malformed record: "), "_malformed"))
+    sound = F.when(F.isnull("_malformed"), True).otherwise(failure)
     layouts = CsvDelivery(spark, paths).layouts(declared)
     return [layout.records.where(sound).drop(*RECORD_COLUMNS) for layout in layouts] or [empty_table(spark, declared)]
 

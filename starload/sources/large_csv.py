@@ -22,8 +22,9 @@ def position() -> Column:
 
 def placed_lines(text: DataFrame) -> DataFrame:
     """The lines of a text scan as `value`, with their `file`, its `updated_at`, their `block` and `line` there."""
-    origin = {"file_path": "file", "file_modification_time": "updated_at", "file_block_start": "block"}
-    return text.select("value", *[F.col(f"_metadata.{a}").alias(b) for a, b in origin.items()], position().alias("line"))
+    names = {"file_path": "file", "file_modification_time": "updated_at", "file_block_start": "block"}
+    origin = [F.col("_metadata")[field].alias(name) for field, name in names.items()]
+    return text.select("value", *origin, position().alias("line"))
 
 
 def _toggles_quotes() -> Column:

@@ -39,7 +39,9 @@ from starload.streaming.replay import EXPORT, FEED, replay
 COMPLETED_POSTINGS = StructType([RESPONSES["response_id"], *[STAGED[name] for name in FIELDS]])
 
 
-def for_each_export(arrivals: DataFrame, handle: Callable[[DataFrame, str], None], schedule: Schedule) -> StreamingQuery:
+def for_each_export(
+    arrivals: DataFrame, handle: Callable[[DataFrame, str], None], schedule: Schedule
+) -> StreamingQuery:
     """`for_each_batch` with the rows of the export files that have arrived."""
 
     def read(listing: DataFrame, label: str) -> None:

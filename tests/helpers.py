@@ -3,6 +3,7 @@
 import csv
 import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from unittest import mock
@@ -45,6 +46,12 @@ def session_settings(spark, settings):
             spark.conf.set(name, value)
 
 
+def run_together(spark, jobs, data_dir, settings):
+    """The future rows of each job. Several run at once, as none fills the cores."""
+    with session_settings(spark, settings), ThreadPoolExecutor(max_workers=5) as pool:
+        return {job: pool.submit(lambda job: rows_of(job(spark, data_dir)), job) for job in dict.fromkeys(jobs)}
+
+
 class Crash(Exception):
     """Stands for the loss of the whole application."""
 

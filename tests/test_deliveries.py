@@ -1,6 +1,7 @@
 """Export files as other systems write them: mixed, damaged, overwritten, streamed and withdrawn."""
 
 import os
+from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
 from urllib.parse import urlparse
@@ -13,26 +14,51 @@ from starload.plans import daily, on_demand, retraction
 from starload.plans.quarantine import run_quarantine
 from starload.postings.export import check_export, read_export
 from starload.postings.sandbox import Sandbox
-from starload.postings.schema import EXPORT_COLUMNS, FACTS, STAR_TABLES, STORED_TABLES
+from starload.postings.schema import EXPORT_COLUMNS, STAR_TABLES, STORED_TABLES
 from starload.postings.warehouse import Warehouse
 from starload.sources.files import watch_files
 from starload.sources.tables import Table
 from starload.streaming import loads
 from starload.streaming.batches import Schedule
 from tests import by_hand
-from tests.helpers import assert_same_rows, crash_at, deliver, on_datasets, rows_of, session_settings, table_rows
+from tests.helpers import (
+    LARGE_CLUSTER_SETTINGS,
+    assert_same_rows,
+    crash_at,
+    deliver,
+    on_datasets,
+    run_together,
+    table_rows,
+)
 
 TWO_BLANKS = [*EXPORT_COLUMNS, "unnamed_27"]
 BREAKS = "x\r\ny\nz\rw"
 APRIL = datetime(2024, 4, 1)
 
-everywhere = on_datasets("sf0.001", "awkward", "empty")
+JOBS = (
+    loads.stream_load_on_arrival,
+    on_demand.reload_overwritten_files,
+    retraction.retract_export_files,
+    daily.single_file_load,
+    daily.daily_reject_table,
+)
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "awkward", "empty"])
+def finished_jobs(request, spark, datasets):
+    """A dataset and the jobs' runs on it, in a session in which even a small file is worth cutting."""
+    settings = LARGE_CLUSTER_SETTINGS if request.param == "awkward" else {"spark.sql.files.openCostInBytes": "40000"}
+    return datasets[request.param], run_together(spark, JOBS, datasets[request.param], settings)
 
 
 def postings(*ids):
     return [{"raw_job_id": job_id, "raw_description": BREAKS, "raw_skills": "NA"} for job_id in ids]
 
 
+def row_id_as(name, rows):
+    return [{name if column == "row_id" else column: value for column, value in row.items()} for row in rows]
+
+
 def is_watched(version):
     return version["path"].startswith("exports/postings") and version["path"].endswith(".csv")
 
@@ -67,9 +93,9 @@ def test_a_column_missing_from_any_file_fails_the_read(spark, tmp_path, columns)
 
 
 def test_a_record_with_too_many_cells_is_never_valid(spark, tmp_path):
-    rows = [{"raw_job_id": "a", "raw_title": "Analyst~ Senior", "raw_description": '"1,\n' * 400_000}, *postings("b", "c")]
+    rows = [{"raw_job_id": "a", "raw_title": "Analyst~ Senior", "raw_description": '"1,\n' * 400_000}]
     # Damaged on purpose: an unquoted comma in the first record, and no last cell in the second.
-    path = Path(deliver(tmp_path / "in" / "a.csv", rows))
+    path = Path(deliver(tmp_path / "in" / "a.csv", rows + postings("b", "c")))
     path.write_bytes(path.read_bytes().replace(b"~", b",").replace(b",NA", b"", 1))
     deliver(tmp_path / "other" / "b.csv", [], columns=EXPORT_COLUMNS[:-1])
     checked = check_export(read_export(spark, str(path))).orderBy("row_id").collect()
@@ -78,7 +104,8 @@ def test_a_record_with_too_many_cells_is_never_valid(spark, tmp_path):
     verdicts = run_quarantine(spark, [str(path), str(tmp_path / "other")], str(tmp_path / "out")).orderBy("record_no")
     assert [row[1:4] for row in verdicts.collect()] == [(1, "ragged", None), (2, "valid", "b"), (3, "valid", "c")]
     layout = StructType.fromDDL("path string, content string, reason string")
-    (ragged,), (refused,) = (Table(spark, f"{tmp_path}/out/{name}", layout).read().collect() for name in ("ragged", "bad_header"))
+    outputs = [Table(spark, f"{tmp_path}/out/{name}", layout) for name in ("ragged", "bad_header")]
+    (ragged,), (refused,) = (table.read().collect() for table in outputs)
     assert ragged.content.strip() == checked[0].description and ragged.content.count('""1,\n') == 400_000
     assert refused.path.endswith("b.csv") and "found 13" in refused.reason
 
@@ -141,24 +168,24 @@ def test_no_superseded_version_and_no_applied_response_is_opened(spark, data_dir
     assert on_demand.load_changed_versions(versions, feed, warehouse.root, datetime(9000, 1, 1, tzinfo=UTC)) is None
 
 
-@everywhere
-def test_the_reject_table_after_the_daily_load(spark, data_dir):
+def test_the_reject_table_after_the_daily_load(finished_jobs):
+    data_dir, runs = finished_jobs
     hand = by_hand.HandWarehouse(data_dir)
     hand.run_daily(table_rows(data_dir, "posting_export"), table_rows(data_dir, "search_responses"))
-    assert_same_rows(daily.daily_reject_table(spark, data_dir), hand.reject_rows())
+    assert_same_rows(runs[daily.daily_reject_table].result(), hand.reject_rows())
 
 
-@everywhere
-def test_one_file_loads_in_parts_as_it_would_whole(spark, data_dir):
+def test_one_file_loads_in_parts_as_it_would_whole(finished_jobs):
+    data_dir, runs = finished_jobs
     export = sorted(table_rows(data_dir, "posting_export"), key=lambda row: row["row_id"])
     records = [row | {"row_id": place} for place, row in enumerate(export, start=1)]
-    expected = by_hand.HandWarehouse(data_dir).run_daily(records, table_rows(data_dir, "search_responses"), "source", "row_id")
-    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1000"}):
-        assert_same_rows(daily.single_file_load(spark, data_dir).withColumnRenamed("record_no", "row_id"), expected)
+    responses = table_rows(data_dir, "search_responses")
+    expected = by_hand.HandWarehouse(data_dir).run_daily(records, responses, "source", "row_id")
+    assert_same_rows(runs[daily.single_file_load].result(), row_id_as("record_no", expected))
 
 
-@everywhere
-def test_three_checks_of_a_folder_whose_files_are_overwritten(spark, data_dir):
+def test_three_checks_of_a_folder_whose_files_are_overwritten(finished_jobs):
+    data_dir, runs = finished_jobs
     hand, loaded, expected = by_hand.HandWarehouse(data_dir), {}, []
     versions, waiting = table_rows(data_dir, "landing_files"), table_rows(data_dir, "search_responses")
     for check_no, now in enumerate([datetime(2024, 2, 15), APRIL, datetime.max], start=1):
@@ -167,17 +194,18 @@ def test_three_checks_of_a_folder_whose_files_are_overwritten(spark, data_dir):
             continue
         export = in_file_order(data_dir, due)
         facts = hand.run_daily(export, [row for row in waiting if row["fetched_at"] <= now], "file_id")
+        counted = {"records": export, "staged_rows": hand.staged, "new_facts": facts}
+        by_file = {name: Counter(row.get("file_id") for row in rows) for name, rows in counted.items()}
         for version in due:
-            counted = {"records": export, "staged_rows": hand.staged, "new_facts": facts}
-            counts = {name: sum(row.get("file_id") == version["file_id"] for row in rows) for name, rows in counted.items()}
+            counts = {name: tally[version["file_id"]] for name, tally in by_file.items()}
             kind = "updated" if version["path"] in loaded else "created"
             expected.append({"check_no": check_no, "path": version["path"], "kind": kind} | counts)
         loaded, waiting = folder, [row for row in waiting if row["fetched_at"] > now]
-    assert_same_rows(on_demand.reload_overwritten_files(spark, data_dir), expected)
+    assert_same_rows(runs[on_demand.reload_overwritten_files].result(), expected)
 
 
-@everywhere
-def test_loading_on_arrival_equals_one_load_per_wave(spark, data_dir):
+def test_loading_on_arrival_equals_one_load_per_wave(finished_jobs):
+    data_dir, runs = finished_jobs
     hand, expected, waiting = by_hand.HandWarehouse(data_dir), [], table_rows(data_dir, "search_responses")
     versions = sorted(filter(is_watched, table_rows(data_dir, "landing_files")), key=lambda row: row["file_id"])
     for wave, now in [(1, APRIL), (2, datetime.max)]:
@@ -186,7 +214,7 @@ def test_loading_on_arrival_equals_one_load_per_wave(spark, data_dir):
             facts = hand.run_daily(in_file_order(data_dir, landed), responses, "source", "file_id")
             expected += [fact | {"wave": wave} for fact in facts]
             waiting = [row for row in waiting if row["fetched_at"] > now]
-    assert_same_rows(loads.stream_load_on_arrival(spark, data_dir), expected)
+    assert_same_rows(runs[loads.stream_load_on_arrival].result(), expected)
 
 
 def without_overwritten(data_dir):
@@ -195,19 +223,21 @@ def without_overwritten(data_dir):
     return [row for row in table_rows(data_dir, "posting_export") if row["file_id"] not in withdrawn]
 
 
-@everywhere
-def test_retraction_gives_the_facts_of_the_remaining_rows(spark, data_dir):
-    before, after = (
-        {fact["job_id"]: fact for fact in by_hand.HandWarehouse(data_dir).load_star(by_hand.stage_export(rows)[0], "row_id")}
-        for rows in (table_rows(data_dir, "posting_export"), without_overwritten(data_dir))
-    )
+def test_retraction_gives_the_facts_of_the_remaining_rows(finished_jobs):
+    data_dir, runs = finished_jobs
+
+    def facts_of(export):
+        facts = by_hand.HandWarehouse(data_dir).load_star(by_hand.stage_export(export)[0], "row_id")
+        return {fact["job_id"]: fact for fact in facts}
+
+    before, after = facts_of(table_rows(data_dir, "posting_export")), facts_of(without_overwritten(data_dir))
     expected = [
         after.get(job_id, dict.fromkeys(old) | {"job_id": job_id})
         | {"action": "replaced" if job_id in after else "removed", "old_row_id": old["row_id"]}
         for job_id, old in before.items()
         if after.get(job_id) != old
     ]
-    assert_same_rows(retraction.retract_export_files(spark, data_dir).withColumnRenamed("new_row_id", "row_id"), expected)
+    assert_same_rows(runs[retraction.retract_export_files].result(), row_id_as("new_row_id", expected))
 
 
 @on_datasets("tricky_json")
@@ -220,4 +250,4 @@ def test_a_stopped_retraction_is_finished_by_the_next(spark, data_dir):
         retraction.retract_files(*arguments)
     assert [retraction.retract_files(*arguments).isEmpty() for _ in range(2)] == [False, True]
     hand.load_star(by_hand.stage_export(without_overwritten(data_dir))[0])
-    assert_same_rows(rows_of(warehouse.facts.read().select(*FACTS.names)), hand.facts.values())
+    assert_same_rows(warehouse.facts.read(), hand.facts.values())

@@ -1,7 +1,5 @@
 """Every job that SQL can state returns what that SQL returns."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from starload.analytics import identities, market, pay, reports_sql, sightings, skills
@@ -19,7 +17,7 @@ from starload.plans import (
 )
 from starload.quality import checks_sql, export, feed, history, losses, reconciliation, star
 from starload.streaming import loads, monitors, outcomes_sql
-from tests.helpers import LARGE_CLUSTER_SETTINGS, assert_same_rows, rows_of, session_settings, sql_rows
+from tests.helpers import LARGE_CLUSTER_SETTINGS, assert_same_rows, run_together, sql_rows
 
 STATEMENTS = {
     daily.daily_warehouse_load: loads_sql.FACTS_AFTER_DAILY_LOAD,
@@ -88,13 +86,11 @@ STATEMENTS = {
 
 @pytest.fixture(scope="module", params=["sf0.01", "awkward", "empty"])
 def finished_jobs(request, spark, datasets):
-    """A dataset, and the selected jobs' runs on it. Several run at once, as none fills the cores."""
+    """A dataset, and the selected jobs' runs on it."""
     data_dir = datasets[request.param]
     selected = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
     settings = LARGE_CLUSTER_SETTINGS if request.param == "awkward" else {}
-    with session_settings(spark, settings), ThreadPoolExecutor(max_workers=4) as pool:
-        runs = {job: pool.submit(lambda job: rows_of(job(spark, data_dir)), job) for job in dict.fromkeys(selected)}
-    return data_dir, runs
+    return data_dir, run_together(spark, selected, data_dir, settings)
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)

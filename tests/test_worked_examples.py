@@ -1,6 +1,5 @@
 """Checks and reports on a tiny made-up dataset, against rows that were worked out by hand."""
 
-import json
 from datetime import date, datetime
 
 import pytest
@@ -19,7 +18,8 @@ def jan(day, hour=0):
 
 def row(row_id, file_id, job_id, seen, quoted=None, **fields):
     given = {"job_id": job_id, "timestamp": seen, "salary_type": quoted and "an hour"} | fields
-    return POSTING | {"row_id": row_id, "file_id": file_id, "salary_avg": quoted} | {f"raw_{k}": v for k, v in given.items()}
+    cells = {f"raw_{name}": value for name, value in given.items()}
+    return POSTING | cells | {"row_id": row_id, "file_id": file_id, "salary_avg": quoted}
 
 
 def fact(job_id, company, via, state, seen, **details):
@@ -41,7 +41,7 @@ TABLES = {
         row(6, 2, "d", "soon", title=" ", location="Oslo, NO (+2 others)"),
     ],
     "search_responses": [
-        {"response_id": 1, "fetched_at": jan(5), "body": json.dumps({"jobs_results": [{"job_id": "a"}, {"job_id": 7}]})},
+        {"response_id": 1, "fetched_at": jan(5), "body": '{"jobs_results": [{"job_id": "a"}, {"job_id": 7}]}'},
     ],
     "posting_documents": [{"job_id": "a", "seen_at": jan(1), "doc": "{}"}],
     "posting_rejects": [{"job_id": job_id} for job_id in ("a", "b", "b", "c", "NA", None)],
@@ -59,7 +59,7 @@ TABLES = {
     ],
     "dim_company": [
         {"id": key, "company_name": name}
-        for key, name in [("old", "acme"), ("old", "acme"), (mint("acme"), "acme"), ("bolt", "bolt"), (mint(None), None)]
+        for key, name in [("old", "acme")] * 2 + [(mint("acme"), "acme"), ("bolt", "bolt"), (mint(None), None)]
     ],
     "dim_via": [{"id": "x", "via": "x"}, {"id": "y", "via": "y"}],
     "dim_city": [{"id": mint("oslo"), "city": "oslo"}],
