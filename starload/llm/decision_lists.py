@@ -71,10 +71,11 @@ def _best_condition(statistics: Mapping[str, np.ndarray], wanted: np.ndarray, am
 
 def _propose(statistics: Mapping[str, np.ndarray], wanted: np.ndarray, growing: np.ndarray, pruning: np.ndarray):
     """Grow a rule until it makes no error, and keep the start of it that does best on the pruning rows."""
-    conditions, starts = [], []
+    conditions, starts = {}, []
     while condition := _best_condition(statistics, wanted, growing):
-        conditions.append(condition)
-        starts.append(Rule(tuple(conditions)))
+        # A second bound on the same side of a statistic is tighter, and replaces the first.
+        conditions[condition.statistic, condition.comparison] = condition
+        starts.append(Rule(tuple(conditions.values())))
         growing = growing & condition.holds(statistics)
 
     def lead(rule: Rule) -> int:

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 from string import ascii_uppercase, digits, punctuation
 
 import numpy as np
@@ -32,6 +33,18 @@ STATISTICS = {
 }
 
 
+@dataclass(frozen=True)
+class Floors:
+    """What every text must meet, whatever the labels say."""
+
+    min_words: int = 50
+    max_repeat_percent: int = 50
+
+    def failed(self) -> Column:
+        words = F.col("n_words")
+        return (words < self.min_words) | (100 * F.col("n_repeat_words") > self.max_repeat_percent * words)
+
+
 def _words_in_repeats(words: list[bytes]) -> int:
     repeated = {window for window, count in Counter(windows(words, REPEAT_WINDOW)).items() if count > 1}
     if not repeated:
@@ -63,29 +76,29 @@ def _statistics() -> dict[str, Column]:
 
 
 def learn_quality_rules(
-    docs: DataFrame, labels: DataFrame, label: str = "quality", bound: SampleBound = SampleBound()
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str = "quality",
+    bound: SampleBound = SampleBound(),
+    floors: Floors = Floors(),
 ) -> tuple[Rule, ...]:
     """Ordered rules that pick out `label` 0 from label 1, learned on a sample of `docs` within `bound`.
 
-    Other label values and null teach nothing. Without both classes there are no rules.
+    Other label values, null and texts that fail the floors teach nothing. Without both classes there are no rules.
     """
     with short_lived():
         sample = labelled_sample(docs, labels.where(F.col(label).isin(0, 1)), label, bound)
-        measured = with_counts(sample.rows).withColumns(_statistics()).select("key", "label", *STATISTICS)
-        table = measured.toArrow().sort_by("key")
+        measured = with_counts(sample.rows).where(~floors.failed()).withColumns(_statistics())
+        table = measured.select("key", "label", *STATISTICS).toArrow().sort_by("key")
     return learn_rules({name: table[name].to_numpy() for name in STATISTICS}, table["label"].to_numpy() == 0)
 
 
-def apply_quality_rules(
-    docs: DataFrame, rules: Sequence[Rule], min_words: int = 50, max_repeat_percent: int = 50
-) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, rules: Sequence[Rule], floors: Floors = Floors()) -> DataFrame:
     """Add the `COUNTS`, `base_failed` (too short or too repetitive), the first `rule` that fires, and `kept`.
 
     A text is kept if it passes the floors, which it may meet exactly, and no rule fires. Counts cover the
     whole text, however long, and repeated rows get equal results. A null or empty text has no words and
     fails. Input columns of the added names are replaced and others pass through; an empty table stays empty.
     """
-    words = F.col("n_words")
-    base_failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
-    judged = with_counts(docs).withColumns({"base_failed": base_failed, "rule": first_match(rules, _statistics())})
+    judged = with_counts(docs).withColumns({"base_failed": floors.failed(), "rule": first_match(rules, _statistics())})
     return judged.withColumn("kept", ~F.col("base_failed") & F.isnull("rule"))
