@@ -22,7 +22,7 @@ LEVEL = 3
 # Junk is monotonous. A larger dictionary of it would fill up with ordinary words and flatter good texts.
 BAD_DICTIONARY_SHARE = 0.25
 # A text counts as if this many bytes of typical good text were added, as a few words prove little.
-PRIOR_BYTES = 200
+PRIOR_BYTES = 100
 
 
 def _blocks(raw: bytes) -> Iterator[bytes]:
@@ -89,7 +89,7 @@ def train_compression_model(
     labels: DataFrame,
     label: str = "quality",
     bound: SampleBound = SampleBound(rows=3000, text_bytes=12 << 20),
-    dictionary_bytes: int = 192 << 10,
+    dictionary_bytes: int = 256 << 10,
 ) -> CompressionModel:
     """Learn `label` (1 good, 0 bad) from a sample of the labelled `docs` within `bound`.
 

@@ -15,6 +15,8 @@ from starload.scratch import materialize
 FOLDS = 4
 MAX_LABELS = 1000
 _SKETCH_SIZE = 8
+# The part of one row per class that is taken to be mislabelled, which keeps the slope finite.
+_DOUBT = 0.1
 
 
 @dataclass(frozen=True)
@@ -107,7 +109,7 @@ def calibrate(raw: np.ndarray, positive: np.ndarray, prior: float) -> Calibratio
     positives, negatives = np.count_nonzero(positive), np.count_nonzero(~positive)
     if not positives or not negatives or raw.min() == raw.max():
         return Calibration(0.0, float(np.log(prior / (1 - prior))))
-    targets = np.where(positive, (positives + 1) / (positives + 2), 1 / (negatives + 2))
+    targets = np.where(positive, 1 - _DOUBT / positives, _DOUBT / negatives)
     weights = np.where(positive, prior / positives, (1 - prior) / negatives)
     design = np.column_stack([(raw - raw.mean()) / raw.std(), np.ones(len(raw))])
     line = np.zeros(2)
