@@ -8,22 +8,28 @@ believed, and inside the article only what stands on nearly all of the host's pa
 
 import json
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.markup import Block, read_blocks
-from starload.llm.suffixes import pages_sharing
+from starload.llm.markup import IN_ARTICLE, IN_FURNITURE, UNMARKED, Block, read_blocks
+from starload.llm.suffixes import shared_substrings
 from starload.llm.tasks import annotate
 from starload.operators.joins import lookup_join
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
+_PROSE_TAGS = ("p", "h1", "h2", "h3")
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# The spread of a block is 1 if it is unique, this if it is part of the template, and else its number of pages.
+_EVERYWHERE = (1 << 32) - 1
 
 
 @dataclass(frozen=True)
@@ -40,59 +46,77 @@ class RepeatRules:
     template_pages: int = 6
 
 
-def _spreads(pages: Sequence[list[Block]], identities: Sequence[int], min_tokens: int) -> list[np.ndarray]:
-    """Per page and block, the number of distinct pages that share at least half of the block's words."""
-    runs = []
-    for number, blocks in enumerate(pages):
-        # Text holds no line feed, so no word equals a tag token or a page's closing token.
-        runs += [*(f"\n{block.tag} {block.text} \n/" for block in blocks), f"\n\n{number}"]
-    split, run_counts = pc.split_pattern(pa.array(runs, pa.large_string()), " "), [len(page) + 1 for page in pages]
-    tokens, lengths = split.flatten().dictionary_encode().indices.to_numpy(), split.value_lengths().to_numpy()
-    sharing = pages_sharing(tokens, np.repeat(np.repeat(identities, run_counts), lengths), min_tokens)
-
-    ends, scale = lengths.cumsum(), len(pages) + 1
-    sharing[ends - lengths], sharing[ends - 1] = 0, len(pages)
-    medians = np.sort(np.repeat(np.arange(len(runs)), lengths) * scale + sharing)[ends - (lengths + 1) // 2] % scale
-    return [spreads[:-1] for spreads in np.split(medians, np.cumsum(run_counts)[:-1])]
-
-
-def _candidates(blocks: list[Block], spreads: np.ndarray, margin_pages: float) -> list[tuple[str, int]]:
-    """Text and spread of a page's article: as marked, else its richest container and all unique prose."""
-    standing = max([0, *(block.standing for block in blocks)])
-    rated = [(block, int(spreads[place])) for place, block in enumerate(blocks) if block.standing == standing]
-    if standing < 2 and rated:
-        worth = Counter()
-        for block, spread in rated:
-            worth[block.container] += 0 if block.mostly_links else len(block.text) / spread**0.25
-        body = max(worth, key=worth.get)
-        _, copies = max((len(block.text), spread) for block, spread in rated if block.container == body)
-        rated = [
-            (block, spread)
-            for block, spread in rated
-            if (not block.mostly_links or block.container == body and block.tag == "p")
-            and (block.container == body or spread < margin_pages or spread == copies)
-        ]
-    return [(block.text, spread) for block, spread in rated]
-
-
-def main_texts(pages: Sequence[list[Block]], rules: RepeatRules) -> list[tuple[str, int]]:
-    """For pages of one host: the main text, and the characters removed that other pages repeat."""
-    known = {}
-    contents = (tuple(block.text for block in blocks if block.standing >= 0) for blocks in pages)
-    spreads = _spreads(pages, [known.setdefault(content, len(known)) for content in contents], rules.min_tokens)
-    margin_pages = max(2, rules.margin_share * len(known))
-    template_pages = max(rules.template_pages, rules.template_share * len(known))
-    articles = [_candidates(*page, margin_pages) for page in zip(pages, spreads, strict=True)]
+class _TokenStream:
+    """Pages end to end: the words of each block between two tag tokens, and a closing token of each page's own."""
+
+    def __init__(self, pages: Sequence[list[Block]], width: int):
+        runs = []
+        for number, blocks in enumerate(pages):
+            # Text holds no line feed, so no word equals one of the other tokens.
+            runs += [*(f"\n{block.tag} {block.text} \n/" for block in blocks), f"\n\n{number}"]
+        split = pc.split_pattern(pa.array(runs, pa.large_binary()), " ")
+        coded = split.flatten().dictionary_encode()
+        self.pages, self.width, self.runs_per_page = pages, width, [len(blocks) + 1 for blocks in pages]
+        self.tokens, self.run_lengths = coded.indices.to_numpy(), split.value_lengths().to_numpy()
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, coded.dictionary.to_numpy(False)), np.uint64)[self.tokens]
+        following = (np.roll(hashes, -offset) for offset in range(width))
+        self.substring_hashes = reduce(lambda so_far, token: so_far * _MULTIPLIER ^ token, following).view(np.int64)
+
+    def repeats(self) -> dict[str, np.ndarray]:
+        """The hash of each `repeat` in the suffix array, its distinct `pages`, and their `share` of all."""
+        known = {}
+        contents = (tuple(block.text for block in blocks if block.standing != IN_FURNITURE) for blocks in self.pages)
+        owners = np.repeat([known.setdefault(content, len(known)) for content in contents], self.runs_per_page)
+        starts, counts = shared_substrings(self.tokens, np.repeat(owners, self.run_lengths), self.width)
+        return {"repeat": self.substring_hashes[starts], "pages": counts, "share": counts / len(known)}
+
+    def spreads(self, repeats: pa.Table) -> list[list[int]]:
+        """Per page and block, the greatest `spread` with which `repeats` cover at least half of its words."""
+        found = repeats["spread"].take(pc.index_in(self.substring_hashes, repeats["repeat"])).fill_null(1).to_numpy()
+        covering = reduce(np.maximum, (np.roll(found, offset) for offset in range(self.width)))
+        ends = self.run_lengths.cumsum()
+        covering[ends - self.run_lengths], covering[ends - 1] = 0, _EVERYWHERE
+        by_run = np.sort(np.repeat(np.arange(len(ends)), self.run_lengths) << 32 | covering)
+        medians = by_run[ends - (self.run_lengths + 1) // 2] & _EVERYWHERE
+        return [spreads[:-1].tolist() for spreads in np.split(medians, np.cumsum(self.runs_per_page)[:-1])]
+
+
+def _article(rated: list[tuple[Block, int]]) -> list[tuple[Block, int]]:
+    """Of a page's blocks and their spreads: the marked article, else the richest container and all unique prose."""
+    standing = max([UNMARKED, *(block.standing for block, _ in rated)])
+    rated = [(block, spread) for block, spread in rated if block.standing == standing]
+    if standing == IN_ARTICLE or not rated:
+        return rated
+    worth = Counter()
+    for block, spread in rated:
+        worth[block.container] += 0 if block.mostly_links else len(block.text) / spread**0.25
+    body = max(worth, key=worth.get)
+    _, body_spread = max((len(block.text), spread) for block, spread in rated if block.container == body)
+
+    def belongs(block: Block, spread: int) -> bool:
+        if block.container == body:
+            return not block.mostly_links or block.tag in _PROSE_TAGS
+        return not block.mostly_links and spread in (1, body_spread)
+
+    return [pair for pair in rated if belongs(*pair)]
+
+
+def _main_texts(stream: _TokenStream, repeats: pa.Table) -> list[dict]:
+    """For each page, its main text and the number of removed characters that its host repeats."""
+    pages = [list(zip(*page, strict=True)) for page in zip(stream.pages, stream.spreads(repeats), strict=True)]
+    articles = list(map(_article, pages))
     # Pages that have most of their articles in common are versions of one text, not uses of a template.
-    chars = [(len(text), spread >= template_pages) for article in articles for text, spread in article]
+    chars = [(len(block.text), spread == _EVERYWHERE) for article in articles for block, spread in article]
     versions = sum(count if common else -count for count, common in chars) > 0
 
+    def repeated_chars(rated: list[tuple[Block, int]]) -> int:
+        return sum(len(block.text) for block, spread in rated if spread > 1)
+
     results = []
-    for blocks, page_spreads, article in zip(pages, spreads, articles, strict=True):
-        kept = [(text, spread) for text, spread in article if versions or spread < template_pages]
-        repeated = sum(len(blocks[index].text) for index in np.flatnonzero(page_spreads > 1))
-        repeated -= sum(len(text) for text, spread in kept if spread > 1)
-        results.append(("\n".join(text for text, _ in kept), repeated))
+    for page, article in zip(pages, articles, strict=True):
+        kept = [(block, spread) for block, spread in article if versions or spread != _EVERYWHERE]
+        text, removed = "\n".join(block.text for block, _ in kept), repeated_chars(page) - repeated_chars(kept)
+        results.append({"text": text, "n_chars": len(text), "n_repeated_chars": removed})
     return results
 
 
@@ -100,37 +124,63 @@ def _pack(html: str) -> tuple[bytes]:
     return (zstandard.compress(json.dumps(read_blocks(html), ensure_ascii=False).encode(), 1),)
 
 
-def _unpack(packed: bytes) -> list[Block]:
-    return [Block(*fields) for fields in json.loads(zstandard.decompress(packed))]
+def _unpack(packed: pa.Array) -> list[list[Block]]:
+    return [[Block(*fields) for fields in json.loads(zstandard.decompress(page))] for page in packed.to_pylist()]
+
+
+def _shards(pages: DataFrame, shard_pages: int, shard_bytes: int) -> DataFrame:
+    """Pages with their packed `blocks`, partitioned by `host` and by their `shard` of its `shards`."""
+    host = F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host")
+    hosted = pages.select("page_id", "url", "html", host)
+    load = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes)
+    large_hosts = hosted.groupBy("host").agg(F.ceil(load).alias("shards")).where("shards > 1")
+    sized = lookup_join(hosted, large_hosts, ["host"], spread_by=["page_id", "url"]).fillna(1, ["shards"])
+    shard = F.pmod(F.xxhash64("page_id", "url", "blocks"), "shards")
+    return annotate(sized, _pack, "blocks binary", text="html").withColumn("shard", shard).repartition("host", "shard")
+
+
+def _host_repeats(shards: DataFrame, rules: RepeatRules) -> DataFrame:
+    """Each `repeat` that is boilerplate on its whole `host`, with its `spread`, once for every `shard`."""
+
+    def find(table: pa.Table) -> pa.Table:
+        found = _TokenStream(_unpack(table["blocks"].unique()), rules.min_tokens).repeats()
+        return pa.table({name: pa.repeat(table[name][0], len(found["pages"])) for name in ("host", "shards")} | found)
+
+    layout = "host string, shards long, repeat long, pages long, share double"
+    found = shards.groupBy("host", "shard").applyInArrow(find, layout)
+    share = F.round(F.sum("share") / F.col("shards"), 9).alias("share")
+    counted = found.groupBy("repeat", "host", "shards").agg(F.sum("pages").alias("pages"), share)
+    in_template = (F.col("share") >= rules.template_share) & (F.col("pages") >= rules.template_pages)
+    spread = F.when(in_template, _EVERYWHERE).otherwise(F.least("pages", F.lit(_EVERYWHERE - 1))).alias("spread")
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+    return counted.where(F.col("share") >= rules.margin_share).select("host", every_shard, "repeat", spread)
 
 
 def extract_main_text(
-    pages: DataFrame, rules: RepeatRules = RepeatRules(), shard_pages: int = 500, shard_bytes: int = 16 << 20
+    pages: DataFrame, rules: RepeatRules = RepeatRules(), shard_pages: int = 500, shard_bytes: int = 32 << 20
 ) -> DataFrame:
     """Per row of `pages` (`page_id`, `url`, `html`): `page_id`, `url`, `text`, `n_chars` and `n_repeated_chars`.
 
-    The text is the page's kept blocks, whole and in order, joined by line feeds. A host of more than
-    `shard_pages` pages or `shard_bytes` of HTML is dealt at random over several suffix arrays. The rules are
-    shares of pages, which each of them reflects. Only compressed visible text is shuffled, once.
+    The text is the page's kept blocks, whole and in order, joined by line feeds. Only compressed visible text is
+    shuffled, once. A host of more than `shard_pages` pages or `shard_bytes` of HTML is dealt at random over
+    several suffix arrays. Their repeats are added up, so one list serves the whole host; its counts lack only
+    the pages that are alone with a repeat in their shard.
 
     Null or empty HTML gives empty text, and broken markup is read as far as it goes. Pages without a host
-    count as one host. Copies and repeated rows count as one page and are all returned. Of equally rich
-    containers the first wins. An empty table gives an empty result, and other columns are ignored.
+    count as one host. Copies and repeated rows count as one page in a shard, and are all returned. Of equally
+    rich containers the first wins. An empty table gives an empty result, and other columns are ignored.
     """
-    host = F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host")
-    hosted = pages.select("page_id", "url", "html", host)
-    load = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes)
-    large_hosts = hosted.groupBy("host").agg(F.ceil(load).alias("shards")).where("shards > 1")
-    shard = F.pmod(F.xxhash64("page_id", "url", "blocks"), F.coalesce("shards", F.lit(1))).alias("shard")
-    sized = lookup_join(hosted, large_hosts, ["host"], spread_by=["page_id", "url"])
-    parsed = annotate(sized, _pack, "blocks binary", text="html").select("page_id", "url", "blocks", "host", shard)
+    shards = _shards(pages, shard_pages, shard_bytes)
+    layout = pages.select("page_id", "url").schema[:].add("text", "string")
+    layout = layout.add("n_chars", "long").add("n_repeated_chars", "long")
 
-    def extract(table: pa.Table) -> pa.Table:
+    def extract(table: pa.Table, repeats: pa.Table) -> pa.Table:
+        if not len(table):
+            return pa.table({})
         distinct = table["blocks"].combine_chunks().dictionary_encode()
-        texts, repeated = zip(*main_texts(list(map(_unpack, distinct.dictionary.to_pylist())), rules), strict=True)
-        found = {"text": texts, "n_chars": list(map(len, texts)), "n_repeated_chars": repeated}
-        per_row = {name: pa.array(values).take(distinct.indices) for name, values in found.items()}
-        return pa.table({"page_id": table["page_id"], "url": table["url"], **per_row})
+        texts = _main_texts(_TokenStream(_unpack(distinct.dictionary), rules.min_tokens), repeats)
+        per_row = pa.Table.from_pylist(texts).take(distinct.indices)
+        return per_row.add_column(0, "url", table["url"]).add_column(0, "page_id", table["page_id"])
 
-    layout = f"{parsed.select('page_id', 'url').schema.toDDL()}, text string, n_chars long, n_repeated_chars long"
-    return parsed.groupBy("host", "shard").applyInArrow(extract, layout)
+    both = shards.groupBy("host", "shard").cogroup(_host_repeats(shards, rules).groupBy("host", "shard"))
+    return both.applyInArrow(extract, layout)

@@ -22,12 +22,17 @@ FURNITURE_WORDS = set(
     "contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup promo related share sidebar social sponsor sponsored subscribe".split()
 )
+ARTICLE_WORDS = {"article", "entry", "post", "story"}
+# The standing that markup gives to a block.
+IN_FURNITURE, UNMARKED, IN_MAIN, IN_ARTICLE = -1, 0, 1, 2
+
+_LAYOUT_STATE = re.compile(r"(?<![a-z])(?:has|with|without|no)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Block(NamedTuple):
-    """A run of text. `standing` is -1 in furniture, 2 in an article, 1 elsewhere in the main part, else 0."""
+    """A run of text, the tag and the number of the container that hold it, and its standing."""
 
     text: str
     tag: str
@@ -41,7 +46,7 @@ class _Element:
     tag: str = ""
     block: str = ""
     container: int = 0
-    standing: int = 0
+    standing: int = UNMARKED
     furniture: int = 0
     unseen: bool = False
     link: bool = False
@@ -67,12 +72,13 @@ class _Reader(HTMLParser):
 
     def _child(self, parent: _Element, tag: str, attributes: dict) -> _Element:
         names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-        words = {tag, *map(str.lower, _NAME_WORD.findall(names))}
-        standing = {"article": 2, "main": 1}.get(attributes.get("role") or tag, 0)
-        marked = tag in FURNITURE or not FURNITURE_WORDS.isdisjoint(words) or "header" in words and not parent.standing
+        words = {tag, *map(str.lower, _NAME_WORD.findall(names and _LAYOUT_STATE.sub("", names)))}
+        standing = {"article": IN_ARTICLE, "main": IN_MAIN}.get(attributes.get("role") or tag, UNMARKED)
+        site_header = "header" in words and parent.standing == UNMARKED and ARTICLE_WORDS.isdisjoint(words)
+        marked = tag in FURNITURE or site_header or not FURNITURE_WORDS.isdisjoint(words)
         furniture = self.count if marked and tag not in ("html", "body", "main") else parent.furniture
         # Whatever encloses the main part or an article's headline is a layout wrapper, however it is named.
-        if standing == 1 or tag == "h1" and parent.standing == 2 and furniture <= self._article():
+        if standing == IN_MAIN or tag == "h1" and parent.standing == IN_ARTICLE and furniture <= self._article():
             self.wrappers.add(furniture)
         hidden = tag in UNSEEN or "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
         return _Element(
@@ -86,7 +92,7 @@ class _Reader(HTMLParser):
         )
 
     def _article(self) -> int:
-        return next(element.container for element in self.open if element.standing == 2)
+        return next(element.container for element in self.open if element.standing == IN_ARTICLE)
 
     def handle_endtag(self, tag):
         if tag in BLOCKS and self.runs[-1]:
@@ -116,6 +122,6 @@ def read_blocks(html: str) -> list[Block]:
         parts = content if is_content else run
         if text := " ".join("".join(data for data, _ in parts).split()):
             first, link_chars = parts[0][1], sum(len(data) for data, element in parts if element.link)
-            standing = first.standing if is_content else -1
+            standing = first.standing if is_content else IN_FURNITURE
             blocks.append(Block(text, first.block, first.container, standing, 2 * link_chars > len(text)))
     return blocks

@@ -20,21 +20,20 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
     return order
 
 
-def pages_sharing(tokens: np.ndarray, pages: np.ndarray, min_length: int) -> np.ndarray:
-    """For each token, the most distinct `pages` that share a substring of `min_length` or more covering it.
+def shared_substrings(tokens: np.ndarray, pages: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """One start of each substring of `length` tokens that is on several distinct `pages`, and on how many.
 
+    A longer repeat is exactly a run of these, so together they cover every repeat of at least that length.
     Each page must end in a token of its own, which keeps substrings from running into the next page.
     """
     order = suffix_array(tokens)
     alike = np.arange(1, len(order))
-    for offset in range(min_length):
+    for offset in range(length):
         alike = alike[tokens[order[alike] + offset] == tokens[order[alike - 1] + offset]]
 
     # Neighbours with a long enough common prefix form one interval of the array per repeated substring.
     places = np.union1d(alike - 1, alike)
-    interval, starts = np.cumsum(~np.isin(places, alike)), order[places]
-    distinct = np.bincount(np.unique(interval * len(tokens) + pages[starts]) // len(tokens))[interval]
-    sharing = np.ones(len(tokens), np.int64)
-    for offset in range(min_length):
-        sharing[starts + offset] = np.maximum(sharing[starts + offset], distinct)
-    return sharing
+    opens, starts = ~np.isin(places, alike), order[places]
+    holders = np.unique((opens.cumsum() - 1) * len(tokens) + pages[starts])
+    counts = np.bincount(holders // len(tokens))
+    return starts[opens][counts > 1], counts[counts > 1]
