@@ -136,7 +136,8 @@ def _shards(pages: DataFrame, shard_pages: int, shard_bytes: int) -> DataFrame:
     large_hosts = hosted.groupBy("host").agg(F.ceil(load).alias("shards")).where("shards > 1")
     sized = lookup_join(hosted, large_hosts, ["host"], spread_by=["page_id", "url"]).fillna(1, ["shards"])
     shard = F.pmod(F.xxhash64("page_id", "url", "blocks"), "shards")
-    return annotate(sized, _pack, "blocks binary", text="html").withColumn("shard", shard).repartition("host", "shard")
+    parsed = annotate(sized, _pack, "blocks binary", text="html").drop("html")
+    return parsed.withColumn("shard", shard).repartition("host", "shard")
 
 
 def _host_repeats(shards: DataFrame, rules: RepeatRules) -> DataFrame:
