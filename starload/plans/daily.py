@@ -1,5 +1,7 @@
 """The daily load: from the CSV export and the search feed to every table of the warehouse."""
 
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,20 +51,24 @@ def run_daily_load(
     options: LoadOptions = LoadOptions(),
 ) -> StarLoad:
     """Load the CSV files and, if given, the landed responses into the warehouse at a root."""
-    export = read_export(spark, export_path)
+    export = partial(read_export, spark, export_path)
     return load_with_new_responses(export, responses_path, Warehouse(spark, warehouse_root), options)
 
 
 def load_with_new_responses(
-    export: DataFrame, responses_path: str | None, warehouse: Warehouse, options: LoadOptions = LoadOptions()
+    open_export: Callable[[], DataFrame],
+    responses_path: str | None,
+    warehouse: Warehouse,
+    options: LoadOptions = LoadOptions(),
 ) -> StarLoad:
-    """Load export rows together with the response files that no finished load has applied yet."""
-    spark, applied, paths = warehouse.spark, warehouse.applied_responses, []
-    if responses_path:
-        landed = read_whole_files(spark, responses_path).select(*applied.schema.names)
-        pending = materialize(landed.join(applied.read(), applied.schema.names, "left_anti"))
-        paths = paths_to_read(pending)
-    if not paths:
+    """Load export files together with the response files that no finished load has applied yet."""
+    spark, applied = warehouse.spark, warehouse.applied_responses
+    if not responses_path:
+        return load_deliveries(open_export(), None, warehouse, options)
+    landed = read_whole_files(spark, responses_path).select(*applied.schema.names)
+    unapplied = landed.join(applied.read(), applied.schema.names, "left_anti")
+    export, pending = in_parallel(spark, open_export, lambda: materialize(unapplied))
+    if not (paths := paths_to_read(pending)):
         return load_deliveries(export, None, warehouse, options)
     loaded = load_deliveries(export, read_responses(spark, paths, options.raw_responses), warehouse, options)
     applied.append(pending)

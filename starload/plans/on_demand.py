@@ -85,7 +85,7 @@ def load_listed_files(
     due = materialize(watched.join(ledger, "name", "left").where("loaded IS NULL OR updated_at > loaded"))
     if not (paths := paths_to_read(due)):
         return None
-    loaded = load_with_new_responses(read_export_versions(spark, paths), responses_path, warehouse, options)
+    loaded = load_with_new_responses(lambda: read_export_versions(spark, paths), responses_path, warehouse, options)
     warehouse.loaded_files.append(_ledger_entries(due, warehouse))
     return loaded
 
@@ -115,7 +115,7 @@ def load_changed_versions(
     changed = materialize(versions.join(changed_files(versions, last_check), "file_id", "left_semi"))
     if not (paths := paths_to_read(changed.selectExpr("location AS path"))) and changed.isEmpty():
         return None
-    return load_with_new_responses(read_export(spark, paths), responses_path, Warehouse(spark, warehouse_root))
+    return load_with_new_responses(lambda: read_export(spark, paths), responses_path, Warehouse(spark, warehouse_root))
 
 
 def changed_export_files(spark: SparkSession, data_dir: str, last_check: datetime = LAST_CHECK) -> DataFrame:
