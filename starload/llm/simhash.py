@@ -119,8 +119,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One whole row of each group of `simhash_groups`: that with the least id, then the least text hash."""
     _, _, firsts = _grouped(docs, shingle_words, max_distance, tile_rows)
-    identity = F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("identity")
-    kept = firsts.select(F.struct("first.doc_id", "first.digest").alias("identity"))
-    rows = docs.select(identity, F.struct("*").alias("row"))
-    once = rows.groupBy(F.xxhash64("identity").alias("draw"), "identity").agg(F.first("row").alias("row"))
-    return once.join(kept.withColumn("draw", F.xxhash64("identity")), ["draw", "identity"], "left_semi").select("row.*")
+    rows = docs.select(F.concat_ws(":", F.xxhash64("text"), "doc_id").alias("identity"), F.struct("*").alias("row"))
+    kept = firsts.select(F.concat_ws(":", "first.digest", "first.doc_id").alias("identity"))
+    # Merging repeated rows and joining use the same key, so the texts are shuffled once.
+    once = rows.groupBy("identity").agg(F.first("row").alias("row"))
+    return once.join(kept, "identity", "left_semi").select("row.*")
