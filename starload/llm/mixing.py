@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.words import word_count
-from starload.operators.joins import lookup_join, lookup_joins
+from starload.operators.joins import lookup_join
 from starload.operators.ordered import scan_in_order, sum_before
 from starload.scratch import materialize, materialize_measured
 
@@ -87,8 +87,10 @@ class Mixture:
     seed: int
 
     def _with_copies(self, keyed: DataFrame) -> DataFrame:
-        lookups = {("source",): self.targets, ("source", "key"): self.rounded_up.withColumn("extra", F.lit(1))}
-        joined = lookup_joins(keyed, lookups, spread_by=["key"])
+        # The winners grow with the corpus, but each task's share of them is a few bytes per row that it reads.
+        winners = self.rounded_up.selectExpr("source AS won_in", "key AS winner", "1 AS extra").hint("shuffle_hash")
+        marked = keyed.join(winners, F.expr("key = winner AND source <=> won_in"), "left")
+        joined = lookup_join(marked, self.targets, ["source"], spread_by=["key"])
         return joined.withColumn("copies", (F.floor("rate") + F.zeroifnull("extra")).cast("int"))
 
     def shares(self) -> DataFrame:
