@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starload.llm.tasks import annotate
 from starload.llm.words import shingle_hashes
+from starload.operators.conform import union_by_name
 from starload.scratch import materialize
 
 FOLDS = 4
@@ -63,11 +64,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: Sampl
     """Draw texts of `docs` evenly from each value of the column `label` of `labels`, matched by `doc_id`.
 
     Ids are drawn by hash before any text is read, so the corpus is scanned once and never shuffled, and
-    reruns agree. Null ids, null labels and null or empty texts are left out. Copies and near copies count
-    once, so that a large family of them cannot dictate the model or leak into another fold.
+    reruns agree. Null ids, null labels and null or empty texts are left out, and of an id's several labels the
+    least counts. Copies and near copies count once, so that a large family of them cannot dictate the model or
+    leak into another fold.
     """
-    known = labels.select("doc_id", F.col(label).alias("label")).dropna().distinct()
-    known = materialize(known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    mentions = labels.select("doc_id", F.col(label).alias("label")), docs.selectExpr("doc_id", "true AS present")
+    per_id = union_by_name(*mentions).groupBy("doc_id").agg(F.min("label").alias("label"), F.bool_or("present"))
+    known = materialize(per_id.dropna().select("doc_id", "label"))
     counts = dict(known.groupBy("label").count().take(MAX_LABELS + 1))
     if len(counts) > MAX_LABELS:
         raise ValueError(f"{label} has more than {MAX_LABELS} different values.")
