@@ -6,7 +6,7 @@ dictionary, and the score would depend on length and mostly on the beginning.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import zstandard
@@ -84,6 +84,15 @@ class CompressionModel:
         return (self.calibration(_normalised(*self.dictionaries.saving(text), self.typical)) if text.strip() else 0.0,)
 
 
+def _learn(rows: list[Row], prior: float, dictionary_bytes: int) -> CompressionModel:
+    without = [Dictionaries.build([row for row in rows if row.fold != fold], dictionary_bytes) for fold in range(FOLDS)]
+    saved, sizes = np.array([without[row.fold].saving(row.text) for row in rows], float).reshape(-1, 2).T
+    good = np.array([row.label == 1 for row in rows], bool)
+    typical = max(float(np.median((saved / sizes)[good])) if good.any() else 0, 0.01)
+    calibration = calibrate(_normalised(saved, sizes, typical), good, prior)
+    return CompressionModel(Dictionaries.build(rows, dictionary_bytes), typical, calibration)
+
+
 def train_compression_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -98,13 +107,7 @@ def train_compression_model(
     """
     with short_lived():
         sample = labelled_sample(docs, labels.where(F.col(label).isin(0, 1)), label, bound)
-        rows = sample.collect()
-    without = [Dictionaries.build([row for row in rows if row.fold != fold], dictionary_bytes) for fold in range(FOLDS)]
-    saved, sizes = np.array([without[row.fold].saving(row.text) for row in rows], float).reshape(-1, 2).T
-    good = np.array([row.label == 1 for row in rows], bool)
-    typical = max(float(np.median((saved / sizes)[good])) if good.any() else 0, 0.01)
-    calibration = calibrate(_normalised(saved, sizes, typical), good, sample.prior)
-    return CompressionModel(Dictionaries.build(rows, dictionary_bytes), typical, calibration)
+        return sample.fit(partial(_learn, prior=sample.prior, dictionary_bytes=dictionary_bytes))
 
 
 def score_quality(docs: DataFrame, model: CompressionModel, min_score: float = 0.3) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import cache
 from itertools import cycle, islice, product
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starload.llm.tasks import annotate
@@ -134,24 +134,13 @@ def _calibrated(model: LanguageModel, examples: Iterator[tuple[int, np.ndarray]]
         return -np.log(chances[np.arange(len(labels)), labels] + 1e-4).mean()
 
     settings = product(np.geomspace(0.1, 20, 24), [0, 10, 30, 100, 300, 1000])
-    return LanguageModel(model.languages, model.embeddings, model.weights, *min(settings, key=loss))
+    # The softmax sees no more directions than it has classes, so dropping the others changes no prediction.
+    directions, weights = np.linalg.qr(model.weights)
+    return LanguageModel(model.languages, model.embeddings @ directions, weights, *min(settings, key=loss))
 
 
-def train_language_model(
-    docs: DataFrame,
-    bound: SampleBound = SampleBound(rows=4000, text_bytes=16 << 20),
-    steps_per_language: int = 2500,
-    bits: int = 17,
-    dimensions: int = 16,
-    seed: int = 0,
-) -> LanguageModel:
-    """Learn the values of `lang` from `text`, on a sample of `docs` within `bound`.
-
-    Rows with a null `doc_id` or `lang`, or without a letter, teach nothing. If none is left, the model
-    calls every text `und`.
-    """
-    with short_lived():
-        rows = [row for row in labelled_sample(docs, docs, "lang", bound).collect() if any(map(str.isalpha, row.text))]
+def _learn(rows: list[Row], steps_per_language: int, bits: int, dimensions: int, seed: int) -> LanguageModel:
+    rows = [row for row in rows if any(map(str.isalpha, row.text))]
     languages, random = tuple(sorted({row.label for row in rows})), np.random.default_rng(seed)
     weights = random.normal(0, dimensions**-0.5, (dimensions, len(languages) + 1)).astype(np.float32)
     model = LanguageModel(languages, np.zeros((1 << bits, dimensions), np.float32), weights)
@@ -175,3 +164,21 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_score: float =
     """
     predicted = annotate(docs, model.predict, "lang_pred string, score double")
     return predicted.withColumn("accepted", F.col("score") > min_score)
+
+
+def train_language_model(
+    docs: DataFrame,
+    bound: SampleBound = SampleBound(rows=4000, text_bytes=16 << 20),
+    steps_per_language: int = 2500,
+    bits: int = 17,
+    dimensions: int = 16,
+    seed: int = 0,
+) -> LanguageModel:
+    """Learn the values of `lang` from `text`, on a sample of `docs` within `bound`.
+
+    Rows with a null `doc_id` or `lang`, or without a letter, teach nothing. If none is left, the model
+    calls every text `und`.
+    """
+    with short_lived():
+        sample = labelled_sample(docs, docs, "lang", bound)
+        return sample.fit(lambda rows: _learn(rows, steps_per_language, bits, dimensions, seed))

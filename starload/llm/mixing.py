@@ -121,8 +121,8 @@ def plan_mixture(
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2.")
     sizes = materialize(docs.select("doc_id", "source", _row_key(seed), word_count("text").alias("size")))
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
-    both = totals.unionByName(weights.select("source", "weight").where("weight > 0"), allowMissingColumns=True)
+    counted = sizes.selectExpr("source", "size AS source_size", "1 AS rows")
+    both = counted.unionByName(weights.select("source", "weight").where("weight > 0"), allowMissingColumns=True)
     summed = both.groupBy("source").agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in both.columns[1:]])
     sources, all_sources = materialize_measured(summed, words=F.sum("source_size"), most_rows=F.max("rows"))
 

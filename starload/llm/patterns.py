@@ -19,9 +19,9 @@ _STEPS_PER_PASS = 40
 def full_patterns(histogram: np.ndarray) -> np.ndarray:
     """All ways to fill a sequence exactly with up to three of the lengths present, as columns padded with 0."""
     capacity, usable = len(histogram) - 1, np.append(True, histogram[1:] > 0)
-    found = [np.empty((3, 0), int)]
-    for shortest in np.flatnonzero(usable[: capacity // 3 + 1]):
-        middle = np.arange(shortest, (capacity - shortest) // 2 + 1)
+    found = [np.empty((3, 0), np.int32)]
+    for shortest in np.flatnonzero(usable[: capacity // 3 + 1]).tolist():
+        middle = np.arange(shortest, (capacity - shortest) // 2 + 1, dtype=np.int32)
         middle = middle[usable[middle] & usable[capacity - shortest - middle]]
         found.append(np.stack([capacity - shortest - middle, middle, np.full_like(middle, shortest)]))
     return np.concatenate(found, axis=1)
@@ -44,10 +44,10 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     for _ in range(_PASSES):
         admitted = repeats > 0
         shortfall = weights * (histogram - _pieces_used(patterns[:, admitted], repeats[admitted], lengths))
-        slope, steepest = shortfall[patterns].sum(axis=0) * jitter, np.full(lengths, 1e-3)
+        slope, steepest = sum(shortfall[slot] for slot in patterns) * jitter, np.full(lengths, 1e-3)
         for slot in patterns:
             np.maximum.at(steepest, slot, slope)
-        if not (entering := (slope >= steepest[patterns]).any(axis=0)).any():
+        if not (entering := np.any([slope >= steepest[slot] for slot in patterns], axis=0)).any():
             break
         admitted |= entering
         active, fitted = patterns[:, admitted], repeats[admitted]

@@ -1,6 +1,8 @@
 """What the classifiers share: a bounded sample of labelled texts, and calibration of their raw scores."""
 
+import pickle
 from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,6 +41,16 @@ class Sample:
         """The sampled rows in an order that does not depend on partitioning."""
         return sorted(self.rows.collect(), key=lambda row: row.key)
 
+    def fit[Model](self, learn: Callable[[list[Row]], Model]) -> Model:
+        """Call `learn` on the rows of `collect` in a task, so that the application holds only the model."""
+
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = sorted((Row(**row) for batch in batches for row in batch.to_pylist()), key=lambda row: row.key)
+            yield pa.record_batch({"model": [pickle.dumps(learn(rows))]})
+
+        fitted = self.rows.coalesce(1).mapInArrow(task, "model binary").collect()
+        return pickle.loads(fitted[0].model) if fitted else learn([])
+
     @property
     def prior(self) -> float:
         """The smoothed share of label 1 among all labelled rows; 0.5 without any."""
