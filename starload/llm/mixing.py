@@ -10,12 +10,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.llm.words import word_count
 from starload.operators.joins import lookup_join
-from starload.operators.ordered import scan_in_order, sum_before
 from starload.scratch import materialize, materialize_measured
 
 _DRAW_RANGE = 1 << 53
@@ -23,10 +22,13 @@ _DRAW_RANGE = 1 << 53
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """`source` and `weight`, dealing the cycle's values to the sources by code point, null last."""
-    sources = docs.select("source").distinct().withColumns({"all": F.lit(0), "unnamed": F.isnull("source")})
-    ranked = scan_in_order(materialize(sources), ["all"], ["unnamed", "source"], rank=sum_before(F.lit(1)))
-    weight = F.get(F.lit([float(value) for value in cycle]), (F.col("rank") % len(cycle)).cast("int"))
-    return ranked.select("source", weight.alias("weight"))
+    in_order = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
+    sources = materialize(in_order.withColumns({"part": F.spark_partition_id(), "n": F.monotonically_increasing_id()}))
+    # One row per partition of the sort, which bounds both the window and the broadcast.
+    parts = sources.groupBy("part").agg(F.count("*").alias("sources"), F.max("n").alias("last"))
+    shifts = parts.select("part", (F.sum("sources").over(Window.orderBy("part")) - F.col("last") - 1).alias("shift"))
+    weight = F.get(F.lit([float(value) for value in cycle]), F.expr(f"int((n + shift) % {len(cycle)})"))
+    return sources.join(F.broadcast(shifts), "part").select("source", weight.alias("weight"))
 
 
 def _target(sources: DataFrame, budget: float, max_repeats: int) -> Column:
