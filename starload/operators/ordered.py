@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starload.operators.conform import evaluated_once
 from starload.operators.sizing import sample_rows, sample_size
 
 
@@ -89,7 +90,8 @@ def _with_blocks(rows: DataFrame, key: Column, place: Column) -> DataFrame:
     for bit in reversed(range(sample_size(rows).bit_length())):
         further = f"_block + {1 << bit}"
         placed = placed.withColumn("_block", F.expr(f"if(get(_cuts, {further} - 1) <= _place, {further}, _block)"))
-    return placed.select(*rows.columns, "_block", F.isnotnull("_cut_key").alias("_is_cut"))
+    # A filter on the block, pushed back through the search, would triple in size at every step.
+    return evaluated_once(placed.select(*rows.columns, "_block", F.isnotnull("_cut_key").alias("_is_cut")), "_block")
 
 
 def scan_in_order(

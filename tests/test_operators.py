@@ -68,6 +68,12 @@ def test_scan_in_order_keeps_windows_small(skewed):
     assert sizes.agg(F.max("size")).first()[0] < skewed.count() / 8
 
 
+def test_scan_in_order_can_be_planned_for_thousands_of_partitions(spark, skewed, capsys):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        ordered.scan_in_order(skewed, ["key"], ["id"], rank=ordered.sum_before(F.lit(1))).explain()
+    assert "Generate inline" in capsys.readouterr().out
+
+
 def test_percentiles_equal_numpy(skewed):
     values = {}
     for row in rows_of(skewed.dropna(subset=["value"])):
