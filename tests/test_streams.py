@@ -18,12 +18,15 @@ pytestmark = on_datasets("tricky_json")
 
 
 def crashing_after(table_name, start):
-    """A starter whose stream dies right after writing a table, and is then started again."""
+    """A starter whose stream dies right after writing a table, and starts again from nothing but tables."""
 
     def start_twice(*streams, schedule):
         with crash_at(table_name, after_write=True):
             start(*streams, schedule=schedule).awaitTermination()
-        return start(*streams, schedule=schedule)
+        restarted = start(*streams, schedule=schedule)
+        restarted.awaitTermination()
+        assert restarted.recentProgress and not any(progress.stateOperators for progress in restarted.recentProgress)
+        return restarted
 
     return start_twice
 
