@@ -6,6 +6,7 @@ at the first check. The rotation only saves work: every link is found, and confi
 Like any exact search, the number of comparisons grows with the square of the distinct vectors.
 """
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -91,11 +92,14 @@ class Comparison:
         return pa.table({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
 
 
-def _compare(nodes: DataFrame, count: int, threshold: float, tile_rows: int, sample_rows: int) -> DataFrame:
+def _compare(nodes: DataFrame, count: int, threshold: float, tile_values: int, sample_rows: int) -> DataFrame:
     """Tallies from all pairs of tiles of `count` distinct vectors of one length."""
     sample = nodes.select("vector").orderBy(F.xxhash64("vector")).limit(sample_rows).toArrow()
     comparison = Comparison.fit(_matrix(sample["vector"]), threshold)
-    tiled = with_tile_pairs(nodes.select("node", "vector", "copies"), "node", F.lit(-(-count // tile_rows)))
+    # Each vector is shuffled once per tile, so there are only as many as memory and the cores call for.
+    for_memory = math.ceil(count * len(comparison.axes) / tile_values)
+    for_cores = min(math.isqrt(4 * nodes.sparkSession.sparkContext.defaultParallelism), count // BLOCK_ROWS)
+    tiled = with_tile_pairs(nodes.select("node", "vector", "copies"), "node", F.lit(max(for_memory, for_cores)))
     return tiled.groupBy("low", "high").applyInArrow(lambda tiles: comparison.tally(tiles), _TALLY)
 
 
@@ -105,13 +109,13 @@ def _comparable(vector: str) -> Column:
 
 
 def embedding_groups(
-    vectors: DataFrame, threshold: float = 0.9, tile_rows: int = 4096, sample_rows: int = 4096
+    vectors: DataFrame, threshold: float = 0.9, tile_values: int = 1 << 22, sample_rows: int = 4096
 ) -> DataFrame:
     """Link the rows of `vectors` (`vec_id`, `embedding`) whose cosine is at least `threshold`.
 
     Gives per row `vec_id`, `n_links` (rows linked directly), `component_id` (the least id that links reach)
-    and `kept` (it is that id). Equal vectors are merged first, and tasks hold two tiles of about `tile_rows`
-    and emit counts and forests, never pairs. The axes are fitted on at most `sample_rows` vectors.
+    and `kept` (it is that id). Equal vectors are merged first, and tasks hold two tiles of about `tile_values`
+    numbers and emit counts and forests, never pairs. The axes are fitted on at most `sample_rows` vectors.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing, nor do
     vectors of different lengths link. Repeated rows count as separate vectors. A null id is never kept.
@@ -125,7 +129,7 @@ def embedding_groups(
     nodes = materialize(distinct.where("vector IS NOT NULL").withColumn("node", F.monotonically_increasing_id()))
 
     by_length = [
-        _compare(nodes.where(F.size("vector") == length), count, threshold, tile_rows, sample_rows)
+        _compare(nodes.where(F.size("vector") == length), count, threshold, tile_values, sample_rows)
         for length, count in nodes.groupBy(F.size("vector")).count().where("count > 1").collect()
     ]
     tallies = materialize(reduce(DataFrame.unionByName, by_length or [spark.createDataFrame([], _TALLY)]))

@@ -82,14 +82,14 @@ def test_the_jobs_match_brute_force(spark, data_dir):
     assert_same_rows(jobs.embedding_duplicates(spark, data_dir), cosines_by_hand(table_rows(data_dir, "embeddings")))
 
 
-@pytest.mark.parametrize(("threshold", "tile_rows"), [(0.9, 5000), (0.9, 700), (0.7, 200)])
+@pytest.mark.parametrize(("threshold", "tile_rows"), [(0.9, 5000), (0.9, 300), (0.7, 200)])
 def test_embedding_groups_match_brute_force_however_tiles_are_cut(spark, threshold, tile_rows):
     rng = np.random.default_rng(7)
     centres = rng.normal(size=(300, 24)) * np.linspace(2, 0.3, 24)
     vectors = centres[np.append(rng.integers(0, 300, 900), [0] * 500)] + rng.normal(0, 0.4, (1400, 24))
     vectors = np.concatenate([vectors, vectors[:50], 3 * vectors[:50], vectors[[9] * 40]])
     rows = frame(spark, zip(rng.permutation(len(vectors)).tolist(), vectors.tolist(), strict=True), VECTORS)
-    assert_same_rows(embedding_groups(rows, threshold, tile_rows, 100), cosines_by_hand(rows_of(rows), threshold))
+    assert_same_rows(embedding_groups(rows, threshold, 24 * tile_rows, 100), cosines_by_hand(rows_of(rows), threshold))
 
 
 def test_the_bound_spares_unrelated_vectors_the_full_product():
