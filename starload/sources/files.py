@@ -69,7 +69,8 @@ def as_utc(moment: datetime) -> datetime:
 
 def locate(spark: SparkSession, location: str):
     """The Hadoop file system and path objects of a location."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    # Written with dots, each package name would cost a failing class search in the JVM.
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
