@@ -87,7 +87,8 @@ def _salted_join(
     # Equal numbers of different widths hash differently, so both sides are hashed in their common type.
     common = rows.select(*on).union(lookup.select(*on)).schema
     key_hash = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common]).alias("_key_hash")
-    frequent = F.broadcast(sample.groupBy(key_hash).agg(F.count("*").alias("_salts")))
+    # The sample is bounded, so one task counts it without a shuffle.
+    frequent = F.broadcast(sample.coalesce(1).groupBy(key_hash).agg(F.count("*").alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
