@@ -23,9 +23,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
+def _is_stored(rows: DataFrame) -> bool:
+    """Whether the plan only scans a table, leaving out no row and no column."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    scan = plan.child() if plan.nodeName() == "Project" else plan
+    return scan.nodeName() == "LogicalRelation" and scan.output().size() == len(rows.columns)
+
+
 def with_known_size(rows: DataFrame) -> DataFrame:
-    """Materialize rows that seem too large to broadcast, as estimates ignore filters and aggregation."""
-    return rows if fits_broadcast(rows) else materialize(rows)
+    """Materialize derived rows that seem too large to broadcast, as estimates ignore filters and aggregation."""
+    return rows if fits_broadcast(rows) or _is_stored(rows) else materialize(rows)
 
 
 def as_build_side(lookup: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:

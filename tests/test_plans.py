@@ -10,7 +10,7 @@ from starload.analytics.market import salary_by_state_and_board
 from starload.operators.dimensions import resolve_names
 from starload.operators.heavy_hitters import heavy_values
 from starload.operators.joins import drop_known, lookup_join, touched_by
-from starload.operators.sizing import sample_rows
+from starload.operators.sizing import sample_rows, with_known_size
 from starload.plans.publishing import publish_wide, wide_postings
 from starload.postings.dataset import read_members, read_table, read_tables
 from starload.postings.export import check_export
@@ -18,6 +18,7 @@ from starload.postings.feed import flatten
 from starload.postings.schema import COMPANY, REQUIRED
 from starload.postings.staging import screen_export
 from starload.quality.export import profile_columns
+from starload.scratch import materialize
 from tests.helpers import on_datasets, rows_of, session_settings
 
 # The JVM does not compile a larger method, and interpreting one is several times slower.
@@ -77,6 +78,16 @@ def test_the_size_of_a_lookup_decides_its_join(spark, data_dir, explain, thresho
         assert named.count() == facts.join(companies, "company_id").count()
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_salted_join_reads_a_stored_lookup_in_place_and_shuffles_each_side_once(spark, data_dir, explain):
+    facts, companies = read_tables(spark, data_dir, "fact_job", "dim_company")
+    stored = materialize(companies.distinct())
+    named = lookup_join(facts, stored.withColumnRenamed("id", "company_id"), ["company_id"], spread_by=["job_id"])
+    assert set(stored.inputFiles()) < set(named.inputFiles())
+    assert explain(named, "simple").count("Exchange hashpartitioning") == 2
+    assert set(stored.inputFiles()).isdisjoint(with_known_size(stored.where("id > 'f'")).inputFiles())
+
+
 def test_a_small_delivery_shuffles_only_its_own_members(spark, data_dir, explain):
     members = read_members(spark, data_dir, COMPANY)
     plan = explain(resolve_names(members[COMPANY].limit(3), members), "simple")
