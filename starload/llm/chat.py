@@ -81,6 +81,18 @@ def _with_branches(parents: DataFrame, block_size: int) -> DataFrame:
         rows = rows.where("final").unionByName(jumped)
 
 
+def _places(linked: DataFrame, part_size: int) -> DataFrame:
+    """One row per `message` and `part` that shows it, with its `uses` there.
+
+    The text of a much-answered message thus travels once per part, and not once per branch that it opens.
+    """
+    own = F.struct("message", "quoted")
+    opening = F.when(F.expr("message = branch AND parent >= 0"), F.expr("struct(parent AS message, false AS quoted)"))
+    part = F.expr(f"message DIV {part_size}").alias("part")
+    uses = linked.select("thread", "branch", part, F.inline(F.array_compact(F.array(own, opening))))
+    return uses.groupBy("thread", "message", "part").agg(F.collect_list(F.struct("branch", "quoted")).alias("uses"))
+
+
 def build_conversations(messages: DataFrame, template: str = CHAT_TEMPLATE, part_size: int = 512) -> DataFrame:
     """Reply-ordered conversations without quotations, from `messages` (`conv_id`, `turn`, `role`, `text`).
 
@@ -97,18 +109,15 @@ def build_conversations(messages: DataFrame, template: str = CHAT_TEMPLATE, part
     """
     numbered = _numbered(messages)
     linked = _with_branches(materialize(_parents(numbered)), part_size)
-    own = F.struct("message", "quoted")
-    opening = F.when(F.expr("message = branch AND parent >= 0"), F.expr("struct(parent AS message, false AS quoted)"))
-    part = F.expr(f"message DIV {part_size}").alias("part")
-    places = linked.select("thread", "branch", part, F.inline(F.array_compact(F.array(own, opening))))
-    places = places.join(numbered.select("thread", "message", "identity"), ["thread", "message"])
+    places = _places(linked, part_size).join(numbered.select("thread", "message", "identity"), ["thread", "message"])
 
     bodies = annotate(messages.select(_identity(), "role", "text"), quotes.own_words, "body string")
     rendered = F.format_string(template, F.coalesce("role", F.lit(UNKNOWN_ROLE)), "body").alias("rendered")
     once = bodies.groupBy(F.xxhash64("identity").alias("draw"), "identity").agg(F.first(rendered).alias("rendered"))
     placed = places.withColumn("draw", F.xxhash64("identity")).join(once, ["draw", "identity"])
+    parts = placed.withColumn("conv_id", F.col("thread.conv_id")).repartition("conv_id", "part")
     in_order = F.sort_array(F.collect_list(F.struct("message", "identity.turn", "rendered")))
-    return placed.groupBy(F.col("thread.conv_id").alias("conv_id"), "branch", "part").agg(
+    return parts.select("*", F.inline("uses")).groupBy("conv_id", "branch", "part").agg(
         in_order["turn"].alias("turns"),
         F.count("*").alias("n_messages"),
         F.count_if("quoted").alias("n_quote_links"),

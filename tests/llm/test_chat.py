@@ -72,6 +72,13 @@ def test_a_large_random_tree_is_recovered_across_blocks(spark):
     assert found == chains
 
 
+def test_a_message_that_everyone_answers_opens_every_branch(spark):
+    answers = [(1, turn, "b", f"> Who is coming?\nGuest {turn}") for turn in range(1, 100)]
+    found = conversations(spark, [(1, 0, "a", "Who is coming?"), *answers], part_size=16)
+    expected = [(turn // 16, f"a: Who is coming?\nb: Guest {turn}", 1) for turn in range(1, 100)]
+    assert [(chat.part, chat.text, chat.n_quote_links) for chat in found] == expected
+
+
 def test_odd_rows(spark):
     long = prose(1, 100_000)
     rows = [(None, None, None, None), (None, 3, "a", ""), *[(1, 0, "a", long)] * 3, (1, None, "b", "> only a quote")]
