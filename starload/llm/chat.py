@@ -1,7 +1,7 @@
 """Turning threads of mail or forum messages into chat conversations, by linking quotations to their originals.
 
 Passage hashes and message numbers do all the linking; texts join in only at the end. No step gathers a
-whole thread, and a passage that many messages repeat has one original, so nothing grows quadratically.
+whole thread, and the holders of a repeated passage are searched only where one of them could still win.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from starload.llm import quotes
 from starload.llm.tasks import annotate
 from starload.operators.joins import lookup_join
-from starload.operators.ordered import scan_in_order, sum_before
+from starload.operators.ordered import max_before, scan_in_order, sum_before
 from starload.scratch import materialize, materialize_measured
 
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>"
 UNKNOWN_ROLE = "unknown"
+_QUOTATION = ("thread", "message", "depth")
 
 
 def _identity() -> Column:
@@ -33,15 +34,73 @@ def _numbered(messages: DataFrame) -> DataFrame:
     return materialize(scan_in_order(stored, ["thread"], ["identity"], message=sum_before(F.lit(1))))
 
 
+def _quotations(passages: DataFrame) -> DataFrame:
+    """Per message and depth, the `cited` passages that earlier messages hold, the most common first.
+
+    Each comes with the number of those `holders` and the `latest` of them.
+    """
+    own = F.col("own")
+    earlier = {"holders": sum_before(own.cast("long")), "latest": max_before(F.when(own, F.col("message")))}
+    marked = passages.withColumn("own", F.col("depth") == 0)
+    scanned = scan_in_order(marked, ["hash", "thread"], ["message", "own", "depth"], **earlier)
+    cited = F.sort_array(F.collect_list(F.struct("holders", "latest", "chars", "hash")), asc=False).alias("cited")
+    return scanned.where("latest IS NOT NULL AND NOT own").groupBy(*_QUOTATION).agg(cited)
+
+
+def _best(candidates: DataFrame, held: DataFrame) -> DataFrame:
+    """Per quotation, the `best` of its candidates: the most `chars` held, and the latest `original` with as many."""
+    known = F.expr("aggregate(cited, 0L, (chars, p) -> chars + if(p.latest = original, p.chars, 0))").alias("chars")
+    in_doubt = F.inline(F.expr("filter(cited, p -> p.holders > 1 AND p.latest > original)"))
+    confirmed = candidates.select(*_QUOTATION, "original", in_doubt).join(held, held.columns, "left_semi")
+    matches = candidates.select(*_QUOTATION, "original", known)
+    matches = matches.union(confirmed.select(matches.columns))
+    support = matches.groupBy(*_QUOTATION, "original").agg(F.sum("chars").alias("chars"))
+    return support.groupBy(*_QUOTATION).agg(F.max(F.struct("chars", "original")).alias("best"))
+
+
+def _decisive() -> Column:
+    """The repeated `cited` passages of which a message must hold one to beat the `best` of the latest holders.
+
+    A message with only the most common passages has at best all their characters, and is then no later than
+    the latest holder of any of them. Passages are passed over for as long as that would not win.
+    """
+
+    def add(bound: Column, passage: Column) -> Column:
+        chars, original = bound["chars"] + passage["chars"], F.least(bound["original"], passage["latest"])
+        reach = F.struct(chars.alias("chars"), original.alias("original"))
+        return reach.withField("passed", bound["passed"] + (reach <= F.col("best")).cast("int"))
+
+    passed = F.aggregate("cited", F.expr("struct(0L AS chars, message AS original, 0 AS passed)"), add)["passed"]
+    return F.filter(F.slice("cited", passed + 1, F.size("cited")), lambda passage: passage["holders"] > 1)
+
+
+def _originals(numbered: DataFrame) -> DataFrame:
+    """Per message and depth, the earlier message that holds most of the quotation, the later `original` on a tie.
+
+    The latest holders of the passages are scored first, then every other message that could beat them.
+    """
+    passages = numbered.select("thread", "message", F.inline("passages"))
+    held = passages.where("depth = 0").select("hash", "thread", F.col("message").alias("original"))
+    latest = F.array_distinct("cited.latest")
+    quotations = materialize(_quotations(passages))
+    plain = quotations.where(F.size(latest) == 1).select(*_QUOTATION, latest[0].alias("original"))
+    mixed = quotations.where(F.size(latest) > 1)
+
+    scored = mixed.join(_best(mixed.withColumn("original", F.explode(latest)), held), list(_QUOTATION))
+    leaders, measured = materialize_measured(scored.withColumn("decisive", _decisive()), open=F.sum(F.size("decisive")))
+    winners = leaders.select(*_QUOTATION, "best")
+    if measured["open"]:
+        holders = leaders.select(*_QUOTATION, F.inline("decisive")).join(held, ["hash", "thread"])
+        rivals = holders.where("original < latest").groupBy(*_QUOTATION).agg(F.collect_set("original").alias("rivals"))
+        candidates = leaders.join(rivals, list(_QUOTATION)).withColumn("original", F.explode("rivals"))
+        winners = winners.union(_best(candidates, held)).groupBy(*_QUOTATION).agg(F.max("best").alias("best"))
+    return plain.union(winners.select(*_QUOTATION, "best.original"))
+
+
 def _parents(numbered: DataFrame) -> DataFrame:
     """`thread`, `message`, the `parent` that it answers (-1 for none), and whether a quotation shows that."""
-    passages = numbered.select("thread", "message", F.inline("passages"))
-    originals = passages.where("depth = 0").groupBy("hash", "thread").agg(F.min("message").alias("original"))
-    quoted = passages.where("depth > 0")
-    matches = lookup_join(quoted, originals, ["hash", "thread"], "inner").where("original < message")
-    support = matches.groupBy("thread", "message", "depth", "original").agg(F.sum("chars").alias("chars"))
-    levels = support.groupBy("thread", "message", "depth").agg(F.max(F.struct("chars", "original")).alias("best"))
-    ancestors = F.sort_array(F.collect_list(F.struct("depth", "best.original")))["original"]
+    levels = _originals(numbered)
+    ancestors = F.sort_array(F.collect_list(F.struct("depth", "original")))["original"]
     lines = levels.groupBy("thread", "message").agg(F.array_prepend(ancestors, F.col("message")).alias("line"))
 
     # Nested levels also tell what the quoted messages answered. The closest evidence wins.

@@ -72,6 +72,30 @@ def test_a_large_random_tree_is_recovered_across_blocks(spark):
     assert found == chains
 
 
+def test_a_repeated_passage_counts_for_every_message_that_holds_it(spark):
+    signature = "Sent from the desk of the society of early train travellers"
+    signed = [f"Which train?\n{signature}", "The early one.", f"Fine.\n{signature}", f"> Fine.\n> {signature}\nGood."]
+    # The message with both lines is neither the first nor the latest holder of either.
+    between = ["Tea", "Cake", "Tea\nCake", "Tea", "Cake", "> Tea\n> Cake\nBoth."]
+    rows = [(n, turn, "u", text) for n, texts in enumerate([signed, between]) for turn, text in enumerate(texts)]
+    assert [chat.turns for chat in conversations(spark, rows)] == [[0, 1, 2, 3], [0, 1, 2, 3, 4], [2, 5]]
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_links_among_stock_lines_match_brute_force(spark):
+    rng, stock = random.Random(4), [f"stock {'x' * (number % 3)}{number}" for number in range(10)]
+    bodies = [rng.sample(stock, rng.randint(1, 4)) for _ in range(200)]
+    rows, chains, ends = [(1, 0, "u", "\n".join(bodies[0]))], {0: [0]}, {0: 0}
+    for number in range(1, 200):
+        quoted = rng.sample(stock, rng.randint(1, 5))
+        chars = [sum(len(line) for line in quoted if line in body) for body in bodies[:number]]
+        _, parent = max(zip(chars, range(number), strict=True))
+        rows.append((1, number, "u", "\n".join(["> unheard", *(f"> {line}" for line in quoted), *bodies[number]])))
+        ends[number] = ends.pop(parent, number)
+        chains.setdefault(ends[number], [parent]).append(number)
+    assert {chat.branch: chat.turns for chat in conversations(spark, rows)} == chains
+
+
 def test_a_message_that_everyone_answers_opens_every_branch(spark):
     answers = [(1, turn, "b", f"> Who is coming?\nGuest {turn}") for turn in range(1, 100)]
     found = conversations(spark, [(1, 0, "a", "Who is coming?"), *answers], part_size=16)
