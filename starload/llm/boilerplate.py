@@ -19,6 +19,7 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from starload.llm.markup import IN_ARTICLE, IN_FURNITURE, UNMARKED, Block, read_blocks
 from starload.llm.suffixes import shared_substrings
@@ -30,22 +31,30 @@ _PROSE_TAGS = ("p", "h1", "h2", "h3")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # The spread of a block is 1 if it is unique, this if it is part of the template, and else its number of pages.
 _EVERYWHERE = (1 << 32) - 1
+# Stands for a substring that every page holds, so that a host's pages are counted along with its repeats.
+_ANY_PAGE = 0
+_COUNTS = pa.schema({"host": pa.string(), "shard": pa.int64(), "bucket": pa.int64(), "counts": pa.binary()})
 
 
 @dataclass(frozen=True)
 class RepeatRules:
     """When a repeat of `min_tokens` words and tags is boilerplate: on how many of a host's distinct pages.
 
-    Beside the article `margin_share` of them, and two, suffice. Inside it `template_share` and
+    Beside the article `margin_pages` of them suffice, however large the host. Inside it `template_share` and
     `template_pages` are needed.
     """
 
     min_tokens: int = 6
-    margin_share: float = 0.02
+    margin_pages: int = 2
     template_share: float = 0.8
     template_pages: int = 6
 
 
+def _content(blocks: list[Block]) -> bytes:
+    """A hash of a page's text outside its furniture. Pages with the same one are copies."""
+    return xxhash.xxh128_digest("\n".join(block.text for block in blocks if block.standing != IN_FURNITURE).encode())
+
+
 class _TokenStream:
     """Pages end to end: the words of each block between two tag tokens, and a closing token of each page's own."""
 
@@ -62,13 +71,18 @@ class _TokenStream:
         following = (np.roll(hashes, -offset) for offset in range(width))
         self.substring_hashes = reduce(lambda so_far, token: so_far * _MULTIPLIER ^ token, following).view(np.int64)
 
-    def repeats(self) -> dict[str, np.ndarray]:
-        """The hash of each `repeat` in the suffix array, its distinct `pages`, and their `share` of all."""
-        known = {}
-        contents = (tuple(block.text for block in blocks if block.standing != IN_FURNITURE) for blocks in self.pages)
-        owners = np.repeat([known.setdefault(content, len(known)) for content in contents], self.runs_per_page)
+    def substrings(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted hashes of all substrings within a page and of `_ANY_PAGE`, and the distinct pages with each."""
+        known, runs = {}, np.cumsum(self.runs_per_page)
+        owners = np.repeat([known.setdefault(_content(page), len(known)) for page in self.pages], self.runs_per_page)
         starts, counts = shared_substrings(self.tokens, np.repeat(owners, self.run_lengths), self.width)
-        return {"repeat": self.substring_hashes[starts], "pages": counts, "share": counts / len(known)}
+        within, closing = np.ones(len(self.tokens), bool), self.run_lengths.cumsum()[runs - 1] - 1
+        within[np.maximum(closing[:, None] - np.arange(self.width), 0)] = False
+        hashes = np.sort(np.append(self.substring_hashes[within], _ANY_PAGE))
+        hashes = hashes[np.append(True, hashes[1:] != hashes[:-1])]
+        pages = np.ones(len(hashes), np.int64)
+        pages[hashes.searchsorted(np.append(self.substring_hashes[starts], _ANY_PAGE))] = np.append(counts, len(known))
+        return hashes, pages
 
     def spreads(self, repeats: pa.Table) -> list[list[int]]:
         """Per page and block, the greatest `spread` with which `repeats` cover at least half of its words."""
@@ -140,21 +154,61 @@ def _shards(pages: DataFrame, shard_pages: int, shard_bytes: int) -> DataFrame:
     return parsed.withColumn("shard", shard).repartition("host", "shard")
 
 
+def _pack_counts(hashes: np.ndarray, pages: np.ndarray) -> bytes:
+    """The gaps between sorted hashes, and their pages, with bytes of like weight together so that they compress."""
+    numbers = np.append(np.diff(hashes, prepend=0), pages).astype("<i8")
+    return zstandard.compress(numbers.view(np.uint8).reshape(2, -1, 8).transpose(0, 2, 1).tobytes(), 1)
+
+
+def _unpack_counts(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(2, 8, -1)
+    gaps, pages = np.frombuffer(planes.transpose(0, 2, 1).tobytes(), "<i8").reshape(2, -1)
+    return gaps.cumsum(), pages
+
+
+def _deal_counts(hashes: np.ndarray, pages: np.ndarray, targets: np.ndarray) -> list[tuple[int, bytes]]:
+    """Each distinct target, with the packed counts that go to it."""
+    order = np.argsort(targets, kind="stable")
+    parts = np.split(order, np.flatnonzero(np.diff(targets[order])) + 1)
+    return [(int(targets[part[0]]), _pack_counts(hashes[part], pages[part])) for part in parts if len(part)]
+
+
 def _host_repeats(shards: DataFrame, rules: RepeatRules) -> DataFrame:
-    """Each `repeat` that is boilerplate on its whole `host`, with its `spread`, once for every `shard`."""
+    """Per `host` and `shard`, packed `counts` of the repeats that it holds, with their pages on the whole host.
 
-    def find(table: pa.Table) -> pa.Table:
-        found = _TokenStream(_unpack(table["blocks"].unique()), rules.min_tokens).repeats()
-        return pa.table({name: pa.repeat(table[name][0], len(found["pages"])) for name in ("host", "shards")} | found)
+    A host's substrings are added up in as many buckets as it has shards, so a bucket is about a shard's worth.
+    """
 
-    layout = "host string, shards long, repeat long, pages long, share double"
-    found = shards.groupBy("host", "shard").applyInArrow(find, layout)
-    share = F.round(F.sum("share") / F.col("shards"), 9).alias("share")
-    counted = found.groupBy("repeat", "host", "shards").agg(F.sum("pages").alias("pages"), share)
-    in_template = (F.col("share") >= rules.template_share) & (F.col("pages") >= rules.template_pages)
-    spread = F.when(in_template, _EVERYWHERE).otherwise(F.least("pages", F.lit(_EVERYWHERE - 1))).alias("spread")
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-    return counted.where(F.col("share") >= rules.margin_share).select("host", every_shard, "repeat", spread)
+    def count(table: pa.Table) -> pa.Table:
+        (origin,), buckets = table.select(["host", "shard"])[:1].to_pylist(), table["shards"][0].as_py()
+        hashes, pages = _TokenStream(_unpack(table["blocks"].unique()), rules.min_tokens).substrings()
+        # The counts of a host's only shard are already final.
+        wanted = pages >= (rules.margin_pages if buckets == 1 else 1)
+        dealt = _deal_counts(hashes[wanted], pages[wanted], hashes[wanted] % buckets)
+        return pa.Table.from_pylist([origin | {"bucket": to, "counts": part} for to, part in dealt], _COUNTS)
+
+    def add_up(table: pa.Table) -> pa.Table:
+        (origin,) = table.select(["host", "bucket"])[:1].to_pylist()
+        parts = list(map(_unpack_counts, table["counts"].to_pylist()))
+        hashes, pages = map(np.concatenate, zip(*parts, strict=True))
+        senders = np.repeat(np.arange(len(parts)), [len(part) for part, _ in parts])
+        _, numbers = np.unique(hashes, return_inverse=True)
+        totals = np.bincount(numbers, pages).astype(np.int64)[numbers]
+        wanted = totals >= rules.margin_pages
+        dealt = _deal_counts(hashes[wanted], totals[wanted], table["shard"].to_numpy()[senders[wanted]])
+        return pa.Table.from_pylist([origin | {"shard": to, "counts": part} for to, part in dealt], _COUNTS)
+
+    counted = shards.groupBy("host", "shard").applyInArrow(count, from_arrow_schema(_COUNTS))
+    return counted.groupBy("host", "bucket").applyInArrow(add_up, counted.schema).select("host", "shard", "counts")
+
+
+def _spreads(counts: pa.ChunkedArray, rules: RepeatRules) -> pa.Table:
+    """Each `repeat` among a shard's packed host-wide counts, with its `spread`."""
+    parts = [np.empty((2, 0), np.int64), *map(_unpack_counts, counts.to_pylist())]
+    hashes, pages = map(np.concatenate, zip(*parts, strict=True))
+    share = pages / pages[hashes == _ANY_PAGE].max(initial=1)
+    in_template = (share >= rules.template_share) & (pages >= rules.template_pages)
+    return pa.table({"repeat": hashes, "spread": np.where(in_template, _EVERYWHERE, pages.clip(max=_EVERYWHERE - 1))})
 
 
 def extract_main_text(
@@ -162,10 +216,9 @@ def extract_main_text(
 ) -> DataFrame:
     """Per row of `pages` (`page_id`, `url`, `html`): `page_id`, `url`, `text`, `n_chars` and `n_repeated_chars`.
 
-    The text is the page's kept blocks, whole and in order, joined by line feeds. Only compressed visible text is
-    shuffled, once. A host of more than `shard_pages` pages or `shard_bytes` of HTML is dealt at random over
-    several suffix arrays. Their repeats are added up, so one list serves the whole host; its counts lack only
-    the pages that are alone with a repeat in their shard.
+    The text is the page's kept blocks, whole and in order, joined by line feeds. Compressed visible text is
+    shuffled once. A host of more than `shard_pages` pages or `shard_bytes` of HTML is dealt over several suffix
+    arrays. The hashes of all their substrings are added up, so a repeat is found wherever its pages fall.
 
     Null or empty HTML gives empty text, and broken markup is read as far as it goes. Pages without a host
     count as one host. Copies and repeated rows count as one page in a shard, and are all returned. Of equally
@@ -178,8 +231,9 @@ def extract_main_text(
     def extract(table: pa.Table, repeats: pa.Table) -> pa.Table:
         if not len(table):
             return pa.table({})
+        spreads = _spreads(repeats["counts"], rules)
         distinct = table["blocks"].combine_chunks().dictionary_encode()
-        texts = _main_texts(_TokenStream(_unpack(distinct.dictionary), rules.min_tokens), repeats)
+        texts = _main_texts(_TokenStream(_unpack(distinct.dictionary), rules.min_tokens), spreads)
         per_row = pa.Table.from_pylist(texts).take(distinct.indices)
         return per_row.add_column(0, "url", table["url"]).add_column(0, "page_id", table["page_id"])
 
