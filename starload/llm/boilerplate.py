@@ -25,6 +25,7 @@ from starload.llm.markup import IN_ARTICLE, IN_FURNITURE, UNMARKED, Block, read_
 from starload.llm.suffixes import shared_substrings
 from starload.llm.tasks import annotate
 from starload.operators.joins import lookup_join
+from starload.scratch import materialize
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 _PROSE_TAGS = ("p", "h1", "h2", "h3")
@@ -33,7 +34,11 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _EVERYWHERE = (1 << 32) - 1
 # Stands for a substring that every page holds, so that a host's pages are counted along with its repeats.
 _ANY_PAGE = 0
-_COUNTS = pa.schema({"host": pa.string(), "shard": pa.int64(), "bucket": pa.int64(), "counts": pa.binary()})
+_COUNTS = pa.schema(
+    {"host": pa.string(), "shard": pa.int64(), "bucket": pa.int64(), "crowd": pa.binary(), "counts": pa.binary()}
+)
+# A sample of so many pages a shard finds the contents whose copies would overfill one. It changes no result.
+_SAMPLED_PER_SHARD = 8
 
 
 @dataclass(frozen=True)
@@ -115,27 +120,30 @@ def _article(rated: list[tuple[Block, int]]) -> list[tuple[Block, int]]:
     return [pair for pair in rated if belongs(*pair)]
 
 
-def _main_texts(stream: _TokenStream, repeats: pa.Table) -> list[dict]:
+def _rated(packed: pa.Array, repeats: pa.Table, rules: RepeatRules) -> list[list[tuple[Block, int]]]:
+    """The blocks of each packed page, with their spreads by a shard's `repeats`."""
+    stream = _TokenStream(_unpack(packed), rules.min_tokens)
+    spreads = stream.spreads(_spreads(repeats["counts"].drop_null(), rules))
+    return [list(zip(*page, strict=True)) for page in zip(stream.pages, spreads, strict=True)]
+
+
+def _main_texts(pages: list[list[tuple[Block, int]]], versions: bool) -> list[dict]:
     """For each page, its main text and the number of removed characters that its host repeats."""
-    pages = [list(zip(*page, strict=True)) for page in zip(stream.pages, stream.spreads(repeats), strict=True)]
-    articles = list(map(_article, pages))
-    # Pages that have most of their articles in common are versions of one text, not uses of a template.
-    chars = [(len(block.text), spread == _EVERYWHERE) for article in articles for block, spread in article]
-    versions = sum(count if common else -count for count, common in chars) > 0
 
     def repeated_chars(rated: list[tuple[Block, int]]) -> int:
         return sum(len(block.text) for block, spread in rated if spread > 1)
 
     results = []
-    for page, article in zip(pages, articles, strict=True):
-        kept = [(block, spread) for block, spread in article if versions or spread != _EVERYWHERE]
+    for page in pages:
+        kept = [(block, spread) for block, spread in _article(page) if versions or spread != _EVERYWHERE]
         text, removed = "\n".join(block.text for block, _ in kept), repeated_chars(page) - repeated_chars(kept)
         results.append({"text": text, "n_chars": len(text), "n_repeated_chars": removed})
     return results
 
 
-def _pack(html: str) -> tuple[bytes]:
-    return (zstandard.compress(json.dumps(read_blocks(html), ensure_ascii=False).encode(), 1),)
+def _pack(html: str) -> tuple[bytes, bytes]:
+    blocks = read_blocks(html)
+    return zstandard.compress(json.dumps(blocks, ensure_ascii=False).encode(), 1), _content(blocks)
 
 
 def _unpack(packed: pa.Array) -> list[list[Block]]:
@@ -143,15 +151,27 @@ def _unpack(packed: pa.Array) -> list[list[Block]]:
 
 
 def _shards(pages: DataFrame, shard_pages: int, shard_bytes: int) -> DataFrame:
-    """Pages with their packed `blocks`, partitioned by `host` and by their `shard` of its `shards`."""
+    """Pages with their packed `blocks`, partitioned by `host` and by their `shard` of its `shards`.
+
+    Copies share a shard, unless they are so many that they would overfill it. Those are dealt over all shards,
+    and name their content as their `crowd` so that they still count once.
+    """
+
+    def parsed(rows: DataFrame) -> DataFrame:
+        return annotate(rows, _pack, "blocks binary, content binary", text="html").drop("html")
+
     host = F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host")
     hosted = pages.select("page_id", "url", "html", host)
     load = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes)
-    large_hosts = hosted.groupBy("host").agg(F.ceil(load).alias("shards")).where("shards > 1")
+    hosts = hosted.groupBy("host").agg(F.ceil(load).alias("shards"), F.count("*").alias("rows"))
+    large_hosts = hosts.where("shards > 1")
     sized = lookup_join(hosted, large_hosts, ["host"], spread_by=["page_id", "url"]).fillna(1, ["shards"])
-    shard = F.pmod(F.xxhash64("page_id", "url", "blocks"), "shards")
-    parsed = annotate(sized, _pack, "blocks binary", text="html").drop("html")
-    return parsed.withColumn("shard", shard).repartition("host", "shard")
+    sample = sized.where(F.pmod(F.xxhash64("page_id", "url", "html"), "rows") < F.col("shards") * _SAMPLED_PER_SHARD)
+    met_again = parsed(sample).groupBy("host", "content").count().where("count > 1")
+    crowds = materialize(met_again.select("host", "content", F.col("content").alias("crowd")))
+    marked = lookup_join(parsed(sized), crowds, ["host", "content"], spread_by=["page_id", "url"])
+    draw = F.when(F.isnull("crowd"), F.xxhash64("content")).otherwise(F.xxhash64("page_id", "url", "blocks"))
+    return marked.withColumn("shard", F.pmod(draw, "shards")).drop("rows", "content").repartition("host", "shard")
 
 
 def _pack_counts(hashes: np.ndarray, pages: np.ndarray) -> bytes:
@@ -181,11 +201,14 @@ def _host_repeats(shards: DataFrame, rules: RepeatRules) -> DataFrame:
 
     def count(table: pa.Table) -> pa.Table:
         (origin,), buckets = table.select(["host", "shard"])[:1].to_pylist(), table["shards"][0].as_py()
-        hashes, pages = _TokenStream(_unpack(table["blocks"].unique()), rules.min_tokens).substrings()
-        # The counts of a host's only shard are already final.
-        wanted = pages >= (rules.margin_pages if buckets == 1 else 1)
-        dealt = _deal_counts(hashes[wanted], pages[wanted], hashes[wanted] % buckets)
-        return pa.Table.from_pylist([origin | {"bucket": to, "counts": part} for to, part in dealt], _COUNTS)
+        groups, rows = table.group_by("crowd", use_threads=False).aggregate([("blocks", "distinct")]), []
+        for crowd, packed in zip(groups["crowd"].to_pylist(), groups["blocks_distinct"], strict=True):
+            hashes, pages = _TokenStream(_unpack(packed.values), rules.min_tokens).substrings()
+            # The counts of a host's only shard are already final.
+            wanted = pages >= (rules.margin_pages if buckets == 1 else 1)
+            dealt = _deal_counts(hashes[wanted], pages[wanted], hashes[wanted] % buckets)
+            rows += [origin | {"bucket": to, "crowd": crowd, "counts": part} for to, part in dealt]
+        return pa.Table.from_pylist(rows, _COUNTS)
 
     def add_up(table: pa.Table) -> pa.Table:
         (origin,) = table.select(["host", "bucket"])[:1].to_pylist()
@@ -193,7 +216,11 @@ def _host_repeats(shards: DataFrame, rules: RepeatRules) -> DataFrame:
         hashes, pages = map(np.concatenate, zip(*parts, strict=True))
         senders = np.repeat(np.arange(len(parts)), [len(part) for part, _ in parts])
         _, numbers = np.unique(hashes, return_inverse=True)
-        totals = np.bincount(numbers, pages).astype(np.int64)[numbers]
+        # All senders of one crowd speak for the same page.
+        known, crowds = {}, enumerate(table["crowd"].to_pylist())
+        voices = np.array([known.setdefault(crowd or sender, sender) for sender, crowd in crowds])[senders]
+        _, once = np.unique(voices * len(hashes) + numbers, return_index=True)
+        totals = np.bincount(numbers[once], pages[once]).astype(np.int64)[numbers]
         wanted = totals >= rules.margin_pages
         dealt = _deal_counts(hashes[wanted], totals[wanted], table["shard"].to_numpy()[senders[wanted]])
         return pa.Table.from_pylist([origin | {"shard": to, "counts": part} for to, part in dealt], _COUNTS)
@@ -211,6 +238,35 @@ def _spreads(counts: pa.ChunkedArray, rules: RepeatRules) -> pa.Table:
     return pa.table({"repeat": hashes, "spread": np.where(in_template, _EVERYWHERE, pages.clip(max=_EVERYWHERE - 1))})
 
 
+def _by_shard(shards: DataFrame, findings: DataFrame):
+    """The pages of each shard together with its findings."""
+    # Both stem from one table, so the keys need new names to be told apart.
+    renamed = findings.withColumnsRenamed({"host": "for_host", "shard": "for_shard"})
+    return shards.groupBy("host", "shard").cogroup(renamed.groupBy("for_host", "for_shard"))
+
+
+def _versions(shards: DataFrame, repeats: DataFrame, rules: RepeatRules) -> DataFrame:
+    """Every `shard` of each `host` whose distinct pages have most of their articles in common.
+
+    Such pages are `versions` of one text, not uses of a template.
+    """
+
+    def weigh(table: pa.Table, found: pa.Table) -> pa.Table:
+        pages = _rated(table["blocks"].unique(), found, rules)
+        contents = [_content([block for block, _ in page]) for page in pages]
+        surplus = [
+            sum(len(block.text) * (1 if spread == _EVERYWHERE else -1) for block, spread in _article(page))
+            for page in pages
+        ]
+        origin = {name: pa.repeat(table[name][0], len(pages)) for name in ("host", "shards")}
+        return pa.table(origin | {"content": contents, "surplus": surplus})
+
+    weighed = _by_shard(shards, repeats).applyInArrow(weigh, "host string, shards long, content binary, surplus long")
+    once = weighed.groupBy("content", "host", "shards").agg(F.max("surplus").alias("surplus"))
+    hosts = once.groupBy("host", "shards").agg((F.sum("surplus") > 0).alias("versions")).where("versions")
+    return hosts.select("host", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"), "versions")
+
+
 def extract_main_text(
     pages: DataFrame, rules: RepeatRules = RepeatRules(), shard_pages: int = 500, shard_bytes: int = 32 << 20
 ) -> DataFrame:
@@ -218,24 +274,23 @@ def extract_main_text(
 
     The text is the page's kept blocks, whole and in order, joined by line feeds. Compressed visible text is
     shuffled once. A host of more than `shard_pages` pages or `shard_bytes` of HTML is dealt over several suffix
-    arrays. The hashes of all their substrings are added up, so a repeat is found wherever its pages fall.
+    arrays. The hashes of all their substrings are added up, and every decision is taken for the whole host, so
+    the size of the shards changes no result.
 
     Null or empty HTML gives empty text, and broken markup is read as far as it goes. Pages without a host
-    count as one host. Copies and repeated rows count as one page in a shard, and are all returned. Of equally
+    count as one host. Copies and repeated rows count as one page of a host, and are all returned. Of equally
     rich containers the first wins. An empty table gives an empty result, and other columns are ignored.
     """
     shards = _shards(pages, shard_pages, shard_bytes)
     layout = pages.select("page_id", "url").schema[:].add("text", "string")
     layout = layout.add("n_chars", "long").add("n_repeated_chars", "long")
 
-    def extract(table: pa.Table, repeats: pa.Table) -> pa.Table:
-        if not len(table):
-            return pa.table({})
-        spreads = _spreads(repeats["counts"], rules)
+    def extract(table: pa.Table, found: pa.Table) -> pa.Table:
         distinct = table["blocks"].combine_chunks().dictionary_encode()
-        texts = _main_texts(_TokenStream(_unpack(distinct.dictionary), rules.min_tokens), spreads)
+        texts = _main_texts(_rated(distinct.dictionary, found, rules), any(found["versions"].to_pylist()))
         per_row = pa.Table.from_pylist(texts).take(distinct.indices)
         return per_row.add_column(0, "url", table["url"]).add_column(0, "page_id", table["page_id"])
 
-    both = shards.groupBy("host", "shard").cogroup(_host_repeats(shards, rules).groupBy("host", "shard"))
-    return both.applyInArrow(extract, layout)
+    repeats = _host_repeats(shards, rules).repartition("host", "shard")
+    findings = repeats.unionByName(_versions(shards, repeats, rules), allowMissingColumns=True)
+    return _by_shard(shards, findings).applyInArrow(extract, layout)
