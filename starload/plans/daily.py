@@ -129,10 +129,9 @@ def single_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily load on a dataset's export as one file without ids; return the new facts and their records."""
     sandbox, landing = Sandbox(spark, data_dir), Landing(spark)
     warehouse = sandbox.warehouse(*STORED_TABLES)
-    version = spark.range(1).selectExpr("id AS file_id", "'postings.csv' AS path", "current_timestamp() AS updated_at")
     _, responses_path = in_parallel(
         spark,
-        lambda: landing.deliver(version, sandbox.export().withColumn("file_id", F.lit(0)), always_header=True),
+        lambda: landing.deliver_as_one("postings.csv", sandbox.export()),
         lambda: sandbox.land_responses(sandbox.root),
     )
     loaded = run_daily_load(spark, f"{landing.root}/postings.csv", responses_path, warehouse.root)

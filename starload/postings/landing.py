@@ -1,5 +1,8 @@
 """A private landing folder in which export files appear as their producer writes them, for trial runs."""
 
+from contextlib import closing
+
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,8 @@ from starload.sources import files
 from starload.sources.csv_files import csv_record
 
 _HEADER = ",".join(["", *EXPORT_COLUMNS[1:]])
+# Given this time, Hadoop leaves the time of a file as it is.
+_TIME_OF_WRITING = -1
 
 
 def _record() -> Column:
@@ -41,6 +46,39 @@ class Landing:
             for file_id, path, time in versions.select("file_id", "path", millis).toLocalIterator():
                 self._publish(files.glob(self.spark, f"{incoming}/files/file_id={file_id}/part-*"), path, time)
 
+    def deliver_as_one(self, path: str, export: DataFrame) -> None:
+        """Write all export rows as one file, in the order of `row_id`.
+
+        Tasks sort and write a range of the rows each; their parts are then joined behind the header.
+        """
+        records = export.repartitionByRange("row_id").sortWithinPartitions("row_id").select(_record())
+        with temporary_folder(self.spark, "incoming") as incoming:
+            records.write.options(maxRecordsPerFile=0, compression="none").text(folder := f"{incoming}/files")
+            parts = files.glob(self.spark, f"{files.literal(folder)}/part-*")
+            parts.sort(key=lambda part: int(part.rpartition("/")[2].split("-")[1]))
+            files.write_marker(self.spark, header := f"{folder}/header", f"{_HEADER}\n")
+            self._publish([self._join(header, parts)], path, _TIME_OF_WRITING)
+
+    def _join(self, header: str, parts: list[str]) -> str:
+        """One file of the header and the parts. Bytes are streamed only if the file system cannot join files."""
+        filesystem, first = files.locate(self.spark, header)
+        paths = (files.locate(self.spark, part)[1] for part in parts)
+        if not (rest := [path for path in paths if filesystem.getFileStatus(path).getLen()]):
+            return header
+        hadoop = self.spark._jvm.org.apache.hadoop
+        sources = self.spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(rest))
+        for place, path in enumerate(rest):
+            sources[place] = path
+        try:
+            filesystem.concat(first, sources)
+            return header
+        except UnsupportedOperationException:
+            with closing(filesystem.create(joined := first.suffix("-joined"), False)) as output:
+                for path in [first, *rest]:
+                    with closing(filesystem.open(path)) as part:
+                        part.transferTo(output)
+            return joined.toString()
+
     def _publish(self, written: list[str], path: str, millis: int) -> None:
         if ".." in path.split("/"):
             raise ValueError(f"{path} leads out of the landing folder.")

@@ -13,9 +13,11 @@ from starload.operators.conform import LayoutError
 from starload.plans import daily, on_demand, retraction
 from starload.plans.quarantine import run_quarantine
 from starload.postings.export import check_export, read_export
+from starload.postings.landing import Landing
 from starload.postings.sandbox import Sandbox
 from starload.postings.schema import EXPORT_COLUMNS, STAR_TABLES, STORED_TABLES
 from starload.postings.warehouse import Warehouse
+from starload.sources import files
 from starload.sources.files import watch_files
 from starload.sources.tables import Table
 from starload.streaming import loads
@@ -26,8 +28,10 @@ from tests.helpers import (
     assert_same_rows,
     crash_at,
     deliver,
+    frame,
     on_datasets,
     run_together,
+    session_settings,
     table_rows,
 )
 
@@ -184,6 +188,32 @@ def test_one_file_loads_in_parts_as_it_would_whole(finished_jobs):
     assert_same_rows(runs[daily.single_file_load].result(), row_id_as("record_no", expected))
 
 
+@pytest.mark.parametrize("count", [0, 1, 500])
+def test_parts_are_joined_in_order_behind_one_header(spark, count):
+    rows = [{"row_id": n, EXPORT_COLUMNS[0]: f"é\n{n}"} for n in reversed(range(count))]
+    export = frame(spark, rows, ", ".join(["row_id long", *(f"`{name}` string" for name in EXPORT_COLUMNS)]))
+    landing = Landing(spark)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        landing.deliver_as_one("all.csv", export)
+    lines = [",".join(["", *EXPORT_COLUMNS[1:]]), *(f'"é\n{n}"' + "," * 26 for n in range(count)), ""]
+    assert Path(urlparse(landing.root).path, "all.csv").read_bytes() == "\n".join(lines).encode()
+
+
+@on_datasets("sf0.001")
+def test_the_single_file_is_written_by_several_tasks(spark, data_dir, monkeypatch):
+    sizes, glob = [], files.glob
+
+    def measured(session, pattern):
+        found = glob(session, pattern)
+        sizes.extend(os.path.getsize(urlparse(part).path) for part in found if "/incoming-" in part)
+        return found
+
+    monkeypatch.setattr(files, "glob", measured)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        daily.single_file_load(spark, data_dir)
+    assert max(sizes) < sum(sizes) / 2
+
+
 def test_three_checks_of_a_folder_whose_files_are_overwritten(finished_jobs):
     data_dir, runs = finished_jobs
     hand, loaded, expected = by_hand.HandWarehouse(data_dir), {}, []
