@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.scratch import materialize
+from starload.session import busy_tasks
 
 MIN_SAMPLE_ROWS = 64
 MAX_SAMPLE_ROWS = 16_384
 _HASH_RANGE = 1 << 62
+# Text grows about tenfold when it leaves Parquet, and a task should still sort it in memory.
+_STORED_BYTES_PER_SORT = 8 << 20
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -58,6 +61,19 @@ def straggler_bytes(scan: DataFrame) -> int:
     return max(2 * _estimated_bytes(scan) // slots, worth_cutting)
 
 
+def scan_tasks(scan: DataFrame) -> int:
+    """The most tasks that the bytes of a file scan call for. Spark starts one for every few files, however small."""
+    full_splits = _estimated_bytes(scan) // _sql_settings(scan).filesMaxPartitionBytes()
+    return max(busy_tasks(scan.sparkSession), 4 * full_splits)
+
+
+def sort_tasks(stored: DataFrame) -> int:
+    """The number of tasks that can sort a stored table without spilling, and at least one for each core."""
+    settings, size = _sql_settings(stored), _estimated_bytes(stored)
+    needed = size // _STORED_BYTES_PER_SORT if _is_stored(stored) else min(settings.numShufflePartitions(), size >> 20)
+    return max(stored.sparkSession.sparkContext.defaultParallelism, needed)
+
+
 def sample_size(rows: DataFrame) -> int:
     """Four rows per shuffle partition, so that the sample meets any key that would overfill one."""
     return min(max(4 * _sql_settings(rows).numShufflePartitions(), MIN_SAMPLE_ROWS), MAX_SAMPLE_ROWS)

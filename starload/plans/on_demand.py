@@ -16,7 +16,7 @@ from starload.postings.schema import FILE_COUNTS, STORED_TABLES
 from starload.postings.star import StarLoad
 from starload.postings.warehouse import Warehouse
 from starload.scratch import materialize, temporary_folder
-from starload.session import in_parallel
+from starload.session import busy_tasks, in_parallel
 from starload.sources.files import as_utc, list_files, paths_to_read, qualified
 from starload.sources.json_files import append_json
 
@@ -78,7 +78,7 @@ def load_listed_files(
     """`load_changed_files` for a listing of the landing folder. Files enter the ledger after their facts are stored."""
     spark = listing.sparkSession
     warehouse, prefix = Warehouse(spark, warehouse_root), f"{qualified(spark, landing_root)}/"
-    watched = listing.where(is_watched(prefix + WATCHED_PREFIX)).withColumns(
+    watched = listing.coalesce(busy_tasks(spark)).where(is_watched(prefix + WATCHED_PREFIX)).withColumns(
         {"name": F.substr("path", F.lit(len(prefix) + 1)), "file_id": version_id()}
     )
     ledger = warehouse.loaded_files.read().groupBy(F.col("path").alias("name")).agg(F.max("updated_at").alias("loaded"))

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from starload.operators.conform import union_by_name
 from starload.operators.joins import lookup_join
+from starload.operators.sizing import sort_tasks
 from starload.postings.schema import EXPORT_COLUMNS
 from starload.scratch import new_folder, temporary_folder
 from starload.sources import files
 from starload.sources.csv_files import csv_record
+from starload.sources.named_files import publish, write_named_files
 
 _HEADER = ",".join(["", *EXPORT_COLUMNS[1:]])
-# Given this time, Hadoop leaves the time of a file as it is.
-_TIME_OF_WRITING = -1
 
 
 def _record() -> Column:
@@ -32,19 +32,15 @@ class Landing:
     def deliver(self, versions: DataFrame, export: DataFrame, always_header: bool = False) -> None:
         """Write each version (`file_id`, `path`, `updated_at`) with its export rows, over any earlier one.
 
-        A version without rows has no bytes, unless `always_header` is set. Tasks write the files; afterwards
-        they only get their names and times, rounded up to milliseconds.
+        A version without rows has no bytes, unless `always_header` is set. Times are rounded up to milliseconds.
         """
         listed = versions.select("file_id")
         rows = lookup_join(export, listed, ["file_id"], "left_semi", ["row_id"])
         headed = listed if always_header else rows.select("file_id").distinct()
         lines = union_by_name(rows.select("file_id", "row_id", _record()), headed.withColumn("record", F.lit(_HEADER)))
-        lines = lines.repartition("file_id").sortWithinPartitions("file_id", "row_id")
         millis = F.greatest(F.lit(0), F.expr("(unix_micros(updated_at) + 999) DIV 1000"))
-        with temporary_folder(self.spark, "incoming") as incoming:
-            lines.drop("row_id").write.partitionBy("file_id").option("maxRecordsPerFile", 0).text(f"{incoming}/files")
-            for file_id, path, time in versions.select("file_id", "path", millis).toLocalIterator():
-                self._publish(files.glob(self.spark, f"{incoming}/files/file_id={file_id}/part-*"), path, time)
+        names = versions.select("file_id", "path", millis).toDF("file", "path", "millis")
+        write_named_files(names, lines.toDF("file", "place", "line"), self.root, sort_tasks(export))
 
     def deliver_as_one(self, path: str, export: DataFrame) -> None:
         """Write all export rows as one file, in the order of `row_id`.
@@ -57,7 +53,7 @@ class Landing:
             parts = files.glob(self.spark, f"{files.literal(folder)}/part-*")
             parts.sort(key=lambda part: int(part.rpartition("/")[2].split("-")[1]))
             files.write_marker(self.spark, header := f"{folder}/header", f"{_HEADER}\n")
-            self._publish([self._join(header, parts)], path, _TIME_OF_WRITING)
+            publish(self.spark, [self._join(header, parts)], self.root, path)
 
     def _join(self, header: str, parts: list[str]) -> str:
         """One file of the header and the parts. Bytes are streamed only if the file system cannot join files."""
@@ -78,15 +74,3 @@ class Landing:
                     with closing(filesystem.open(path)) as part:
                         part.transferTo(output)
             return joined.toString()
-
-    def _publish(self, written: list[str], path: str, millis: int) -> None:
-        if ".." in path.split("/"):
-            raise ValueError(f"{path} leads out of the landing folder.")
-        filesystem, target = files.locate(self.spark, f"{self.root}/{path}")
-        filesystem.mkdirs(target.getParent())
-        if not written:
-            filesystem.create(target, True).close()
-        elif not filesystem.rename(source := files.locate(self.spark, written[0])[1], target):
-            hadoop = self.spark._jvm.org.apache.hadoop.fs
-            hadoop.FileUtil.copy(filesystem, source, filesystem, target, False, True, filesystem.getConf())
-        filesystem.setTimes(target, millis, -1)

@@ -31,6 +31,17 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def prefer(spark: SparkSession, setting: str, value: object) -> None:
+    """Give a session a tuning setting, unless it has chosen a value of its own."""
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(value))
+
+
+def busy_tasks(spark: SparkSession) -> int:
+    """Enough tasks to keep all cores busy even if the tasks are uneven."""
+    return 4 * spark.sparkContext.defaultParallelism
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent Spark actions together and return their results in order."""
     inherit = inheritable_thread_target(spark)

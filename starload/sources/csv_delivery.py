@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from starload.functions.times import TIMESTAMP_TEXT_OPTIONS
 from starload.operators.conform import union_by_name
 from starload.operators.ordered import scan_in_order, sum_before
-from starload.operators.sizing import straggler_bytes
+from starload.operators.sizing import scan_tasks, straggler_bytes
 from starload.scratch import materialize, materialize_measured, new_folder
 from starload.sources import files
 from starload.sources.large_csv import placed_lines, position, quote_counts, write_parts
@@ -63,11 +63,12 @@ class CsvDelivery:
     """
 
     def __init__(self, spark: SparkSession, paths: str | list[str]):
+        files.list_in_few_tasks(spark)
         text = spark.read.text(paths, lineSep="\n")
-        self._spark, self._paths = spark, paths
+        self._spark, self._paths, self._tasks = spark, paths, scan_tasks(text)
         self._is_large = F.col("_metadata.file_size") > straggler_bytes(text)
         self._large_lines = placed_lines(text.where(self._is_large))
-        small_lines = placed_lines(text.where(~self._is_large))
+        small_lines = placed_lines(text.where(~self._is_large)).coalesce(self._tasks)
         self._blocks, self._found = materialize_measured(
             union_by_name(_survey(small_lines), _survey(self._large_lines, *quote_counts())),
             layouts=F.size(F.collect_set(F.when(F.col("block") == 0, F.zeroifnull("layout")))),
@@ -114,7 +115,7 @@ class CsvDelivery:
             reader = reader.options(**DIALECT, multiLine=True, columnPruning=False, columnNameOfCorruptRecord="_text")
             records = reader.csv(locations, header=has_header, lineSep=_LINE_ENDS[ending]).where(wanted)
             columns = *(cell.name for cell in cells), chunk, position(), malformed
-            return records.select(*columns).toDF(*names, *RECORD_COLUMNS)
+            return records.select(*columns).toDF(*names, *RECORD_COLUMNS).coalesce(self._tasks)
 
         listed, location = members.select(files.decoded(F.col("file")).alias("path")), F.col("_metadata.file_path")
         whole_file = F.xxhash64(location, F.lit(0).cast("long"))

@@ -6,12 +6,19 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.session import busy_tasks, prefer
+
 FILES_PER_BATCH = 10_000
 # Beyond this many matches it is cheaper to join them in the JVM than to ask it for each.
 _FETCHED_ONE_BY_ONE = 8
 _LISTING = ("path", "length AS size_bytes", "modificationTime AS updated_at")
 
 
+def list_in_few_tasks(spark: SparkSession) -> None:
+    """Keep a reader that is given many paths from starting a task for each just to look it up."""
+    prefer(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", busy_tasks(spark))
+
+
 def read_whole_files(spark: SparkSession, paths: str | list[str], pattern: str = "*") -> DataFrame:
     """`path`, `size_bytes`, `updated_at` and `content` of the non-empty files at or under some paths.
 
@@ -52,6 +59,7 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*", since: date
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the listing of the non-empty files that land under a folder, oldest first and however old."""
+    list_in_few_tasks(spark)
     layout = "path string, modificationTime timestamp, length bigint, content binary"
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
     return spark.readStream.format("binaryFile").schema(layout).options(**options).load(folder).selectExpr(*_LISTING)
@@ -80,6 +88,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
+def mounted_path(location: str) -> str | None:
+    """The operating system's path for a `qualified` location, or None if only Hadoop can reach it."""
+    return location.removeprefix("file:") if re.match("file:/(?!/)", location) else None
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted locations that match a pattern."""
     filesystem, path = locate(spark, pattern)
