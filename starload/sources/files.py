@@ -1,5 +1,6 @@
 """File listings and marker files on any Hadoop-compatible file system."""
 
+import os
 import re
 from datetime import UTC, datetime
 
@@ -24,6 +25,7 @@ def read_whole_files(spark: SparkSession, paths: str | list[str], pattern: str =
 
     No file is opened unless `content` is used.
     """
+    list_in_few_tasks(spark)
     reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
     return reader.load(paths).selectExpr(*_LISTING, "content")
 
@@ -37,20 +39,25 @@ def _as_sequence(spark: SparkSession, jvm_array):
     return spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(jvm_array)
 
 
+def _modified_millis(spark: SparkSession, location: str) -> int:
+    if mounted := mounted_path(location):
+        return os.stat(mounted).st_mtime_ns // 1_000_000
+    filesystem, path = locate(spark, location)
+    return filesystem.getFileStatus(path).getModificationTime()
+
+
 def _empty_files(scan: DataFrame) -> list[tuple]:
     """The files that a scan has found but yields no row for, each with its time in milliseconds."""
-    spark, empty = scan.sparkSession, []
+    spark = scan.sparkSession
     found = _as_sequence(spark, scan._jdf.inputFiles()), spark._jvm.org.apache.spark.sql.Encoders.STRING()
     every_path = DataFrame(spark._jsparkSession.createDataset(*found).toDF(), spark).select(decoded(F.col("value")))
-    for (location,) in every_path.subtract(scan.select("path")).collect():
-        filesystem, path = locate(spark, location)
-        empty.append((location, filesystem.getFileStatus(path).getModificationTime()))
-    return empty
+    empty = every_path.subtract(scan.select("path")).collect()
+    return [(location, _modified_millis(spark, location)) for (location,) in empty]
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*", since: datetime | None = None) -> DataFrame:
     """`path`, `size_bytes` and `updated_at` of all files under a folder, empty ones included. None is opened."""
-    listing = read_whole_files(spark, folder, pattern).drop("content")
+    listing = read_whole_files(spark, folder, pattern).drop("content").coalesce(busy_tasks(spark))
     if empty := _empty_files(listing):
         times = spark.createDataFrame(empty, "path string, millis bigint")
         listing = listing.union(times.selectExpr("path", "0L", "timestamp_millis(millis)"))

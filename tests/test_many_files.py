@@ -1,5 +1,6 @@
 """Deliveries of many small files cost no task or JVM call per file. All rows are made up for the tests."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
@@ -48,3 +49,12 @@ def test_small_files_share_their_tasks(spark, tmp_path):
     with measured(spark) as cost:
         rows = read_export(spark, paths).select("row_id", "raw_job_id").collect()
     assert [int(row.raw_job_id) for row in sorted(rows)] == list(range(count)) and 0 < cost["widest"] < count
+
+
+def test_empty_files_are_listed_without_a_call_for_each(spark, tmp_path):
+    for n in range(40):
+        (tmp_path / f"{n:02}.csv").touch()
+        os.utime(tmp_path / f"{n:02}.csv", ns=(0, n * 1_000_000 + 999))
+    with mock.patch.object(files, "locate", wraps=files.locate) as located:
+        listed = files.list_files(spark, str(tmp_path)).orderBy("path").selectExpr("unix_millis(updated_at)")
+    assert [millis for (millis,) in listed.collect()] == list(range(40)) and located.call_count < 10
