@@ -47,7 +47,8 @@ class Landing:
 
         Tasks sort and write a range of the rows each; their parts are then joined behind the header.
         """
-        records = export.repartitionByRange("row_id").sortWithinPartitions("row_id").select(_record())
+        ranges = export.select("row_id", _record()).repartitionByRange(sort_tasks(export), "row_id")
+        records = ranges.sortWithinPartitions("row_id").select("record")
         with temporary_folder(self.spark, "incoming") as incoming:
             records.write.options(maxRecordsPerFile=0, compression="none").text(folder := f"{incoming}/files")
             parts = files.glob(self.spark, f"{files.literal(folder)}/part-*")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from starload.session import busy_tasks, prefer
 
 FILES_PER_BATCH = 10_000
+# Writer options for text files that are read soon after they are written.
+FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
 # Beyond this many matches it is cheaper to join them in the JVM than to ask it for each.
 _FETCHED_ONE_BY_ONE = 8
 _LISTING = ("path", "length AS size_bytes", "modificationTime AS updated_at")
