@@ -4,7 +4,8 @@ Members and origins go first, so a stop between writes leaves no dangling key an
 Every write adds only what is missing, so running again finishes the job.
 
 The staged rows are scanned three times: for their ids, for their names, and in full only to pick out
-the winners. Exact copies need not be dropped first, since they affect neither names nor first rows.
+the winners by their places, which needs no shuffle. Exact copies need not be dropped first, since they
+affect neither names nor first rows.
 """
 
 from collections.abc import Sequence
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from starload.operators.conform import conform
 from starload.operators.dedup import first_per_key
 from starload.operators.dimensions import attach_keys, members_of, resolve_names, stack_members
-from starload.operators.joins import drop_known, lookup_join, select_rows
+from starload.operators.joins import drop_known, lookup_join
+from starload.operators.places import PLACE, at_places, with_places
 from starload.operators.sizing import as_build_side
 from starload.postings.schema import DIMENSIONS, ORIGINS, STAGED_ORDER
 from starload.postings.warehouse import Warehouse
@@ -47,7 +49,7 @@ class StarLoad(NamedTuple):
 
 def find_unseen(cleaned: DataFrame, warehouse: Warehouse, order: Sequence[str] = STAGED_ORDER) -> tuple[DataFrame, int]:
     """The source and order of the first row of each id that is not loaded, and how many there are."""
-    lineage = [name for name in cleaned.columns if name in ("source", "file_id", *order)]
+    lineage = [name for name in cleaned.columns if name in ("source", "file_id", *order, *PLACE)]
     first_rows = first_per_key(cleaned.select("job_id", *lineage).where(F.isnotnull("job_id")), ["job_id"], order)
     origins, measured = materialize_measured(drop_known(first_rows, warehouse.facts.read(), "job_id"), ids=F.count("*"))
     return origins, measured["ids"]
@@ -82,8 +84,9 @@ def load_star(
     `order` must tell an id's rows apart. If `runs` names columns, the outcome is that of one load per
     value of those columns, in ascending order.
     """
-    order = [*runs, *order]
-    origins, unseen_ids = find_unseen(cleaned, warehouse, order)
+    order, cleaned = [*runs, *order], with_places(cleaned)
+    first_rows, unseen_ids = find_unseen(cleaned, warehouse, order)
+    origins = first_rows.drop(*PLACE)
     if not unseen_ids:
         return StarLoad.nothing(warehouse, origins)
     key_map, _ = in_parallel(
@@ -91,6 +94,6 @@ def load_star(
         lambda: load_members(cleaned, origins.select("job_id", *runs), warehouse, order),
         lambda: warehouse.origins.upsert(conform(origins, ORIGINS, fill_absent=True)),
     )
-    winners = select_rows(cleaned, origins, ["job_id", *order])
+    winners = at_places(cleaned, first_rows)
     facts = warehouse.facts.append(attach_keys(winners, key_map, DIMENSIONS, ["job_id"]))
     return StarLoad(key_map.where("is_new").drop("is_new"), facts, origins)
