@@ -5,10 +5,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starload.session import DEFAULT_SETTINGS, prefer
 from starload.sources import files
 
 KEPT_FOLDER = "kept=true"
 _SIDES = (KEPT_FOLDER, "kept=false")
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+# Tables hold long texts, which Zstandard stores in far fewer bytes than Spark's default does.
+TABLE_CODEC = "zstd"
 
 
 class Split(NamedTuple):
@@ -21,9 +25,11 @@ class Split(NamedTuple):
 def write_split(rows: DataFrame, keep: Column, folder: str) -> Split:
     """Write both sides as Parquet under a new folder and read them back.
 
-    Two filters would parse the input twice, or need all of it cached.
+    Two filters would parse the input twice, or need all of it cached. A task keeps a file open for each side,
+    as Spark would otherwise sort all rows by side first.
     """
-    rows.withColumn("kept", keep.eqNullSafe(True)).write.partitionBy("kept").parquet(folder)
+    prefer(rows.sparkSession, _OPEN_FILES, DEFAULT_SETTINGS[_OPEN_FILES])
+    rows.withColumn("kept", keep.eqNullSafe(True)).write.partitionBy("kept").parquet(folder, compression=TABLE_CODEC)
     for side in _SIDES:
         files.make_folder(rows.sparkSession, f"{folder}/{side}")
     return read_split(rows.sparkSession, folder, rows.schema)

@@ -21,7 +21,7 @@ from starload.operators.conform import conform, union_by_name
 from starload.operators.sizing import as_build_side, with_known_size
 from starload.sources import files
 from starload.sources.parquet_files import WORTH_SPREADING_BYTES, fill_cores
-from starload.sources.splits import KEPT_FOLDER, Split, read_split, write_split
+from starload.sources.splits import KEPT_FOLDER, TABLE_CODEC, Split, read_split, write_split
 
 _DONE = "_DONE"
 _LINK = "_LINK"
@@ -37,6 +37,10 @@ class _Write(NamedTuple):
     label: str
 
 
+def _writer(rows: DataFrame) -> Callable[[str], None]:
+    return partial(rows.write.parquet, compression=TABLE_CODEC)
+
+
 class Table:
     """Rows that are appended or replaced as a whole. Columns are matched by name."""
 
@@ -88,11 +92,11 @@ class Table:
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add rows and return them as stored."""
-        return self._scan([self._write("added", label, conform(rows, self.schema).write.parquet)])
+        return self._scan([self._write("added", label, _writer(conform(rows, self.schema)))])
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Swap in new rows, which may derive from the old ones, and return them as stored."""
-        return self._scan([self._write("full", label, conform(rows, self.schema).write.parquet)])
+        return self._scan([self._write("full", label, _writer(conform(rows, self.schema)))])
 
     def append_where(self, rows: DataFrame, keep: Column, label: str = "") -> Split:
         """Add the rows that meet a condition; return them and the others, with all their columns."""
@@ -209,7 +213,7 @@ class KeyedTable(Table):
             if self._scan(upserts).count() >= self.SHARE_BEFORE_REWRITE * self._scan([base]).count():
                 self.compact()
             else:
-                self._write("merged", "", self._newest_rows(upserts).write.parquet)
+                self._write("merged", "", _writer(self._newest_rows(upserts)))
         return self.append(rows, label)
 
     def read(self) -> DataFrame:

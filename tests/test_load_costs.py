@@ -9,6 +9,7 @@ from starload.plans.daily import load_deliveries
 from starload.postings.schema import EXPORT
 from starload.postings.warehouse import Warehouse
 from starload.scratch import materialize
+from starload.sources.splits import write_split
 from tests.costs import measured
 from tests.helpers import POSTING, frame, session_settings
 
@@ -54,3 +55,12 @@ def test_every_row_has_a_place_of_its_own(spark):
         kept, others = (at_places(placed, placed.where("id % 3 = 0"), how) for how in ("left_semi", "left_anti"))
         assert sorted(kept.collect()) == [(n,) for n in range(0, 200, 3)]
         assert sorted(others.collect()) == [(n,) for n in range(200) if n % 3]
+
+
+def test_rows_are_set_aside_without_a_sort_in_any_session(spark, tmp_path):
+    plain = spark.newSession()
+    plain.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    rows = plain.range(1000)
+    with measured(plain) as cost:
+        kept, set_aside = write_split(rows, rows.id % 10 > 0, str(tmp_path / "split"))
+    assert (kept.count(), set_aside.count(), cost["buffered"]) == (900, 100, 0) and cost["written"] > 0
