@@ -140,7 +140,7 @@ def reload_overwritten_files(spark: SparkSession, data_dir: str) -> DataFrame:
     periods = [in_periods(time, EARLIER_CHECK, LAST_CHECK) for time in ("updated_at", "fetched_at")]
     for check_no, (updated, fetched) in enumerate(zip(*periods, strict=True), start=1):
         landing.deliver(current_versions(sandbox.read("landing_files").where(updated)), sandbox.export())
-        append_json(sandbox.responses().where(fetched), feed)
+        append_json(sandbox.responses().where(fetched), feed, compressed=True)
         before = warehouse.loaded_files.read()
         load_changed_files(spark, landing.root, feed, warehouse.root)
         entries.append(warehouse.loaded_files.read().subtract(before).withColumn("check_no", F.lit(check_no)))

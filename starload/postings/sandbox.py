@@ -45,13 +45,13 @@ class Sandbox:
         return warehouse.create({name: table_path(self.data_dir, name) for name in adopted})
 
     def land_export(self, landing: str) -> str:
-        """Replay the export as CSV files under a landing folder; return where they are."""
-        land_export(self.export(), f"{landing}/exports")
+        """Replay the export as gzipped CSV files under a landing folder; return where they are."""
+        land_export(self.export(), f"{landing}/exports", compressed=True)
         return f"{landing}/exports"
 
     def land_responses(self, landing: str) -> str:
-        """Replay the search responses as JSON files under a landing folder; return where they are."""
-        append_json(self.responses(), f"{landing}/feed")
+        """Replay the search responses as gzipped JSON files under a landing folder; return where they are."""
+        append_json(self.responses(), f"{landing}/feed", compressed=True)
         return f"{landing}/feed"
 
     def land_versions(self, landing: str) -> DataFrame:

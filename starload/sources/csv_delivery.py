@@ -59,14 +59,16 @@ def _column_names(header: list[str]) -> list[str]:
 class CsvDelivery:
     """Some CSV files, after a first pass in which the executors find the header and line ending of each.
 
-    A file that would keep one task busy long after the others is cut into parts in the shared folder.
+    A file that would keep one task busy long after the others is cut into parts in the shared folder,
+    unless it is gzipped, as only one task can unpack it.
     """
 
     def __init__(self, spark: SparkSession, paths: str | list[str]):
         files.list_in_few_tasks(spark)
         text = spark.read.text(paths, lineSep="\n")
         self._spark, self._paths, self._tasks = spark, paths, scan_tasks(text)
-        self._is_large = F.col("_metadata.file_size") > straggler_bytes(text)
+        gzipped = F.col("_metadata.file_name").endswith(".gz")
+        self._is_large = (F.col("_metadata.file_size") > straggler_bytes(text)) & ~gzipped
         self._large_lines = placed_lines(text.where(self._is_large))
         small_lines = placed_lines(text.where(~self._is_large)).coalesce(self._tasks)
         self._blocks, self._found = materialize_measured(

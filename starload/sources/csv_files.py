@@ -60,9 +60,10 @@ def csv_record(cells: Column) -> Column:
     return F.array_join(F.transform(cells, quoted), ",", "")
 
 
-def append_csv(rows: DataFrame, folder: str, *subfolders_by: str) -> None:
+def append_csv(rows: DataFrame, folder: str, *subfolders_by: str, compressed: bool = False) -> None:
     """Add files to a folder. Every value reads back unchanged, except empty text as null."""
-    rows.write.mode("append").options(**_WRITE_OPTIONS).partitionBy(*subfolders_by).csv(folder)
+    options = _WRITE_OPTIONS | (files.FAST_GZIP if compressed else {})
+    rows.write.mode("append").options(**options).partitionBy(*subfolders_by).csv(folder)
 
 
 def replace_csv(rows: DataFrame, folder: str) -> None:

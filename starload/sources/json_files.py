@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starload.sources.files import FAST_GZIP
+
 # Spark's default format would cut times to milliseconds.
 _OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+# A compressed file cannot be split, so its size decides the size of a read task.
+_COMPRESSED = {**FAST_GZIP, "maxRecordsPerFile": 5_000}
 
 
-def append_json(rows: DataFrame, folder: str) -> None:
+def append_json(rows: DataFrame, folder: str, compressed: bool = False) -> None:
     """Add one line per row to a folder, writing nulls explicitly."""
-    rows.write.mode("append").options(**_OPTIONS, ignoreNullFields=False).json(folder)
+    options = _OPTIONS | (_COMPRESSED if compressed else {})
+    rows.write.mode("append").options(**options, ignoreNullFields=False).json(folder)
 
 
 def read_json(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:

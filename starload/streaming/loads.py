@@ -202,7 +202,7 @@ def stream_load_on_arrival(spark: SparkSession, data_dir: str, batches_per_wave:
     versions = _under_new_names(sandbox.read("landing_files").where(is_watched()))
     periods = [in_periods(time, LAST_CHECK) for time in ("due_at", "fetched_at")]
     for wave, (due, fetched) in enumerate(zip(*periods, strict=True), start=1):
-        append_json(sandbox.responses().where(fetched), sandbox.path("feed"))
+        append_json(sandbox.responses().where(fetched), sandbox.path("feed"), compressed=True)
         landing.deliver(versions.where(due), sandbox.export(), always_header=True)
         before, batch_size = warehouse.origins.read(), max(1, -(-versions.where(due).count() // batches_per_wave))
         start_load_on_arrival(spark, *locations, schedule, files_per_batch=batch_size).awaitTermination()
