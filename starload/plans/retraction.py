@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starload.operators.dedup import first_per_key
 from starload.operators.dimensions import attach_keys, resolve_names
 from starload.operators.joins import lookup_join
+from starload.operators.places import PLACE, at_places, with_places
 from starload.operators.sizing import as_build_side
 from starload.plans.daily import load_deliveries
 from starload.plans.on_demand import current_versions
@@ -19,6 +20,16 @@ from starload.postings.warehouse import Warehouse
 from starload.scratch import materialize, materialize_measured
 
 
+def _first_remaining(export: DataFrame, withdrawn: DataFrame, affected: DataFrame) -> DataFrame:
+    """The first loadable row of each affected id outside the withdrawn files. Only ids and places are shuffled."""
+    placed = with_places(export)
+    remaining = lookup_join(placed, withdrawn, ["file_id"], "left_anti", ["row_id"])
+    loadable = screen_export(check_export(remaining, carried=PLACE)).where(is_loadable())
+    narrow = materialize(loadable.select("job_id", "stage_id", *PLACE))
+    candidates = lookup_join(narrow, affected, ["job_id"], "left_semi", ["stage_id"])
+    return screen_export(check_export(at_places(placed, first_per_key(candidates, ["job_id"], ["stage_id"]))))
+
+
 def retract_files(warehouse: Warehouse, export: DataFrame, withdrawn: DataFrame) -> DataFrame:
     """Make the facts what they would be had the `withdrawn` files (`file_id`) never been delivered.
 
@@ -34,14 +45,12 @@ def retract_files(warehouse: Warehouse, export: DataFrame, withdrawn: DataFrame)
     from_withdrawn = lookup_join(origins, withdrawn, ["file_id"], "left_semi", ["job_id"])
     affected, found = materialize_measured(from_withdrawn.drop("file_id"), facts=F.count("*"))
 
-    remaining = lookup_join(export, withdrawn, ["file_id"], "left_anti", ["row_id"])
-    loadable = screen_export(check_export(remaining)).where(is_loadable())
-    candidates = lookup_join(loadable, affected, ["job_id"], "left_semi", ["stage_id"])
-    winners = materialize(normalise(first_per_key(candidates, ["job_id"], ["stage_id"])))
+    winners = materialize(normalise(_first_remaining(export, withdrawn, affected)))
     key_map = append_members(resolve_names(winners, warehouse.members()), warehouse)
     changes = materialize(affected.join(attach_keys(winners, key_map, DIMENSIONS, ["job_id"]), "job_id", "left"))
     if found["facts"]:
-        untouched = warehouse.facts.read().join(as_build_side(affected), "job_id", "left_anti")
+        facts = with_places(warehouse.facts.read())
+        untouched = at_places(facts, facts.join(as_build_side(affected), "job_id", "left_semi"), "left_anti")
         warehouse.facts.replace(untouched.unionByName(changes.where("stage_id IS NOT NULL").select(*FACTS.names)))
         warehouse.origins.upsert(changes)
     action = "if(stage_id IS NULL, 'removed', 'replaced') AS action"

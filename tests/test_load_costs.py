@@ -6,6 +6,7 @@ import pytest
 
 from starload.operators.places import at_places, with_places
 from starload.plans.daily import load_deliveries
+from starload.plans.retraction import retract_files
 from starload.postings.schema import EXPORT
 from starload.postings.warehouse import Warehouse
 from starload.scratch import materialize
@@ -64,3 +65,12 @@ def test_rows_are_set_aside_without_a_sort_in_any_session(spark, tmp_path):
     with measured(plain) as cost:
         kept, set_aside = write_split(rows, rows.id % 10 > 0, str(tmp_path / "split"))
     assert (kept.count(), set_aside.count(), cost["buffered"]) == (900, 100, 0) and cost["written"] > 0
+
+
+def test_a_retraction_shuffles_only_the_descriptions_that_it_replaces(spark, postings, export, warehouse):
+    load_deliveries(export, None, warehouse)
+    withdrawn = frame(spark, [(n,) for n in [*range(6), *range(13, 18)]], "file_id long")
+    with measured(spark) as cost:
+        retract_files(warehouse, export, withdrawn)
+    assert dict(warehouse.facts.read().select("job_id", "description").collect()) == texts_of(postings[300:650])
+    assert 0 < cost["shuffled"] < ALL_TEXT / 5
