@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.postings.dataset import read_table, table_path
-from starload.postings.export import land_export
+from starload.postings.export import land_export, land_export_versions
 from starload.postings.warehouse import Warehouse
 from starload.scratch import new_folder
 from starload.sources.json_files import append_json
@@ -57,8 +57,7 @@ class Sandbox:
     def land_versions(self, landing: str) -> DataFrame:
         """Replay each file version as CSV in a folder of its own; return them with that `location`, null if empty."""
         export = self.read("posting_export")
-        by_version = export.withColumn("version", F.col("file_id")).hint("rebalance", "version")
-        land_export(by_version, f"{landing}/exports", "version")
+        land_export_versions(export, f"{landing}/exports")
         location = F.concat(F.lit(f"{landing}/exports/version="), "file_id")
         landed = export.select("file_id").distinct().withColumn("location", location)
         return self.read("landing_files").join(landed, "file_id", "left")

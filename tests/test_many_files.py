@@ -8,13 +8,14 @@ from urllib.parse import urlparse
 
 import pytest
 
-from starload.postings.export import read_export
+from starload.postings.export import land_export_versions, read_export
 from starload.postings.landing import Landing
 from starload.postings.schema import EXPORT, FILE_VERSIONS
 from starload.sources import files
 from starload.sources.named_files import write_named_files
 from tests.costs import measured
-from tests.helpers import deliver, frame
+from tests.helpers import assert_same_rows, deliver, frame
+from tests.test_sources import HARD_TEXTS
 
 NAMES, LINES = "file long, path string, millis long", "file long, place long, line string"
 
@@ -58,3 +59,12 @@ def test_empty_files_are_listed_without_a_call_for_each(spark, tmp_path):
     with mock.patch.object(files, "locate", wraps=files.locate) as located:
         listed = files.list_files(spark, str(tmp_path)).orderBy("path").selectExpr("unix_millis(updated_at)")
     assert [millis for (millis,) in listed.collect()] == list(range(40)) and located.call_count < 10
+
+
+def test_only_a_large_version_is_archived_in_several_files(spark, tmp_path):
+    texts = [{"index": text, "raw_description": text, "raw_skills": text} for text in HARD_TEXTS]
+    export = frame(spark, [row | {"row_id": n, "file_id": min(n, 2) - 1} for n, row in enumerate(texts)], EXPORT)
+    land_export_versions(export, str(tmp_path), rows_per_file=6)
+    counts = {folder.name: len(list(folder.iterdir())) for folder in tmp_path.iterdir()}
+    assert counts == {"version=-1": 1, "version=0": 1, "version=1": 3}
+    assert_same_rows(read_export(spark, [str(folder) for folder in tmp_path.iterdir()]), export)
