@@ -31,7 +31,7 @@ class Delivery(NamedTuple):
     watch: Callable[[SparkSession, str], DataFrame]
 
 
-EXPORT = Delivery("posting_export", "row_id", land_export, watch_files)
+EXPORT = Delivery("posting_export", "row_id", partial(land_export, compressed=True), watch_files)
 FEED = Delivery("search_responses", "response_id", append_json, partial(watch_json, schema=RESPONSES))
 FILE_EVENTS = Delivery("landing_files", "file_id", append_json, partial(watch_json, schema=FILE_VERSIONS))
 

@@ -7,6 +7,7 @@ import pytest
 from starload.postings.export import read_export
 from starload.postings.feed import read_responses
 from starload.postings.sandbox import Sandbox
+from starload.streaming import replay
 from tests.costs import measured
 from tests.helpers import POSTING, assert_same_rows, session_settings, write_dataset
 
@@ -29,3 +30,10 @@ def test_landed_files_are_compressed_and_not_copied_for_reading(spark, sandbox):
     assert all("/exports/" in path for path in export.inputFiles())
     assert_same_rows(export, sandbox.export())
     assert_same_rows(read_responses(spark, feed), sandbox.responses())
+
+
+def test_the_waves_of_a_stream_are_compressed(spark, sandbox):
+    with measured(spark) as cost:
+        replay.EXPORT.land(sandbox.export(), sandbox.path("wave"))
+    assert 0 < cost["written"] < ROWS * len(TEXT) / 5
+    assert_same_rows(read_export(spark, sandbox.path("wave")), sandbox.export())
