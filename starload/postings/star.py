@@ -15,13 +15,12 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.conform import conform
+from starload.operators.conform import conform, union_by_name
 from starload.operators.dedup import first_per_key
 from starload.operators.dimensions import attach_keys, members_of, resolve_names, stack_members
 from starload.operators.joins import drop_known, lookup_join
 from starload.operators.places import PLACE, at_places, with_places
-from starload.operators.sizing import as_build_side
-from starload.postings.schema import DIMENSIONS, ORIGINS, STAGED_ORDER
+from starload.postings.schema import DIMENSIONS, FACTS, ORIGINS, STAGED_ORDER
 from starload.postings.warehouse import Warehouse
 from starload.scratch import materialize_measured
 from starload.session import in_parallel
@@ -31,20 +30,23 @@ class StarLoad(NamedTuple):
     """What a load appended: members as `(dimension, id, name)`, and facts.
 
     `origins` has, for each of those facts, the source and the order columns of its staged row.
+    `traced` has the columns of both, which are stored side by side so that they need no join.
     """
 
     members: DataFrame
     facts: DataFrame
     origins: DataFrame
+    traced: DataFrame
 
     @classmethod
     def nothing(cls, warehouse: Warehouse, origins: DataFrame) -> Self:
         """The outcome of a load that had nothing to append."""
-        return cls(stack_members(warehouse.members()).limit(0), warehouse.facts.read().limit(0), origins.limit(0))
+        facts, origins = warehouse.facts.read().limit(0), origins.limit(0)
+        return cls(stack_members(warehouse.members()).limit(0), facts, origins, union_by_name(facts, origins))
 
     def facts_with(self, *origin_columns: str) -> DataFrame:
         """The appended facts with some columns of their origins."""
-        return self.facts.join(as_build_side(self.origins).select("job_id", *origin_columns), "job_id")
+        return self.traced.select(*self.facts.columns, *origin_columns)
 
 
 def find_unseen(cleaned: DataFrame, warehouse: Warehouse, order: Sequence[str] = STAGED_ORDER) -> tuple[DataFrame, int]:
@@ -95,5 +97,5 @@ def load_star(
         lambda: warehouse.origins.upsert(conform(origins, ORIGINS, fill_absent=True)),
     )
     winners = at_places(cleaned, first_rows)
-    facts = warehouse.facts.append(attach_keys(winners, key_map, DIMENSIONS, ["job_id"]))
-    return StarLoad(key_map.where("is_new").drop("is_new"), facts, origins)
+    traced = warehouse.facts.append_annotated(attach_keys(winners, key_map, DIMENSIONS, ["job_id"]), *origins.columns)
+    return StarLoad(key_map.where("is_new").drop("is_new"), traced.select(*FACTS.names), origins, traced)

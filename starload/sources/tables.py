@@ -94,6 +94,11 @@ class Table:
         """Add rows and return them as stored."""
         return self._scan([self._write("added", label, _writer(conform(rows, self.schema)))])
 
+    def append_annotated(self, rows: DataFrame, *notes: str) -> DataFrame:
+        """`append`, returning the stored rows with some further columns that no read of the table shows."""
+        layout = StructType([*self.schema, *(rows.schema[name] for name in notes if name not in self.schema.names)])
+        return self.spark.read.schema(layout).parquet(self._write("added", "", _writer(conform(rows, layout))).folder)
+
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Swap in new rows, which may derive from the old ones, and return them as stored."""
         return self._scan([self._write("full", label, _writer(conform(rows, self.schema)))])

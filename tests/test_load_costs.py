@@ -74,3 +74,11 @@ def test_a_retraction_shuffles_only_the_descriptions_that_it_replaces(spark, pos
         retract_files(warehouse, export, withdrawn)
     assert dict(warehouse.facts.read().select("job_id", "description").collect()) == texts_of(postings[300:650])
     assert 0 < cost["shuffled"] < ALL_TEXT / 5
+
+
+def test_new_facts_are_traced_to_their_rows_without_a_shuffle(spark, postings, export, warehouse):
+    loaded = load_deliveries(export, None, warehouse)
+    with measured(spark) as cost:
+        traced = dict(loaded.facts_with("stage_id").select("stage_id", "description").collect())
+    assert traced == {row["row_id"]: row["raw_description"] for row in postings[: ROWS // 2]}
+    assert cost["shuffled"] == 0 and loaded.facts.schema == warehouse.facts.read().schema
