@@ -8,7 +8,7 @@ believed, and inside the article only what stands on nearly all of the host's pa
 
 import json
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starload.llm.markup import IN_ARTICLE, IN_FURNITURE, UNMARKED, Block, read_blocks
+from starload.llm.sorted_numbers import pack_sorted, unpack_sorted
 from starload.llm.suffixes import shared_substrings
 from starload.llm.tasks import annotate
 from starload.operators.joins import lookup_join
@@ -37,6 +38,11 @@ _ANY_PAGE = 0
 _COUNTS = pa.schema(
     {"host": pa.string(), "shard": pa.int64(), "bucket": pa.int64(), "crowd": pa.binary(), "counts": pa.binary()}
 )
+_SLOTS = pa.schema({"host": pa.string(), "shard": pa.int64(), "bucket": pa.int64(), "taken": pa.binary()})
+# So many slots per byte of a host's HTML leave most substrings a slot of their own. It changes no result.
+_SLOTS_PER_BYTE = 2
+# Every shard sends a row to every bucket, so beyond this number a host gets only the buckets that its bytes need.
+_FEW_BUCKETS = 64
 # A sample of so many pages a shard finds the contents whose copies would overfill one. It changes no result.
 _SAMPLED_PER_SHARD = 8
 
@@ -60,6 +66,15 @@ def _content(blocks: list[Block]) -> bytes:
     return xxhash.xxh128_digest("\n".join(block.text for block in blocks if block.standing != IN_FURNITURE).encode())
 
 
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    numbers = np.sort(numbers)
+    return numbers[np.append(True, numbers[1:] != numbers[:-1])]
+
+
+def _among(numbers: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return pc.is_in(numbers, pa.array(wanted)).to_numpy(False)
+
+
 class _TokenStream:
     """Pages end to end: the words of each block between two tag tokens, and a closing token of each page's own."""
 
@@ -76,15 +91,19 @@ class _TokenStream:
         following = (np.roll(hashes, -offset) for offset in range(width))
         self.substring_hashes = reduce(lambda so_far, token: so_far * _MULTIPLIER ^ token, following).view(np.int64)
 
+    def hashes(self) -> np.ndarray:
+        """The hashes of all substrings within a page, and `_ANY_PAGE`."""
+        closing = self.run_lengths.cumsum()[np.cumsum(self.runs_per_page) - 1] - 1
+        within = np.ones(len(self.tokens), bool)
+        within[np.maximum(closing[:, None] - np.arange(self.width), 0)] = False
+        return np.append(self.substring_hashes[within], _ANY_PAGE)
+
     def substrings(self) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted hashes of all substrings within a page and of `_ANY_PAGE`, and the distinct pages with each."""
-        known, runs = {}, np.cumsum(self.runs_per_page)
+        """The distinct `hashes` in order, and the distinct pages with each."""
+        known = {}
         owners = np.repeat([known.setdefault(_content(page), len(known)) for page in self.pages], self.runs_per_page)
         starts, counts = shared_substrings(self.tokens, np.repeat(owners, self.run_lengths), self.width)
-        within, closing = np.ones(len(self.tokens), bool), self.run_lengths.cumsum()[runs - 1] - 1
-        within[np.maximum(closing[:, None] - np.arange(self.width), 0)] = False
-        hashes = np.sort(np.append(self.substring_hashes[within], _ANY_PAGE))
-        hashes = hashes[np.append(True, hashes[1:] != hashes[:-1])]
+        hashes = _distinct(self.hashes())
         pages = np.ones(len(hashes), np.int64)
         pages[hashes.searchsorted(np.append(self.substring_hashes[starts], _ANY_PAGE))] = np.append(counts, len(known))
         return hashes, pages
@@ -154,7 +173,8 @@ def _shards(pages: DataFrame, shard_pages: int, shard_bytes: int) -> DataFrame:
     """Pages with their packed `blocks`, partitioned by `host` and by their `shard` of its `shards`.
 
     Copies share a shard, unless they are so many that they would overfill it. Those are dealt over all shards,
-    and name their content as their `crowd` so that they still count once.
+    and name their content as their `crowd` so that they still count once. `slots` and `buckets` tell over how
+    many of each the host's substrings are spread.
     """
 
     def parsed(rows: DataFrame) -> DataFrame:
@@ -162,10 +182,13 @@ def _shards(pages: DataFrame, shard_pages: int, shard_bytes: int) -> DataFrame:
 
     host = F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host")
     hosted = pages.select("page_id", "url", "html", host)
-    load = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes)
-    hosts = hosted.groupBy("host").agg(F.ceil(load).alias("shards"), F.count("*").alias("rows"))
+    size = F.zeroifnull(F.sum(F.octet_length("html")))
+    shards = F.ceil(F.greatest(F.count("*") / shard_pages, size / shard_bytes))
+    buckets = F.least(shards, F.greatest(F.lit(_FEW_BUCKETS), F.ceil(size / shard_bytes)))
+    sizes = {"shards": shards, "buckets": buckets, "slots": size * _SLOTS_PER_BYTE + 1}
+    hosts = hosted.groupBy("host").agg(F.count("*").alias("rows"), *(sizes[name].alias(name) for name in sizes))
     large_hosts = hosts.where("shards > 1")
-    sized = lookup_join(hosted, large_hosts, ["host"], spread_by=["page_id", "url"]).fillna(1, ["shards"])
+    sized = lookup_join(hosted, large_hosts, ["host"], spread_by=["page_id", "url"]).fillna(1, list(sizes))
     sample = sized.where(F.pmod(F.xxhash64("page_id", "url", "html"), "rows") < F.col("shards") * _SAMPLED_PER_SHARD)
     met_again = parsed(sample).groupBy("host", "content").count().where("count > 1")
     crowds = materialize(met_again.select("host", "content", F.col("content").alias("crowd")))
@@ -193,19 +216,57 @@ def _deal_counts(hashes: np.ndarray, pages: np.ndarray, targets: np.ndarray) ->
     return [(int(targets[part[0]]), _pack_counts(hashes[part], pages[part])) for part in parts if len(part)]
 
 
+def _senders(shard: pa.Table, rules: RepeatRules) -> Iterator[tuple[bytes | None, _TokenStream]]:
+    """The tokens of each crowd in a shard and, under None, those of its other pages."""
+    groups = shard.group_by("crowd", use_threads=False).aggregate([("blocks", "distinct")])
+    for crowd, packed in zip(groups["crowd"].to_pylist(), groups["blocks_distinct"], strict=True):
+        yield crowd, _TokenStream(_unpack(packed.values), rules.min_tokens)
+
+
+def _shared_slots(shards: DataFrame, rules: RepeatRules) -> DataFrame:
+    """Per `host` and `shard`, the packed slots that it has `taken` together with another of the host's senders.
+
+    A substring's slot is the remainder of its hash, which packs into a small part of the hash's bytes. Equal
+    substrings take the same slot, so one whose slot is not shared is certain to stand nowhere else on the host.
+    """
+
+    def take(table: pa.Table) -> pa.Table:
+        (origin,), rows = table.select(["host", "shard"])[:1].to_pylist(), []
+        slots, buckets = table["slots"][0].as_py(), table["buckets"][0].as_py()
+        if table["shards"][0].as_py() == 1:
+            return _SLOTS.empty_table()
+        for _, stream in _senders(table, rules):
+            taken = _distinct(stream.hashes() % slots)
+            parts = np.split(taken, taken.searchsorted(np.arange(1, buckets) * (slots // buckets)))
+            rows += [origin | {"bucket": to, "taken": pack_sorted(part)} for to, part in enumerate(parts) if len(part)]
+        return pa.Table.from_pylist(rows, _SLOTS)
+
+    def compare(table: pa.Table) -> pa.Table:
+        parts = list(map(unpack_sorted, table["taken"].to_pylist()))
+        ordered = np.sort(taken := np.concatenate(parts))
+        shared = _among(taken, ordered[1:][ordered[1:] == ordered[:-1]])
+        answers = list(map(np.compress, np.split(shared, np.cumsum(list(map(len, parts)))), parts))
+        packed = pa.array([pack_sorted(answer) if len(answer) else None for answer in answers], pa.binary())
+        return table.select(["host", "shard"]).append_column("taken", packed).drop_null()
+
+    claims = shards.groupBy("host", "shard").applyInArrow(take, from_arrow_schema(_SLOTS))
+    return claims.groupBy("host", "bucket").applyInArrow(compare, "host string, shard long, taken binary")
+
+
 def _host_repeats(shards: DataFrame, rules: RepeatRules) -> DataFrame:
     """Per `host` and `shard`, packed `counts` of the repeats that it holds, with their pages on the whole host.
 
-    A host's substrings are added up in as many buckets as it has shards, so a bucket is about a shard's worth.
+    A host's substrings are added up in buckets, none of which holds much more than the largest shard may.
     """
 
-    def count(table: pa.Table) -> pa.Table:
-        (origin,), buckets = table.select(["host", "shard"])[:1].to_pylist(), table["shards"][0].as_py()
-        groups, rows = table.group_by("crowd", use_threads=False).aggregate([("blocks", "distinct")]), []
-        for crowd, packed in zip(groups["crowd"].to_pylist(), groups["blocks_distinct"], strict=True):
-            hashes, pages = _TokenStream(_unpack(packed.values), rules.min_tokens).substrings()
-            # The counts of a host's only shard are already final.
-            wanted = pages >= (rules.margin_pages if buckets == 1 else 1)
+    def count(table: pa.Table, found: pa.Table) -> pa.Table:
+        (origin,), rows = table.select(["host", "shard"])[:1].to_pylist(), []
+        slots, buckets = table["slots"][0].as_py(), table["buckets"][0].as_py()
+        shared = np.concatenate([np.empty(0, np.int64), *map(unpack_sorted, found["taken"].to_pylist())])
+        for crowd, stream in _senders(table, rules):
+            hashes, pages = stream.substrings()
+            # Outside the shared slots, a sender's counts are already final.
+            wanted = (pages >= rules.margin_pages) | _among(hashes % slots, shared)
             dealt = _deal_counts(hashes[wanted], pages[wanted], hashes[wanted] % buckets)
             rows += [origin | {"bucket": to, "crowd": crowd, "counts": part} for to, part in dealt]
         return pa.Table.from_pylist(rows, _COUNTS)
@@ -225,7 +286,7 @@ def _host_repeats(shards: DataFrame, rules: RepeatRules) -> DataFrame:
         dealt = _deal_counts(hashes[wanted], totals[wanted], table["shard"].to_numpy()[senders[wanted]])
         return pa.Table.from_pylist([origin | {"shard": to, "counts": part} for to, part in dealt], _COUNTS)
 
-    counted = shards.groupBy("host", "shard").applyInArrow(count, from_arrow_schema(_COUNTS))
+    counted = _by_shard(shards, _shared_slots(shards, rules)).applyInArrow(count, from_arrow_schema(_COUNTS))
     return counted.groupBy("host", "bucket").applyInArrow(add_up, counted.schema).select("host", "shard", "counts")
 
 
@@ -274,8 +335,8 @@ def extract_main_text(
 
     The text is the page's kept blocks, whole and in order, joined by line feeds. Compressed visible text is
     shuffled once. A host of more than `shard_pages` pages or `shard_bytes` of HTML is dealt over several suffix
-    arrays. The hashes of all their substrings are added up, and every decision is taken for the whole host, so
-    the size of the shards changes no result.
+    arrays. All their substrings are compared by a few bits each, those that may be equal are added up by their
+    whole hashes, and every decision is taken for the whole host, so the size of the shards changes no result.
 
     Null or empty HTML gives empty text, and broken markup is read as far as it goes. Pages without a host
     count as one host. Copies and repeated rows count as one page of a host, and are all returned. Of equally
@@ -292,5 +353,6 @@ def extract_main_text(
         return per_row.add_column(0, "url", table["url"]).add_column(0, "page_id", table["page_id"])
 
     repeats = _host_repeats(shards, rules).repartition("host", "shard")
-    findings = repeats.unionByName(_versions(shards, repeats, rules), allowMissingColumns=True)
+    # The join leaves the repeats where they are. A shard without any has no use for `versions`.
+    findings = repeats.join(_versions(shards, repeats, rules), ["host", "shard"], "left")
     return _by_shard(shards, findings).applyInArrow(extract, layout)
