@@ -15,11 +15,15 @@ def lookup_join(
     on: Sequence[str],
     how: str = "left",
     spread_by: Sequence[str] | None = None,
+    balanced: bool = False,
 ) -> DataFrame:
     """Join rows to a table with one row per key; null matches null.
 
-    `how` is `inner`, `left`, `left_semi` or `left_anti`. See `lookup_joins` for the strategy.
+    `how` is `inner`, `left`, `left_semi` or `left_anti`. See `lookup_joins` for the strategy. Rows are `balanced`
+    if no key has more than one task can take, which spares the two passes over them that look for such keys.
     """
+    if balanced:
+        return _null_safe_join(rows, as_build_side(with_known_size(lookup)), on, how)
     return lookup_joins(rows, {tuple(on): lookup}, how, spread_by)
 
 

@@ -1,5 +1,7 @@
 """How large a table is and where its weight lies, for choosing a safe strategy."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,6 +69,11 @@ def scan_tasks(scan: DataFrame) -> int:
     return max(busy_tasks(scan.sparkSession), 4 * full_splits)
 
 
+def share_of_tasks(part: DataFrame, scan: DataFrame) -> int:
+    """How many of a file scan's `scan_tasks` fall to a scan of some of its files, going by their bytes."""
+    return max(1, math.ceil(scan_tasks(scan) * _estimated_bytes(part) / max(1, _estimated_bytes(scan))))
+
+
 def sort_tasks(stored: DataFrame) -> int:
     """The number of tasks that can sort a stored table without spilling, and at least one for each core."""
     settings, size = _sql_settings(stored), _estimated_bytes(stored)

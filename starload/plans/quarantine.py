@@ -9,7 +9,7 @@ from starload.operators.conform import LayoutError, map_columns, union_by_name
 from starload.postings.export import check_export, in_export_layout, no_records, numbered, with_record_numbers
 from starload.postings.schema import EXPORT, FIELDS
 from starload.scratch import materialize
-from starload.session import in_parallel
+from starload.session import for_wide_rows, in_parallel
 from starload.sources.csv_delivery import CsvDelivery
 from starload.sources.tables import replace_output
 
@@ -36,7 +36,8 @@ def run_quarantine(spark: SparkSession, export_path: str | list[str], output_roo
     rows = numbered(union_by_name(*records), delivery).select(*EXPORT.names, "path", fault, "_malformed")
     checked = check_export(rows, carried=("path", "fault", "_malformed")).withColumnRenamed("_malformed", "content")
     judged = map_columns(checked, lambda cell: F.when(F.isnull("fault"), cell), FIELDS)
-    stored = materialize(judged.withColumn("status", F.coalesce("fault", "status")))
+    with for_wide_rows(spark):
+        stored = materialize(judged.withColumn("status", F.coalesce("fault", "status")))
     placed = with_record_numbers(stored, stored)
 
     outputs = {

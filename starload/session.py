@@ -1,7 +1,8 @@
 """Spark session defaults and concurrent job submission."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -19,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+_LONGEST_COMPILED_METHOD = 8000
 
 
 def build_session(
@@ -37,6 +40,21 @@ def prefer(spark: SparkSession, setting: str, value: object) -> None:
         spark.conf.set(setting, str(value))
 
 
+@contextmanager
+def for_wide_rows(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, fuse no steps into a method so long that the JVM would only ever interpret it.
+
+    A limit that the session has chosen stays.
+    """
+    chosen = spark.conf.get(_METHOD_LIMIT, None)
+    prefer(spark, _METHOD_LIMIT, _LONGEST_COMPILED_METHOD)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(_METHOD_LIMIT)
+
+
 def busy_tasks(spark: SparkSession) -> int:
     """Enough tasks to keep all cores busy even if the tasks are uneven."""
     return 4 * spark.sparkContext.defaultParallelism

@@ -2,6 +2,8 @@
 
 import csv
 from collections.abc import Iterator
+from functools import partial
+from itertools import batched
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -12,8 +14,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from starload.functions.times import TIMESTAMP_TEXT_OPTIONS
 from starload.operators.conform import union_by_name
 from starload.operators.ordered import scan_in_order, sum_before
-from starload.operators.sizing import scan_tasks, straggler_bytes
+from starload.operators.sizing import scan_tasks, share_of_tasks, straggler_bytes
 from starload.scratch import materialize, materialize_measured, new_folder
+from starload.session import in_parallel
 from starload.sources import files
 from starload.sources.large_csv import placed_lines, position, quote_counts, write_parts
 
@@ -24,6 +27,12 @@ RECORD_COLUMNS = ("_chunk", "_position", "_malformed")
 
 _LINE_ENDS = ("\n", "\r\n", "\r")
 _CELL_TEXT = r'[\r\n]*"(?:[^"]++|"")*+"|[^,]++'
+_FIRST_LINE = r"\A\uFEFF?+(?:\r?\n)*+([^\n]*+)"
+# A plain file of up to this size is fetched in one piece for its header, which costs far less than a row per line.
+_ONE_PIECE_BYTES = 4 << 20
+# The CSV parser allocates so many characters anew for every file, unless it is told that fewer will do.
+_PARSER_BUFFER = 1 << 20
+_LAYOUTS_AT_ONCE = 16
 
 
 class Layout(NamedTuple):
@@ -46,7 +55,7 @@ def _as_header() -> tuple[Column, Column]:
 def _survey(lines: DataFrame, *aggregates: Column) -> DataFrame:
     line = F.when(_has_text(), F.col("line"))
     first = F.min(line).alias("first_line"), F.min_by(F.xxhash64(*_as_header()), line).alias("layout")
-    return lines.groupBy("file", "updated_at", "block").agg(*first, *aggregates)
+    return lines.groupBy("file", "updated_at", "block").agg(*first, F.max("size").alias("size"), *aggregates)
 
 
 def _column_names(header: list[str]) -> list[str]:
@@ -65,14 +74,20 @@ class CsvDelivery:
 
     def __init__(self, spark: SparkSession, paths: str | list[str]):
         files.list_in_few_tasks(spark)
-        text = spark.read.text(paths, lineSep="\n")
-        self._spark, self._paths, self._tasks = spark, paths, scan_tasks(text)
-        gzipped = F.col("_metadata.file_name").endswith(".gz")
-        self._is_large = (F.col("_metadata.file_size") > straggler_bytes(text)) & ~gzipped
+        whole = files.load(spark.read.format("binaryFile"), paths)
+        self._spark, self._paths, self._whole, tasks = spark, paths, whole, scan_tasks(whole)
+        name, size = F.col("_metadata.file_name"), F.col("_metadata.file_size")
+        self._is_large = (size > straggler_bytes(whole)) & ~name.endswith(".gz")
+        in_one_piece = F.lower(name).endswith(".csv") & (size <= _ONE_PIECE_BYTES) & ~self._is_large
+        heads = whole.select(F.regexp_extract(F.col("content").cast("string"), _FIRST_LINE, 1).alias("value"))
+        # The files are listed again only if some have to be read line by line.
+        text = heads if whole.where(~in_one_piece).isEmpty() else spark.read.text(paths, lineSep="\n")
         self._large_lines = placed_lines(text.where(self._is_large))
-        small_lines = placed_lines(text.where(~self._is_large)).coalesce(self._tasks)
+        small = heads.where(in_one_piece), text.where(~in_one_piece & ~self._is_large)
+        small_lines = union_by_name(*[placed_lines(lines).coalesce(tasks) for lines in small])
         self._blocks, self._found = materialize_measured(
             union_by_name(_survey(small_lines), _survey(self._large_lines, *quote_counts())),
+            largest=F.max("size"),
             layouts=F.size(F.collect_set(F.when(F.col("block") == 0, F.zeroifnull("layout")))),
             large_blocks=F.count("odd_lines"),
             example=F.min(F.when(F.isnotnull("layout"), F.col("file"))),
@@ -97,9 +112,13 @@ class CsvDelivery:
         )
         if self._found["layouts"] > 1:
             groups = per_file.groupBy("layout").agg(F.sort_array(F.collect_list("file")), F.bool_or("large")).collect()
-            for layout, locations, has_large in sorted(groups, key=lambda group: group[1][0]):
+
+            def look_up(layout: int, locations: list[str], has_large: bool) -> Layout:
                 paths = [files.literal(unquote(location)) for location in locations]
-                yield self._layout(per_file.where(F.col("layout") == layout), paths, paths[0], has_large, declared)
+                return self._layout(per_file.where(F.col("layout") == layout), paths, paths[0], has_large, declared)
+
+            for batch in batched(sorted(groups, key=lambda group: group[1][0]), _LAYOUTS_AT_ONCE):
+                yield from in_parallel(self._spark, *[partial(look_up, *group) for group in batch])
         elif example := self._found["example"]:
             has_large = self._found["large_blocks"] > 0
             yield self._layout(per_file, self._paths, files.literal(unquote(example)), has_large, declared)
@@ -112,12 +131,19 @@ class CsvDelivery:
         commas = F.length(F.regexp_replace("_text", _CELL_TEXT, ""))
         malformed = F.when(F.isnotnull(cells[-1].name) | (commas >= len(cells) - 1), F.col("_text"))
 
-        def scan(locations, has_header: bool, chunk: Column, wanted: Column) -> DataFrame:
+        def read(locations, has_header: bool) -> DataFrame:
             reader = self._spark.read.schema(StructType([*cells, StructField("_text", StringType())]))
             reader = reader.options(**DIALECT, multiLine=True, columnPruning=False, columnNameOfCorruptRecord="_text")
-            records = reader.csv(locations, header=has_header, lineSep=_LINE_ENDS[ending]).where(wanted)
+            reader = reader.options(header=has_header, lineSep=_LINE_ENDS[ending], inputBufferSize=buffer)
+            return files.load(reader.format("csv"), locations)
+
+        buffer = min(self._found["largest"] + 1024, _PARSER_BUFFER)
+        delivered = read(paths, True)
+        tasks = share_of_tasks(delivered, self._whole)
+
+        def scan(records: DataFrame, chunk: Column) -> DataFrame:
             columns = *(cell.name for cell in cells), chunk, position(), malformed
-            return records.select(*columns).toDF(*names, *RECORD_COLUMNS).coalesce(self._tasks)
+            return records.select(*columns).toDF(*names, *RECORD_COLUMNS).coalesce(tasks)
 
         listed, location = members.select(files.decoded(F.col("file")).alias("path")), F.col("_metadata.file_path")
         whole_file = F.xxhash64(location, F.lit(0).cast("long"))
@@ -125,6 +151,6 @@ class CsvDelivery:
             folder = f"{new_folder(self._spark, 'csv')}/parts"
             if write_parts(self._large_lines, self._blocks.join(members.where("large"), "file", "left_semi"), folder):
                 part = F.regexp_extract(location, r"/chunk=(-?\d+)/[^/]*$", 1).cast("long")
-                records = scan(folder, False, part, F.lit(True)).union(scan(paths, True, whole_file, ~self._is_large))
+                records = scan(read(folder, False), part).union(scan(delivered.where(~self._is_large), whole_file))
                 return Layout(listed, records)
-        return Layout(listed, scan(paths, True, whole_file, F.lit(True)))
+        return Layout(listed, scan(delivered, whole_file))

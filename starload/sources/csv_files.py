@@ -1,6 +1,8 @@
 """CSV as RFC 4180 has it: UTF-8, a header, doubled inner quotes and line breaks inside quotes."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +57,10 @@ def csv_record(cells: Column) -> Column:
 
     def quoted(cell: Column) -> Column:
         doubled = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(cell.rlike('[",\r\n]'), doubled).otherwise(cell)
+        # Searching the bytes costs far less than decoding every cell for a regular expression.
+        has_separator = reduce(or_, map(cell.contains, ",\n\r"))
+        enclosed = F.concat(F.lit('"'), cell, F.lit('"'))
+        return F.when(cell.contains('"'), doubled).when(has_separator, enclosed).otherwise(cell)
 
     return F.array_join(F.transform(cells, quoted), ",", "")
 

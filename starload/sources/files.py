@@ -4,7 +4,7 @@ import os
 import re
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from starload.session import busy_tasks, prefer
@@ -22,6 +22,14 @@ def list_in_few_tasks(spark: SparkSession) -> None:
     prefer(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", busy_tasks(spark))
 
 
+def load(reader: DataFrameReader, paths: str | list[str]) -> DataFrame:
+    """`reader.load`, but a long list of paths goes to the JVM in one call instead of one call for each."""
+    if isinstance(paths, str) or len(paths) <= _FETCHED_ONE_BY_ONE:
+        return reader.load(paths)
+    separator = getattr(reader._spark._jvm, "java.util.regex.Pattern").compile("\0")
+    return DataFrame(reader._jreader.load(separator.split("\0".join(paths), -1)), reader._spark)
+
+
 def read_whole_files(spark: SparkSession, paths: str | list[str], pattern: str = "*") -> DataFrame:
     """`path`, `size_bytes`, `updated_at` and `content` of the non-empty files at or under some paths.
 

@@ -24,10 +24,10 @@ def position() -> Column:
 
 
 def placed_lines(text: DataFrame) -> DataFrame:
-    """The lines of a text scan as `value`, with their `file`, its `updated_at`, their `block` and `line` there."""
+    """A text scan's lines as `value`, with their `file`, its `updated_at` and `size`, their `block` and `line`."""
     names = {"file_path": "file", "file_modification_time": "updated_at", "file_block_start": "block"}
     origin = [F.col("_metadata")[field].alias(name) for field, name in names.items()]
-    return text.select("value", *origin, position().alias("line"))
+    return text.select("value", *origin, F.col("_metadata.file_size").alias("size"), position().alias("line"))
 
 
 def _toggles_quotes() -> Column:

@@ -2,6 +2,7 @@
 
 import os
 import uuid
+from collections.abc import Iterator
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 
 from starload.operators.conform import union_by_name
 from starload.scratch import temporary_folder
+from starload.session import for_wide_rows
 from starload.sources import files
 
 # Given this time, a file keeps the one at which it was written.
 TIME_OF_WRITING = -1
+_BUFFER_BYTES = 1 << 18
 
 
 def write_named_files(names: DataFrame, lines: DataFrame, root: str, tasks: int) -> None:
@@ -41,21 +44,26 @@ def write_named_files(names: DataFrame, lines: DataFrame, root: str, tasks: int)
 def _write_in_tasks(rows: DataFrame, root: str) -> None:
     """Each file's name sorts before its lines. Readers skip the hidden draft, so a task may safely run again."""
 
-    def write(partition) -> None:
+    def write(batches) -> Iterator:
+        partition = (row for batch in batches for row in zip(*(column.to_numpy(False) for column in batch.columns)))
         for _, of_file in groupby(partition, lambda row: row[0]):
             _, path, millis, _ = next(of_file)
             if path is None:
                 continue
             target = os.path.normpath(f"{root}/{path}")
             os.makedirs(folder := os.path.dirname(target), exist_ok=True)
-            with open(draft := f"{folder}/.{uuid.uuid4().hex}", "xb") as output:
+            with open(draft := f"{folder}/.{uuid.uuid4().hex}", "xb", _BUFFER_BYTES) as output:
                 output.writelines(row[3] + b"\n" for row in of_file)
             if millis != TIME_OF_WRITING:
-                os.utime(draft, ns=(millis * 1_000_000,) * 2)
+                os.utime(draft, ns=(int(millis) * 1_000_000,) * 2)
             os.replace(draft, target)
+        return iter(())
 
     ordered = rows.sortWithinPartitions("file", F.isnull("path"), "place")
-    ordered.select("file", "path", "millis", F.col("line").cast("binary")).foreachPartition(write)
+    # NumPy would round whole numbers in a column with nulls to floats.
+    columns = "string(file)", "path", "zeroifnull(millis)", "binary(line)"
+    with for_wide_rows(rows.sparkSession):
+        ordered.selectExpr(*columns).mapInArrow(write, "path string").collect()
 
 
 def publish(spark: SparkSession, written: list[str], root: str, path: str, millis: int = TIME_OF_WRITING) -> None:

@@ -21,5 +21,5 @@ def measured(spark):
         if context.statusTracker().getStageInfo(number):
             stage = engine.statusStore().lastStageAttempt(number)
             cost.update(shuffled=stage.shuffleWriteBytes(), written=stage.outputBytes())
-            cost.update(buffered=stage.peakExecutionMemory())
+            cost.update(buffered=stage.peakExecutionMemory(), rows_read=stage.inputRecords())
             cost["widest"] = max(cost["widest"], stage.numCompleteTasks())

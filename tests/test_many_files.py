@@ -8,10 +8,13 @@ from urllib.parse import urlparse
 
 import pytest
 
+from starload.operators.conform import union_by_name
 from starload.postings.export import land_export_versions, read_export
 from starload.postings.landing import Landing
 from starload.postings.schema import EXPORT, FILE_VERSIONS
+from starload.session import busy_tasks, for_wide_rows
 from starload.sources import files
+from starload.sources.csv_delivery import CsvDelivery
 from starload.sources.named_files import write_named_files
 from tests.costs import measured
 from tests.helpers import assert_same_rows, deliver, frame
@@ -52,6 +55,55 @@ def test_small_files_share_their_tasks(spark, tmp_path):
     assert [int(row.raw_job_id) for row in sorted(rows)] == list(range(count)) and 0 < cost["widest"] < count
 
 
+def test_layouts_share_the_tasks_of_their_delivery(spark, tmp_path):
+    layouts, each = 18, spark.sparkContext.defaultParallelism
+    for n in range(layouts * each):
+        (tmp_path / f"{n:05}.csv").write_text(f"id,c{n % layouts:02}\n{n:05},x\n")
+    found = [layout.records for layout in CsvDelivery(spark, str(tmp_path)).layouts(EXPORT)]
+    assert [records.columns[1] for records in found] == [f"c{n:02}" for n in range(layouts)]
+    with measured(spark) as cost:
+        rows = union_by_name(*[records.select("id") for records in found]).collect()
+    assert sorted(int(row.id) for row in rows) == list(range(layouts * each))
+    assert 0 < cost["widest"] <= busy_tasks(spark) + layouts
+
+
+def test_headers_of_small_files_cost_no_row_per_line(spark, tmp_path):
+    for n in range(5):
+        (tmp_path / f"{n}.csv").write_text("a,b\n" + "1,2\n" * 1000)
+    with measured(spark) as cost:
+        delivery = CsvDelivery(spark, str(tmp_path))
+    assert [layout.records.count() for layout in delivery.layouts(EXPORT)] == [5000] and cost["rows_read"] == 5
+
+
+def test_a_header_is_the_same_in_one_piece_as_line_by_line(spark, tmp_path):
+    texts = ["é,b\n1,2", "\ufeffé,b\n1,2\n", "\n\né,b\n1,2\n", "\r\né,b\r\n1,2\r\n", "é,b\r1,2\r", "\ufeff\n\r", ""]
+    for n, text in enumerate(texts):
+        for suffix in ("csv", "txt"):
+            (tmp_path / f"{n}.{suffix}").write_bytes(text.encode())
+    layouts = list(CsvDelivery(spark, str(tmp_path)).layouts(EXPORT))
+    members = ["".join(sorted(Path(path).stem for (path,) in layout.files.collect())) for layout in layouts]
+    assert members == ["001122", "33", "44"]
+    assert [row for layout in layouts for row in layout.records.select("é", "b").collect()] == [("1", "2")] * 10
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_records_are_parsed_once_when_the_files_are_too_many_to_broadcast(spark, tmp_path):
+    for file in range(4):
+        deliver(tmp_path / f"{file}.csv", [{"raw_job_id": 500 * file + n} for n in range(500)])
+    with measured(spark) as cost:
+        rows = read_export(spark, str(tmp_path)).select("row_id", "raw_job_id").collect()
+    assert [int(row.raw_job_id) for row in sorted(rows)] == list(range(2000)) and 2000 <= cost["rows_read"] < 3000
+
+
+def test_tuning_for_wide_rows_ends_with_its_block(spark):
+    setting = "spark.sql.codegen.hugeMethodLimit"
+    with for_wide_rows(spark):
+        with for_wide_rows(spark):
+            pass
+        assert spark.conf.get(setting) == "8000"
+    assert spark.conf.get(setting, None) is None
+
+
 def test_empty_files_are_listed_without_a_call_for_each(spark, tmp_path):
     for n in range(40):
         (tmp_path / f"{n:02}.csv").touch()
